@@ -1,0 +1,50 @@
+"""Replacing some keys of a partitioned table without rewriting or shuffling the rest."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cupel.operators.joins import Lookup
+from cupel.sources.scratch import checkpoint
+from cupel.sources.warehouse import Layer
+
+DEFAULT_BUCKETS = 8
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    """A partition value for tables that have no natural one."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def replace_keys(
+    layer: Layer,
+    table: str,
+    rows: DataFrame,
+    key: str,
+    partition: str,
+    keys: Lookup | None = None,
+) -> None:
+    """Remove the stored rows of ``keys``, by default the keys of ``rows``, and add ``rows``.
+
+    A scan of the key column finds the partitions that lose rows. Only those and the ones that gain
+    rows are rewritten. Repeating the call after it finished, or failed while writing, gives the
+    same table.
+    """
+    rows = checkpoint(rows.hint("rebalance", partition))
+    keys = keys or Lookup(rows.select(key).distinct(), key)
+    if keys.is_empty:
+        return
+    stored = layer.scan(table)
+    leaving = keys.join(stored.select(key, partition), "semi")
+    changes = (
+        stored.select(partition, F.lit(1).alias("rows"), F.lit(False).alias("changed"))
+        .union(leaving.select(partition, F.lit(-1), F.lit(True)))
+        .union(rows.select(partition, F.lit(1), F.lit(True)))
+        .groupBy(partition)
+        .agg(F.sum("rows").alias("rows"), F.max("changed").alias("changed"))
+    )
+    rows_after = dict(changes.where("changed").select(partition, "rows").collect())
+
+    staying = keys.join(stored.where(F.col(partition).isin(*rows_after)), "anti")
+    layer.overwrite_partitions(table, staying.unionByName(rows))
+    emptied = [{partition: value} for value, count in rows_after.items() if count == 0]
+    layer.drop_partitions(table, emptied)
