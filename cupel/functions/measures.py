@@ -1,27 +1,27 @@
-"""Totals, ratios and calendar positions, with the warehouse's treatment of nulls and zeros."""
+"""Totals, quotients and calendar positions, with the warehouse's treatment of nulls and zeros."""
 
-import operator
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cupel.functions.sql import quoted
+
 
 def total(value: Column | str) -> Column:
     """An aggregate sum that is 0 where there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.zeroifnull(F.sum(value))
 
 
 def null_cells(columns: Iterable[str]) -> Column:
     """An aggregate count of the null values in ``columns``."""
-    return reduce(operator.add, (F.count("*") - F.count(name) for name in columns))
+    return F.expr(" + ".join(f"count(*) - count({quoted(name)})" for name in columns))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether at least one condition holds."""
-    return reduce(operator.or_, conditions)
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division, truncated toward zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def wide(value: Column | str) -> Column:

@@ -1,10 +1,10 @@
 """Strict readers for numbers and dates held as text. Unreadable text gives null, never an error.
 
 Spark's casts alone are too lenient: they skip control characters and read ``5489`` as a year.
+The readers take and return SQL expressions.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from cupel.functions.sql import case
 
 MEASURE_DIGITS = 9
 ID_DIGITS = 18
@@ -21,38 +21,24 @@ _PLAIN_COMPACT_DATE = (
 )
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Whole-number division, truncated toward zero."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def whole_number(text: Column, max_digits: int = MEASURE_DIGITS) -> Column:
+def whole_number(text: str, max_digits: int = MEASURE_DIGITS) -> str:
     """An optional sign and up to ``max_digits`` ASCII digits, with any outer spaces, as bigint."""
-    return F.when(text.rlike(rf"\A *[+-]?[0-9]{{1,{max_digits}}} *\z"), text.try_cast("bigint"))
+    pattern = rf"\A *[+-]?[0-9]{{1,{max_digits}}} *\z"
+    return case([(f"{text} RLIKE r'{pattern}'", f"try_cast({text} AS BIGINT)")])
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(text: str) -> str:
     """A real ``yyyy-MM-dd`` date in the years 1 to 9999, with any outer spaces."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return case([(f"{text} RLIKE r'{_ISO_DATE}'", f"try_cast({text} AS DATE)")])
 
 
-def compact_date(text: Column) -> Column:
+def compact_date(text: str) -> str:
     """A real ``yyyyMMdd`` or ``yyyy-MM-dd`` date in the years 1 to 9999, with any outer spaces.
 
     Nearly all values are plain compact dates. They are taken apart by arithmetic, which is much
     cheaper than a date parser; only leap days and odd spellings go the long way.
     """
-    digits = text.try_cast("int")
-    plain = F.make_date(quotient(digits, 10000), quotient(digits, 100) % 100, digits % 100)
-    hyphenated = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")
-    return F.when(text.rlike(_PLAIN_COMPACT_DATE), plain).otherwise(iso_date(hyphenated))
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a column that later filters read instead of recomputing.
-
-    Spark pushes a filter below a projection by copying the projected expression into each place
-    where the filter names it. It does not push filters through a generator. Use at most one such
-    column per projection.
-    """
-    return F.explode(F.array(value))
+    digits = f"try_cast({text} AS INT)"
+    plain = f"make_date({digits} div 10000, {digits} div 100 % 100, {digits} % 100)"
+    hyphenated = f"regexp_replace({text}, r'{_COMPACT_DATE}', '$1-$2-$3')"
+    return case([(f"{text} RLIKE r'{_PLAIN_COMPACT_DATE}'", plain)], iso_date(hyphenated))

@@ -4,9 +4,6 @@ Throughout, a space is U+0020 only. Tabs, carriage returns and no-break spaces a
 characters, which is why the profiles can expose them.
 """
 
-from collections.abc import Iterable
-from typing import Any
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,11 +50,3 @@ def starts_with(text: Column | str, prefix: str) -> Column:
 def has_leading_space(text: Column | str) -> Column:
     """Whether spaces stand before some other character at the start."""
     return F.rtrim(text).startswith(" ")
-
-
-def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
-    """The value of the first ``(condition, value)`` case that holds, else ``default``."""
-    choice = None
-    for condition, value in cases:
-        choice = F.when(condition, value) if choice is None else choice.when(condition, value)
-    return F.lit(default) if choice is None else choice.otherwise(default)

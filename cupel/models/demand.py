@@ -6,8 +6,7 @@ All categories are fitted at once by aggregates and windows over their monthly t
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.measures import month_index, total
-from cupel.functions.parsing import quotient
+from cupel.functions.measures import month_index, quotient, total
 from cupel.operators.checks import drop_null_keys
 from cupel.plans.star import with_labels
 from cupel.sources.scratch import checkpoint

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.conventions import Mode
-from cupel.functions.measures import any_of, day_or_today
+from cupel.functions.columns import any_of
+from cupel.functions.measures import day_or_today
 from cupel.functions.text import fold, has_leading_space, unpadded_length
 
 

@@ -9,15 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.conventions import NOT_AVAILABLE, Mode
-from cupel.functions.measures import day_or_today
-from cupel.functions.parsing import compact_date, quotient, whole_number
-from cupel.functions.text import (
-    first_match,
-    normalize,
-    starts_with,
-    unpadded_length,
-    without_line_breaks,
-)
+from cupel.functions.columns import first_match
+from cupel.functions.measures import day_or_today, quotient
+from cupel.functions.parsing import compact_date, whole_number
+from cupel.functions.sql import quoted
+from cupel.functions.text import normalize, starts_with, unpadded_length, without_line_breaks
 
 
 class ShapeRule(NamedTuple):
@@ -148,12 +144,12 @@ def hyphenate(df: DataFrame, column: str) -> DataFrame:
 
 def parse_whole_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read text as bigint; anything but a whole number of up to nine digits becomes null."""
-    return df.withColumns({name: whole_number(F.col(name)) for name in columns})
+    return df.withColumns({name: F.expr(whole_number(quoted(name))) for name in columns})
 
 
 def parse_compact_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read ``yyyyMMdd`` or ``yyyy-MM-dd`` text as dates; ``0`` and other text become null."""
-    return df.withColumns({name: compact_date(F.col(name)) for name in columns})
+    return df.withColumns({name: F.expr(compact_date(quoted(name))) for name in columns})
 
 
 def fill_default(df: DataFrame, column: str, value: int | str) -> DataFrame:

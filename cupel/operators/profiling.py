@@ -1,12 +1,13 @@
 """Operators that summarise what columns hold. Each reads its table once for all columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField
 
 from cupel.functions.measures import total
+from cupel.functions.sql import literal, quoted, record, rows_of
 from cupel.functions.text import fold, unpadded_length
 from cupel.operators.cleansing import trim_columns
 from cupel.operators.skew import frequent_candidates
@@ -18,15 +19,6 @@ GHOST_CHARACTER = r"[\x00-\x1F\x7F-\xA0\u200b-\u200d\ufeff]"
 SKETCH_PRECISION = 14
 
 
-def one_row_each(label: str, figures: Mapping[str, Mapping[str, Column]]) -> Column:
-    """A generator of one row per entry of ``figures``: its name in ``label``, then its columns."""
-    rows = (
-        F.struct(F.lit(name).alias(label), *(value.alias(key) for key, value in values.items()))
-        for name, values in figures.items()
-    )
-    return F.inline(F.array(*rows))
-
-
 def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column of the same type, with ``column_name`` and ``value``."""
     return df.unpivot(list(keep), list(columns), "column_name", "value")
@@ -72,7 +64,7 @@ def ghost_characters(df: DataFrame) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """The rows, nulls, exact distinct values, range and width of text, number and date columns."""
-    values = df.select(one_row_each("column_name", {c.name: _sortable(c) for c in df.schema}))
+    values = df.select(rows_of(map(_sortable, df.schema)))
     counted = values.groupBy("column_name", "number", "text").count()
     # A row without weight for each column lets an empty table have a profile too.
     declared = df.sparkSession.range(1).select(F.explode(F.lit(df.columns)).alias("column_name"))
@@ -100,12 +92,15 @@ def column_profile(df: DataFrame) -> DataFrame:
 def estimated_cardinality(df: DataFrame) -> DataFrame:
     """Each column's exact ``filled_rows`` and a ``distinct_estimate``, without shuffling rows."""
 
-    def figures(name: str) -> dict[str, Column]:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        sketch = F.hll_sketch_agg(hashed, SKETCH_PRECISION)
-        return {"filled_rows": F.count(name), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+    def figures(name: str) -> str:
+        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+        return record(
+            column_name=literal(name),
+            filled_rows=f"count({quoted(name)})",
+            distinct_estimate=f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION}))",
+        )
 
-    return df.agg(one_row_each("column_name", {name: figures(name) for name in df.columns}))
+    return df.agg(rows_of(map(figures, df.columns)))
 
 
 def heavy_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -126,13 +121,13 @@ def heavy_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFra
     ).where(F.col("value").isNotNull() & (F.col("row_count") / F.col("total_rows") >= share))
 
 
-def _sortable(column: StructField) -> dict[str, Column]:
+def _sortable(column: StructField) -> str:
     """A value as a number or as text, whichever keeps the order of its own type."""
-    value, number, text = F.col(column.name), F.lit(None), F.lit(None)
+    value, number, text = quoted(column.name), "NULL", "NULL"
     if isinstance(column.dataType, DateType):
-        number = F.unix_date(value)
+        number = f"unix_date({value})"
     elif isinstance(column.dataType, IntegralType):
         number = value
     else:
         text = value
-    return {"number": number.cast("bigint"), "text": text.cast("string")}
+    return record(column_name=literal(column.name), number=f"bigint({number})", text=f"string({text})")

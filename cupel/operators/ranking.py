@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.parsing import quotient
-from cupel.functions.text import first_match
+from cupel.functions.columns import first_match
+from cupel.functions.measures import quotient
 from cupel.sources.scratch import checkpoint
 
 

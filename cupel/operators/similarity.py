@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.parsing import quotient
+from cupel.functions.measures import quotient
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.joins import lookup
 from cupel.operators.shaping import union_all

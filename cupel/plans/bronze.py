@@ -1,24 +1,43 @@
 """The bronze layer: delivered CSV files as typed but otherwise untouched rows."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.conventions import Mode
 from cupel.operators.shaping import conform_schema, labelled, union_all
-from cupel.plans.audit import Counts, Step, StepFailed, audited_load, counted_write
+from cupel.plans.audit import Counts, Step, StepFailed, audited_load
 from cupel.schemas import BIGINT, INT, SOURCE_TABLES, TEXT, SourceTable, columns, extended
-from cupel.sources.extracts import MissingExtract, read_extract
+from cupel.sources.extracts import (
+    MissingExtract,
+    accepted_rows,
+    judge_lines,
+    read_extract,
+    read_lines,
+    rejected_lines,
+)
+from cupel.sources.parallel import in_parallel
 from cupel.sources.warehouse import Layer, Warehouse
 
 DEFAULT_MAX_ERRORS = 10
 
 QUARANTINE_TABLE = "quarantine"
+
+# A line from the archive is known by its number, and a line from a file by the file's path.
 QUARANTINE_COLUMNS = columns(
-    delivery_no=INT, file_name=TEXT, line_no=BIGINT, reason=TEXT, column_name=TEXT, line_text=TEXT
+    delivery_no=INT,
+    file_name=TEXT,
+    line_no=BIGINT,
+    reason=TEXT,
+    column_name=TEXT,
+    line_text=TEXT,
+    path=TEXT,
 )
 
 
@@ -41,18 +60,19 @@ def load_bronze(
     bronze = warehouse.bronze
 
     def refresh(table: SourceTable) -> Counts:
-        bronze.define_table(table.name, table.bronze)
-        try:
-            rows, rejects = read_extract(bronze.spark, source_root, table, mode=mode)
-        except MissingExtract as missing:
-            raise StepFailed("missing_file", str(missing)) from missing
-        rejects = labelled(rejects, delivery_no=delivery_no)
-        rejected = quarantine(bronze, rejects, [delivery_no], [table])
-        if max_errors is not None and rejected > max_errors:
-            message = f"{table.file_name} has {rejected} rejected lines; {max_errors} are allowed"
-            raise StepFailed("too_many_rejects", message, rejected)
-        counts = counted_write(rows, partial(bronze.append, table.name))
-        return counts | {"rejected_count": rejected, "rows_read": counts["row_count"] + rejected}
+        with bronze.refilling(table.name, table.bronze):
+            try:
+                extract = read_extract(bronze.spark, source_root, table, mode=mode)
+            except MissingExtract as missing:
+                raise StepFailed("missing_file", str(missing)) from missing
+            judged = labelled(extract, delivery_no=delivery_no)
+            counts, rejects = _append_accepted(bronze, table.name, table, judged)
+            quarantine(bronze, rejects, [delivery_no], [table])
+            rejected = counts["rejected_count"]
+            if max_errors is not None and rejected > max_errors:
+                message = f"{table.file_name} has {rejected} bad lines; {max_errors} are allowed"
+                raise StepFailed("too_many_rejects", message, rejected)
+            return counts
 
     for table in SOURCE_TABLES:
         bronze.ensure_table(table.name, table.bronze)
@@ -60,42 +80,51 @@ def load_bronze(
     return audited_load(bronze, steps, f"{source_root} ({mode})", resume)
 
 
+def load_deliveries(
+    bronze: Layer, tables: Sequence[SourceTable], source_roots: Mapping[int, str]
+) -> list[DataFrame]:
+    """Keep the files of several deliveries side by side; return all that each table then holds.
+
+    ``source_roots`` maps delivery numbers to their folders. Each delivery replaces its own
+    partition of ``<table>_by_delivery`` and of the quarantine. Any number of lines may be
+    rejected, and a delivery without a file has no rows for it.
+    """
+    names = {table: f"{table.name}_by_delivery" for table in tables}
+
+    def load(table: SourceTable) -> list[DataFrame]:
+        bronze.ensure_table(names[table], extended(table.bronze, delivery_no=INT), ["delivery_no"])
+        bronze.drop_partitions(names[table], [{"delivery_no": number} for number in source_roots])
+        files = []
+        for number, root in source_roots.items():
+            with suppress(MissingExtract):
+                lines = read_lines(bronze.spark, root, table.file_name)
+                files.append(labelled(lines, delivery_no=number))
+        if not files:
+            return []
+        judged = judge_lines(union_all(files), [table])
+        _, rejects = _append_accepted(bronze, names[table], table, judged)
+        return rejects
+
+    rejects = in_parallel(bronze.spark, [partial(load, table) for table in tables])
+    quarantine(bronze, list(chain(*rejects)), source_roots, tables)
+    return [bronze.scan(names[table], ["delivery_no", *table.bronze.names]) for table in tables]
+
+
 def quarantine(
-    bronze: Layer, rejects: DataFrame, deliveries: Iterable[int], tables: Iterable[SourceTable]
-) -> int:
-    """Make ``rejects`` the quarantined lines of those deliveries and files; return their number."""
+    bronze: Layer,
+    rejects: Sequence[DataFrame],
+    deliveries: Iterable[int],
+    tables: Iterable[SourceTable],
+) -> None:
+    """Replace the quarantined lines of those deliveries and files by the rows of ``rejects``."""
     bronze.ensure_table(QUARANTINE_TABLE, QUARANTINE_COLUMNS, ["delivery_no", "file_name"])
     files = [
         {"delivery_no": delivery_no, "file_name": table.file_name}
         for delivery_no, table in product(deliveries, tables)
     ]
     bronze.drop_partitions(QUARANTINE_TABLE, files)
-    return counted_write(rejects, partial(bronze.append, QUARANTINE_TABLE))["row_count"]
-
-
-def load_deliveries(bronze: Layer, table: SourceTable, source_roots: Mapping[int, str]) -> DataFrame:
-    """Keep one table's file from several deliveries side by side; return all that is stored.
-
-    ``source_roots`` maps delivery numbers to their folders. Each delivery replaces its own
-    partition of ``<table>_by_delivery`` and of the quarantine. Any number of lines may be
-    rejected, and a delivery without the file has no rows.
-    """
-    name = f"{table.name}_by_delivery"
-    rows, rejects = [], []
-    for delivery_no, source_root in source_roots.items():
-        try:
-            extract = read_extract(bronze.spark, source_root, table)
-        except MissingExtract:
-            continue
-        rows.append(labelled(extract.rows, delivery_no=delivery_no))
-        rejects.append(labelled(extract.rejects, delivery_no=delivery_no))
-
-    bronze.ensure_table(name, extended(table.bronze, delivery_no=INT), ["delivery_no"])
-    bronze.drop_partitions(name, [{"delivery_no": delivery_no} for delivery_no in source_roots])
-    if rows:
-        quarantine(bronze, union_all(rejects), source_roots, [table])
-        bronze.append(name, union_all(rows))
-    return bronze.scan(name, ["delivery_no", *table.bronze.names])
+    if rejects:
+        bronze.append(QUARANTINE_TABLE, conform_schema(union_all(rejects), QUARANTINE_COLUMNS))
 
 
 def migrate_table(layer: Layer, table: str, schema: StructType) -> None:
@@ -107,3 +136,25 @@ def migrate_table(layer: Layer, table: str, schema: StructType) -> None:
     stored = layer.scan(table)
     if stored.dtypes != [(column.name, column.dataType.simpleString()) for column in schema]:
         layer.publish(table, conform_schema(stored, schema))
+
+
+def _append_accepted(
+    bronze: Layer, name: str, table: SourceTable, judged: DataFrame
+) -> tuple[Counts, list[DataFrame]]:
+    """Append the accepted lines to a table; return the counts and, if there are any, the rejects.
+
+    The same pass notes which pieces of the file have bad lines, and only those are read again.
+    """
+    seen = Observation()
+    watched = judged.withColumn("path", F.expr("if(fault IS NULL, NULL, path)")).drop("line_text")
+    watched = watched.observe(
+        seen,
+        F.expr("count(*) AS rows_read"),
+        F.expr("count(*) - count(fault) AS row_count"),
+        F.expr("count(fault) AS rejected_count"),
+        F.expr("to_json(collect_set(path)) AS damaged"),
+    )
+    bronze.append(name, accepted_rows(watched, table, ["delivery_no"]))
+    counts = seen.get
+    damaged = json.loads(counts.pop("damaged"))
+    return counts, [rejected_lines(judged.where(F.col("path").isin(damaged)))] if damaged else []

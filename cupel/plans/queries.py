@@ -39,7 +39,7 @@ from cupel.schemas import (
     extended,
 )
 from cupel.sources.archive import delivery_numbers, restore_files, source_root
-from cupel.sources.extracts import belongs_to, rejected_lines
+from cupel.sources.extracts import belongs_to, judge_lines, rejected_lines
 from cupel.sources.scratch import new_folder
 from cupel.sources.tables import RawTables
 from cupel.sources.warehouse import Warehouse
@@ -96,8 +96,9 @@ def bronze_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every archived line that does not fit its table, with the reason."""
     lines = RawTables(spark, data_dir).archived_lines()
     bronze = Warehouse.scratch(spark).bronze
-    quarantine(bronze, rejected_lines(lines, SOURCE_TABLES), delivery_numbers(lines), SOURCE_TABLES)
-    return bronze.scan(QUARANTINE_TABLE, QUARANTINE_COLUMNS.names)
+    rejects = rejected_lines(judge_lines(lines, SOURCE_TABLES))
+    quarantine(bronze, [rejects], delivery_numbers(lines), SOURCE_TABLES)
+    return bronze.scan(QUARANTINE_TABLE, QUARANTINE_COLUMNS.names).drop("path")
 
 
 def silver_customers_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,12 +246,10 @@ def _by_delivery(spark: SparkSession, data_dir: str, tables: Sequence[SourceTabl
     lines = RawTables(spark, data_dir).archived_lines()
     folder = _restored(lines, tables)
     roots = {number: source_root(folder, number) for number in delivery_numbers(lines)}
-    bronze = Warehouse.scratch(spark).bronze
+    stored = load_deliveries(Warehouse.scratch(spark).bronze, tables, roots)
     return union_all(
-        load_deliveries(bronze, table, roots).select(
-            "delivery_no", F.lit(table.name).alias("table_name"), *table.bronze.names
-        )
-        for table in tables
+        rows.select("delivery_no", F.lit(table.name).alias("table_name"), *table.bronze.names)
+        for table, rows in zip(tables, stored, strict=True)
     )
 
 

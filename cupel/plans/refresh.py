@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.conventions import Mode
 from cupel.functions.measures import null_cells, total
-from cupel.operators.profiling import one_row_each
+from cupel.functions.sql import literal, record, rows_of
 from cupel.operators.shaping import labelled, union_all
 from cupel.plans.bronze import DEFAULT_MAX_ERRORS, load_bronze
 from cupel.plans.gold import FACT_SALES, GOLD_TABLES, load_gold
@@ -50,9 +50,8 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
 
 def column_inventory(warehouse: Warehouse) -> DataFrame:
     """One row per column of every table found in any layer, with the table's row count."""
-    found = (_columns(layer, table) for layer in warehouse.layers for table in layer.tables())
-    return union_all(found).select(
-        "layer", "table_name", "position", "column_name", "data_type", "row_count"
+    return union_all(
+        _columns(layer, table) for layer in warehouse.layers for table in layer.tables()
     )
 
 
@@ -69,9 +68,9 @@ def _summary(layer: Layer, table: str) -> DataFrame:
 
 def _columns(layer: Layer, table: str) -> DataFrame:
     rows = layer.scan(table)
-    layout = {
-        name: {"position": F.lit(position), "data_type": F.lit(data_type)}
+    layout = (
+        record(position=str(position), column_name=literal(name), data_type=literal(data_type))
         for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-    }
-    described = rows.agg(F.count("*").alias("row_count"), one_row_each("column_name", layout))
+    )
+    described = rows.agg(rows_of(layout), F.count("*").alias("row_count"))
     return labelled(described, layer=layer.name, table_name=table)

@@ -5,10 +5,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cupel.conventions import Mode
-from cupel.functions.measures import any_of
 from cupel.functions.parsing import whole_number
 from cupel.operators.shaping import schema_differences
 from cupel.plans.audit import Counts, Step, StepFailed, audited_load, counted_write
@@ -68,14 +66,11 @@ def refresh_table(
 
 
 def _require_readable_numbers(table: SourceTable, raw: DataFrame) -> None:
-    numbers = [
-        F.col(column.name)
+    unreadable = [
+        f"{column.name} IS NOT NULL AND {whole_number(column.name)} IS NULL"
         for column in table.bronze
         if column.dataType == TEXT and table.silver[column.name].dataType == BIGINT
     ]
-    if not numbers:
-        return
-    unreadable = any_of(text.isNotNull() & whole_number(text).isNull() for text in numbers)
-    if bad_rows := raw.where(unreadable).count():
+    if unreadable and (bad_rows := raw.where(" OR ".join(unreadable)).count()):
         message = f"{bad_rows} rows of {table.name} hold numbers that cannot be read"
         raise StepFailed("unreadable_number", message, bad_rows)

@@ -70,16 +70,16 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def sales_lines(sales: DataFrame) -> DataFrame:
     """Silver sales in the fact table's terms, before they are linked to the dimensions."""
-    return sales.select(
-        F.col("sls_ord_num").alias("order_number"),
-        fold("sls_prd_key").alias("product_number"),
-        F.col("sls_cust_id").alias("customer_id"),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("ship_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
+    return sales.withColumn("sls_prd_key", fold("sls_prd_key")).selectExpr(
+        "sls_ord_num AS order_number",
+        "sls_prd_key AS product_number",
+        "sls_cust_id AS customer_id",
+        "sls_order_dt AS order_date",
+        "sls_ship_dt AS ship_date",
+        "sls_due_dt AS due_date",
+        "sls_sales AS amount",
+        "sls_quantity AS quantity",
+        "sls_price AS price",
     )
 
 

@@ -5,13 +5,14 @@ from itertools import chain, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.text import BYTE_ORDER_MARK, first_match, without
+from cupel.functions.columns import first_match
+from cupel.functions.text import BYTE_ORDER_MARK, without
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.versions import latest_per_key
 from cupel.plans.rules import tidy_customer_records
 from cupel.schemas import CUSTOMERS, SOURCE_TABLES
 from cupel.sources.archive import delivery_numbers
-from cupel.sources.extracts import accepted_rows, belongs_to, is_blank, is_header
+from cupel.sources.extracts import accepted_rows, belongs_to, is_blank, is_header, judge_lines
 
 
 def file_check(lines: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def file_check(lines: DataFrame) -> DataFrame:
 def customer_changes(lines: DataFrame) -> DataFrame:
     """The cleansed customers that each snapshot adds, removes or changes against the one before."""
     steps = list(pairwise(delivery_numbers(lines.where(belongs_to([CUSTOMERS])))))
-    records = drop_null_keys(accepted_rows(lines, CUSTOMERS, keep=["delivery_no"]), ["cst_id"])
+    accepted = accepted_rows(judge_lines(lines, [CUSTOMERS]), CUSTOMERS, keep=["delivery_no"])
+    records = drop_null_keys(accepted, ["cst_id"])
     snapshots = tidy_customer_records(
         latest_per_key(records, ["delivery_no", "cst_id"], ["cst_create_date"])
     )

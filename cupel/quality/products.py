@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.text import first_match
+from cupel.functions.columns import first_match
 from cupel.operators.versions import with_next_start
 from cupel.plans.rules import PRODUCT_VERSION_TIES, product_identity
 

@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.conventions import Mode
 from cupel.functions.parsing import compact_date, whole_number
-from cupel.functions.text import first_match
-from cupel.operators.profiling import one_row_each
+from cupel.functions.sql import case, literal, record, rows_of
 from cupel.plans.rules import clean_table
 from cupel.schemas import DATE, SourceTable
 
@@ -17,51 +16,53 @@ _EFFECTS = ("unchanged", "changed", "nulled", "filled")
 
 
 def reconcile(table: SourceTable, bronze: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The rows that cleansing drops, and the values it keeps, changes, nulls or fills per column."""
+    """The rows that cleansing drops, and per column the values it keeps, changes, nulls or fills."""
     names = table.bronze.names
-    pairs = clean_table(table, bronze.withColumn("raw", F.struct(*names)), as_of)
-    effects = pairs.select(*(_effect(table, name).alias(name) for name in names))
-    counts = {
-        name: {effect: F.count_if(F.col(name) == code) for code, effect in enumerate(_EFFECTS)}
-        for name in names
-    }
-    counted = effects.agg(F.count("*").alias("silver_rows"), one_row_each("column_name", counts))
+    pairs = clean_table(table, _with_raw(bronze), as_of)
+    effects = pairs.selectExpr(*(f"{_effect(table, name)} AS {name}" for name in names))
+
+    def counts(name: str) -> str:
+        counted = {effect: f"count_if({name} = '{effect}')" for effect in _EFFECTS}
+        return record(column_name=literal(name), silver_rows="count(*)", **counted)
+
     dropped = bronze.agg(F.count("*")).scalar() - F.col("silver_rows")
+    counted = effects.agg(rows_of(map(counts, names)))
     return counted.select("column_name", dropped.alias("rows_dropped"), *_EFFECTS)
 
 
 def mode_differences(table: SourceTable, bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each pair of differing values under the exact and the corrected rules, with its rows."""
-    exact = clean_table(table, bronze.withColumn("raw", F.struct(*table.bronze.names)))
+    exact = clean_table(table, _with_raw(bronze))
     again = exact.select("raw.*", F.struct(*columns).alias("exact"))
-    both = clean_table(table, again, mode=Mode.CORRECTED)
-
-    def change(name: str) -> dict[str, Column]:
-        before, after = F.col("exact")[name], F.col(name)
-        values = F.struct(
-            before.cast("string").alias("original_value"),
-            after.cast("string").alias("corrected_value"),
-        )
-        return {"change": F.when(~before.eqNullSafe(after), values)}
-
+    pairs = (
+        record(column_name=literal(name), original=f"exact.{name}", corrected=name)
+        for name in columns
+    )
     return (
-        both.select(one_row_each("column_name", {name: change(name) for name in columns}))
-        .where(F.col("change").isNotNull())
-        .groupBy("column_name", "change.original_value", "change.corrected_value")
+        clean_table(table, again, mode=Mode.CORRECTED)
+        .select(rows_of(pairs))
+        .where("original IS DISTINCT FROM corrected")
+        .groupBy(
+            "column_name",
+            F.col("original").cast("string").alias("original_value"),
+            F.col("corrected").cast("string").alias("corrected_value"),
+        )
         .agg(F.count("*").alias("row_count"))
     )
 
 
-def _effect(table: SourceTable, name: str) -> Column:
-    """The position in ``_EFFECTS`` of what happened to a value. Mere parsing changes nothing."""
-    raw, clean = F.col("raw")[name], F.col(name)
-    read = raw
+def _with_raw(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumn("raw", F.struct("*"))
+
+
+def _effect(table: SourceTable, name: str) -> str:
+    """What happened to a value. Merely being parsed leaves it unchanged."""
+    raw = read = f"raw.{name}"
     if table.silver[name].dataType != table.bronze[name].dataType:
         read = compact_date(raw) if table.silver[name].dataType == DATE else whole_number(raw)
-    cases = {
-        "nulled": raw.isNotNull() & clean.isNull(),
-        "filled": raw.isNull() & clean.isNotNull(),
-        "unchanged": read.eqNullSafe(clean),
-    }
-    coded = ((holds, _EFFECTS.index(effect)) for effect, holds in cases.items())
-    return first_match(coded, _EFFECTS.index("changed"))
+    cases = [
+        (f"{raw} IS NOT NULL AND {name} IS NULL", "'nulled'"),
+        (f"{raw} IS NULL AND {name} IS NOT NULL", "'filled'"),
+        (f"{read} IS DISTINCT FROM {name}", "'changed'"),
+    ]
+    return case(cases, "'unchanged'")

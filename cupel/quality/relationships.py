@@ -1,5 +1,6 @@
 """How well the silver tables fit together, measured without joining them row by row."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,28 +42,26 @@ RELATIONSHIPS = {
 
 
 def key_relationships(silver: TableReader) -> DataFrame:
-    """The missing, orphaned, ambiguous and unused keys of each of the :data:`RELATIONSHIPS`."""
-    return union_all(
-        labelled(match_figures(silver(left), left_key, silver(right), right_key), relationship=name)
-        for name, (left, left_key, right, right_key) in RELATIONSHIPS.items()
-    )
-
-
-def match_figures(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """What joining two tables would give, worked out from how often each side has each key."""
-
-    def keys(df: DataFrame, key: str, is_left: bool) -> DataFrame:
-        value = match_key(key) if df.schema[key].dataType == TEXT else F.col(key)
-        return df.select(value.alias("key"), F.lit(is_left).alias("is_left"))
-
-    counts = (
-        keys(left, left_key, is_left=True)
-        .union(keys(right, right_key, is_left=False))
-        .groupBy("key")
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
+    """The missing, orphaned, ambiguous and unused keys of each of the :data:`RELATIONSHIPS`.
+
+    What a join would give is worked out from how often each side has each key.
+    """
+    silver = cache(silver)
+
+    def keys(name: str, table: SourceTable, key: str, is_left: bool) -> DataFrame:
+        value = match_key(key) if table.silver[key].dataType == TEXT else F.col(key).cast("string")
+        return labelled(silver(table).select(value.alias("key")), relationship=name, is_left=is_left)
+
+    # A row on neither side lets a relationship between empty tables be reported too.
+    names = F.explode(F.lit(list(RELATIONSHIPS))).alias("relationship")
+    sides = [silver(SALES).sparkSession.range(1).select(names)]
+    for name, (left, left_key, right, right_key) in RELATIONSHIPS.items():
+        sides += [keys(name, left, left_key, True), keys(name, right, right_key, False)]
+    counts = union_all(sides).groupBy("relationship", "key").agg(
+        F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
     )
     lefts, rights, present = F.col("lefts"), F.col("rights"), F.col("key").isNotNull()
-    return counts.agg(
+    return counts.groupBy("relationship").agg(
         total(lefts).alias("left_rows"),
         total(F.when(~present, lefts)).alias("missing_rows"),
         total(F.when(present & (rights == 0), lefts)).alias("orphan_rows"),

@@ -1,11 +1,12 @@
 """What can be wrong with raw sales lines and the orders they form."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.measures import any_of
-from cupel.functions.parsing import compact_date, evaluated_once, whole_number
-from cupel.functions.text import first_match, fold
+from cupel.functions.columns import any_of, evaluated_once, first_match
+from cupel.functions.parsing import compact_date, whole_number
+from cupel.functions.sql import literal
+from cupel.functions.text import fold
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.joins import lookup
 from cupel.operators.ranking import exact_medians
@@ -17,53 +18,41 @@ UNKNOWN_DATE = "0"
 
 
 def with_date_faults(sales: DataFrame, into: str) -> DataFrame:
-    """Add a struct with one flag for each thing that can be wrong with a line's dates."""
-    texts = dict(zip(("order", "ship", "due"), SALES_DATES, strict=True))
-    read = sales.withColumns({f"_{day}": compact_date(F.col(text)) for day, text in texts.items()})
+    """Add everything that is wrong with a line's dates, as a list separated by commas."""
+    days = dict(zip(("order", "ship", "due"), SALES_DATES, strict=True))
+    read = sales.selectExpr("*", *(f"{compact_date(text)} AS _{day}" for day, text in days.items()))
     faults = {
-        f"{day}_unreadable": F.col(f"_{day}").isNull() & (F.trim(text) != UNKNOWN_DATE)
-        for day, text in texts.items()
-    } | {f"{day}_before_order": F.col(f"_{day}") < F.col("_order") for day in ("ship", "due")}
-    flags = F.struct(*(holds.eqNullSafe(True).alias(fault) for fault, holds in faults.items()))
-    return read.select(*sales.columns, evaluated_once(flags).alias(into))
-
-
-def any_flag(df: DataFrame, flags: str) -> Column:
-    """Whether any field of the struct column ``flags`` is set."""
-    return any_of(F.col(flags)[name] for name in df.schema[flags].dataType.names)
+        f"{day}_unreadable": f"_{day} IS NULL AND trim({text}) != {literal(UNKNOWN_DATE)}"
+        for day, text in days.items()
+    } | {f"{day}_before_order": f"_{day} < _order" for day in ("ship", "due")}
+    listed = F.concat_ws(",", *(F.when(F.expr(holds), fault) for fault, holds in faults.items()))
+    return read.select(*sales.columns, evaluated_once(listed).alias(into))
 
 
 def with_amount_fault(sales: DataFrame, into: str) -> DataFrame:
     """Add the first thing that is wrong with a line's amount, quantity and price, if any."""
-    read = sales.withColumns({f"_{text}": whole_number(F.col(text)) for text in SALES_MEASURES})
-    numbers = {text: F.col(f"_{text}") for text in SALES_MEASURES}
-    amount, quantity, price = numbers.values()
-    unreadable = (F.col(text).isNotNull() & number.isNull() for text, number in numbers.items())
-    fault = first_match(
-        [
-            (any_of(unreadable), "unreadable"),
-            (any_of(number.isNull() for number in numbers.values()), "missing"),
-            (F.least(amount, quantity, price) <= 0, "not_positive"),
-            (amount != quantity * price, "mismatch"),
-        ]
-    )
-    return read.select(*sales.columns, evaluated_once(fault).alias(into))
+    texts = dict(zip(("_amount", "_quantity", "_price"), SALES_MEASURES, strict=True))
+    read = sales.selectExpr("*", *(f"{whole_number(texts[name])} AS {name}" for name in texts))
+    faults = {
+        "unreadable": " OR ".join(f"{name} IS NULL AND {texts[name]} IS NOT NULL" for name in texts),
+        "missing": " OR ".join(f"{name} IS NULL" for name in texts),
+        "not_positive": "least(_amount, _quantity, _price) <= 0",
+        "mismatch": "_amount != _quantity * _price",
+    }
+    first = first_match((F.expr(holds), fault) for fault, holds in faults.items())
+    return read.select(*sales.columns, evaluated_once(first).alias(into))
 
 
 def date_faults(sales: DataFrame) -> DataFrame:
     """One row for each unreadable date, and each ship or due date before the order date."""
-    flagged = with_date_faults(sales, "flags")
-    faults = [F.when(F.col("flags")[name], name) for name in flagged.schema["flags"].dataType.names]
-    return (
-        flagged.where(any_flag(flagged, "flags"))
-        .select("sls_ord_num", "sls_prd_key", *SALES_DATES, F.explode(F.array(*faults)).alias("fault"))
-        .where(F.col("fault").isNotNull())
-    )
+    faulty = with_date_faults(sales, "faults").where(F.col("faults") != "")
+    fault = F.explode(F.split("faults", ",")).alias("fault")
+    return faulty.select("sls_ord_num", "sls_prd_key", *SALES_DATES, fault)
 
 
 def amount_faults(sales: DataFrame) -> DataFrame:
     """The lines with faulty measures, and the amount that their quantity and price imply."""
-    expected = whole_number(F.col("sls_quantity")) * F.abs(whole_number(F.col("sls_price")))
+    expected = F.expr(f"{whole_number('sls_quantity')} * abs({whole_number('sls_price')})")
     faulty = with_amount_fault(sales, "fault").where(F.col("fault").isNotNull())
     return faulty.select(
         "sls_ord_num", "sls_prd_key", *SALES_MEASURES, "fault", expected.alias("expected_sales")
@@ -75,7 +64,7 @@ def with_fault_groups(sales: DataFrame) -> DataFrame:
     checked = with_amount_fault(with_date_faults(sales, "_dates"), "_amount")
     groups = {
         "key_fault": any_of(F.isnull(key) for key in ("sls_ord_num", "sls_prd_key", "sls_cust_id")),
-        "date_fault": any_flag(checked, "_dates"),
+        "date_fault": F.col("_dates") != "",
         "amount_fault": F.col("_amount").isNotNull(),
     }
     flagged = checked.withColumns(groups | {"any_fault": any_of(groups.values())})
@@ -93,7 +82,7 @@ def inconsistent_orders(sales: DataFrame) -> DataFrame:
     """The orders whose lines disagree on customer or order date, or that repeat a line."""
     lines = drop_null_keys(sales, ["sls_ord_num"]).groupBy(*SALES.bronze.names).count()
     headers = lines.groupBy(
-        "sls_ord_num", "sls_cust_id", compact_date(F.col("sls_order_dt")).alias("order_date")
+        "sls_ord_num", "sls_cust_id", F.expr(compact_date("sls_order_dt")).alias("order_date")
     ).agg(F.sum("count").alias("lines"), F.sum(F.col("count") - 1).alias("repeats"))
     orders = headers.groupBy("sls_ord_num").agg(
         F.sum("lines").alias("line_count"),

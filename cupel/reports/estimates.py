@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
+from cupel.functions.sql import literal, record, rows_of
 from cupel.operators.checks import drop_null_keys
-from cupel.operators.profiling import SKETCH_PRECISION, one_row_each
+from cupel.operators.profiling import SKETCH_PRECISION
 from cupel.reports.customers import dated_purchases
 
 SKETCH_TABLE = "monthly_buyer_sketches"
@@ -30,9 +31,9 @@ def monthly_buyer_sketches(lines: DataFrame) -> DataFrame:
 
 def active_customers(sketches: DataFrame) -> DataFrame:
     """The estimated buyers of each month, quarter and year and of all time, from sketches alone."""
-    starts = {grain: F.trunc("order_month", grain) for grain in ("month", "quarter", "year")}
-    starts["all"] = F.lit(None).cast("date")
-    periods = one_row_each("grain", {grain: {"period_start": day} for grain, day in starts.items()})
+    starts = {grain: f"trunc(order_month, '{grain}')" for grain in ("month", "quarter", "year")}
+    starts["all"] = "date(NULL)"
+    periods = rows_of(record(grain=literal(grain), period_start=starts[grain]) for grain in starts)
     return (
         sketches.select(periods, "line_count", "buyers")
         .groupBy("grain", "period_start")

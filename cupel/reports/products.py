@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import first_match
 from cupel.functions.measures import total, wide
-from cupel.functions.text import first_match, fold
+from cupel.functions.text import fold
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.joins import as_of_join, lookup
 from cupel.operators.ranking import running_totals

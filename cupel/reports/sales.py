@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.measures import month_index, total
-from cupel.functions.parsing import quotient
 from cupel.conventions import NOT_AVAILABLE
+from cupel.functions.measures import month_index, quotient, total
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.joins import Lookup
 from cupel.operators.shaping import union_all

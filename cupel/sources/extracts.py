@@ -6,94 +6,107 @@ to the declared schema with column expressions, which also lets each bad line st
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructField
 
 from cupel.conventions import Mode
-from cupel.functions.parsing import ID_DIGITS, evaluated_once, iso_date, whole_number
-from cupel.functions.text import first_match, without
-from cupel.schemas import DATE, TEXT, SourceTable, columns
+from cupel.functions.columns import evaluated_once
+from cupel.functions.parsing import ID_DIGITS, iso_date, whole_number
+from cupel.functions.sql import case, literal, record
+from cupel.schemas import DATE, TEXT, SourceTable
 
-HEADER_LINE_NO = 1
+_IS_HEADER = "line_no <=> 1"
+_IS_BLANK = r"line_text RLIKE r'\A[ \r]*\z'"
 
-# monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
-_ROWS_PER_TASK = 1 << 33
+# The lower 33 bits of this id count the rows of a task.
+_ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}"
 
 
 class MissingExtract(FileNotFoundError):
     """A delivery lacks one of its files, or the file has no lines."""
 
 
-class Extract(NamedTuple):
-    """The typed rows of a file, and the lines that did not fit its table."""
+def read_extract(
+    spark: SparkSession, source_root: str, table: SourceTable, *, mode: Mode = Mode.EXACT
+) -> DataFrame:
+    """The judged lines of a table's file, for :func:`accepted_rows` and :func:`rejected_lines`.
 
-    rows: DataFrame
-    rejects: DataFrame
+    In exact mode the CR of a CRLF file stays in a last text column. Corrected mode takes it as
+    part of the line ending.
+    """
+    lines = read_lines(spark, source_root, table.file_name)
+    if Mode(mode) is Mode.CORRECTED:
+        lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    return judge_lines(lines, [table])
 
 
-def read_extract(
-    spark: SparkSession, source_root: str, table: SourceTable, *, mode: Mode = Mode.EXACT
-) -> Extract:
-    """Read a table's file from the delivery at ``source_root``.
+def read_lines(spark: SparkSession, source_root: str, file_name: str) -> DataFrame:
+    """The ``line_text`` of each line after a file's header, with ``file_name`` and ``path``.
 
     The file may also be a folder of its consecutive pieces, of which the first by name starts
-    with the header. In exact mode the CR of a CRLF file stays in a last text column; corrected
-    mode takes it as part of the line ending. Files are read in parallel splits, so rejected lines
-    carry their text but no ``line_no``.
+    with the header. Files are read in parallel splits, so ``line_no`` is not known and is null.
     """
-    text = F.col("line_text")
-    if Mode(mode) is Mode.CORRECTED:
-        text = F.regexp_replace(text, r"\r\z", "")
-    lines = _lines_after_header(spark, _locate(spark, source_root, table.file_name)).select(
-        F.lit(table.file_name).alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        text.alias("line_text"),
+    reader = spark.read.schema("line_text string").option("lineSep", "\n")
+    found = reader.text(_locate(spark, source_root, file_name), recursiveFileLookup=True)
+    first, *others = sorted(map(unquote, found.inputFiles()))
+    values = (
+        f"{literal(file_name)} AS file_name",
+        "_metadata.file_path AS path",
+        "bigint(NULL) AS line_no",
+        "line_text",
     )
-    return Extract(accepted_rows(lines, table), rejected_lines(lines, [table]))
+    # The first piece has a scan of its own, so that its first line is the first row of a task.
+    opens_file = f"_metadata.file_block_start = 0 AND {_ROW_IN_TASK} = 0"
+    lines = reader.text(first).where(f"NOT ({opens_file})").selectExpr(*values)
+    return lines.union(reader.text(others).selectExpr(*values)) if others else lines
 
 
 def is_header() -> Column:
     """Whether a line is its file's header."""
-    return F.col("line_no").eqNullSafe(HEADER_LINE_NO)
+    return F.expr(_IS_HEADER)
 
 
 def is_blank() -> Column:
     """Whether a line holds nothing but spaces and CR."""
-    return F.col("line_text").rlike(r"\A[ \r]*\z")
+    return F.expr(_IS_BLANK)
 
 
 def is_skipped() -> Column:
     """Whether a line is neither loaded nor rejected."""
-    return is_header() | is_blank()
+    return F.expr(f"{_IS_HEADER} OR {_IS_BLANK}")
 
 
 def belongs_to(tables: Sequence[SourceTable]) -> Column:
     """Whether a line is from the file of one of ``tables``."""
-    return F.col("file_name").isin([table.file_name for table in tables])
+    return F.expr(" OR ".join(map(_is_from, tables)))
 
 
-def accepted_rows(lines: DataFrame, table: SourceTable, keep: Sequence[str] = ()) -> DataFrame:
-    """The lines of ``table``'s file that fit it, as typed rows after the columns in ``keep``."""
-    values = [
-        _typed(_field(position), column.dataType).alias(column.name)
-        for position, column in enumerate(table.bronze)
-    ]
-    return _split(lines, [table]).where(_fault(table).isNull()).select(*keep, *values)
+def judge_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """The data lines of those tables' files, with their ``fields`` and their ``fault``, if any."""
+    fault = case((_is_from(table), _fault(table)) for table in tables)
+    return (
+        lines.where(belongs_to(tables) & ~is_skipped())
+        .withColumn("fields", evaluated_once(F.split("line_text", ",")))
+        .withColumn("fault", evaluated_once(F.expr(fault)))
+    )
+
 
+def accepted_rows(judged: DataFrame, table: SourceTable, keep: Sequence[str] = ()) -> DataFrame:
+    """The judged lines that fit ``table``, as typed rows after the columns in ``keep``."""
+    values = [f"{_typed(field, column)} AS {column.name}" for field, column in _bound(table)]
+    return judged.where(f"{_is_from(table)} AND fault IS NULL").selectExpr(*keep, *values)
 
-def rejected_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """The lines of those tables' files that do not fit, with ``reason`` and ``column_name``.
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The judged lines that do not fit their table, with ``reason`` and ``column_name``.
 
     The reason is the first that applies of ``field_count``, ``bad_value`` (an unreadable id or
     date) and ``too_long``, and the column is the leftmost with that fault.
     """
-    fault = first_match((belongs_to([table]), _fault(table)) for table in tables)
-    judged = _split(lines, tables).withColumn("fault", fault)
-    return judged.where(F.col("fault").isNotNull()).select(*lines.columns, "fault.*")
+    return judged.where("fault IS NOT NULL").select("*", "fault.*").drop("fields", "fault")
 
 
 def _locate(spark: SparkSession, source_root: str, file_name: str) -> str:
@@ -107,47 +120,34 @@ def _locate(spark: SparkSession, source_root: str, file_name: str) -> str:
     raise MissingExtract(f"{file_name} is missing from {source_root} or empty")
 
 
-def _lines_after_header(spark: SparkSession, location: str) -> DataFrame:
-    reader = spark.read.schema(columns(line_text=TEXT)).option("lineSep", "\n")
-    pieces = reader.text(location, recursiveFileLookup=True).inputFiles()
-    first, *others = sorted(unquote(piece) for piece in pieces)
-    # The first piece has a scan of its own, so that its first line is the first row of a task.
-    opens_file = (F.col("_metadata.file_block_start") == 0) & (
-        F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
-    )
-    lines = reader.text(first).where(~opens_file).select("line_text")
-    return lines.union(reader.text(others)) if others else lines
-
-
-def _split(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    data = lines.where(belongs_to(tables) & ~is_skipped())
-    return data.withColumn("fields", evaluated_once(F.split("line_text", ",")))
+def _is_from(table: SourceTable) -> str:
+    return f"file_name = {literal(table.file_name)}"
 
 
-def _field(position: int) -> Column:
-    return F.get("fields", position)
+def _bound(table: SourceTable) -> list[tuple[str, StructField]]:
+    """Each column of the table with the field that stands in its position."""
+    return [(f"get(fields, {position})", column) for position, column in enumerate(table.bronze)]
 
 
-def _typed(field: Column, data_type: DataType) -> Column:
-    if data_type == TEXT:
-        return F.when(field != "", field)
-    bare = without(field, "\r")
-    return iso_date(bare) if data_type == DATE else whole_number(bare, ID_DIGITS)
+def _typed(field: str, column: StructField) -> str:
+    if column.dataType == TEXT:
+        return f"if({field} = '', NULL, {field})"
+    bare = f"replace({field}, chr(13))"
+    return iso_date(bare) if column.dataType == DATE else whole_number(bare, ID_DIGITS)
 
 
-def _fault(table: SourceTable) -> Column:
-    def fault(reason: str, column: str | None = None) -> Column:
-        named = F.lit(column).cast("string")
-        return F.struct(F.lit(reason).alias("reason"), named.alias("column_name"))
+def _fault(table: SourceTable) -> str:
+    def fault(reason: str, column: StructField | None = None) -> str:
+        name = literal(column.name) if column else "string(NULL)"
+        return record(reason=literal(reason), column_name=name)
 
     bad_values, too_long = [], []
-    for position, column in enumerate(table.bronze):
-        field = _field(position)
+    for field, column in _bound(table):
         if column.dataType == TEXT:
-            overflows = F.length(field) > table.width(column.name)
-            too_long.append((overflows, fault("too_long", column.name)))
+            overflows = f"length({field}) > {table.width(column.name)}"
+            too_long.append((overflows, fault("too_long", column)))
         else:
-            unreadable = _typed(field, column.dataType).isNull() & field.rlike(r"[^ \r]")
-            bad_values.append((unreadable, fault("bad_value", column.name)))
-    field_count = (F.size("fields") != len(table.bronze), fault("field_count"))
-    return first_match([field_count, *bad_values, *too_long])
+            unreadable = rf"{_typed(field, column)} IS NULL AND {field} RLIKE r'[^ \r]'"
+            bad_values.append((unreadable, fault("bad_value", column)))
+    field_count = (f"size(fields) != {len(table.bronze)}", fault("field_count"))
+    return case([field_count, *bad_values, *too_long])

@@ -3,14 +3,15 @@
 Tables are addressed by name only. The catalog owns their files and is alone in removing them.
 """
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cupel.functions.sql import literal, quoted
 from cupel.schemas import SOURCE_TABLES
 from cupel.sources.scratch import new_folder
 
@@ -19,17 +20,10 @@ Partition = Mapping[str, int | str]
 LAYERS = ("bronze", "silver", "gold")
 
 _STAGED_SUFFIX = "__staged"
-
-
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} must consist of letters, digits and underscores")
-    return f"`{name}`"
-
-
-def _literal(value: int | str) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+_STORAGE = """USING parquet OPTIONS (
+    partitionOverwriteMode 'dynamic',
+    mapreduce.fileoutputcommitter.marksuccessfuljobs 'false'
+)"""
 
 
 @dataclass(frozen=True)
@@ -43,18 +37,18 @@ class Layer:
 
     def create(self) -> None:
         """Create the database unless it exists."""
-        location = f"LOCATION {_literal(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} {location}")
+        location = f"LOCATION {literal(self.location)}" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {location}")
 
     def drop(self) -> None:
         """Drop the database with all its tables, if it exists."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS {_identifier(self.database)} CASCADE")
+        self.spark.sql(f"DROP DATABASE IF EXISTS {quoted(self.database)} CASCADE")
 
     def tables(self) -> list[str]:
         """The names of the layer's tables."""
         if not self.spark.catalog.databaseExists(self.database):
             return []
-        listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.database)}").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def has_table(self, table: str) -> bool:
@@ -76,11 +70,10 @@ class Layer:
         if self.has_table(table):
             return
         self.create()
-        columns = ", ".join(f"{_identifier(c.name)} {c.dataType.simpleString()}" for c in schema)
-        ddl = f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({columns}) USING parquet"
+        columns = ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in schema)
+        ddl = f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({columns}) {_STORAGE}"
         if partition_by:
-            ddl += " OPTIONS (partitionOverwriteMode 'dynamic')"
-            ddl += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
+            ddl += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
         self.spark.sql(ddl)
 
     def define_table(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -102,7 +95,7 @@ class Layer:
     def drop_partitions(self, table: str, partitions: Sequence[Partition]) -> None:
         """Drop those of the partitions that exist."""
         specs = [
-            ", ".join(f"{_identifier(name)} = {_literal(value)}" for name, value in values.items())
+            ", ".join(f"{quoted(name)} = {literal(value)}" for name, value in values.items())
             for values in partitions
         ]
         if specs:
@@ -114,6 +107,16 @@ class Layer:
         self.define_table(table, rows.schema, partition_by)
         self.append(table, rows)
 
+    @contextmanager
+    def refilling(self, table: str, schema: StructType) -> Iterator[None]:
+        """Empty the table for a block that fills it, and empty it again if the block fails."""
+        self.define_table(table, schema)
+        try:
+            yield
+        except Exception:
+            self.define_table(table, schema)
+            raise
+
     def publish(
         self, table: str, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
     ) -> None:
@@ -145,13 +148,16 @@ class Layer:
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         name = self._qualified(table)
-        rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite)
+        columns = self.spark.table(name).columns
+        in_order = rows if rows.columns == columns else rows.selectExpr(*map(quoted, columns))
+        in_order.write.insertInto(name, overwrite)
 
     def _drop_table(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+        if self.has_table(table):
+            self.spark.sql(f"DROP TABLE {self._qualified(table)}")
 
     def _qualified(self, table: str) -> str:
-        return f"{_identifier(self.database)}.{_identifier(table)}"
+        return f"{quoted(self.database)}.{quoted(table)}"
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,21 @@
 """Loading bronze continuously from a stream of CSV lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.operators.shaping import labelled, union_all
 from cupel.schemas import SOURCE_TABLES
-from cupel.sources.extracts import accepted_rows, belongs_to, is_skipped, rejected_lines
+from cupel.sources.extracts import (
+    accepted_rows,
+    belongs_to,
+    is_skipped,
+    judge_lines,
+    rejected_lines,
+)
+from cupel.sources.parallel import in_parallel
 from cupel.sources.warehouse import Layer
 from cupel.streaming.sinks import append_once
 
@@ -23,12 +32,15 @@ def ingest_lines(lines: DataFrame, layer: Layer) -> DataStreamWriter:
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        targets = {table.name: accepted_rows(batch, table, ["delivery_no"]) for table in SOURCE_TABLES}
-        targets[STREAM_QUARANTINE] = rejected_lines(batch, SOURCE_TABLES)
+        targets = {
+            table.name: accepted_rows(judge_lines(batch, [table]), table, ["delivery_no"])
+            for table in SOURCE_TABLES
+        }
+        targets[STREAM_QUARANTINE] = rejected_lines(judge_lines(batch, SOURCE_TABLES))
         targets[SKIPPED_LINES] = batch.where(is_skipped())
+        writes = [partial(append_once, layer, *target, batch_id) for target in targets.items()]
         try:
-            for table, rows in targets.items():
-                append_once(layer, table, rows, batch_id)
+            in_parallel(layer.spark, writes)
         finally:
             batch.unpersist()
 

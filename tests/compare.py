@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -59,3 +61,10 @@ def _close(left: tuple, right: tuple) -> bool:
         a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b))
         for a, b in zip(left, right, strict=True)
     )
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
