@@ -13,12 +13,15 @@ from cupel.conventions import Mode
 from cupel.plans.audit import LoadFailed
 from cupel.plans.bronze import DEFAULT_MAX_ERRORS, load_bronze
 from cupel.plans.gold import load_gold
+from cupel.plans.incremental import merge_extracts
 from cupel.plans.refresh import column_inventory, refresh_warehouse, table_summary
 from cupel.plans.silver import load_silver
 from cupel.quality.gate import run_quality_gate
 from cupel.queries import ready_made_queries
+from cupel.reports.marts import MARTS, load_marts
 from cupel.session import session_builder
 from cupel.sources.warehouse import LAYERS, Warehouse
+from cupel.streaming.jobs import STREAMS, run_stream
 
 SHOWN_ROWS = 50
 
@@ -78,6 +81,23 @@ def _refresh(options: Namespace) -> None:
     _show_audit(audit)
 
 
+def _merge(options: Namespace) -> None:
+    """Merge daily CRM extracts into the silver tables."""
+    settings = {"mode": options.mode, "resume": options.resume}
+    _show_audit(merge_extracts(_warehouse(options), options.data_dir, **settings))
+
+
+def _marts(options: Namespace) -> None:
+    """Store the reports as gold tables."""
+    warehouse = _warehouse(options)
+    _show_audit(load_marts(warehouse, options.only, options.as_of, resume=options.resume))
+
+
+def _stream(options: Namespace) -> None:
+    """Let a streaming job catch up with the files that have landed, then stop."""
+    run_stream(_warehouse(options), options.job, options.landing, options.progress)
+
+
 def _check(options: Namespace) -> int:
     """Run the quality checks on a layer and store the report in it."""
     report = run_quality_gate(getattr(_warehouse(options), options.layer), options.as_of)
@@ -129,6 +149,10 @@ _ARGUMENTS = {
     "layer": {"choices": ["bronze", "silver"]},
     "name": {"choices": ready_made_queries(), "metavar": "name", "help": "as shown by 'list'"},
     "data_dir": {"help": "the folder that holds the raw Parquet tables"},
+    "job": {"choices": STREAMS},
+    "landing": {"help": "the folder where the job's Parquet files land"},
+    "progress": {"help": "a shared folder where the job keeps its progress and state"},
+    "--only": {"nargs": "+", "choices": MARTS, "default": list(MARTS), "metavar": "report"},
     "--warehouse": {"default": "sales", "help": "the name before _bronze, _silver and _gold"},
     "--catalog": {
         "choices": ["hive", "in-memory"],
@@ -166,6 +190,9 @@ def _parser() -> ArgumentParser:
     command("silver", _silver, "--as-of", "--mode", "--strict", "--resume", *stored)
     command("gold", _gold, "--resume", *stored)
     command("refresh", _refresh, *delivery, "--as-of", "--mode", *stored)
+    command("merge", _merge, "data_dir", "--mode", "--resume", *stored)
+    command("marts", _marts, "--only", "--as-of", "--resume", *stored)
+    command("stream", _stream, "job", "landing", "progress", *stored)
     command("check", _check, "layer", "--as-of", *stored)
     command("summary", _summary, *stored)
     command("list", _list)

@@ -1,6 +1,9 @@
 """Strict readers for numbers and dates held as text. Unreadable text gives null, never an error.
 
-Spark's casts alone are too lenient: they skip control characters and read ``5489`` as a year.
+Spark's casts alone are too lenient: they skip control characters and read ``5489`` as a year. A
+pattern therefore decides what is readable. Matching it would be the dearest part of a load, so
+the plain spellings that nearly all values have are recognised first, by arithmetic.
+
 The readers take and return SQL expressions.
 """
 
@@ -10,21 +13,18 @@ MEASURE_DIGITS = 9
 ID_DIGITS = 18
 
 _ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
-_COMPACT_DATE = r"\A *([0-9]{4})([0-9]{2})([0-9]{2}) *\z"
-# A compact date whose month and day exist in every year.
-_PLAIN_COMPACT_DATE = (
-    r"\A[1-9][0-9]{3}(?:"
-    r"(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"
-    r"|(?:0[13-9]|1[0-2])(?:29|30)"
-    r"|(?:0[13578]|1[02])31"
-    r")\z"
-)
+_COMPACT_OR_ISO_DATE = r"\A *(?!0000)[0-9]{4}(-?)[0-9]{2}\1[0-9]{2} *\z"
+
+# The days that each month has in every year, by month number.
+_MONTH_LENGTHS = "array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
 
 
 def whole_number(text: str, max_digits: int = MEASURE_DIGITS) -> str:
     """An optional sign and up to ``max_digits`` ASCII digits, with any outer spaces, as bigint."""
+    leading_digits = f"conv(if(octet_length({text}) <= {max_digits}, {text}, NULL), 10, 10)"
     pattern = rf"\A *[+-]?[0-9]{{1,{max_digits}}} *\z"
-    return case([(f"{text} RLIKE r'{pattern}'", f"try_cast({text} AS BIGINT)")])
+    readable = f"{leading_digits} = {text} OR {text} RLIKE r'{pattern}'"
+    return case([(readable, f"try_cast({text} AS BIGINT)")])
 
 
 def iso_date(text: str) -> str:
@@ -33,12 +33,14 @@ def iso_date(text: str) -> str:
 
 
 def compact_date(text: str) -> str:
-    """A real ``yyyyMMdd`` or ``yyyy-MM-dd`` date in the years 1 to 9999, with any outer spaces.
-
-    Nearly all values are plain compact dates. They are taken apart by arithmetic, which is much
-    cheaper than a date parser; only leap days and odd spellings go the long way.
-    """
-    digits = f"try_cast({text} AS INT)"
-    plain = f"make_date({digits} div 10000, {digits} div 100 % 100, {digits} % 100)"
-    hyphenated = f"regexp_replace({text}, r'{_COMPACT_DATE}', '$1-$2-$3')"
-    return case([(f"{text} RLIKE r'{_PLAIN_COMPACT_DATE}'", plain)], iso_date(hyphenated))
+    """A real ``yyyyMMdd`` or ``yyyy-MM-dd`` date in the years 1 to 9999, with any outer spaces."""
+    digits = f"ifnull(try_cast(if(octet_length({text}) = 8, {text}, NULL) AS INT), 0)"
+    year, month, day = f"int({digits} div 10000)", f"int({digits} div 100 % 100)", f"{digits} % 100"
+    is_plain = f"{digits} >= 10000000 AND {day} >= 1 AND {day} <= get({_MONTH_LENGTHS}, {month})"
+    hyphenated = f"regexp_replace({text}, r'([0-9]{{4}})([0-9]{{2}})', '$1-$2-')"
+    return case(
+        [
+            (is_plain, f"make_date({year}, {month}, {day})"),
+            (f"{text} RLIKE r'{_COMPACT_OR_ISO_DATE}'", f"try_cast({hyphenated} AS DATE)"),
+        ]
+    )

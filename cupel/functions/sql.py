@@ -34,3 +34,14 @@ def record(**fields: str) -> str:
 def rows_of(records: Iterable[str]) -> Column:
     """A generator of one row for each :func:`record`, with its fields as columns."""
     return F.expr(f"inline(array({', '.join(records)}))")
+
+
+def compiled_apart(expression: str) -> str:
+    """A long ``expression`` in a form that Spark generates a method of its own for.
+
+    Spark otherwise puts a whole stage into one method, which the JVM is slow to optimise and does
+    not compile at all beyond 8,000 bytes. An expression that occurs twice is moved out of it, and
+    still evaluated once. That holds for a column of a projection, but not inside a filter or a
+    conditional branch.
+    """
+    return f"greatest({expression}, {expression})"

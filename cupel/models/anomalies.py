@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import evaluated_once
 from cupel.operators.joins import Lookup
 from cupel.operators.ranking import number_rows
-from cupel.plans.rules import parse_sales
 from cupel.plans.star import sales_lines
-from cupel.quality.sales import with_fault_groups
+from cupel.quality.sales import faultless_lines
 from cupel.sources.scratch import checkpoint
 
-# For each trait, the least standard deviation assumed, so that a tiny step off a constant is no alarm.
+# The least standard deviation assumed, so that a tiny step off a constant is no alarm.
 LEAST_SPREAD = {"price": 0.05, "quantity": 0.25, "shipping_time": 0.25, "payment_term": 0.25}
 
 # The spread over all products counts like this many lines of each product.
@@ -25,8 +25,7 @@ def anomalous_lines(raw_sales: DataFrame, min_score: float = 4.0) -> DataFrame:
     the product's other lines, and ``reason`` names the trait that adds most to it. A line with
     no other line of its product has nothing to be compared with.
     """
-    faultless = with_fault_groups(raw_sales).where(~F.col("any_fault"))
-    lines = checkpoint(sales_lines(parse_sales(faultless)))
+    lines = sales_lines(faultless_lines(raw_sales))
     measured = lines.withColumns({f"x_{trait}": value for trait, value in _traits().items()})
     moments = [
         statistic(f"x_{trait}").alias(f"{name}_{trait}")
@@ -37,13 +36,17 @@ def anomalous_lines(raw_sales: DataFrame, min_score: float = 4.0) -> DataFrame:
     pooled = usual.table.agg(*map(_pooled_variance, LEAST_SPREAD)).first()
 
     deviations = {f"z_{trait}": _deviation(trait, pooled[trait] or 0.0) for trait in LEAST_SPREAD}
-    score = F.round(F.sqrt(sum(F.col(z) * F.col(z) for z in deviations)), 3)
+    score = F.sqrt(sum(F.col(z) * F.col(z) for z in deviations))
     worst = F.greatest(
         *(F.struct(F.col(f"z_{t}").alias("z"), F.lit(t).alias("trait")) for t in LEAST_SPREAD)
     )
-    scored = usual.join(measured).withColumns(deviations)
-    unusual = scored.select(*lines.columns, score.alias("score"), worst["trait"].alias("reason"))
-    flagged = checkpoint(unusual.where(F.col("score") >= min_score))
+    flagged = checkpoint(
+        usual.join(measured)
+        .withColumns(deviations)
+        .withColumn("score", evaluated_once(score))
+        .where(F.col("score") >= min_score)
+        .select(*lines.columns, F.round("score", 3).alias("score"), worst["trait"].alias("reason"))
+    )
     ranked = number_rows(flagged, [F.desc("score"), *lines.columns], into="rank")
     return ranked.select("rank", *flagged.columns)
 
@@ -64,7 +67,7 @@ def _pooled_variance(trait: str) -> Column:
 
 
 def _deviation(trait: str, pooled_variance: float) -> Column:
-    """How far a line is from its product's other lines, so that it cannot hide in its own spread."""
+    """How far a line is from its product's other lines. Its own pull on them would hide it."""
     x, n, mean, variance = (F.col(f"{name}_{trait}") for name in ("x", "n", "mean", "variance"))
     own_squares = (x - mean) * (x - mean) * F.try_divide(n, n - 1)
     others = (n * variance - own_squares + _PRIOR_LINES * pooled_variance) / (n - 2 + _PRIOR_LINES)

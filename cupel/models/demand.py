@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import month_index, quotient, total
-from cupel.operators.checks import drop_null_keys
-from cupel.plans.star import with_labels
+from cupel.plans.star import dated, with_labels
 from cupel.sources.scratch import checkpoint
 
 # A category's own season counts as much as the common one once it has sold this many units.
@@ -23,9 +22,8 @@ def forecast_demand(
     Only the ``history_years`` before ``year`` are learned from. ``actual_units`` shows what was
     really sold.
     """
-    sold = drop_null_keys(lines, ["order_date"])
     months = checkpoint(
-        with_labels(sold, products, "product_number", "category")
+        with_labels(dated(lines), products, "product_number", "category")
         .groupBy("category", month_index("order_date").alias("month"))
         .agg(total("quantity").alias("units"))
     )
@@ -48,11 +46,12 @@ def forecast_demand(
     )
     learned_from = months.where(month.between(first_ahead - 12 * history_years, first_ahead - 1))
     forecast = _with_trend(_with_season(series, _common_season(learned_from)))
+    expected = F.greatest("yearly_units", F.lit(0.0)) * F.col("season")
     return forecast.where(month >= first_ahead).select(
         "category",
         F.make_date(F.lit(year), "month_of_year", F.lit(1)).alias("order_month"),
         F.col("units").alias("actual_units"),
-        F.round(F.greatest("yearly_units", F.lit(0.0)) * F.col("season"), 3).alias("forecast_units"),
+        F.round(expected, 3).alias("forecast_units"),
     )
 
 
@@ -69,7 +68,8 @@ def _with_season(series: DataFrame, common_season: list[float]) -> DataFrame:
     """Add each month's share of the year: the category's own, drawn toward the common one."""
     category = Window.partitionBy("category")
     whole_years = quotient(F.count("known").over(category), 12)
-    counted = series.withColumn("counted", F.when(F.col("years_ahead") >= -whole_years, F.col("known")))
+    in_whole_year = F.col("years_ahead") >= -whole_years
+    counted = series.withColumn("counted", F.when(in_whole_year, F.col("known")))
     in_month = F.zeroifnull(F.sum("counted").over(Window.partitionBy("category", "month_of_year")))
     in_all = F.zeroifnull(F.sum("counted").over(category))
     prior = F.element_at(F.lit(common_season), F.col("month_of_year")) * _SEASON_PRIOR_UNITS

@@ -41,7 +41,12 @@ def impute_product_lines(products: DataFrame, hold_out_every: int = 5) -> DataFr
 
 def _terms() -> Column:
     """The words of a product's name, and one term each for its categories and cost band."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    name = F.lower(F.coalesce("product_name", F.lit("")))
+    words = F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0)
     cost_band = F.floor(F.log2(F.greatest("cost", F.lit(1))))
-    facts = {"category": F.lower("category"), "subcategory": F.lower("subcategory"), "cost": cost_band}
+    facts = {
+        "category": F.lower("category"),
+        "subcategory": F.lower("subcategory"),
+        "cost": cost_band,
+    }
     return F.concat(words, F.array(*(F.concat_ws(":", F.lit(k), v) for k, v in facts.items())))

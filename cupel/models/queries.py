@@ -12,6 +12,7 @@ from cupel.models.product_lines import impute_product_lines
 from cupel.models.recommendations import recommend_products
 from cupel.models.repurchase import repurchase_scores
 from cupel.models.segments import segment_customers
+from cupel.plans.star import dated
 from cupel.plans.views import Views
 from cupel.reports.customers import buyer_measures
 from cupel.schemas import SALES
@@ -49,7 +50,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Ten products that each customer had not bought by ``cutoff``, best first."""
     lines = Views.of_folder(spark, data_dir).sales_lines()
-    return recommend_products(lines.where(F.col("order_date") < cutoff))
+    return recommend_products(dated(lines).where(F.col("order_date") < cutoff))
 
 
 def product_line_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

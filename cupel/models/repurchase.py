@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.reports.customers import dated_purchases
+from cupel.plans.star import dated
 from cupel.sources.scratch import checkpoint
 
 # The model learns from this many periods before the one it predicts.
@@ -30,10 +30,11 @@ def repurchase_scores(lines: DataFrame, cutoff: date, horizon_months: int = 6) -
 
 def _snapshots(lines: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
     """Each buyer's history at the start of each period, and whether they ordered during it."""
-    visits = dated_purchases(lines).select("customer_id", "order_date").distinct()
-    periods = visits.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
+    visits = dated(lines, "customer_id").select("customer_id", "order_date").distinct()
+    periods = visits.withColumn("periods_back", F.explode(F.lit([*range(TRAINING_PERIODS + 1)])))
     start, end = (
-        F.add_months(F.lit(cutoff), (edge - F.col("periods_back")) * horizon_months) for edge in (0, 1)
+        F.add_months(F.lit(cutoff), (edge - F.col("periods_back")) * horizon_months)
+        for edge in (0, 1)
     )
     day, age = F.col("order_date"), F.col("age")
     histories = (

@@ -17,6 +17,16 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(~any_of(F.col(key).isNull() for key in keys))
 
 
+def drop_null_results(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`drop_null_keys`, for columns that are costly to compute, such as parsed dates.
+
+    A plain filter would be pushed down and compute each of them a second time.
+    """
+    others = [name for name in df.columns if name not in columns]
+    computed = df.select(*others, F.inline(F.array(F.struct(*columns))))
+    return drop_null_keys(computed, columns).select(*df.columns)
+
+
 def find_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key that is repeated or has a null part, with its ``row_count``."""
     counted = df.groupBy(*keys).agg(F.count("*").alias("row_count"))
@@ -35,7 +45,9 @@ def find_by_suffix(df: DataFrame, column: str, suffix: str) -> DataFrame:
     return df.where(fold(column).endswith(fold(F.lit(suffix))))
 
 
-def find_out_of_range(df: DataFrame, column: str, low: date, as_of: date | None = None) -> DataFrame:
+def find_out_of_range(
+    df: DataFrame, column: str, low: date, as_of: date | None = None
+) -> DataFrame:
     """The rows with a date before ``low`` or after ``as_of``, which defaults to today."""
     return df.where(~F.col(column).between(low, day_or_today(as_of)))
 

@@ -12,7 +12,7 @@ from cupel.conventions import NOT_AVAILABLE, Mode
 from cupel.functions.columns import first_match
 from cupel.functions.measures import day_or_today, quotient
 from cupel.functions.parsing import compact_date, whole_number
-from cupel.functions.sql import quoted
+from cupel.functions.sql import compiled_apart, quoted
 from cupel.functions.text import normalize, starts_with, unpadded_length, without_line_breaks
 
 
@@ -139,17 +139,18 @@ def hyphenate(df: DataFrame, column: str) -> DataFrame:
     """
     shortened = F.regexp_replace(column, "[ -]{1,4}", "-")
     plain = F.replace(column, F.lit(" "), F.lit("-"))
-    return df.withColumn(column, F.when(F.rtrim(column).rlike(" [^ ]* "), shortened).otherwise(plain))
+    has_several_spaces = F.rtrim(column).rlike(" [^ ]* ")
+    return df.withColumn(column, F.when(has_several_spaces, shortened).otherwise(plain))
 
 
 def parse_whole_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read text as bigint; anything but a whole number of up to nine digits becomes null."""
-    return df.withColumns({name: F.expr(whole_number(quoted(name))) for name in columns})
+    return _parsed(df, columns, whole_number)
 
 
 def parse_compact_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read ``yyyyMMdd`` or ``yyyy-MM-dd`` text as dates; ``0`` and other text become null."""
-    return df.withColumns({name: F.expr(compact_date(quoted(name))) for name in columns})
+    return _parsed(df, columns, compact_date)
 
 
 def fill_default(df: DataFrame, column: str, value: int | str) -> DataFrame:
@@ -157,7 +158,9 @@ def fill_default(df: DataFrame, column: str, value: int | str) -> DataFrame:
     return df.withColumn(column, F.coalesce(column, F.lit(value)))
 
 
-def null_out_of_range(df: DataFrame, column: str, low: date, as_of: date | None = None) -> DataFrame:
+def null_out_of_range(
+    df: DataFrame, column: str, low: date, as_of: date | None = None
+) -> DataFrame:
     """Remove dates before ``low`` or after ``as_of``, which defaults to today."""
     day = F.col(column)
     return df.withColumn(column, F.when(day.between(low, day_or_today(as_of)), day))
@@ -198,5 +201,9 @@ def derive_unit_price(
     return df.withColumn(price, F.coalesce(_positive(stated), derived))
 
 
+def _parsed(df: DataFrame, columns: Sequence[str], reader: Callable[[str], str]) -> DataFrame:
+    return df.withColumns({name: F.expr(compiled_apart(reader(quoted(name)))) for name in columns})
+
+
 def _positive(value: Column) -> Column:
     return F.when(value > 0, value)

@@ -8,7 +8,7 @@ from cupel.sources.scratch import measured_checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Map each ``node`` of the two-column ``links`` to its ``component``, the least node it reaches.
+    """Map each ``node`` of the two-column ``links`` to the least node it reaches, as ``component``.
 
     Nodes that are the least of their component are left out.
 

@@ -1,21 +1,22 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from cupel.functions.measures import total
-from cupel.operators.skew import frequent_candidates, salt, salt_count
+from cupel.functions.sql import quoted
+from cupel.operators.skew import is_hot_key, salt, salt_count
 from cupel.sources.scratch import measured_checkpoint
 
-# Keys below this share of the rows are left to adaptive execution, which splits large partitions.
-HOT_KEY_SHARE = 0.005
-
 _BYTES_PER_FIELD = 8
 
+# A task hashes its part of a shuffled table up to this size; beyond it, both sides are sorted.
+_HASHED_BYTES_PER_TASK = 64 << 20
+
 
 class Lookup:
     """A table with one or a few rows per key, prepared for joining to much larger tables.
@@ -34,18 +35,27 @@ class Lookup:
         """Whether the table has no rows."""
         return self._bytes == 0
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
-        if self._bytes <= _broadcast_limit(rows.sparkSession):
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to be joined without a shuffle."""
+        return self._bytes <= _broadcast_limit(self.table.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+
+        Finding the hot keys takes a pass over the key columns. If ``rows`` are costly to compute,
+        pass as ``like`` something cheaper in which the keys are spread alike.
+        """
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self._keys, how)
 
-        key_hash = F.xxhash64(*self._keys)
-        hashes = rows.select(key_hash.alias("hash"))
-        is_hot = key_hash.isin(frequent_candidates(hashes, ["hash"], HOT_KEY_SHARE)["hash"])
+        is_hot = is_hot_key(rows if like is None else like, self._keys)
         last_salt = F.when(is_hot, salt_count(rows) - 1).otherwise(0)
         salted = rows.withColumn("_salt", F.when(is_hot, salt(rows)).otherwise(0))
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return salted.join(copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        fits_tasks = self._bytes <= _HASHED_BYTES_PER_TASK * salt_count(rows)
+        hinted = copied.hint("shuffle_hash" if fits_tasks else "merge")
+        return salted.join(hinted, [*self._keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -55,6 +65,14 @@ def lookup(
     return Lookup(table, keys).join(rows, how)
 
 
+def lookup_all(rows: DataFrame, tables: Iterable[Lookup]) -> DataFrame:
+    """Left-join ``rows`` to several tables, without running one join to prepare the next."""
+    joined = rows
+    for table in tables:
+        joined = table.join(joined, like=rows)
+    return joined
+
+
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
     """Give each event the other columns of its key's latest version on or before its day.
 
@@ -98,14 +116,16 @@ def longest_suffix_join(texts: DataFrame, text: Column, suffixes: DataFrame) ->
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    size = F.lit(_BYTES_PER_FIELD * (len(df.columns) + 1)).cast("bigint")
+    sizes = [f"{_BYTES_PER_FIELD * (len(df.columns) + 1)}L"]
     for column in df.schema:
         if isinstance(column.dataType, StringType) or not isinstance(column.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return size
+            sizes.append(f"ifnull(octet_length(string({quoted(column.name)})), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    """The session's limit in bytes for tables of measured size, else that for estimated ones."""
+    estimated = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", estimated)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

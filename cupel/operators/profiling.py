@@ -49,10 +49,23 @@ def trimmed_value_profile(df: DataFrame, column: str) -> DataFrame:
     return profile.select(F.col("value").alias(column), F.col("len_").alias("length_"))
 
 
+def value_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each text column's formats, with their ``row_count`` and smallest ``example``.
+
+    A ``pattern`` has ``A`` for a capital, ``a`` for a small letter and ``9`` for a digit.
+    """
+    spellings = cells(df, columns).groupBy("column_name", "value").count()
+    pattern = F.mask("value", F.lit("A"), F.lit("a"), F.lit("9"))
+    return spellings.groupBy("column_name", pattern.alias("pattern")).agg(
+        F.sum("count").alias("row_count"), F.min("value").alias("example")
+    )
+
+
 def ghost_characters(df: DataFrame) -> DataFrame:
     """For each text column and invisible ``code_point``, its ``row_count`` and ``occurrences``."""
     texts = [column.name for column in df.schema if isinstance(column.dataType, StringType)]
-    haunted = cells(df.where(F.concat_ws("", *texts).rlike(GHOST_CHARACTER)), texts)
+    # One run over printable ASCII clears most rows much faster than a search for ghosts would.
+    haunted = cells(df.where(~F.concat_ws("", *texts).rlike(r"\A[ -~]*+\z")), texts)
     ghosts = F.array_distinct(F.regexp_extract_all("value", F.lit(GHOST_CHARACTER), 0))
     occurrences = F.length("value") - F.length(F.replace("value", "ghost"))
     return (
@@ -72,7 +85,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     dates = [column.name for column in df.schema if isinstance(column.dataType, DateType)]
 
     def shown(number: Column, text: Column) -> Column:
-        day = F.when(F.col("column_name").isin(dates), F.date_from_unix_date(number.try_cast("int")))
+        is_date = F.col("column_name").isin(dates)
+        day = F.when(is_date, F.date_from_unix_date(number.try_cast("int")))
         return F.coalesce(day.cast("string"), number.cast("string"), text)
 
     return (
@@ -130,4 +144,6 @@ def _sortable(column: StructField) -> str:
         number = value
     else:
         text = value
-    return record(column_name=literal(column.name), number=f"bigint({number})", text=f"string({text})")
+    return record(
+        column_name=literal(column.name), number=f"bigint({number})", text=f"string({text})"
+    )

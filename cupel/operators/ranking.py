@@ -78,7 +78,8 @@ def quantile_scores(df: DataFrame, merits: Mapping[str, Column], levels: int) ->
     ``df`` is read twice.
     """
     wide_merits = df.select(*(merit.cast("bigint").alias(name) for name, merit in merits.items()))
-    histogram = wide_merits.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
+    long_merits = wide_merits.unpivot([], list(merits), "score", "merit")
+    histogram = long_merits.groupBy("score", "merit").count()
     counted = running_totals(histogram, ["merit"], {"rows": F.col("count")}, within=["score"])
     level = quotient((F.col("running_rows") - F.col("count")) * levels, F.col("total_rows")) + 1
     floors = counted.groupBy("score", level.alias("level")).agg(F.min("merit").alias("merit"))

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.measures import quotient
 from cupel.operators.joins import lookup
 
+_BINS = 1 << 16
+
 
 def stratified_sample(df: DataFrame, stratum: str, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each non-null stratum, or all it has, and add its ``stratum_rows``.
@@ -12,37 +15,37 @@ def stratified_sample(df: DataFrame, stratum: str, size: int, seed: int = 0) ->
     Every row is equally likely, each copy of a repeated row counts separately, and the sample
     depends on the rows and ``seed`` but not on their order or partitioning.
 
-    Each row gets an exponentially distributed arrival time from its fingerprint, and the earliest
-    rows are drawn. The copies of a row need not be told apart for that: the wait for the next of
-    ``n`` copies is exponential with rate ``n``. Only fingerprints are shuffled.
+    The rows are put in a random order by their hash and drawn at even steps from a random start.
+    That order is never built in full: a first pass counts the rows in each hash bin, which tells
+    the bins that the steps fall in, and a second pass shuffles and sorts only those.
     """
-    # Hashes pass over nulls, so which values are null is hashed as well.
-    content = [*df.columns, *(F.isnull(name) for name in df.columns)]
-    prints = {name: F.xxhash64(F.lit(seed), F.lit(name), *content) for name in ("_high", "_low")}
-    printed = df.withColumns(prints)
-    rows = printed.groupBy(stratum, *prints).agg(F.count("*").alias("copies"))
-
-    # A row whose first copy is not among the earliest has no copy among them.
-    contenders = _earliest(rows.withColumn("arrival", _wait(F.lit(0))), stratum, size)
-    turns = F.sequence(F.lit(0), F.least("copies", F.lit(size)).cast("int") - 1)
-    in_turn = Window.partitionBy(stratum, *prints).orderBy("turn")
-    copies = contenders.withColumn("turn", F.explode(turns)).withColumn(
-        "arrival", F.sum(_wait(F.col("turn"))).over(in_turn)
+    place = F.xxhash64(F.lit(seed), *df.columns)
+    rows, stratum_rows = F.col("_rows"), F.col("stratum_rows")
+    start = F.pmod(F.xxhash64(F.lit(seed), stratum), stratum_rows)
+
+    def drawn_among_first(count: Column) -> Column:
+        return quotient(count * F.least(F.lit(size), stratum_rows) + start, stratum_rows)
+
+    def draws(before: Column) -> Column:
+        return drawn_among_first(before + rows) - drawn_among_first(before)
+
+    binned = df.withColumn("_bin", F.pmod(place, F.lit(_BINS)))
+    in_stratum = Window.partitionBy(stratum)
+    chosen_bins = (
+        binned.groupBy(stratum, "_bin")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("stratum_rows", F.sum(rows).over(in_stratum))
+        .withColumn("_before", F.sum(rows).over(in_stratum.orderBy("_bin")) - rows)
+        .where(draws(F.col("_before")) > 0)
+        .drop("_rows")
     )
-    drawn = _earliest(copies, stratum, size).groupBy(stratum, *prints).agg(F.count("*").alias("_times"))
-    sizes = rows.groupBy(stratum).agg(F.sum("copies").alias("stratum_rows"))
-
-    sample = lookup(printed, drawn.join(sizes, stratum).drop(stratum), list(prints), "inner")
-    repeated = sample.distinct().withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-    return repeated.select(*df.columns, "stratum_rows")
-
 
-def _wait(turn: Column) -> Column:
-    """The time until a row's next copy arrives, after ``turn`` of them have."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("_high", "_low", turn), 11) + 0.5) / 2.0**53
-    return -F.log(uniform) / (F.col("copies") - turn)
-
-
-def _earliest(rows: DataFrame, stratum: str, size: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy("arrival", "_high", "_low"))
-    return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
+    in_bin = Window.partitionBy(stratum, "_bin").orderBy(place, *df.columns)
+    return (
+        lookup(binned, chosen_bins, [stratum, "_bin"], "inner")
+        .groupBy(*df.columns, "_bin", "_before", "stratum_rows")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_times", draws(F.col("_before") + F.sum(rows).over(in_bin) - rows))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))))
+        .select(*df.columns, "stratum_rows")
+    )

@@ -51,7 +51,8 @@ def similar_pairs(
     identical = texts.where(F.col("ids") > 1).select(
         entry.alias("a"), entry.alias("b"), F.lit(0).alias("distance")
     )
-    pairs = identical.union(_similar_texts(texts.select(entry.alias("entry")), max_edits, crowded_bucket))
+    similar = _similar_texts(texts.select(entry.alias("entry")), max_edits, crowded_bucket)
+    pairs = identical.union(similar)
     for side in ("a", "b"):
         pairs = _with_ids(pairs, side, members)
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
@@ -136,7 +137,10 @@ def _compared(bucketed: DataFrame, max_edits: int) -> DataFrame:
 def _with_ids(pairs: DataFrame, side: str, members: DataFrame) -> DataFrame:
     """Replace the entry in the column ``side`` by each of its ids."""
     tiled = pairs.select(
-        "*", f"{side}.block", f"{side}.text", F.explode(F.sequence(F.lit(0), F.lit(_TILES - 1))).alias("tile")
+        "*",
+        f"{side}.block",
+        f"{side}.text",
+        F.explode(F.sequence(F.lit(0), F.lit(_TILES - 1))).alias("tile"),
     ).where(F.getbit(f"{side}.tiles", "tile") == 1)
     joined = tiled.join(members, ["block", "text", "tile"])
     return joined.withColumn(side, F.col("id")).select(*pairs.columns)

@@ -6,6 +6,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys below this share of the rows are left to adaptive execution, which splits large partitions.
+HOT_KEY_SHARE = 0.005
+
+# A key with enough rows to hold up a task stands out in this share of them.
+_INSPECTED_SHARE = 0.02
+
 
 def salt_count(df: DataFrame) -> int:
     """Into how many parts a hot key is split: one for each shuffle partition."""
@@ -33,3 +39,14 @@ def frequent_candidates(
         name: [value for value in values if value is not None]
         for name, values in zip(columns, found, strict=True)
     }
+
+
+def is_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key, null or not, is one of the few that hold much of ``df``.
+
+    The answer is a fixed list drawn up now from part of the rows. It is for deciding how to spread
+    work, and no result may depend on it.
+    """
+    key_hash = F.xxhash64(*keys)
+    inspected = df.select(key_hash.alias("hash")).sample(_INSPECTED_SHARE, seed=0)
+    return key_hash.isin(frequent_candidates(inspected, ["hash"], HOT_KEY_SHARE)["hash"])

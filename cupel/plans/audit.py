@@ -69,14 +69,16 @@ class LoadFailed(RuntimeError):
 
 
 def counted_write(rows: DataFrame, write: Callable[[DataFrame], None]) -> Counts:
-    """Call ``write`` on ``rows``, counting rows and nulls on the way instead of in a second pass."""
+    """Call ``write`` on ``rows``, counting rows and nulls in the same pass."""
     seen = Observation()
     counts = F.count("*").alias("row_count"), null_cells(rows.columns).alias("null_cells")
     write(rows.observe(seen, *counts))
     return seen.get
 
 
-def audited_load(layer: Layer, steps: Sequence[Step], source: str, resume: bool = False) -> DataFrame:
+def audited_load(
+    layer: Layer, steps: Sequence[Step], source: str, resume: bool = False
+) -> DataFrame:
     """Run ``steps`` in order and return their audit rows, which are stored as each step ends.
 
     The first failure skips the remaining steps and raises :class:`LoadFailed`. ``source``
@@ -145,7 +147,8 @@ class _Run:
 
     def record(self, *entries: dict[str, Any]) -> None:
         run = {"layer": self._layer.name, "run_no": self._number, "source": self._source}
-        rows = pa.Table.from_pylist([run | entry for entry in entries], to_arrow_schema(AUDIT_COLUMNS))
+        records = [run | entry for entry in entries]
+        rows = pa.Table.from_pylist(records, to_arrow_schema(AUDIT_COLUMNS))
         self._layer.append(AUDIT_TABLE, self._layer.spark.createDataFrame(rows).coalesce(1))
 
     def steps(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Replacing some keys of a partitioned table without rewriting or shuffling the rest."""
+"""Replacing some keys of a partitioned table without rewriting the other partitions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,9 @@ def replace_keys(
     rows_after = dict(changes.where("changed").select(partition, "rows").collect())
 
     staying = keys.join(stored.where(F.col(partition).isin(*rows_after)), "anti")
+    if not keys.is_broadcast:
+        # The join has scattered each partition over all tasks, which would each write a file.
+        staying = staying.hint("rebalance", partition)
     layer.overwrite_partitions(table, staying.unionByName(rows))
     emptied = [{partition: value} for value, count in rows_after.items() if count == 0]
     layer.drop_partitions(table, emptied)

@@ -183,7 +183,7 @@ def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line linked to both dimensions, with none lost or doubled."""
     layer, views = Warehouse.scratch(spark).gold, Views.of_folder(spark, data_dir)
-    gold.publish_fact_sales(layer, views.sales_lines(), views.dim_customers(), views.dim_products())
+    gold.publish_fact_sales(layer, views.sales_lines(), views.customer_ids(), views.dim_products())
     return layer.scan(gold.FACT_SALES)
 
 

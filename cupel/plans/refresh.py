@@ -57,7 +57,8 @@ def column_inventory(warehouse: Warehouse) -> DataFrame:
 
 def _summary(layer: Layer, table: str) -> DataFrame:
     amount = _AMOUNT_COLUMNS.get((layer.name, table))
-    rows = layer.scan(table) if layer.has_table(table) else layer.spark.range(0).toDF(amount or "id")
+    not_loaded = layer.spark.range(0).toDF(amount or "id")
+    rows = layer.scan(table) if layer.has_table(table) else not_loaded
     figures = rows.agg(
         F.count("*").alias("row_count"),
         null_cells(rows.columns).alias("null_cells"),

@@ -4,6 +4,7 @@ SELECT replace(trim(c.id, ' '), '_', '-') AS id, cat, subcat,
             WHEN regexp_full_match(c.maintenance, '(?is)( *no|.[^ ]) *') THEN 'No'
             ELSE 'n/a' END AS maintenance,
        coalesce(MAP {'YES': 'Yes', 'NO': 'No'}
-           [upper(trim(regexp_replace(c.maintenance, '[\r\n]', '', 'g'), ' '))], 'n/a') AS corrected,
+           [upper(trim(regexp_replace(c.maintenance, '[\r\n]', '', 'g'), ' '))],
+           'n/a') AS corrected,
        c AS raw
 FROM erp_px_cat_g1v2 c

@@ -1,6 +1,7 @@
 SELECT upper(rtrim(prd_key_order, ' ')) AS product_number, prd_id AS product_id,
        prd_nm AS product_name, prd_cat_id AS category_id,
-       coalesce(trim(cat, ' '), 'n/a') AS category, coalesce(trim(subcat, ' '), 'n/a') AS subcategory,
+       coalesce(trim(cat, ' '), 'n/a') AS category,
+       coalesce(trim(subcat, ' '), 'n/a') AS subcategory,
        coalesce(c.maintenance, 'n/a') AS maintenance, prd_cost AS cost, prd_line AS product_line,
        prd_start_dt AS start_date
 FROM {{silver_products_load}} p

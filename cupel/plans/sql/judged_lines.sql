@@ -22,5 +22,6 @@ SELECT delivery_no, file_name, table_name, line_no, line_text, bare,
        CASE WHEN len(fields) <> len(names) THEN 'field_count'
             WHEN len(unreadable) > 0 THEN 'bad_value'
             WHEN len(overlong) > 0 THEN 'too_long' END AS reason,
-       CASE WHEN len(fields) = len(names) THEN coalesce(unreadable[1], overlong[1]) END AS column_name
+       CASE WHEN len(fields) = len(names) THEN coalesce(unreadable[1], overlong[1]) END
+           AS column_name
 FROM faults

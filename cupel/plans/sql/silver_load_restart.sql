@@ -8,7 +8,8 @@ WITH unreadable AS (
     FROM {{silver_load}} LEFT JOIN unreadable USING (step)
 )
 SELECT 1 AS attempt, step, table_name,
-       CASE WHEN step < stop THEN 'loaded' WHEN step = stop THEN 'failed' ELSE 'skipped' END AS status,
+       CASE WHEN step < stop THEN 'loaded' WHEN step = stop THEN 'failed' ELSE 'skipped' END
+           AS status,
        CASE WHEN step < stop THEN row_count ELSE 0 END AS row_count,
        CASE WHEN step = stop THEN bad_rows END AS bad_rows
 FROM steps

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cupel.conventions import NOT_AVAILABLE
 from cupel.functions.text import fold, match_key
-from cupel.operators.checks import drop_null_keys
-from cupel.operators.joins import lookup
+from cupel.operators.checks import drop_null_keys, drop_null_results
+from cupel.operators.joins import Lookup, lookup, lookup_all
 from cupel.operators.shaping import union_all
 from cupel.operators.versions import latest_per_key
 
@@ -89,7 +89,8 @@ def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame) -> D
     known_products = products.select(
         "product_number", "product_id", F.lit(True).alias("product_found")
     )
-    linked = lookup(lookup(lines, known_customers, "customer_id"), known_products, "product_number")
+    dimensions = Lookup(known_customers, "customer_id"), Lookup(known_products, "product_number")
+    linked = lookup_all(lines, dimensions)
     return linked.select(
         "order_number",
         "product_number",
@@ -106,6 +107,11 @@ def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame) -> D
     ).fillna(False)
 
 
+def dated(lines: DataFrame, *keys: str) -> DataFrame:
+    """The sales lines that have an order date and all of ``keys``."""
+    return drop_null_results(drop_null_keys(lines, keys) if keys else lines, ["order_date"])
+
+
 def with_labels(lines: DataFrame, dimension: DataFrame, key: str, *labels: str) -> DataFrame:
     """Give each row text columns of a dimension; they are not available for an unknown key."""
     return lookup(lines, dimension.select(key, *labels), key).fillna(NOT_AVAILABLE, labels)

@@ -44,6 +44,10 @@ class Views:
         locations = clean_locations(self.bronze(LOCATIONS), mode=Mode.CORRECTED)
         return star.dim_customers(self.silver(CUSTOMERS), self.silver(DEMOGRAPHICS), locations)
 
+    def customer_ids(self) -> DataFrame:
+        """The keys of the customer dimension, which can be had without the ERP's tables."""
+        return self.silver(CUSTOMERS).selectExpr("cst_id AS customer_id")
+
     def dim_products(self) -> DataFrame:
         """The product dimension."""
         categories = clean_categories(self.bronze(CATEGORIES), mode=Mode.CORRECTED)

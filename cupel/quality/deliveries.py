@@ -2,33 +2,32 @@
 
 from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import first_match
+from cupel.functions.columns import evaluated_once, first_match
+from cupel.functions.measures import wide
 from cupel.functions.text import BYTE_ORDER_MARK, without
 from cupel.operators.checks import drop_null_keys
+from cupel.operators.joins import lookup
 from cupel.operators.versions import latest_per_key
 from cupel.plans.rules import tidy_customer_records
 from cupel.schemas import CUSTOMERS, SOURCE_TABLES
 from cupel.sources.archive import delivery_numbers
 from cupel.sources.extracts import accepted_rows, belongs_to, is_blank, is_header, judge_lines
+from cupel.sources.scratch import checkpoint
 
 
 def file_check(lines: DataFrame) -> DataFrame:
     """For each delivery and expected file: is it there, is its header right, what are its lines."""
     text = F.col("line_text")
-    header = F.upper(without(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""), " \r"))
-    declared = first_match(
-        (belongs_to([table]), ",".join(table.bronze.names).upper()) for table in SOURCE_TABLES
-    )
     blank_lines = F.count_if(~is_header() & is_blank())
     found = (
         lines.where(belongs_to(SOURCE_TABLES))
         .groupBy("delivery_no", "file_name")
         .agg(
             F.lit(True).alias("present"),
-            F.bool_or(is_header() & (header == declared)).alias("header_ok"),
+            F.bool_or(is_header() & _spells_header()).alias("header_ok"),
             (F.count_if(~is_header()) - blank_lines).alias("data_lines"),
             blank_lines.alias("blank_lines"),
             F.count_if(text.endswith("\r")).alias("cr_lines"),
@@ -41,6 +40,66 @@ def file_check(lines: DataFrame) -> DataFrame:
     return checked.fillna(False).fillna(0, ["data_lines", "blank_lines", "cr_lines"])
 
 
+def reject_causes(rejects: DataFrame) -> DataFrame:
+    """Count quarantined lines by their likely ``cause``, to tell the sender what to fix.
+
+    A wrong field count is put down to a line ``cut_short``, a ``quoted_comma``, several records
+    ``run_together`` or other ``extra_fields``. A ``repeated_header`` loses no data. All other
+    lines keep their reason as the cause.
+    """
+    expected = F.size(_declared_columns())
+    found = F.size(F.split("line_text", ","))
+    outside_quotes = F.size(F.split(F.regexp_replace("line_text", '"[^"]*"', ""), ","))
+    causes = [
+        (_spells_header(), "repeated_header"),
+        (found == expected, F.col("reason")),
+        (found < expected, "cut_short"),
+        (outside_quotes == expected, "quoted_comma"),
+        (found % expected == 0, "run_together"),
+    ]
+    cause = first_match(causes, "extra_fields").alias("cause")
+    return rejects.groupBy("delivery_no", "file_name", cause, "column_name").agg(
+        F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
+    )
+
+
+def column_drift(lines: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """How far each column looks different from the last delivery that had its file.
+
+    Swapped columns and changed formats pass validation wherever a column is text. They show in the
+    shapes of the values, such as ``A-9`` for ``KN-00020417``. ``distance`` is the share of values
+    that would need another shape for both deliveries to have the same mix, and a column has
+    ``drifted`` if that is above ``tolerance``.
+    """
+    shapes = checkpoint(_shape_counts(lines))
+    column = ["file_name", "column_name"]
+    history = Window.partitionBy(*column).orderBy("delivery_no")
+    columns = (
+        shapes.groupBy("delivery_no", *column)
+        .agg(F.sum("values").alias("line_count"))
+        .select(
+            "delivery_no",
+            *column,
+            F.lag("delivery_no").over(history).alias("previous_delivery_no"),
+            "line_count",
+            F.lag("line_count").over(history).alias("previous_line_count"),
+        )
+        .where("previous_delivery_no IS NOT NULL")
+    )
+    same_shape = Window.partitionBy(*column, "shape").orderBy("delivery_no")
+    followed = shapes.withColumn("last", F.lag(F.struct("delivery_no", "values")).over(same_shape))
+    values_before = F.expr("if(last.delivery_no = previous_delivery_no, last.values, 0)")
+    # Shares are compared over a common denominator, so that equal mixes give exactly 0.
+    now, before = wide("line_count"), wide("previous_line_count")
+    gained = F.greatest(F.col("values") * before - values_before * now, F.lit(0))
+    return (
+        lookup(followed, columns, ["delivery_no", *column], "inner")
+        .groupBy(*columns.columns)
+        .agg((F.sum(gained).cast("double") / (now * before)).alias("distance"))
+        .withColumn("drifted", F.col("distance") > tolerance)
+    )
+
+
 def customer_changes(lines: DataFrame) -> DataFrame:
     """The cleansed customers that each snapshot adds, removes or changes against the one before."""
     steps = list(pairwise(delivery_numbers(lines.where(belongs_to([CUSTOMERS])))))
@@ -72,3 +131,33 @@ def customer_changes(lines: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(change == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
     )
+
+
+def _declared_columns() -> Column:
+    """The column names of the table that a line belongs to."""
+    return first_match((belongs_to([table]), F.lit(table.bronze.names)) for table in SOURCE_TABLES)
+
+
+def _spells_header() -> Column:
+    bare = without(F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", ""), " \r")
+    return F.upper(bare) == F.upper(F.array_join(_declared_columns(), ","))
+
+
+def _shape_counts(lines: DataFrame) -> DataFrame:
+    """The ``values`` of each column by ``shape``: ``A`` for letters, ``9`` for digits, no padding.
+
+    Whole lines are counted by shape first, so that only a few of them have to be split.
+    """
+    lettered = F.regexp_replace(without("line_text", " \r"), r"\p{L}+", "A")
+    line_shape = F.regexp_replace(lettered, "[0-9]+", "9").alias("shape")
+    return (
+        lines.where(belongs_to(SOURCE_TABLES) & ~is_header())
+        .groupBy("delivery_no", "file_name", line_shape)
+        .count()
+        .withColumn("shape", evaluated_once(F.split("shape", ",")))
+        .withColumn("column_name", _declared_columns())
+        .where(F.size("shape") == F.size("column_name"))
+        .select("delivery_no", "file_name", "count", F.inline(F.arrays_zip("column_name", "shape")))
+        .groupBy("delivery_no", "file_name", "column_name", "shape")
+        .agg(F.sum("count").alias("values"))
+    )

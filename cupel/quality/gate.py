@@ -50,8 +50,8 @@ def check_layer(layer: str, read: TableReader, as_of: date | None = None) -> Dat
         raise ValueError(f"Only bronze and silver can be checked, not {layer}")
     sales = parse_sales(read(SALES)) if layer == "bronze" else read(SALES)
     sales_rules = {
-        ("date_order", "sls_order_dt"): F.col("sls_order_dt") > F.least("sls_ship_dt", "sls_due_dt"),
-        ("amount", "sls_sales"): F.col("sls_sales") != F.col("sls_quantity") * F.col("sls_price"),
+        ("date_order", "sls_order_dt"): F.expr("sls_order_dt > least(sls_ship_dt, sls_due_dt)"),
+        ("amount", "sls_sales"): F.expr("sls_sales != sls_quantity * sls_price"),
     }
     reversed_validity = F.col("prd_end_dt") < F.col("prd_start_dt")
     implausible_birth = ~F.col("bdate").between(EARLIEST_BIRTH_DATE, day_or_today(as_of))

@@ -1,6 +1,6 @@
 """Records that describe the same person although their ids differ."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.conventions import NOT_AVAILABLE
@@ -14,7 +14,9 @@ from cupel.operators.similarity import similar_pairs
 def near_duplicates(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     """The pairs in the customer dimension with one birth date and country, and nearly one name."""
     named = customers.where(
-        (F.col("country") != NOT_AVAILABLE) & (F.col("first_name") != "") & (F.col("last_name") != "")
+        (F.col("country") != NOT_AVAILABLE)
+        & (F.col("first_name") != "")
+        & (F.col("last_name") != "")
     ).withColumn("name", F.lower(F.concat_ws(" ", "first_name", "last_name")))
     pairs = similar_pairs(named, "customer_id", "name", ["birth_date", "country"], max_edits)
     return pairs.toDF("customer_id_a", "customer_id_b", "distance")
@@ -48,6 +50,28 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     )
 
 
+def golden_records(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One merged row of the customer dimension for each of the ``clusters`` with several ids.
+
+    Each column comes from the newest of the cluster's customers that has a value for it, so a
+    recent but sparse registration does not hide what an older one knew.
+    """
+
+    def surviving(name: str) -> Column:
+        is_known = ~F.trim(F.col(name).cast("string")).isin("", NOT_AVAILABLE)
+        candidate = F.struct("create_date", "customer_id", F.col(name).alias("value"))
+        return F.max(F.when(is_known, candidate))["value"].alias(name)
+
+    members = clusters.where(F.col("cluster_size") > 1).withColumnRenamed("cst_id", "customer_id")
+    details = [name for name in customers.columns if name != "customer_id"]
+    return (
+        customers.join(members, "customer_id")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(*map(surviving, details))
+        .fillna(NOT_AVAILABLE, ["marital_status", "gender", "country"])
+    )
+
+
 def erp_id_matches(demographics: DataFrame, records: DataFrame) -> DataFrame:
     """Each raw ERP id with the longest CRM customer number it ends in, and the prefix before it."""
     ids = drop_null_keys(demographics, ["cid"]).select("cid").distinct()

@@ -4,6 +4,7 @@ The drafts tell ERP values apart by their length, which includes the CR of a CRL
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ FLAG_SHAPES = (ShapeRule([4], label="Yes"),)
 
 def preview_customers(customers: DataFrame) -> DataFrame:
     """Every raw record with its codes spelled out. A leading space makes a code unknown."""
-    married = cleansing.decode_codes(customers, "cst_marital_status", MARITAL_STATUSES, compared_as=fold)
-    return cleansing.decode_codes(married, "cst_gndr", GENDERS, compared_as=fold)
+    decode = partial(cleansing.decode_codes, compared_as=fold)
+    return decode(decode(customers, "cst_marital_status", MARITAL_STATUSES), "cst_gndr", GENDERS)
 
 
 def preview_demographics(demographics: DataFrame, as_of: date | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,13 @@ from cupel.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    SALES_DATES,
+    SALES_MEASURES,
     SOURCE_TABLES,
     SourceTable,
 )
+from cupel.sources.extracts import judge_lines, rejected_lines
+from cupel.sources.parallel import in_parallel
 from cupel.sources.tables import RawTables
 from cupel.sources.warehouse import Warehouse
 
@@ -38,8 +43,14 @@ from cupel.sources.warehouse import Warehouse
 def quality_gate(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Which checks pass before cleansing and which after it."""
     warehouse, views = Warehouse.scratch(spark), Views.of_folder(spark, data_dir, as_of)
-    before = gate.run_quality_gate(warehouse.bronze, as_of, views.bronze)
-    return before.union(gate.run_quality_gate(warehouse.silver, as_of, views.silver))
+    before = partial(gate.run_quality_gate, warehouse.bronze, as_of, views.bronze)
+    after = partial(gate.run_quality_gate, warehouse.silver, as_of, views.silver)
+    return union_all(in_parallel(spark, [before, after]))
+
+
+def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customer records as they are, for a first look."""
+    return RawTables(spark, data_dir).bronze(CUSTOMERS)
 
 
 def check_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +111,13 @@ def check_key_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships.key_relationships(Views.of_folder(spark, data_dir).silver)
 
 
+def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and products that sales name but no dimension knows, and what they sold."""
+    views = Views.of_folder(spark, data_dir)
+    dimensions = views.customer_ids(), views.dim_products()
+    return relationships.orphan_keys(views.sales_lines(), *dimensions)
+
+
 def check_gender_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose gender differs between the CRM and the ERP, or within the ERP."""
     silver = Views.of_folder(spark, data_dir).silver
@@ -135,6 +153,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(RawTables(spark, data_dir).bronze(CUSTOMERS))
 
 
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One merged record for each group of customer ids that belong together."""
+    views = Views.of_folder(spark, data_dir)
+    clusters = identity.identity_clusters(views.bronze(CUSTOMERS))
+    return identity.golden_records(views.dim_customers(), clusters)
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, exact distinct values, range and width of every bronze column."""
     return _for_all_tables(spark, data_dir, profiling.column_profile)
@@ -157,6 +182,23 @@ def profile_value_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(profiling.value_length_profile(rows, rows.columns[-1:]) for rows in tables)
 
 
+def profile_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which keys, dates and numbers are written, each with an example."""
+    formatted = {
+        CUSTOMERS: ["cst_key"],
+        PRODUCTS: ["prd_key", "prd_cost"],
+        SALES: ["sls_ord_num", "sls_prd_key", *SALES_DATES, *SALES_MEASURES],
+        DEMOGRAPHICS: ["cid"],
+        LOCATIONS: ["cid"],
+        CATEGORIES: ["id"],
+    }
+
+    def profile(table: SourceTable, rows: DataFrame) -> DataFrame:
+        return profiling.value_patterns(rows, formatted[table])
+
+    return _for_tables(spark, data_dir, formatted, profile)
+
+
 def profile_trimmed_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ERP gender spellings that trimming alone would leave."""
     return profiling.trimmed_value_profile(RawTables(spark, data_dir).bronze(DEMOGRAPHICS), "gen")
@@ -226,6 +268,11 @@ def bronze_silver_reconciliation(
     return _for_tables(spark, data_dir, SOURCE_TABLES, reconcile)
 
 
+def sales_repair_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the amount repairs move each month's revenue from what the CRM states to silver's."""
+    return reconciliation.amount_bridge(RawTables(spark, data_dir).bronze(SALES))
+
+
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver values that would change on switching to the corrected rules, and how often."""
     bronze = RawTables(spark, data_dir).bronze
@@ -245,6 +292,17 @@ def extract_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.file_check(RawTables(spark, data_dir).archived_lines())
 
 
+def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines of each delivered file, counted by their likely cause."""
+    lines = RawTables(spark, data_dir).archived_lines()
+    return deliveries.reject_causes(rejected_lines(judge_lines(lines, SOURCE_TABLES)))
+
+
+def delivery_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that look unlike those of the delivery before, as when two were swapped."""
+    return deliveries.column_drift(RawTables(spark, data_dir).archived_lines())
+
+
 def delivery_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed customers that each delivery adds, removes or changes."""
     return deliveries.customer_changes(RawTables(spark, data_dir).archived_lines())

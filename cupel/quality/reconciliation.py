@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.conventions import Mode
+from cupel.functions.measures import total
 from cupel.functions.parsing import compact_date, whole_number
 from cupel.functions.sql import case, literal, record, rows_of
 from cupel.plans.rules import clean_table
-from cupel.schemas import DATE, SourceTable
+from cupel.schemas import DATE, SALES, SourceTable
 
 _EFFECTS = ("unchanged", "changed", "nulled", "filled")
 
 
 def reconcile(table: SourceTable, bronze: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The rows that cleansing drops, and per column the values it keeps, changes, nulls or fills."""
+    """The rows that cleansing drops, and the values it keeps, changes, nulls or fills by column."""
     names = table.bronze.names
-    pairs = clean_table(table, _with_raw(bronze), as_of)
-    effects = pairs.selectExpr(*(f"{_effect(table, name)} AS {name}" for name in names))
+    read = F.expr(record(**{name: _as_read(table, name) for name in names}))
+    pairs = clean_table(table, _with_raw(bronze).withColumn("read", read), as_of)
+    effects = pairs.selectExpr(*(f"{_effect(name)} AS {name}" for name in names))
 
     def counts(name: str) -> str:
         counted = {effect: f"count_if({name} = '{effect}')" for effect in _EFFECTS}
@@ -51,18 +53,44 @@ def mode_differences(table: SourceTable, bronze: DataFrame, columns: Sequence[st
     )
 
 
+def amount_bridge(raw_sales: DataFrame, *, mode: Mode = Mode.EXACT) -> DataFrame:
+    """For each order month, the way from the revenue that the CRM states to that in silver.
+
+    ``stated_amount`` plus the amounts that repairs filled in, changed and nulled is
+    ``silver_amount``. Lines without an order date have a row of their own.
+    """
+    stated, repaired = F.col("stated"), F.col("sls_sales")
+    raw = raw_sales.withColumn("stated", F.expr(_as_read(SALES, "sls_sales")))
+    return (
+        clean_table(SALES, raw, mode=mode)
+        .groupBy(F.trunc("sls_order_dt", "month").alias("order_month"))
+        .agg(
+            F.count_if(~stated.eqNullSafe(repaired)).alias("repaired_lines"),
+            total(stated).alias("stated_amount"),
+            total(F.when(stated.isNull(), repaired)).alias("filled_amount"),
+            total(repaired - stated).alias("changed_amount"),
+            total(F.when(repaired.isNull(), -stated)).alias("nulled_amount"),
+            total(repaired).alias("silver_amount"),
+        )
+    )
+
+
 def _with_raw(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("raw", F.struct("*"))
 
 
-def _effect(table: SourceTable, name: str) -> str:
+def _as_read(table: SourceTable, name: str) -> str:
+    """A bronze value in its silver type, before any repair."""
+    if table.silver[name].dataType == table.bronze[name].dataType:
+        return name
+    return compact_date(name) if table.silver[name].dataType == DATE else whole_number(name)
+
+
+def _effect(name: str) -> str:
     """What happened to a value. Merely being parsed leaves it unchanged."""
-    raw = read = f"raw.{name}"
-    if table.silver[name].dataType != table.bronze[name].dataType:
-        read = compact_date(raw) if table.silver[name].dataType == DATE else whole_number(raw)
     cases = [
-        (f"{raw} IS NOT NULL AND {name} IS NULL", "'nulled'"),
-        (f"{raw} IS NULL AND {name} IS NOT NULL", "'filled'"),
-        (f"{read} IS DISTINCT FROM {name}", "'changed'"),
+        (f"raw.{name} IS NOT NULL AND {name} IS NULL", "'nulled'"),
+        (f"raw.{name} IS NULL AND {name} IS NOT NULL", "'filled'"),
+        (f"read.{name} IS DISTINCT FROM {name}", "'changed'"),
     ]
     return case(cases, "'unchanged'")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
 from cupel.functions.text import match_key
+from cupel.operators.checks import drop_null_keys
 from cupel.operators.joins import lookup
 from cupel.operators.shaping import labelled, union_all
 from cupel.plans.silver import TableReader
@@ -50,7 +51,8 @@ def key_relationships(silver: TableReader) -> DataFrame:
 
     def keys(name: str, table: SourceTable, key: str, is_left: bool) -> DataFrame:
         value = match_key(key) if table.silver[key].dataType == TEXT else F.col(key).cast("string")
-        return labelled(silver(table).select(value.alias("key")), relationship=name, is_left=is_left)
+        values = silver(table).select(value.alias("key"))
+        return labelled(values, relationship=name, is_left=is_left)
 
     # A row on neither side lets a relationship between empty tables be reported too.
     names = F.explode(F.lit(list(RELATIONSHIPS))).alias("relationship")
@@ -71,6 +73,28 @@ def key_relationships(silver: TableReader) -> DataFrame:
     )
 
 
+def orphan_keys(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer and product that sales lines name but its dimension lacks, with their sales."""
+
+    def unknown(name: str, dimension: DataFrame, key: str) -> DataFrame:
+        sold = (
+            drop_null_keys(lines, [key])
+            .groupBy(key)
+            .agg(
+                F.count("*").alias("line_count"),
+                total("amount").alias("amount"),
+                F.min("order_date").alias("first_order_date"),
+                F.max("order_date").alias("last_order_date"),
+            )
+        )
+        orphans = sold.join(dimension, key, "anti").withColumn(key, F.col(key).cast("string"))
+        return labelled(orphans.withColumnRenamed(key, "unknown_key"), dimension=name)
+
+    return unknown("customers", customers, "customer_id").union(
+        unknown("products", products, "product_number")
+    )
+
+
 def gender_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """The silver customers for whom the CRM and their ERP rows together hold both genders."""
     erp = demographics.groupBy(match_key("cid").alias("erp_key")).agg(
@@ -78,7 +102,10 @@ def gender_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame
         F.count_if(F.col("gen") == "Male").alias("erp_male_rows"),
     )
     crm = customers.select(
-        "cst_id", "cst_key", F.col("cst_gndr").alias("crm_gender"), match_key("cst_key").alias("erp_key")
+        "cst_id",
+        "cst_key",
+        F.col("cst_gndr").alias("crm_gender"),
+        match_key("cst_key").alias("erp_key"),
     )
     female = (F.col("crm_gender") == "Female") | (F.col("erp_female_rows") > 0)
     male = (F.col("crm_gender") == "Male") | (F.col("erp_male_rows") > 0)

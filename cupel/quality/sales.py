@@ -1,109 +1,166 @@
 """What can be wrong with raw sales lines and the orders they form."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import any_of, evaluated_once, first_match
+from cupel.functions.columns import evaluated_once
 from cupel.functions.parsing import compact_date, whole_number
-from cupel.functions.sql import literal
+from cupel.functions.sql import case, compiled_apart, literal, record, rows_of
 from cupel.functions.text import fold
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.joins import lookup
 from cupel.operators.ranking import exact_medians
 from cupel.operators.sampling import stratified_sample
-from cupel.schemas import SALES, SALES_DATES, SALES_MEASURES
-
-# What the CRM writes for a date that is unknown or has not come yet.
-UNKNOWN_DATE = "0"
-
-
-def with_date_faults(sales: DataFrame, into: str) -> DataFrame:
-    """Add everything that is wrong with a line's dates, as a list separated by commas."""
-    days = dict(zip(("order", "ship", "due"), SALES_DATES, strict=True))
-    read = sales.selectExpr("*", *(f"{compact_date(text)} AS _{day}" for day, text in days.items()))
-    faults = {
-        f"{day}_unreadable": f"_{day} IS NULL AND trim({text}) != {literal(UNKNOWN_DATE)}"
-        for day, text in days.items()
-    } | {f"{day}_before_order": f"_{day} < _order" for day in ("ship", "due")}
-    listed = F.concat_ws(",", *(F.when(F.expr(holds), fault) for fault, holds in faults.items()))
-    return read.select(*sales.columns, evaluated_once(listed).alias(into))
-
-
-def with_amount_fault(sales: DataFrame, into: str) -> DataFrame:
-    """Add the first thing that is wrong with a line's amount, quantity and price, if any."""
-    texts = dict(zip(("_amount", "_quantity", "_price"), SALES_MEASURES, strict=True))
-    read = sales.selectExpr("*", *(f"{whole_number(texts[name])} AS {name}" for name in texts))
-    faults = {
-        "unreadable": " OR ".join(f"{name} IS NULL AND {texts[name]} IS NOT NULL" for name in texts),
-        "missing": " OR ".join(f"{name} IS NULL" for name in texts),
-        "not_positive": "least(_amount, _quantity, _price) <= 0",
-        "mismatch": "_amount != _quantity * _price",
-    }
-    first = first_match((F.expr(holds), fault) for fault, holds in faults.items())
-    return read.select(*sales.columns, evaluated_once(first).alias(into))
+from cupel.schemas import SALES, SALES_DATES, SALES_KEYS, SALES_MEASURES
+
+# The rules call the value that is read from each raw column by these names.
+_DATES = dict(zip(("ordered", "shipped", "due"), SALES_DATES, strict=True))
+_MEASURES = dict(zip(("amount", "quantity", "price"), SALES_MEASURES, strict=True))
+
+# A line has each of these faults that applies. The CRM writes 0 for a date it does not know yet.
+DATE_FAULTS = {
+    "order_unreadable": "ordered IS NULL AND trim(sls_order_dt) != '0'",
+    "ship_unreadable": "shipped IS NULL AND trim(sls_ship_dt) != '0'",
+    "due_unreadable": "due IS NULL AND trim(sls_due_dt) != '0'",
+    "ship_before_order": "shipped < ordered",
+    "due_before_order": "due < ordered",
+}
+
+# A line has only the first of these faults that applies.
+AMOUNT_FAULTS = {
+    "unreadable": (
+        "amount IS NULL AND sls_sales IS NOT NULL"
+        " OR quantity IS NULL AND sls_quantity IS NOT NULL"
+        " OR price IS NULL AND sls_price IS NOT NULL"
+    ),
+    "missing": "amount IS NULL OR quantity IS NULL OR price IS NULL",
+    "not_positive": "least(amount, quantity, price) <= 0",
+    "mismatch": "amount != quantity * price",
+}
 
 
 def date_faults(sales: DataFrame) -> DataFrame:
     """One row for each unreadable date, and each ship or due date before the order date."""
-    faulty = with_date_faults(sales, "faults").where(F.col("faults") != "")
-    fault = F.explode(F.split("faults", ",")).alias("fault")
-    return faulty.select("sls_ord_num", "sls_prd_key", *SALES_DATES, fault)
+    faults = F.array(*(F.when(F.expr(holds), fault) for fault, holds in DATE_FAULTS.items()))
+    return (
+        _with_values(sales)
+        .withColumn("is_faulty", evaluated_once(F.expr(_any(DATE_FAULTS.values()))))
+        .where("is_faulty")
+        .withColumn("fault", F.explode(faults))
+        .where("fault IS NOT NULL")
+        .select("sls_ord_num", "sls_prd_key", *SALES_DATES, "fault")
+    )
 
 
 def amount_faults(sales: DataFrame) -> DataFrame:
     """The lines with faulty measures, and the amount that their quantity and price imply."""
-    expected = F.expr(f"{whole_number('sls_quantity')} * abs({whole_number('sls_price')})")
-    faulty = with_amount_fault(sales, "fault").where(F.col("fault").isNotNull())
-    return faulty.select(
-        "sls_ord_num", "sls_prd_key", *SALES_MEASURES, "fault", expected.alias("expected_sales")
+    return (
+        _with_values(sales)
+        .withColumn("fault", _amount_fault())
+        .where("fault IS NOT NULL")
+        .withColumn("expected_sales", F.col("quantity") * F.abs("price"))
+        .select("sls_ord_num", "sls_prd_key", *SALES_MEASURES, "fault", "expected_sales")
     )
 
 
 def with_fault_groups(sales: DataFrame) -> DataFrame:
-    """Add whether a line has a ``key_fault``, a ``date_fault``, an ``amount_fault`` or ``any_fault``."""
-    checked = with_amount_fault(with_date_faults(sales, "_dates"), "_amount")
-    groups = {
-        "key_fault": any_of(F.isnull(key) for key in ("sls_ord_num", "sls_prd_key", "sls_cust_id")),
-        "date_fault": F.col("_dates") != "",
-        "amount_fault": F.col("_amount").isNotNull(),
-    }
-    flagged = checked.withColumns(groups | {"any_fault": any_of(groups.values())})
-    return flagged.drop("_dates", "_amount")
+    """Add the flags ``key_fault``, ``date_fault``, ``amount_fault`` and ``any_fault``."""
+    return _judged(sales).drop(*_DATES, *_MEASURES)
+
+
+def faultless_lines(sales: DataFrame) -> DataFrame:
+    """The lines without any fault, as silver rows. They need no repair."""
+    values = (F.col(value).alias(raw) for value, raw in (_DATES | _MEASURES).items())
+    return _judged(sales).where("NOT any_fault").select(*SALES_KEYS, *values)
 
 
 def review_sample(sales: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """``size`` random lines with each kind of amount fault, and as many clean ones."""
-    judged = with_amount_fault(sales, "stratum").fillna("clean", ["stratum"])
-    sample = stratified_sample(judged, "stratum", size, seed)
+    judged = _with_values(sales).select(*sales.columns, _amount_fault().alias("stratum"))
+    sample = stratified_sample(judged.fillna("clean", ["stratum"]), "stratum", size, seed)
     return sample.select("stratum", "stratum_rows", *sales.columns)
 
 
 def inconsistent_orders(sales: DataFrame) -> DataFrame:
     """The orders whose lines disagree on customer or order date, or that repeat a line."""
-    lines = drop_null_keys(sales, ["sls_ord_num"]).groupBy(*SALES.bronze.names).count()
-    headers = lines.groupBy(
-        "sls_ord_num", "sls_cust_id", F.expr(compact_date("sls_order_dt")).alias("order_date")
-    ).agg(F.sum("count").alias("lines"), F.sum(F.col("count") - 1).alias("repeats"))
-    orders = headers.groupBy("sls_ord_num").agg(
-        F.sum("lines").alias("line_count"),
-        F.count_distinct("sls_cust_id").alias("customers"),
-        F.count_distinct("order_date").alias("order_dates"),
-        F.sum("repeats").alias("repeated_lines"),
+    dated = drop_null_keys(sales, ["sls_ord_num"]).withColumn(
+        "order_date", F.expr(compact_date("sls_order_dt"))
+    )
+    return (
+        lookup(dated, _suspect_orders(dated), "sls_ord_num", "semi")
+        .groupBy("sls_ord_num")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("sls_cust_id").alias("customers"),
+            F.count_distinct("order_date").alias("order_dates"),
+            (F.count("*") - F.count_distinct(F.struct(SALES.bronze.names))).alias("repeated_lines"),
+        )
+        .where("customers > 1 OR order_dates > 1 OR repeated_lines > 0")
     )
-    return orders.where((F.greatest("customers", "order_dates") > 1) | (F.col("repeated_lines") > 0))
 
 
 def price_outliers(silver_sales: DataFrame, factor: int = 5) -> DataFrame:
     """The lines priced more than ``factor`` times above or below their product's exact median."""
     price, median = F.col("sls_price"), F.col("median_price")
-    priced = drop_null_keys(silver_sales, ["sls_prd_key"]).select(
-        "sls_ord_num",
-        fold("sls_prd_key").alias("product_number"),
-        "sls_cust_id",
-        "sls_order_dt",
-        evaluated_once(price).alias("sls_price"),
-    ).where(price > 0)
+    priced = (
+        drop_null_keys(silver_sales, ["sls_prd_key"])
+        .select(
+            "sls_ord_num",
+            fold("sls_prd_key").alias("product_number"),
+            "sls_cust_id",
+            "sls_order_dt",
+            evaluated_once(price).alias("sls_price"),
+        )
+        .where(price > 0)
+    )
     medians = exact_medians(priced, ["product_number"], "sls_price", into="median_price")
     compared = lookup(priced, medians, "product_number", "inner")
     outliers = compared.where((price > median * factor) | (price * factor < median))
     return outliers.select(*priced.columns, median)
+
+
+def _with_values(sales: DataFrame) -> DataFrame:
+    """Add each date and measure as the load reads it."""
+    dates = (f"{compiled_apart(compact_date(raw))} AS {value}" for value, raw in _DATES.items())
+    measures = (
+        f"{compiled_apart(whole_number(raw))} AS {value}" for value, raw in _MEASURES.items()
+    )
+    return sales.selectExpr("*", *dates, *measures)
+
+
+def _judged(sales: DataFrame) -> DataFrame:
+    groups = {
+        "key_fault": _any(f"{key} IS NULL" for key in SALES_KEYS),
+        "date_fault": _any(DATE_FAULTS.values()),
+        "amount_fault": _any(AMOUNT_FAULTS.values()),
+    }
+    # Flags from a generator can be filtered on without the text being read again for each rule.
+    flagged = _with_values(sales).select("*", rows_of([record(**groups)]))
+    return flagged.withColumn("any_fault", F.expr(" OR ".join(groups)))
+
+
+def _any(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions)}) IS TRUE"
+
+
+def _amount_fault() -> Column:
+    first = case((holds, literal(fault)) for fault, holds in AMOUNT_FAULTS.items())
+    return evaluated_once(F.expr(first))
+
+
+def _suspect_orders(dated: DataFrame) -> DataFrame:
+    """All inconsistent orders and few others, found by shuffling one short row per order.
+
+    Each line sets one bit, chosen by its hash, in each of two masks. Equal lines set the same
+    bits, so an order with as many bits in a mask as it has lines repeats none.
+    """
+    line_hash = f"hash({', '.join(SALES.bronze.names)})"
+    bits = (f"bit_count(bit_or(shiftleft(1L, shiftright({line_hash}, {by}))))" for by in (0, 6))
+    suspect = (
+        "min(sls_cust_id) < max(sls_cust_id) OR min(order_date) < max(order_date)"
+        f" OR greatest({', '.join(bits)}) < count(*)"
+    )
+    orders = dated.groupBy("sls_ord_num").agg(F.expr(suspect).alias("suspect"))
+    return orders.where("suspect").select("sls_ord_num")

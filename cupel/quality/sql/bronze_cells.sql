@@ -2,7 +2,8 @@
 SELECT *, column_name IN ('cst_id', 'prd_id', 'sls_cust_id') AS is_number,
        column_name IN ('cst_create_date', 'prd_start_dt', 'prd_end_dt', 'bdate') AS is_date
 FROM (
-    SELECT table_name, unnest(names) AS column_name, unnest(cells) AS value, cells IS NOT NULL AS is_row
+    SELECT table_name, unnest(names) AS column_name, unnest(cells) AS value,
+           cells IS NOT NULL AS is_row
     FROM {{known_files}} LEFT JOIN (
         SELECT 1 AS step, [UNPACK(COLUMNS(*)::VARCHAR)] AS cells FROM crm_cust_info
         UNION ALL SELECT 2, [UNPACK(COLUMNS(*)::VARCHAR)] FROM crm_prd_info

@@ -30,7 +30,8 @@ WITH pairs(step, raws, reads, cleans) AS (
     SELECT 6, [raw.id, raw.cat, raw.subcat, raw.maintenance], NULL, [id, cat, subcat, maintenance]
     FROM {{cleansed_categories}}
 ), cells AS (
-    SELECT table_name, raws IS NOT NULL AS is_row, unnest(names) AS column_name, unnest(raws) AS raw,
+    SELECT table_name, raws IS NOT NULL AS is_row, unnest(names) AS column_name,
+           unnest(raws) AS raw,
            unnest(coalesce(reads, raws)) AS as_read, unnest(cleans) AS clean
     FROM {{known_files}} LEFT JOIN pairs USING (step)
 ), effects AS (

@@ -13,7 +13,8 @@ WITH failures(rule, column_name, rows_checked, rows_failed) AS (
         unnest([count(*) FILTER (regexp_matches(cat, '^ +[^ ]')),
                 count(*) FILTER (regexp_matches(subcat, '^ +[^ ]'))]) FROM categories
     UNION ALL SELECT 'date_range', 'bdate', count(*),
-        count(*) FILTER (bdate NOT BETWEEN DATE '1924-01-01' AND DATE '2026-01-01') FROM demographics
+        count(*) FILTER (bdate NOT BETWEEN DATE '1924-01-01' AND DATE '2026-01-01')
+            FROM demographics
     UNION ALL SELECT 'key_length', 'cid', count(*),
         count(*) FILTER (length(rtrim(cid, ' ')) <> expected) FROM locations
     UNION ALL SELECT 'date_order', 'prd_end_dt', count(*),

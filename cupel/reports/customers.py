@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from cupel.functions.measures import day_or_today, month_index, total
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.ranking import quantile_scores
+from cupel.plans.star import dated
 from cupel.sources.scratch import checkpoint
 
 
-def dated_purchases(lines: DataFrame) -> DataFrame:
-    """The lines that have a customer and an order date."""
-    return drop_null_keys(lines, ["customer_id", "order_date"])
-
-
 def customer_totals(lines: DataFrame, customers: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each customer's orders, spending and recency, including customers who never bought."""
     bought = (
@@ -43,7 +39,7 @@ def customer_totals(lines: DataFrame, customers: DataFrame, as_of: date | None =
 def buyer_measures(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each buyer's days since the last order, number of orders and spending."""
     return (
-        dated_purchases(lines)
+        dated(lines, "customer_id")
         .groupBy("customer_id")
         .agg(
             F.datediff(day_or_today(as_of), F.max("order_date")).alias("recency_days"),
@@ -66,7 +62,7 @@ def rfm_scores(lines: DataFrame, as_of: date | None = None, levels: int = 5) ->
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """For each month's first-time buyers, how many buy in each later month and what they spend."""
     months = (
-        dated_purchases(lines)
+        dated(lines, "customer_id")
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
         .agg(total("amount").alias("amount"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -94,7 +90,7 @@ def rolling_active(lines: DataFrame, spans: Sequence[int] = (1, 30, 365)) -> Dat
     The windows run over one row per day, which the calendar bounds.
     """
     day = F.col("day")
-    visits = dated_purchases(lines).select("customer_id", F.unix_date("order_date").alias("day"))
+    visits = dated(lines, "customer_id").selectExpr("customer_id", "unix_date(order_date) AS day")
     own_days = Window.partitionBy("customer_id").orderBy(day)
     spaced = visits.distinct().select(
         day,

@@ -9,7 +9,7 @@ from cupel.functions.measures import total
 from cupel.functions.sql import literal, record, rows_of
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.profiling import SKETCH_PRECISION
-from cupel.reports.customers import dated_purchases
+from cupel.plans.star import dated
 
 SKETCH_TABLE = "monthly_buyer_sketches"
 
@@ -20,7 +20,7 @@ PERCENTILE_ACCURACY = 5000
 def monthly_buyer_sketches(lines: DataFrame) -> DataFrame:
     """Each month's line count and a HyperLogLog sketch of its buyers, small enough to keep."""
     return (
-        dated_purchases(lines)
+        dated(lines, "customer_id")
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(
             F.count("*").alias("line_count"),

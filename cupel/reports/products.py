@@ -1,4 +1,4 @@
-"""Product performance. ``lines`` are rows of the sales fact; the other inputs are its dimensions."""
+"""Product performance. ``lines`` are rows of the sales fact; other inputs are its dimensions."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import first_match
 from cupel.functions.measures import total, wide
 from cupel.functions.text import fold
-from cupel.operators.checks import drop_null_keys
+from cupel.operators.checks import drop_null_keys, drop_null_results
 from cupel.operators.joins import as_of_join, lookup
 from cupel.operators.ranking import running_totals
 from cupel.operators.versions import latest_per_key
-from cupel.plans.star import with_labels
+from cupel.plans.star import dated, with_labels
 from cupel.sources.scratch import checkpoint
 
 # A product is in the first class whose percentage of revenue the products before it fall short of.
@@ -56,7 +56,7 @@ def product_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
 def yearly_margins(lines: DataFrame, silver_products: DataFrame) -> DataFrame:
     """Each product's yearly margin, at the cost of the version in force on each order date."""
     days = (
-        drop_null_keys(lines, ["product_number", "order_date", "quantity", "amount"])
+        drop_null_results(lines, ["product_number", "order_date", "quantity", "amount"])
         .groupBy("product_number", "order_date")
         .agg(
             F.count("*").alias("lines"),
@@ -111,7 +111,7 @@ def abc_classes(lines: DataFrame) -> DataFrame:
 def yearly_change(lines: DataFrame) -> DataFrame:
     """Each product's yearly revenue against the year before and against its own average."""
     years = (
-        drop_null_keys(lines, ["product_number", "order_date"])
+        dated(lines, "product_number")
         .groupBy("product_number", F.year("order_date").alias("order_year"))
         .agg(total("amount").alias("amount"))
     )
@@ -127,7 +127,7 @@ def yearly_change(lines: DataFrame) -> DataFrame:
 
 def top_products(lines: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue in each country and year."""
-    sold = drop_null_keys(lines, ["product_number", "order_date"])
+    sold = dated(lines, "product_number")
     totals = (
         with_labels(sold, customers, "customer_id", "country")
         .groupBy("country", F.year("order_date").alias("order_year"), "product_number")
@@ -135,7 +135,9 @@ def top_products(lines: DataFrame, customers: DataFrame, top: int = 10) -> DataF
     )
     chart = Window.partitionBy("country", "order_year").orderBy(F.desc("amount"), "product_number")
     position = F.row_number().over(chart).alias("position")
-    placed = totals.select("country", "order_year", position, "product_number", "amount", "quantity")
+    placed = totals.select(
+        "country", "order_year", position, "product_number", "amount", "quantity"
+    )
     return placed.where(F.col("position") <= top)
 
 

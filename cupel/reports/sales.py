@@ -9,17 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.conventions import NOT_AVAILABLE
+from cupel.functions.columns import evaluated_once
 from cupel.functions.measures import month_index, quotient, total
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.joins import Lookup
 from cupel.operators.shaping import union_all
-from cupel.plans.star import with_labels
+from cupel.plans.star import dated, with_labels
 
 
 def monthly_trend(lines: DataFrame) -> DataFrame:
     """Monthly sales with a running total and the change against a month and a year earlier."""
     months = (
-        drop_null_keys(lines, ["order_date"])
+        dated(lines)
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(
             F.count_distinct("order_number").alias("orders"),
@@ -42,9 +43,9 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 def daily_moving_average(
     lines: DataFrame, products: DataFrame, spans: Sequence[int] = (7, 28)
 ) -> DataFrame:
-    """Each category's daily sales, their mean over ``spans`` calendar days, and the year to date."""
+    """Each category's daily sales, their mean over ``spans`` calendar days and the year to date."""
     days = (
-        with_labels(drop_null_keys(lines, ["order_date"]), products, "product_number", "category")
+        with_labels(dated(lines), products, "product_number", "category")
         .groupBy("category", "order_date")
         .agg(total("amount").alias("amount"))
     )
@@ -101,7 +102,7 @@ def shipping_times(lines: DataFrame, customers: DataFrame) -> DataFrame:
     days = F.datediff("ship_date", "order_date")
     wait, count = F.col("wait"), F.col("lines")
     waits = (
-        with_labels(drop_null_keys(lines, ["order_date"]), customers, "customer_id", "country")
+        with_labels(dated(lines), customers, "customer_id", "country")
         .groupBy(
             "country",
             F.trunc("order_date", "month").alias("order_month"),
@@ -133,8 +134,13 @@ def backlog(lines: DataFrame) -> DataFrame:
     spans = lines.groupBy("order_date", "ship_date").agg(
         F.count("*").alias("lines"), total("amount").alias("amount")
     )
-    plausible = spans.where(F.coalesce("ship_date", "order_date") >= F.col("order_date"))
-    moves = plausible.unpivot(["lines", "amount"], ["order_date", "ship_date"], "event", "calendar_date")
+    # A filter on the grouping columns would be pushed down to the lines and parse them again.
+    is_plausible = F.coalesce("ship_date", "order_date") >= F.col("order_date")
+    moves = (
+        spans.withColumn("is_plausible", evaluated_once(is_plausible))
+        .where("is_plausible")
+        .unpivot(["lines", "amount"], ["order_date", "ship_date"], "event", "calendar_date")
+    )
     ordered = F.col("event") == "order_date"
     days = drop_null_keys(moves, ["calendar_date"]).groupBy("calendar_date").agg(
         total(F.when(ordered, F.col("lines"))).alias("ordered_lines"),

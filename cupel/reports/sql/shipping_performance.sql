@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT coalesce(c.country, 'n/a') AS country, date_trunc('month', order_date)::DATE AS order_month,
+    SELECT coalesce(c.country, 'n/a') AS country,
+           date_trunc('month', order_date)::DATE AS order_month,
            CASE WHEN ship_date >= order_date THEN ship_date - order_date END AS wait,
            ship_date > due_date AS late
     FROM {{sales_lines}} LEFT JOIN {{gold_dim_customers}} c USING (customer_id)

@@ -108,6 +108,7 @@ SALES = SourceTable(
         sls_price=BIGINT,
     ),
 )
+SALES_KEYS = ("sls_ord_num", "sls_prd_key", "sls_cust_id")
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 SALES_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 

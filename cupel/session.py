@@ -6,10 +6,19 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A table whose size was measured may be larger than one whose size is only estimated.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # Some streams keep state for every customer or line, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoints are intermediate results; let Spark remove them once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scheduled loads report through the audit tables and the event log.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -25,9 +25,13 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     without its header gets an empty one.
     """
     text = F.col("line_text")
-    headers = lines.groupBy("delivery_no", "file_name").agg(
-        F.coalesce(F.max(F.when(is_header(), text)), F.lit("")).alias("line_text"),
-        F.lit(0).alias("piece"),
+    header_or_blank = F.when(is_header(), text).otherwise("").alias("line_text")
+    # Spark finds the greatest text by sorting, so each file is first reduced to two rows.
+    headers = (
+        lines.select("delivery_no", "file_name", header_or_blank)
+        .distinct()
+        .groupBy("delivery_no", "file_name")
+        .agg(F.max(text).alias("line_text"), F.lit(0).alias("piece"))
     )
     # Readers drop a byte order mark that opens a piece; a blank line before it keeps it as data.
     shielded = F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)

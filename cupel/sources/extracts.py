@@ -6,7 +6,7 @@ to the declared schema with column expressions, which also lets each bad line st
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField
 from cupel.conventions import Mode
 from cupel.functions.columns import evaluated_once
 from cupel.functions.parsing import ID_DIGITS, iso_date, whole_number
-from cupel.functions.sql import case, literal, record
+from cupel.functions.sql import case, compiled_apart, literal, record
 from cupel.schemas import DATE, TEXT, SourceTable
 
 _IS_HEADER = "line_no <=> 1"
@@ -51,7 +51,8 @@ def read_lines(spark: SparkSession, source_root: str, file_name: str) -> DataFra
     """
     reader = spark.read.schema("line_text string").option("lineSep", "\n")
     found = reader.text(_locate(spark, source_root, file_name), recursiveFileLookup=True)
-    first, *others = sorted(map(unquote, found.inputFiles()))
+    first, *others = sorted(found.inputFiles())
+    in_first = f"endswith(_metadata.file_path, {literal(urlsplit(first).path)})"
     values = (
         f"{literal(file_name)} AS file_name",
         "_metadata.file_path AS path",
@@ -60,8 +61,8 @@ def read_lines(spark: SparkSession, source_root: str, file_name: str) -> DataFra
     )
     # The first piece has a scan of its own, so that its first line is the first row of a task.
     opens_file = f"_metadata.file_block_start = 0 AND {_ROW_IN_TASK} = 0"
-    lines = reader.text(first).where(f"NOT ({opens_file})").selectExpr(*values)
-    return lines.union(reader.text(others).selectExpr(*values)) if others else lines
+    lines = found.where(in_first).where(f"NOT ({opens_file})").selectExpr(*values)
+    return lines.union(found.where(f"NOT {in_first}").selectExpr(*values)) if others else lines
 
 
 def is_header() -> Column:
@@ -85,12 +86,20 @@ def belongs_to(tables: Sequence[SourceTable]) -> Column:
 
 
 def judge_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """The data lines of those tables' files, with their ``fields`` and their ``fault``, if any."""
-    fault = case((_is_from(table), _fault(table)) for table in tables)
+    """The data lines of those tables' files, with their fields and their ``fault``, if any."""
+    faults = {
+        f"fault_in_{table.name}": F.expr(compiled_apart(case([(_is_from(table), _fault(table))])))
+        for table in tables
+    }
+    positions = range(max(len(table.bronze) for table in tables))
+    fields = (f"get(fields, {position}) AS field_{position}" for position in positions)
     return (
         lines.where(belongs_to(tables) & ~is_skipped())
         .withColumn("fields", evaluated_once(F.split("line_text", ",")))
-        .withColumn("fault", evaluated_once(F.expr(fault)))
+        .selectExpr("* EXCEPT (fields)", "size(fields) AS field_count", *fields)
+        .withColumns(faults)
+        .withColumn("fault", evaluated_once(F.coalesce(*faults)))
+        .drop(*faults)
     )
 
 
@@ -106,7 +115,8 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     The reason is the first that applies of ``field_count``, ``bad_value`` (an unreadable id or
     date) and ``too_long``, and the column is the leftmost with that fault.
     """
-    return judged.where("fault IS NOT NULL").select("*", "fault.*").drop("fields", "fault")
+    fields = [name for name in judged.columns if name.startswith("field_")]
+    return judged.where("fault IS NOT NULL").select("*", "fault.*").drop(*fields, "fault")
 
 
 def _locate(spark: SparkSession, source_root: str, file_name: str) -> str:
@@ -126,7 +136,7 @@ def _is_from(table: SourceTable) -> str:
 
 def _bound(table: SourceTable) -> list[tuple[str, StructField]]:
     """Each column of the table with the field that stands in its position."""
-    return [(f"get(fields, {position})", column) for position, column in enumerate(table.bronze)]
+    return [(f"field_{position}", column) for position, column in enumerate(table.bronze)]
 
 
 def _typed(field: str, column: StructField) -> str:
@@ -149,5 +159,5 @@ def _fault(table: SourceTable) -> str:
         else:
             unreadable = rf"{_typed(field, column)} IS NULL AND {field} RLIKE r'[^ \r]'"
             bad_values.append((unreadable, fault("bad_value", column)))
-    field_count = (f"size(fields) != {len(table.bronze)}", fault("field_count"))
+    field_count = (f"field_count != {len(table.bronze)}", fault("field_count"))
     return case([field_count, *bad_values, *too_long])

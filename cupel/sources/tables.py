@@ -3,16 +3,29 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from cupel.schemas import ARCHIVED_LINES, CUSTOMERS, DATE, PRODUCTS, SALES, SourceTable, extended
-
-_DAILY_EXTRACTS = {
+from cupel.schemas import (
+    ARCHIVED_LINES,
+    CUSTOMERS,
+    DATE,
+    PRODUCTS,
+    SALES,
+    SOURCE_TABLES,
+    SourceTable,
+    extended,
+)
+
+ARCHIVE = "extract_lines"
+DAILY_EXTRACTS = {
     CUSTOMERS: "crm_cust_updates",
     PRODUCTS: "crm_prd_updates",
     SALES: "crm_sales_updates",
 }
-_ARCHIVE = "extract_lines"
+RAW_SCHEMAS = {
+    **{table.name: table.bronze for table in SOURCE_TABLES},
+    **{name: extended(table.bronze, extract_dt=DATE) for table, name in DAILY_EXTRACTS.items()},
+    ARCHIVE: ARCHIVED_LINES,
+}
 
 
 @dataclass(frozen=True)
@@ -22,24 +35,25 @@ class RawTables:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where the table with that name lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def bronze(self, table: SourceTable) -> DataFrame:
         """A bronze table, read with its declared columns."""
-        return self._read(table.name, table.bronze)
+        return self._read(table.name)
 
     def bronze_as_stored(self, table: SourceTable) -> DataFrame:
         """A bronze table with the columns it really has, for loads that check them."""
-        return self.spark.read.parquet(self._path(table.name))
+        return self.spark.read.parquet(self.path(table.name))
 
     def daily_extracts(self, table: SourceTable) -> DataFrame:
         """The changes to a CRM table since its snapshot, each with its ``extract_dt``."""
-        return self._read(_DAILY_EXTRACTS[table], extended(table.bronze, extract_dt=DATE))
+        return self._read(DAILY_EXTRACTS[table])
 
     def archived_lines(self) -> DataFrame:
         """Every line of every delivered CSV file."""
-        return self._read(_ARCHIVE, ARCHIVED_LINES)
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self._read(ARCHIVE)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))

@@ -65,9 +65,17 @@ class Layer:
         """The number of stored rows; a table that does not exist has none."""
         return self.scan(table).count() if self.has_table(table) else 0
 
-    def ensure_table(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create the table empty unless it exists."""
+    def ensure_table(
+        self, table: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Create the table empty unless it exists.
+
+        An existing table without the partition columns is refused, because overwriting one
+        partition of it would replace all its rows.
+        """
         if self.has_table(table):
+            if partition_by and not set(partition_by) <= set(self._columns(table)):
+                raise ValueError(f"{self.database}.{table} is not partitioned by {partition_by}")
             return
         self.create()
         columns = ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in schema)
@@ -76,7 +84,9 @@ class Layer:
             ddl += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
         self.spark.sql(ddl)
 
-    def define_table(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def define_table(
+        self, table: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
         """Create the table empty, in place of any table with that name."""
         self._drop_table(table)
         self.ensure_table(table, schema, partition_by)
@@ -147,10 +157,12 @@ class Layer:
             )
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
-        name = self._qualified(table)
-        columns = self.spark.table(name).columns
+        columns = self._columns(table)
         in_order = rows if rows.columns == columns else rows.selectExpr(*map(quoted, columns))
-        in_order.write.insertInto(name, overwrite)
+        in_order.write.insertInto(self._qualified(table), overwrite)
+
+    def _columns(self, table: str) -> list[str]:
+        return self.spark.table(self._qualified(table)).columns
 
     def _drop_table(self, table: str) -> None:
         if self.has_table(table):

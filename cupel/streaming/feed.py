@@ -1,9 +1,11 @@
 """Feeding streaming jobs from a landing folder, or from a stored table as a backfill."""
 
+import re
 from collections.abc import Callable
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -11,14 +13,22 @@ from cupel.sources.scratch import new_folder
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
-DEFAULT_BATCH_BYTES = 64 << 30
+DEFAULT_FILES_PER_BATCH = 1000
+
+# By default Spark passes over a file that is a week older than the newest one it has read.
+_ANY_AGE = "36500d"
 
 
 def landed_rows(
-    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    names: str = "*",
 ) -> DataFrame:
-    """A stream of the Parquet files that land in ``folder``, in batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    """A stream of the Parquet files that land in ``folder`` and match the glob ``names``."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(folder, pathGlobFilter=names)
 
 
 def catch_up(writer: DataStreamWriter, progress_folder: str) -> None:
@@ -27,19 +37,25 @@ def catch_up(writer: DataStreamWriter, progress_folder: str) -> None:
     query.awaitTermination()
 
 
-def backfill(table: DataFrame, job: Job, instalments: int = 3) -> None:
-    """Run a streaming job over every row of a stored table.
+def backfill(
+    spark: SparkSession, path: str, schema: StructType, job: Job, batches: int = 3
+) -> None:
+    """Run a streaming job over every row of the Parquet table at ``path``, in several batches.
 
-    The rows land in ``instalments`` of similar size that ignore their dates, so a job must cope
-    with any arrival order. After each instalment the job stops, and it resumes from its saved
-    progress for the next, as a scheduled job would.
+    The job is first run on one file, so that a job that cannot work fails early. It then resumes
+    from its saved progress with all the others. The files are read where they lie; only a table
+    with fewer files than ``batches`` is first copied into smaller ones.
     """
-    spark = table.sparkSession
     folder = new_folder(spark, "backfill")
-    landing, progress = f"{folder}/landing", f"{folder}/progress"
-    instalment_of_row = F.pmod(F.hash(*table.columns), F.lit(instalments))
-    writer = None
-    for instalment in range(instalments):
-        table.where(instalment_of_row == instalment).write.mode("append").parquet(landing)
-        writer = writer or job(landed_rows(spark, landing, table.schema))
-        catch_up(writer, progress)
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < batches:
+        path = f"{folder}/pieces"
+        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+
+    first, *others = sorted(table.inputFiles())
+    first_name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(first.rpartition("/")[2]))
+    files_per_batch = max(1, ceil(len(others) / max(1, batches - 1)))
+    for names in (first_name, "*"):
+        rows = landed_rows(spark, path, schema, files_per_batch, names)
+        catch_up(job(rows), f"{folder}/progress")

@@ -1,7 +1,7 @@
 """Ready-made backfills over a folder of raw Parquet tables.
 
-Each streams a whole table through one job in several batches, with a stop and a restart between
-them, into a new scratch warehouse, and returns what was stored.
+Each streams a whole table through one job into a new scratch warehouse, in several batches and
+with a stop and a restart after the first, and returns what was stored.
 """
 
 from functools import partial
@@ -10,55 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.views import Views
 from cupel.schemas import CUSTOMERS, SALES
-from cupel.sources.tables import RawTables
+from cupel.sources.tables import ARCHIVE, DAILY_EXTRACTS, RAW_SCHEMAS, RawTables
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import sales
 from cupel.streaming.customers import latest_customers
-from cupel.streaming.feed import backfill
+from cupel.streaming.feed import Job, backfill
 from cupel.streaming.ingest import ingest_lines, ingest_summary
 from cupel.streaming.sinks import BATCH_COLUMN
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route archived CSV lines to their bronze tables or the quarantine, and count where they went."""
+    """Route archived CSV lines to their bronze tables or the quarantine, and count them there."""
     bronze = Warehouse.scratch(spark).bronze
-    backfill(RawTables(spark, data_dir).archived_lines(), partial(ingest_lines, layer=bronze))
+    _backfill(spark, data_dir, ARCHIVE, partial(ingest_lines, layer=bronze))
     return ingest_summary(bronze)
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customers, built from raw records that arrive out of order."""
     silver = Warehouse.scratch(spark).silver
-    backfill(RawTables(spark, data_dir).bronze(CUSTOMERS), partial(latest_customers, layer=silver))
+    _backfill(spark, data_dir, CUSTOMERS.name, partial(latest_customers, layer=silver))
     return silver.scan(CUSTOMERS.name, [*CUSTOMERS.silver.names, "records_seen"])
 
 
 def stream_sales_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line once, cleansed on arrival and enriched from the dimensions."""
     gold, views = Warehouse.scratch(spark).gold, Views.of_folder(spark, data_dir)
-    dimensions = {"customers": views.dim_customers(), "products": views.dim_products()}
-    backfill(views.bronze(SALES), partial(sales.enriched_sales, layer=gold, **dimensions))
+    job = sales.enrichment_job(gold, views.dim_customers(), views.dim_products())
+    _backfill(spark, data_dir, SALES.name, job)
     return gold.scan(sales.ENRICHED_SALES).drop(BATCH_COLUMN)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales totals, revised whenever late lines arrive."""
     gold = Warehouse.scratch(spark).gold
-    backfill(RawTables(spark, data_dir).bronze(SALES), partial(sales.daily_totals, layer=gold))
+    _backfill(spark, data_dir, SALES.name, partial(sales.daily_totals, layer=gold))
     return gold.scan(sales.DAILY_SALES)
 
 
 def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line of the daily sales extracts, once."""
     bronze = Warehouse.scratch(spark).bronze
-    extracts = RawTables(spark, data_dir).daily_extracts(SALES)
-    backfill(extracts, partial(sales.distinct_lines, layer=bronze))
+    _backfill(spark, data_dir, DAILY_EXTRACTS[SALES], partial(sales.distinct_lines, layer=bronze))
     return bronze.scan(sales.DISTINCT_LINES).drop(BATCH_COLUMN)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty lines of each daily sales extract, with an alert where there are too many."""
     bronze = Warehouse.scratch(spark).bronze
-    extracts = RawTables(spark, data_dir).daily_extracts(SALES)
-    backfill(extracts, partial(sales.quality_monitor, layer=bronze))
+    _backfill(spark, data_dir, DAILY_EXTRACTS[SALES], partial(sales.quality_monitor, layer=bronze))
     return bronze.scan(sales.DAILY_QUALITY)
+
+
+def _backfill(spark: SparkSession, data_dir: str, table: str, job: Job) -> None:
+    backfill(spark, RawTables(spark, data_dir).path(table), RAW_SCHEMAS[table], job)

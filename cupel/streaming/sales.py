@@ -6,12 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.conventions import NOT_AVAILABLE
 from cupel.functions.measures import total
-from cupel.operators.joins import Lookup
+from cupel.operators.joins import Lookup, lookup_all
 from cupel.plans.rules import clean_sales
 from cupel.plans.star import sales_lines
 from cupel.quality.sales import with_fault_groups
 from cupel.schemas import SALES
 from cupel.sources.warehouse import Layer
+from cupel.streaming.feed import Job
 from cupel.streaming.sinks import append_once, appending, republishing
 
 DAILY_SALES = "daily_sales"
@@ -55,25 +56,28 @@ def quality_monitor(extracts: DataFrame, layer: Layer, alert_percent: int = 10)
 def distinct_lines(extracts: DataFrame, layer: Layer) -> DataStreamWriter:
     """Store each raw line when it is first seen, however much later a copy of it comes.
 
-    The state holds every distinct line, so at scale it belongs in the RocksDB state store.
+    The state holds every distinct line, so it needs the RocksDB store of :mod:`cupel.session`.
     """
     return appending(extracts.select(*SALES.bronze.names).dropDuplicates(), layer, DISTINCT_LINES)
 
 
-def enriched_sales(
-    raw_sales: DataFrame, layer: Layer, customers: DataFrame, products: DataFrame
-) -> DataStreamWriter:
-    """Append each line once, cleansed and with its country and category.
+def enrichment_job(layer: Layer, customers: DataFrame, products: DataFrame) -> Job:
+    """A job that appends each raw line once, cleansed and with its country and category.
 
-    The dimensions are read once, when the job is set up.
+    The dimensions are read now, and not again for each batch.
     """
-    countries = Lookup(customers.select("customer_id", "country"), "customer_id")
-    categories = Lookup(products.select("product_number", "category"), "product_number")
-    lines = sales_lines(clean_sales(raw_sales)).drop("ship_date", "due_date")
+    dimensions = (
+        Lookup(customers.select("customer_id", "country"), "customer_id"),
+        Lookup(products.select("product_number", "category"), "product_number"),
+    )
     labels = ["country", "category"]
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        enriched = categories.join(countries.join(batch)).fillna(NOT_AVAILABLE, labels)
-        append_once(layer, ENRICHED_SALES, enriched.select(*batch.columns, *labels), batch_id)
+    def store(lines: DataFrame, batch_id: int) -> None:
+        enriched = lookup_all(lines, dimensions).fillna(NOT_AVAILABLE, labels)
+        append_once(layer, ENRICHED_SALES, enriched.select(*lines.columns, *labels), batch_id)
+
+    def job(raw_sales: DataFrame) -> DataStreamWriter:
+        lines = sales_lines(clean_sales(raw_sales)).drop("ship_date", "due_date")
+        return lines.writeStream.foreachBatch(store)
 
-    return lines.writeStream.foreachBatch(store)
+    return job

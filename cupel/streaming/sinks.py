@@ -1,5 +1,7 @@
 """Ways to store micro-batches such that a batch repeated after a stop changes nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,7 +23,7 @@ def append_once(layer: Layer, table: str, rows: DataFrame, batch_id: int) -> Non
 
 def appending(rows: DataFrame, layer: Layer, table: str) -> DataStreamWriter:
     """A writer that appends each row of a stream to ``table`` exactly once."""
-    return rows.writeStream.foreachBatch(lambda batch, batch_id: append_once(layer, table, batch, batch_id))
+    return rows.writeStream.foreachBatch(partial(append_once, layer, table))
 
 
 def republishing(totals: DataFrame, layer: Layer, table: str) -> DataStreamWriter:

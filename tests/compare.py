@@ -63,8 +63,8 @@ def _close(left: tuple, right: tuple) -> bool:
     )
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue()

@@ -24,7 +24,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("cupel-tests").master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a task that fails is tried again.
+    builder = session_builder("cupel-tests").master("local[*, 2]")
+    session = builder.config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -35,6 +37,7 @@ def unassisted(spark) -> SparkSession:
     """A session that neither broadcasts nor merges partitions, as when all tables are large."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 

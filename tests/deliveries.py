@@ -14,7 +14,11 @@ from cupel.schemas import (
 )
 
 LINES = {
-    CUSTOMERS: ["1,KN01, Ann,Lee,M,,2020-01-01", "1,KN01,Ann,Roe,S,,2021-01-01", "2,KN02,Bo,Ek,,M,"],
+    CUSTOMERS: [
+        "1,KN01, Ann,Lee,M,,2020-01-01",
+        "1,KN01,Ann,Roe,S,,2021-01-01",
+        "2,KN02,Bo,Ek,,M,",
+    ],
     PRODUCTS: ["7,AB-CD-P-1,Trail Cap,5,T,2020-01-01,"],
     SALES: ["W1,P-1,1,20240101,20240103,20240110,20,2,10", "W2,P-9,3,20240102,0,20240110,,1,7"],
     DEMOGRAPHICS: ["NASKN01,1985-05-05,F"],

@@ -77,7 +77,8 @@ _VALUES = {
     + [spelling for n in _NUMBERS for spelling in (n, n, f"NAS{n}", f"{n[:2]}-{n[2:]}")],
     "bdate": [None, date(1923, 12, 31), date(1924, 1, 1), date(2026, 1, 1), date(2026, 1, 2)]
     + [date(1985, 5, 5)] * 12,
-    "gen": [None, "\r", " ", "F", "f \r", "Female", "Female\r", "MALE\r\n", " M", "Male\r", "Unknown"],
+    "gen": [None, "\r", " ", "F", "f \r", "Female", "Female\r"]
+    + ["MALE\r\n", " M", "Male\r", "Unknown"],
     "cntry": [None, "\r", "US", "US\r", " usa ", "United Kingdom\r", "DE\r\n", "Spain\r", "中国"]
     + ["Germany\r", "canada\r", "France\r", "Australia\r", "n/a", *["Australia"] * 8],
     "id": [None, "", "AB_CD", " ab_cd ", "AB-CD", "EF_GH", "XX_YY"],
@@ -124,14 +125,16 @@ def _rows(draw: random.Random, table: SourceTable, size: int) -> list[tuple]:
 def _archive(draw: random.Random) -> list[tuple]:
     """A sound delivery, a damaged one, one with files missing, and one with no known file."""
     files = {(1, table): _lines(draw, table, 3) for table in SOURCE_TABLES}
-    files |= {(2, table): _lines(draw, table, 60 if table is SALES else 2) for table in SOURCE_TABLES}
+    for table in SOURCE_TABLES:
+        files[2, table] = _lines(draw, table, 60 if table is SALES else 2)
     files |= {(5, table): _lines(draw, table, 4) for table in (CUSTOMERS, LOCATIONS)}
     files[2, DEMOGRAPHICS] = files[2, DEMOGRAPHICS][:1]
     del files[2, CATEGORIES]
     archive = [(7, "CUST_INFO.CSV", 1, "cst_id"), (7, "notes.txt", 2, "none")]
     for (delivery_no, table), lines in files.items():
         first = 2 if (delivery_no, table) == (5, LOCATIONS) else 1
-        archive += [(delivery_no, table.file_name, first + 2 * i, text) for i, text in enumerate(lines)]
+        for position, text in enumerate(lines):
+            archive.append((delivery_no, table.file_name, first + 2 * position, text))
     draw.shuffle(archive)
     return archive
 

@@ -37,7 +37,8 @@ VALUE_CASES = {
     ),
     "product name": (
         (PRODUCTS, rules.clean_products, "prd_nm", "prd_nm"),
-        {"Cap - Red": "Cap-Red", "A -B": "A--B", "A    B": "A-B", "A     B": "A--B", "A B  ": "A-B--"},
+        {"Cap - Red": "Cap-Red", "A -B": "A--B", "A    B": "A-B"}
+        | {"A     B": "A--B", "A B  ": "A-B--"},
     ),
     "product cost": (
         (PRODUCTS, rules.clean_products, "prd_cost", "prd_cost"),
@@ -70,7 +71,8 @@ VALUE_CASES = {
     ),
     "country by first letter": (
         (LOCATIONS, rules.clean_locations, "cntry", "cntry"),
-        {"United Kingdom\r": "United States", "greece": "Germany", "China": "Canada", "Fiji": "France"}
+        {"United Kingdom\r": "United States", "greece": "Germany"}
+        | {"China": "Canada", "Fiji": "France"}
         | {"DE\r": NA, "Spain\r": NA, " US": NA, "Australia\r": "Australia\r", None: NA},
     ),
     "country by alias": (
@@ -83,7 +85,8 @@ VALUE_CASES = {
     ),
     "flag by text or length": (
         (CATEGORIES, rules.clean_categories, "maintenance", "maintenance"),
-        {"yes": "Yes", "No ": "No", "No\r": "Yes", " No": "Yes", "Yes\r": NA, "Y\r": "No", None: NA},
+        {"yes": "Yes", "No ": "No", "No\r": "Yes", " No": "Yes"}
+        | {"Yes\r": NA, "Y\r": "No", None: NA},
     ),
     "flag by text": (
         (CATEGORIES, corrected_categories, "maintenance", "maintenance"),

@@ -1,11 +1,18 @@
 """The command line, run inside the tests' session."""
 
+from datetime import date
 from uuid import uuid4
 
+import pyarrow.parquet as pq
+
 from cupel.cli import main
-from cupel.schemas import LOCATIONS
+from cupel.schemas import LOCATIONS, SALES
 from cupel.sources.warehouse import Warehouse
+from tests.compare import bag
 from tests.deliveries import write_delivery
+from tests.odd_tables import arrow_table, write_tables
+
+LINE = "W3", "P-1", 1, "20240301", "0", "0", "5", "1", "5"
 
 
 def test_a_warehouse_is_built_layer_by_layer(spark, tmp_path, capsys):
@@ -25,7 +32,24 @@ def test_a_warehouse_is_built_layer_by_layer(spark, tmp_path, capsys):
     assert run("check", "silver") == 0
     assert run("gold") == 0
     assert run("summary") == 0
-    assert Warehouse.named(spark, name).gold.row_count("fact_sales") == 2
+    gold = Warehouse.named(spark, name).gold
+    assert gold.row_count("fact_sales") == 2
+
+    extracts = write_tables(tmp_path / "extracts", {"crm_sales_updates": [(*LINE, date.max)]})
+    assert run("merge", extracts) == 0
+    assert run("gold") == 0
+    assert run("marts", "--only", "sales_monthly_trend") == 0
+    assert bag(gold.scan("sales_monthly_trend", ["orders", "amount"])) == bag([(2, 27), (1, 5)])
+
+
+def test_a_stream_takes_up_only_the_files_that_are_new(spark, tmp_path):
+    name, landing = f"cli_{uuid4().hex}", tmp_path / "landing"
+    command = ["stream", "daily_sales", str(landing), str(tmp_path / "progress")]
+    landing.mkdir()
+    for runs in (1, 2):
+        pq.write_table(arrow_table([LINE], SALES.bronze), landing / f"{runs}.parquet")
+        assert main([*command, "--warehouse", name, "--catalog", "in-memory"]) == 0
+        assert Warehouse.named(spark, name).gold.scan("daily_sales").first().amount == 5 * runs
 
 
 def test_a_query_is_listed_and_its_result_can_be_written(spark, small_dir, tmp_path, capsys):

@@ -70,7 +70,8 @@ def test_a_rejected_line_states_its_first_fault(spark, tmp_path):
         f"1,,{wide} ,{wide}x,,,": ("too_long", "cst_firstname"),
     }
     sound = [f" -{'9' * 18} ,{wide},,,, , 2020-02-29 \r", ",,,,,,\r"]
-    judged = read_extract(spark, write_delivery(tmp_path, {CUSTOMERS: [*faults, *sound]}), CUSTOMERS)
+    root = write_delivery(tmp_path, {CUSTOMERS: [*faults, *sound]})
+    judged = read_extract(spark, root, CUSTOMERS)
     rejects = rejected_lines(judged).collect()
     assert {row.line_text: (row.reason, row.column_name) for row in rejects} == faults
     assert bag(accepted_rows(judged, CUSTOMERS)) == bag(

@@ -11,6 +11,7 @@ from cupel.plans.keys import KEY_MAP, assign_customer_keys
 from cupel.schemas import CUSTOMERS, DATE, PRODUCTS, SALES, extended
 from cupel.sources.tables import RawTables
 from tests.compare import assert_matches_sql, bag
+from tests.odd_tables import write_tables
 
 MERGES = {
     "silver_customers_upsert": (
@@ -42,8 +43,10 @@ def _line(order: str, day: str) -> tuple:
 
 def test_a_restated_order_leaves_its_month_and_other_months_are_not_rewritten(frame, warehouse):
     silver = warehouse.silver
-    incremental.start_sales(silver, frame([_line("W1", "20240105"), _line("W2", "20240205")], SALES.bronze))
-    (january,) = (file for file in silver.scan(SALES.name).select("_metadata.file_path").collect() if "202401" in file[0])
+    history = frame([_line("W1", "20240105"), _line("W2", "20240205")], SALES.bronze)
+    incremental.start_sales(silver, history)
+    files = silver.scan(SALES.name).select("_metadata.file_path").collect()
+    (january,) = (file for file in files if "202401" in file[0])
 
     restated = [(*_line("W2", "20240305"), date(2026, 1, 1))]
     incremental.merge_sales(silver, frame(restated, extended(SALES.bronze, extract_dt=DATE)))
@@ -52,6 +55,16 @@ def test_a_restated_order_leaves_its_month_and_other_months_are_not_rewritten(fr
     assert january in stored.select("_metadata.file_path").collect()
 
 
+def test_a_later_run_builds_on_what_earlier_runs_merged(frame, warehouse, tmp_path):
+    warehouse.reset_layers()
+    warehouse.bronze.append(SALES.name, frame([_line("W1", "20240105")], SALES.bronze))
+    for day, order in enumerate(["W2", "W3"], start=1):
+        rows = {"crm_sales_updates": [(*_line(order, "20240305"), date(2026, 1, day))]}
+        audit = incremental.merge_extracts(warehouse, write_tables(tmp_path / order, rows))
+    step = audit.where(audit.table_name == SALES.name).first()
+    assert (step.status, step.rows_read, step.row_count) == ("loaded", 1, 3)
+
+
 def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, warehouse):
     rows = spark.range(6).selectExpr("id", "int(id % 2) AS part")
     warehouse.silver.full_refresh("t", rows, ["part"])
@@ -64,7 +77,8 @@ def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, ware
 def test_customer_keys_never_change_once_given(frame, warehouse):
     gold, first, second = warehouse.gold, date(2026, 1, 1), date(2026, 1, 2)
     assign_customer_keys(gold, frame([(50,), (None,), (20,), (50,)], "cst_id bigint"))
-    extracts = frame([(1, second), (30, first), (30, second), (20, first)], "cst_id bigint, extract_dt date")
+    sightings = [(1, second), (30, first), (30, second), (20, first)]
+    extracts = frame(sightings, "cst_id bigint, extract_dt date")
     for _ in range(2):
         assign_customer_keys(gold, extracts)
         assert bag(gold.scan(KEY_MAP)) == bag(

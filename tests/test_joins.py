@@ -23,6 +23,7 @@ def test_both_ways_of_looking_up_equal_a_plain_join(frame, spark, unassisted, ho
 def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, width, broadcast):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    session.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     table = session.range(100).withColumn("text", F.repeat(F.lit("x"), width))
     assert ("BroadcastHashJoin" in plan_of(lookup(session.range(10**6), table, "id"))) == broadcast
 
@@ -36,6 +37,15 @@ def test_copies_of_one_row_are_spread_over_tasks(unassisted, hot_key):
     assert max(task.rows for task in tasks.collect()) < 16_000 * 0.3
 
 
+def test_a_table_too_large_to_hash_is_sorted(unassisted, monkeypatch):
+    rows, table = unassisted.range(50), unassisted.range(0, 100, 2)
+    assert "ShuffledHashJoin" in plan_of(lookup(rows, table, "id"))
+    monkeypatch.setattr("cupel.operators.joins._HASHED_BYTES_PER_TASK", 10)
+    joined = lookup(rows, table, "id", "inner")
+    assert "SortMergeJoin" in plan_of(joined)
+    assert joined.count() == 25
+
+
 def test_as_of_join_takes_the_latest_version_on_or_before(frame):
     draw = random.Random(2)
     slots = [(key, day) for key in (None, "a", "b", "c") for day in (None, *range(12))]
@@ -43,7 +53,8 @@ def test_as_of_join_takes_the_latest_version_on_or_before(frame):
     versions = [(*slot, draw.choice([None, 1, 2, 3])) for slot in draw.sample(slots, 16)]
 
     def cost(key, day):
-        usable = [v for v in versions if None not in (key, day, v[1]) and v[0] == key and v[1] <= day]
+        dated = [v for v in versions if None not in (key, day, v[1])]
+        usable = [v for v in dated if v[0] == key and v[1] <= day]
         return max(usable, key=lambda version: version[1])[2] if usable else None
 
     joined = as_of_join(

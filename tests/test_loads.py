@@ -69,7 +69,8 @@ def test_a_failed_bronze_step_empties_its_table_and_is_resumed_alone(warehouse,
 
 def test_nothing_runs_after_a_missing_file(warehouse, tmp_path):
     steps = _failure(refresh_warehouse, warehouse, write_delivery(tmp_path, {PRODUCTS: None}))
-    assert bag(steps.where("error IS NOT NULL").select("step", "error")) == bag([(2, "missing_file")])
+    errors = steps.where("error IS NOT NULL").select("step", "error")
+    assert bag(errors) == bag([(2, "missing_file")])
     assert warehouse.silver.tables() == warehouse.gold.tables() == []
 
 
@@ -99,7 +100,8 @@ def test_a_run_that_was_killed_is_not_mistaken_for_the_one_before(warehouse):
 def test_gold_refuses_a_repeated_key_and_a_fact_that_it_would_double(frame, warehouse):
     customers = frame([(1,), (1,)], "customer_id bigint")
     products = frame([], "product_number string, product_id bigint")
-    lines = sales_lines(frame([("W1", "P", 1, date(2024, 1, 1), None, None, 5, 1, 5)], SALES.silver))
+    line = "W1", "P", 1, date(2024, 1, 1), None, None, 5, 1, 5
+    lines = sales_lines(frame([line], SALES.silver))
     with pytest.raises(StepFailed, match="customer_id 1 has 2 rows"):
         gold.publish_dim_customers(warehouse.gold, customers)
     with pytest.raises(StepFailed, match="by 1 rows and an amount of 5"):

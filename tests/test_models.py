@@ -71,7 +71,7 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_year(lines, produ
     assert sum(row.actual_units for row in forecast) == sold
 
     blind = forecast_demand(lines.where("year(order_date) < 2025"), products, 2025)
-    assert bag(blind) == bag((row.category, row.order_month, 0, row.forecast_units) for row in forecast)
+    assert bag(blind) == bag((r.category, r.order_month, 0, r.forecast_units) for r in forecast)
 
 
 def test_the_forecast_follows_trend_and_season_and_is_never_negative(frame):
@@ -87,12 +87,14 @@ def test_the_forecast_follows_trend_and_season_and_is_never_negative(frame):
     sold = frame(rows, "product_number string, order_date date, quantity bigint")
     july = forecast_demand(sold, catalogue, 2025).where("month(order_month) = 7")
     expected = {"growing": 1500, "dying": 0, "late": 600, "ancient": 0}
-    assert dict(july.select("category", "forecast_units").collect()) == pytest.approx(expected, rel=0.01)
+    found = dict(july.select("category", "forecast_units").collect())
+    assert found == pytest.approx(expected, rel=0.01)
 
 
 def _purchases(lines):
     before, after = defaultdict(set), defaultdict(set)
-    for customer, product, day in lines.select("customer_id", "product_number", "order_date").dropna().collect():
+    purchases = lines.select("customer_id", "product_number", "order_date").dropna()
+    for customer, product, day in purchases.collect():
         (before if day < HELD_OUT_FROM else after)[customer].add(product)
     return before, after
 
@@ -136,7 +138,8 @@ def test_product_lines_are_mostly_right_without_seeing_held_out_lines(products):
     assert sum(row.predicted_line == row.product_line for row in held_out) >= len(held_out) / 2 > 40
 
     hidden = F.when(F.expr("product_id % 5 = 0 AND product_line != 'n/a'"), "Secret")
-    blind = impute_product_lines(products.withColumn("product_line", F.coalesce(hidden, "product_line")))
+    masked = products.withColumn("product_line", F.coalesce(hidden, "product_line"))
+    blind = impute_product_lines(masked)
     assert bag(blind.drop("product_line")) == bag((row[0], *row[2:]) for row in rows)
 
 
@@ -148,7 +151,13 @@ def test_planted_anomalies_rank_first_with_their_reason(frame):
         return order, product, 1, "20240101", shipped, "20240113", *measures
 
     usual = [
-        line(f"W{n}", product, draw.randint(1, 3), price + draw.randint(0, 4), f"2024010{draw.randint(3, 7)}")
+        line(
+            f"W{n}",
+            product,
+            draw.randint(1, 3),
+            price + draw.randint(0, 4),
+            f"2024010{draw.randint(3, 7)}",
+        )
         for n in range(150)
         for product, price in (("cheap", 20), ("dear", 2000))
     ]
@@ -158,7 +167,8 @@ def test_planted_anomalies_rank_first_with_their_reason(frame):
         line("shipping_time", "dear", 1, 2000, "20241224"),
     ]
     faulty = line("breaks a rule", "cheap", -1, 9000)
-    found = anomalous_lines(frame([*usual, *planted, faulty], SALES.bronze)).orderBy("rank").collect()
+    sales = frame([*usual, *planted, faulty], SALES.bronze)
+    found = anomalous_lines(sales).orderBy("rank").collect()
     assert [row.rank for row in found] == [1, 2, 3]
     assert all(row.order_number == row.reason for row in found)
     assert [row.score for row in found] == sorted((row.score for row in found), reverse=True)

@@ -46,7 +46,8 @@ def test_other_date_text_is_null(frame, session):
 
 def test_whole_numbers(frame, session):
     readable = {"0": 0, "-0": 0, " +12 ": 12, "007": 7, "-999999999": -999_999_999}
-    unreadable = [None, "", " ", "-", "+-1", "1 2", "1.0", "3e2", "1\r", "1\n", "\t1", "0" * 10, "٣"]
+    unreadable = [None, "", " ", "-", "+-1", "1 2", "1.0", "3e2", "1\r", "1\n", "\t1", "٣"]
+    unreadable += ["0" * 10, "1" + "0" * 9, "9" * 22, "1a", "ff"]
     expected = readable | dict.fromkeys(unreadable)
     assert _read(frame, whole_number, expected, session) == expected
 

@@ -1,9 +1,12 @@
 """The physical plans do no more than they need to."""
 
+import re
+
 import pytest
 
 from cupel.plans.views import Views
 from cupel.quality.queries import check_birth_dates
+from cupel.queries import ready_made_queries
 from cupel.reports.queries import customer_rolling_active, top_products_by_country
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.sources.extracts import accepted_rows, read_extract
@@ -38,3 +41,21 @@ def test_a_report_reads_only_the_columns_it_uses(spark, small_dir):
 
 def test_a_top_list_is_cut_before_it_is_shuffled(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(top_products_by_country(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_silver_reconciliation",
+        "check_sales_dates",
+        "open_order_backlog",
+        "product_margin_as_of",
+        "quarantine_triage",
+        "rule_change_impact",
+    ],
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, small_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    code = plan_of(ready_made_queries()[name](session, small_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -25,7 +25,8 @@ def test_running_totals_equal_one_window_per_group(frame, unassisted, rows):
     df = frame(rows, SCHEMA, unassisted)
     order = [F.desc("points"), "id"]
     team = Window.partitionBy("team")
-    expected = df.select("*", F.sum("points").over(team.orderBy(*order)), F.sum("points").over(team))
+    points = F.sum("points")
+    expected = df.select("*", points.over(team.orderBy(*order)), points.over(team))
     assert bag(running_totals(df, order, {"points": F.col("points")}, ["team"])) == bag(expected)
 
 

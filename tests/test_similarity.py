@@ -24,7 +24,8 @@ def _names(count: int) -> list[str]:
     draw = random.Random(5)
     names = []
     for _ in range(count):
-        letters = list(draw.choice(["", "ab", "abab", "marianne li", "marianne lindqvist", "é🌲" * 6]))
+        stem = draw.choice(["", "ab", "abab", "marianne li", "marianne lindqvist", "é🌲" * 6])
+        letters = list(stem)
         for _ in range(draw.randrange(4)):
             at = draw.randint(0, len(letters))
             letters[at : at + draw.randrange(2)] = draw.choice(["", "a", "b", "è", "🌳"])
@@ -37,7 +38,8 @@ def test_every_close_pair_is_found_once(frame, max_edits, crowded_bucket):
     people = [(n, n % 2, name) for n, name in enumerate(_names(240))]
     pairs = ((a, b) for a, b in combinations(people, 2) if a[1] == b[1])
     measured = [(a[0], b[0], _distance(a[2], b[2])) for a, b in pairs]
-    df = frame([*people, (900, None, "ab"), (901, None, "ab"), (902, 0, None)], "id int, town int, name string")
+    incomplete = [(900, None, "ab"), (901, None, "ab"), (902, 0, None)]
+    df = frame([*people, *incomplete], "id int, town int, name string")
     found = similar_pairs(df, "id", "name", ["town"], max_edits, crowded_bucket)
     assert bag(found) == bag(pair for pair in measured if pair[2] <= max_edits)
 

@@ -1,12 +1,20 @@
-"""Each streaming job survives a crash after it stored a batch but before it noted its progress."""
+"""Streaming jobs lose and double nothing, even if they crash just after storing a batch."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cupel import crosscheck
+from cupel.schemas import BIGINT, columns
 from cupel.sources.warehouse import Layer
 from cupel.streaming import feed, queries
+from cupel.streaming.sinks import append_once, appending
 from tests.compare import assert_matches_sql
+from tests.odd_tables import arrow_table
+
+IDS = columns(id=BIGINT)
 
 
 @pytest.mark.parametrize(
@@ -42,4 +50,27 @@ def test_a_batch_that_is_run_again_is_not_counted_twice(spark, odd_dir, monkeypa
 
     monkeypatch.setattr(feed, "catch_up", crash_in_second_run)
     assert_matches_sql(query(spark, odd_dir), crosscheck.statement(query.__name__), odd_dir)
-    assert len(runs) == 3
+    assert len(runs) == 2
+
+
+def test_a_backfill_reads_files_where_they_lie_however_old(spark, warehouse, tmp_path):
+    names = ["a [1].parquet", "b.parquet", "c.parquet", "d.parquet"]
+    for number, name in enumerate(names):
+        pq.write_table(arrow_table([(number,)], IDS), tmp_path / name)
+    os.utime(tmp_path / "c.parquet", (1e9, 1e9))
+
+    def job(rows):
+        return appending(rows.select("id", "_metadata.file_path"), warehouse.gold, "t")
+
+    feed.backfill(spark, str(tmp_path), IDS, job)
+    stored = warehouse.gold.scan("t").collect()
+    assert sorted(row.id for row in stored) == [0, 1, 2, 3]
+    assert sorted(row.batch_id for row in stored) == [0, 1, 1, 2]
+    assert all(tmp_path.name in row.file_path for row in stored)
+
+
+def test_a_stream_does_not_take_over_a_table_of_the_batch_loads(spark, warehouse):
+    warehouse.bronze.full_refresh("t", spark.range(3))
+    with pytest.raises(ValueError, match="not partitioned"):
+        append_once(warehouse.bronze, "t", spark.range(1), batch_id=0)
+    assert warehouse.bronze.row_count("t") == 3

@@ -32,7 +32,8 @@ def test_intervals_end_the_day_before_the_next_start(frame):
 def test_a_salted_hot_key_gives_what_one_window_would(frame, unassisted):
     draw = random.Random(1)
     starts = [None, *(date(2024, 1, day) for day in range(1, 9))]
-    rows = [(draw.choice([None, "a", "a", "b"]), draw.randrange(5), draw.choice(starts)) for _ in range(400)]
+    keys = [None, "a", "a", "b"]
+    rows = [(draw.choice(keys), draw.randrange(5), draw.choice(starts)) for _ in range(400)]
     rows += [("a", 9, starts[-1])] * 200
     versions = frame(rows, "key string, id int, start date", unassisted).repartition(11)
     plain = F.lead("start").over(Window.partitionBy("key").orderBy("start", "id"))

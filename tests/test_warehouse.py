@@ -48,7 +48,8 @@ def test_rows_that_fail_verification_are_not_published(spark, warehouse):
 
 def test_a_migration_keeps_the_rows_and_a_second_one_changes_nothing(frame, warehouse):
     bronze, layout = warehouse.bronze, columns(id=BIGINT, note=TEXT, name=TEXT)
-    bronze.full_refresh("t", frame([(" a", "1"), (" a", "1"), (None, None)], "name string, id string"))
+    older = frame([(" a", "1"), (" a", "1"), (None, None)], "name string, id string")
+    bronze.full_refresh("t", older)
     migrate_table(bronze, "t", layout)
     files = bronze.scan("t").inputFiles()
     migrate_table(bronze, "t", layout)
