@@ -1,6 +1,10 @@
-"""Suggested product lines, learned by naive Bayes from names, categories and costs."""
+"""Suggested product lines, learned by logistic regression from names, categories and costs.
 
-from pyspark.ml.classification import NaiveBayes
+A name usually repeats its subcategory, which in turn implies the category. A model that took the
+terms as independent would count that evidence several times and drown the telling words.
+"""
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +37,9 @@ def impute_product_lines(products: DataFrame, hold_out_every: int = 5) -> DataFr
         inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
     ).fit(training)
     examples = training.withColumn("label", F.array_position(F.lit(lines), line) - 1)
-    model = NaiveBayes(smoothing=1.0).fit(counter.transform(examples))
+    # Without standardisation the penalty keeps rare words, such as brands, from gaining weight.
+    learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=25, tol=1e-3)
+    model = learner.fit(counter.transform(examples))
     predicted = F.lit(lines)[F.col("prediction").cast("int")].alias("predicted_line")
     scored = model.transform(counter.transform(described))
     return scored.select("product_number", line, "held_out", predicted)

@@ -1,13 +1,23 @@
 """Bringing tables into a common shape."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def from_records(
+    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType
+) -> DataFrame:
+    """A few rows as one partition, without starting Python workers. Absent columns are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema))).coalesce(1)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

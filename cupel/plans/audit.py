@@ -6,14 +6,13 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-import pyarrow as pa
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, TimestampType
 
 from cupel.functions.measures import null_cells
+from cupel.operators.shaping import from_records
 from cupel.schemas import BIGINT, INT, TEXT, columns
 from cupel.sources.warehouse import Layer
 
@@ -148,8 +147,7 @@ class _Run:
     def record(self, *entries: dict[str, Any]) -> None:
         run = {"layer": self._layer.name, "run_no": self._number, "source": self._source}
         records = [run | entry for entry in entries]
-        rows = pa.Table.from_pylist(records, to_arrow_schema(AUDIT_COLUMNS))
-        self._layer.append(AUDIT_TABLE, self._layer.spark.createDataFrame(rows).coalesce(1))
+        self._layer.append(AUDIT_TABLE, from_records(self._layer.spark, records, AUDIT_COLUMNS))
 
     def steps(self) -> DataFrame:
         return self._steps_of(self._number)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.conventions import Mode
-from cupel.operators.shaping import conform_schema, labelled, union_all
+from cupel.operators.shaping import conform_schema, from_records, labelled, union_all
 from cupel.plans.audit import Counts, Step, StepFailed, audited_load
 from cupel.schemas import BIGINT, INT, SOURCE_TABLES, TEXT, SourceTable, columns, extended
 from cupel.sources.extracts import (
@@ -40,6 +40,10 @@ QUARANTINE_COLUMNS = columns(
     path=TEXT,
 )
 
+# How many rejected lines, and of what size, a load keeps in memory while it reads a file.
+_NOTED_LINES = 100
+_NOTED_LINE_BYTES = 32 << 10
+
 
 def load_bronze(
     warehouse: Warehouse,
@@ -143,18 +147,34 @@ def _append_accepted(
 ) -> tuple[Counts, list[DataFrame]]:
     """Append the accepted lines to a table; return the counts and, if there are any, the rejects.
 
-    The same pass notes which pieces of the file have bad lines, and only those are read again.
+    The same pass notes the rejected lines, so that a file with a few of them is read only once.
+    If they are too many or too long for that, the pieces that hold them are read again.
     """
+    note = "to_json(struct(delivery_no, file_name, path, line_text, fault.*))"
+    is_noted = f"fault IS NOT NULL AND octet_length(line_text) <= {_NOTED_LINE_BYTES}"
+    watched = judged.selectExpr(
+        "* EXCEPT (line_text, path)",
+        f"if({is_noted}, {note}, NULL) AS note",
+        "if(fault IS NOT NULL, path, NULL) AS damaged",
+    )
     seen = Observation()
-    watched = judged.withColumn("path", F.expr("if(fault IS NULL, NULL, path)")).drop("line_text")
     watched = watched.observe(
         seen,
         F.expr("count(*) AS rows_read"),
         F.expr("count(*) - count(fault) AS row_count"),
         F.expr("count(fault) AS rejected_count"),
-        F.expr("to_json(collect_set(path)) AS damaged"),
+        # This sketch has a fixed size, and is exact while all values, null included, fit into it.
+        F.expr(f"to_json(approx_top_k(note, {_NOTED_LINES + 1}, {_NOTED_LINES + 1})) AS notes"),
+        F.expr("to_json(collect_set(damaged)) AS damaged"),
     )
     bronze.append(name, accepted_rows(watched, table, ["delivery_no"]))
+
     counts = seen.get
-    damaged = json.loads(counts.pop("damaged"))
-    return counts, [rejected_lines(judged.where(F.col("path").isin(damaged)))] if damaged else []
+    notes, damaged = json.loads(counts.pop("notes")), json.loads(counts.pop("damaged"))
+    if not damaged:
+        return counts, []
+    if counts["rejected_count"] <= _NOTED_LINES:
+        lines = [json.loads(n["item"]) for n in notes if n.get("item") for _ in range(n["count"])]
+        if len(lines) == counts["rejected_count"]:
+            return counts, [from_records(bronze.spark, lines, QUARANTINE_COLUMNS)]
+    return counts, [rejected_lines(judged.where(F.col("path").isin(damaged)))]

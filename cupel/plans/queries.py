@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cupel.conventions import REPORTING_DATE, Mode
 from cupel.operators.shaping import labelled, union_all
 from cupel.plans import gold, incremental
-from cupel.plans.audit import AUDIT_COLUMNS, LoadFailed
+from cupel.plans.audit import AUDIT_COLUMNS, LoadFailed, StepFailed
 from cupel.plans.bronze import (
     DEFAULT_MAX_ERRORS,
     QUARANTINE_COLUMNS,
@@ -266,10 +266,12 @@ def _silver_table(
 
 
 def _audit_of(load: Callable[[], DataFrame]) -> DataFrame:
-    """The audit rows of a load, whether it succeeds or stops."""
+    """The audit rows of a load that succeeds or stops at unfit data. Other errors are raised."""
     try:
         return load()
     except LoadFailed as failure:
+        if not isinstance(failure.__cause__, StepFailed):
+            raise
         return failure.steps
 
 

@@ -19,7 +19,7 @@ from cupel.functions.sql import case, compiled_apart, literal, record
 from cupel.schemas import DATE, TEXT, SourceTable
 
 _IS_HEADER = "line_no <=> 1"
-_IS_BLANK = r"line_text RLIKE r'\A[ \r]*\z'"
+_IS_BLANK = "trim(LEADING ' ' || chr(13) FROM line_text) = ''"
 
 # The lower 33 bits of this id count the rows of a task.
 _ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}"

@@ -1,4 +1,4 @@
-"""Whole loads from CSV files: success, failure, audit and restart."""
+"""Whole loads from CSV files: success, failure, audit and restart. Bad lines are made up."""
 
 from dataclasses import replace
 from datetime import date
@@ -7,11 +7,12 @@ import pytest
 
 from cupel.plans import gold
 from cupel.plans.audit import AUDIT_TABLE, LoadFailed, Step, StepFailed, audited_load
-from cupel.plans.bronze import QUARANTINE_TABLE, load_bronze
+from cupel.plans.bronze import QUARANTINE_TABLE, load_bronze, load_deliveries
+from cupel.plans.queries import silver_load_restart
 from cupel.plans.refresh import refresh_warehouse
 from cupel.plans.silver import load_silver
 from cupel.plans.star import sales_lines
-from cupel.schemas import CUSTOMERS, PRODUCTS, SALES, SOURCE_TABLES
+from cupel.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, SOURCE_TABLES
 from cupel.sources.warehouse import Warehouse
 from tests.compare import bag
 from tests.deliveries import LINES, write_delivery
@@ -67,6 +68,24 @@ def test_a_failed_bronze_step_empties_its_table_and_is_resumed_alone(warehouse,
     assert _statuses(load_bronze(warehouse, root, resume=True)) == ["kept"] * 6
 
 
+@pytest.mark.parametrize(
+    "bad_lines",
+    [
+        ["twice", "twice", '"\\\x00\r🌲'],
+        [f"bad {n}" for n in range(100)],
+        [f"bad {n}" for n in range(101)],
+        ["short", "long" * 10_000],
+    ],
+    ids=["few", "most noted", "too many to note", "too long to note"],
+)
+def test_every_rejected_line_is_quarantined_unchanged(warehouse, tmp_path, bad_lines):
+    root = write_delivery(tmp_path, {LOCATIONS: [*bad_lines, "KN-01,US"]})
+    (stored,) = load_deliveries(warehouse.bronze, [LOCATIONS], {4: root})
+    assert bag(stored) == bag([(4, "KN-01", "US")])
+    kept = warehouse.bronze.scan(QUARANTINE_TABLE, ["delivery_no", "reason", "line_text"])
+    assert bag(kept) == bag((4, "field_count", line) for line in bad_lines)
+
+
 def test_nothing_runs_after_a_missing_file(warehouse, tmp_path):
     steps = _failure(refresh_warehouse, warehouse, write_delivery(tmp_path, {PRODUCTS: None}))
     errors = steps.where("error IS NOT NULL").select("step", "error")
@@ -86,6 +105,11 @@ def test_an_error_from_spark_is_audited_with_its_condition_and_state(warehouse):
     assert (failed.step, failed.error, failed.sql_state) == (1, "TABLE_OR_VIEW_NOT_FOUND", "42P01")
 
 
+def test_a_replay_reports_unfit_data_but_raises_other_errors(spark, tmp_path):
+    with pytest.raises(LoadFailed, match="PATH_NOT_FOUND"):
+        silver_load_restart(spark, str(tmp_path))
+
+
 def test_a_run_that_was_killed_is_not_mistaken_for_the_one_before(warehouse):
     def killed():
         raise KeyboardInterrupt

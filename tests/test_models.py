@@ -135,7 +135,8 @@ def test_a_buyer_of_nearly_everything_is_offered_exactly_the_rest(frame):
 def test_product_lines_are_mostly_right_without_seeing_held_out_lines(products):
     rows = impute_product_lines(products).collect()
     held_out = [row for row in rows if row.held_out]
-    assert sum(row.predicted_line == row.product_line for row in held_out) >= len(held_out) / 2 > 40
+    right = sum(row.predicted_line == row.product_line for row in held_out)
+    assert right >= 0.7 * len(held_out) > 60
 
     hidden = F.when(F.expr("product_id % 5 = 0 AND product_line != 'n/a'"), "Secret")
     masked = products.withColumn("product_line", F.coalesce(hidden, "product_line"))
