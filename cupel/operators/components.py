@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import Lookup
-from cupel.sources.scratch import measured_checkpoint
+from cupel.sources.scratch import measured, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")
     )
-    links, moved = measured_checkpoint(oriented, F.count("*"))
+    links, moved = measured(scratch_table, oriented, F.count("*"))
     while moved:
-        links, moved = measured_checkpoint(_rewired(links), F.count_if("moved"))
+        links, moved = measured(scratch_table, _rewired(links), F.count_if("moved"))
     return links.select("node", F.col("parent").alias("component"))
 
 

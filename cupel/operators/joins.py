@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, StringType
 from cupel.functions.measures import total
 from cupel.functions.sql import quoted
 from cupel.operators.skew import is_hot_key, salt, salt_count
-from cupel.sources.scratch import measured_checkpoint
+from cupel.sources.scratch import checkpoint, measured
 
 _BYTES_PER_FIELD = 8
 
@@ -28,7 +28,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: str | Sequence[str]) -> None:
         self._keys = [keys] if isinstance(keys, str) else list(keys)
-        self.table, self._bytes = measured_checkpoint(table, total(_row_bytes(table)))
+        self.table, self._bytes = measured(checkpoint, table, total(_row_bytes(table)))
 
     @property
     def is_empty(self) -> bool:

@@ -15,7 +15,7 @@ from cupel.functions.measures import quotient
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.joins import lookup
 from cupel.operators.shaping import union_all
-from cupel.sources.scratch import checkpoint, measured_checkpoint
+from cupel.sources.scratch import checkpoint, measured, scratch_table
 
 CROWDED_BUCKET = 256
 
@@ -84,9 +84,8 @@ def _similar_texts(entries: DataFrame, max_edits: int, crowded_bucket: int) -> D
             .agg(F.count("*").alias("entries"), F.max("in_place").alias("anchored"))
             .where((F.col("entries") > 1) & F.col("anchored"))
         )
-        shared, crowded = measured_checkpoint(
-            lookup(cut, buckets.drop("anchored"), "bucket", "inner"), F.count_if(is_crowded)
-        )
+        shared = lookup(cut, buckets.drop("anchored"), "bucket", "inner")
+        shared, crowded = measured(scratch_table, shared, F.count_if(is_crowded))
         found.append(_compared(shared.where(~is_crowded), max_edits))
         pending = shared.where(is_crowded).drop("entries").distinct()
     return union_all(found).distinct()

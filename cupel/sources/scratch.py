@@ -1,6 +1,7 @@
 """Scratch space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -39,7 +40,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def measured_checkpoint(df: DataFrame, count: Column) -> tuple[DataFrame, int]:
-    """A checkpoint of ``df``, and the aggregate ``count`` of its rows taken in the same pass."""
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for rows that a loop feeds back into its own joins.
+
+    A checkpoint keeps Spark's estimate of its size, which each join multiplies. After a dozen
+    passes that number has millions of digits, and planning takes minutes. A written table is known
+    by its real size.
+    """
+    folder = new_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def measured(
+    keep: Callable[[DataFrame], DataFrame], df: DataFrame, count: Column
+) -> tuple[DataFrame, int]:
+    """``df`` as ``keep`` stores it, and the aggregate ``count`` of its rows from the same pass."""
     seen = Observation()
-    return checkpoint(df.observe(seen, count.alias("count"))), seen.get["count"]
+    return keep(df.observe(seen, count.alias("count"))), seen.get["count"]

@@ -26,3 +26,9 @@ def test_a_long_chain_a_hub_and_a_tangle(frame):
 
 def test_no_links_give_no_rows(frame):
     assert connected_components(frame([(1, 1), (2, None)], "a int, b int")).isEmpty()
+
+
+def test_a_chain_that_takes_many_passes_is_still_planned_quickly(spark):
+    chain = spark.range(200_000).selectExpr("id", "id + 1 AS next")
+    sizes = connected_components(chain).groupBy("component").count()
+    assert bag(sizes) == bag([(0, 200_000)])
