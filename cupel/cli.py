@@ -14,11 +14,13 @@ from cupel.plans.audit import LoadFailed
 from cupel.plans.bronze import DEFAULT_MAX_ERRORS, load_bronze
 from cupel.plans.gold import load_gold
 from cupel.plans.incremental import merge_extracts
+from cupel.plans.keys import assign_customer_keys
 from cupel.plans.refresh import column_inventory, refresh_warehouse, table_summary
 from cupel.plans.silver import load_silver
 from cupel.quality.gate import run_quality_gate
 from cupel.queries import ready_made_queries
 from cupel.reports.marts import MARTS, load_marts
+from cupel.schemas import CUSTOMERS
 from cupel.session import session_builder
 from cupel.sources.warehouse import LAYERS, Warehouse
 from cupel.streaming.jobs import STREAMS, run_stream
@@ -87,6 +89,12 @@ def _merge(options: Namespace) -> None:
     _show_audit(merge_extracts(_warehouse(options), options.data_dir, **settings))
 
 
+def _keys(options: Namespace) -> None:
+    """Give a surrogate key to each silver customer who has none yet."""
+    warehouse = _warehouse(options)
+    assign_customer_keys(warehouse.gold, warehouse.silver.scan(CUSTOMERS.name))
+
+
 def _marts(options: Namespace) -> None:
     """Store the reports as gold tables."""
     warehouse = _warehouse(options)
@@ -191,6 +199,7 @@ def _parser() -> ArgumentParser:
     command("gold", _gold, "--resume", *stored)
     command("refresh", _refresh, *delivery, "--as-of", "--mode", *stored)
     command("merge", _merge, "data_dir", "--mode", "--resume", *stored)
+    command("keys", _keys, *stored)
     command("marts", _marts, "--only", "--as-of", "--resume", *stored)
     command("stream", _stream, "job", "landing", "progress", *stored)
     command("check", _check, "layer", "--as-of", *stored)

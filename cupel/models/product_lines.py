@@ -4,13 +4,13 @@ A name usually repeats its subcategory, which in turn implies the category. A mo
 terms as independent would count that evidence several times and drown the telling words.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.conventions import NOT_AVAILABLE
-from cupel.sources.scratch import checkpoint
+from cupel.sources.scratch import checkpoint, new_folder
 
 VOCABULARY_SIZE = 1 << 16
 
@@ -40,6 +40,12 @@ def impute_product_lines(products: DataFrame, hold_out_every: int = 5) -> DataFr
     # Without standardisation the penalty keeps rare words, such as brands, from gaining weight.
     learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=25, tol=1e-3)
     model = learner.fit(counter.transform(examples))
+    if len(lines) == 2:
+        # The training summary of a two-class model holds the session, which cannot be sent to
+        # executors. A stored model has no summary.
+        folder = new_folder(products.sparkSession, "model")
+        model.save(folder)
+        model = LogisticRegressionModel.load(folder)
     predicted = F.lit(lines)[F.col("prediction").cast("int")].alias("predicted_line")
     scored = model.transform(counter.transform(described))
     return scored.select("product_number", line, "held_out", predicted)

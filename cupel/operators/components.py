@@ -37,7 +37,7 @@ def _rewired(links: DataFrame) -> DataFrame:
         has_better.alias("moved"),
     )
     # Then every child moves up to its parent's least parent.
-    lifted = least.join(gathered).select(
+    lifted = least.join(gathered, like=links.selectExpr("parent AS node")).select(
         F.col("child").alias("node"),
         F.coalesce("least", "node").alias("parent"),
         (F.col("moved") | F.col("least").isNotNull()).alias("moved"),

@@ -70,7 +70,7 @@ def demographic_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
     cells = Lookup(customers.select("customer_id", "country", "gender", decade), "customer_id")
 
     def placed(rows: DataFrame) -> DataFrame:
-        return cells.join(rows).fillna(NOT_AVAILABLE, cell)
+        return cells.join(rows, like=lines).fillna(NOT_AVAILABLE, cell)
 
     by_customer = lines.groupBy("customer_id").agg(
         F.count("*").alias("line_count"), F.sum("amount").alias("amount")

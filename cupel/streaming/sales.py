@@ -13,7 +13,7 @@ from cupel.quality.sales import with_fault_groups
 from cupel.schemas import SALES
 from cupel.sources.warehouse import Layer
 from cupel.streaming.feed import Job
-from cupel.streaming.sinks import append_once, appending, republishing
+from cupel.streaming.sinks import append_once, appending_distinct, republishing
 
 DAILY_SALES = "daily_sales"
 DAILY_QUALITY = "daily_sales_quality"
@@ -58,7 +58,7 @@ def distinct_lines(extracts: DataFrame, layer: Layer) -> DataStreamWriter:
 
     The state holds every distinct line, so it needs the RocksDB store of :mod:`cupel.session`.
     """
-    return appending(extracts.select(*SALES.bronze.names).dropDuplicates(), layer, DISTINCT_LINES)
+    return appending_distinct(extracts.select(*SALES.bronze.names), layer, DISTINCT_LINES)
 
 
 def enrichment_job(layer: Layer, customers: DataFrame, products: DataFrame) -> Job:

@@ -26,6 +26,24 @@ def appending(rows: DataFrame, layer: Layer, table: str) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(partial(append_once, layer, table))
 
 
+def appending_distinct(rows: DataFrame, layer: Layer, table: str) -> DataStreamWriter:
+    """A writer that appends each distinct row of a stream in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
+    before the shuffle. Each batch has one timestamp, which it keeps if it is run again, so a row
+    is new if it has been seen at only one time.
+    """
+    is_new = F.min("_seen_at") == F.max("_seen_at")
+    first_seen = (
+        rows.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg(is_new.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+    return appending(first_seen, layer, table).outputMode("update")
+
+
 def republishing(totals: DataFrame, layer: Layer, table: str) -> DataStreamWriter:
     """A writer that swaps in the whole of a small streaming aggregate after each batch."""
     complete = totals.writeStream.outputMode("complete")

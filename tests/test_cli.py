@@ -38,6 +38,8 @@ def test_a_warehouse_is_built_layer_by_layer(spark, tmp_path, capsys):
     extracts = write_tables(tmp_path / "extracts", {"crm_sales_updates": [(*LINE, date.max)]})
     assert run("merge", extracts) == 0
     assert run("gold") == 0
+    assert run("keys") == 0
+    assert gold.row_count("customer_keys") == 2
     assert run("marts", "--only", "sales_monthly_trend") == 0
     assert bag(gold.scan("sales_monthly_trend", ["orders", "amount"])) == bag([(2, 27), (1, 5)])
 

@@ -17,7 +17,7 @@ def _archive(frame, table, deliveries):
 
 def test_each_rejected_line_is_put_down_to_its_cause(frame):
     causes = {
-        "﻿CID,BDATE,GEN\r": "repeated_header",
+        "\ufeffCID,BDATE,GEN\r": "repeated_header",
         "K1,2023-02-30,F": "bad_value",
         f"K1,,{'x' * 51}": "too_long",
         "K1,1990-01-01": "cut_short",

@@ -144,6 +144,12 @@ def test_product_lines_are_mostly_right_without_seeing_held_out_lines(products):
     assert bag(blind.drop("product_line")) == bag((row[0], *row[2:]) for row in rows)
 
 
+@pytest.mark.parametrize("known", [["Road"], ["Road", "Touring"]])
+def test_only_lines_that_were_seen_are_suggested(products, known):
+    predictions = impute_product_lines(products.where(F.col("product_line").isin(*known, "n/a")))
+    assert {row.predicted_line for row in predictions.collect()} == set(known)
+
+
 def test_planted_anomalies_rank_first_with_their_reason(frame):
     draw = random.Random(8)
 

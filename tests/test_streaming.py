@@ -1,17 +1,23 @@
 """Streaming jobs lose and double nothing, even if they crash just after storing a batch."""
 
 import os
+import shutil
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cupel import crosscheck
+from cupel.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from cupel.plans.views import Views
 from cupel.schemas import BIGINT, columns
-from cupel.sources.warehouse import Layer
+from cupel.sources.parallel import in_parallel
+from cupel.sources.warehouse import Layer, Warehouse
 from cupel.streaming import feed, queries
-from cupel.streaming.sinks import append_once, appending
-from tests.compare import assert_matches_sql
+from cupel.streaming.jobs import STREAMS, run_stream
+from cupel.streaming.sinks import append_once, appending, appending_distinct
+from tests.compare import assert_matches_sql, bag
 from tests.odd_tables import arrow_table
 
 IDS = columns(id=BIGINT)
@@ -53,6 +59,26 @@ def test_a_batch_that_is_run_again_is_not_counted_twice(spark, odd_dir, monkeypa
     assert len(runs) == 2
 
 
+def test_every_named_stream_stores_what_lands(spark, odd_dir, tmp_path):
+    views = Views.of_folder(spark, odd_dir)
+
+    def run(name):
+        warehouse, landing = Warehouse.scratch(spark), tmp_path / name
+        landing.mkdir()
+        shutil.copy(f"{odd_dir}/{STREAMS[name].raw_table}.parquet", landing)
+        if name == "sales_to_gold":
+            warehouse.gold.full_refresh(DIM_CUSTOMERS, views.dim_customers())
+            warehouse.gold.full_refresh(DIM_PRODUCTS, views.dim_products())
+        run_stream(warehouse, name, str(landing), str(tmp_path / f"{name}_progress"))
+        return sum(
+            layer.row_count(table)
+            for layer in warehouse.layers
+            for table in set(layer.tables()) - {DIM_CUSTOMERS, DIM_PRODUCTS}
+        )
+
+    assert all(in_parallel(spark, [partial(run, name) for name in STREAMS]))
+
+
 def test_a_backfill_reads_files_where_they_lie_however_old(spark, warehouse, tmp_path):
     names = ["a [1].parquet", "b.parquet", "c.parquet", "d.parquet"]
     for number, name in enumerate(names):
@@ -69,6 +95,17 @@ def test_a_backfill_reads_files_where_they_lie_however_old(spark, warehouse, tmp
     assert all(tmp_path.name in row.file_path for row in stored)
 
 
+def test_a_row_is_stored_only_by_the_first_batch_that_brings_it(spark, warehouse, tmp_path):
+    batches = [[1] * 5000 + [None], [1, 2, None], [3, 2, 1, 3]]
+    for number, ids in enumerate(batches):
+        path = tmp_path / f"{number}.parquet"
+        pq.write_table(arrow_table(zip(ids), IDS), path)
+        os.utime(path, (1e9 + number, 1e9 + number))
+    job = partial(appending_distinct, layer=warehouse.gold, table="t")
+    feed.backfill(spark, str(tmp_path), IDS, job)
+    assert bag(warehouse.gold.scan("t")) == bag([(1, 0), (None, 0), (2, 1), (3, 2)])
+
+
 def test_a_stream_does_not_take_over_a_table_of_the_batch_loads(spark, warehouse):
     warehouse.bronze.full_refresh("t", spark.range(3))
     with pytest.raises(ValueError, match="not partitioned"):
