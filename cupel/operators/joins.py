@@ -24,10 +24,14 @@ class Lookup:
     The table is computed once and measured. Within the session's broadcast limit it is broadcast,
     and the large side is not shuffled at all. Beyond it both sides are shuffled, with the rows of
     the large side's hot keys dealt over all partitions and their one match copied to each.
+
+    ``worth_bytes`` raises the limit for a table whose large side is unusually costly to shuffle.
+    A session that has turned broadcasts off is still obeyed.
     """
 
-    def __init__(self, table: DataFrame, keys: str | Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: str | Sequence[str], worth_bytes: int = 0) -> None:
         self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self._worth_bytes = worth_bytes
         self.table, self._bytes = measured(checkpoint, table, total(_row_bytes(table)))
 
     @property
@@ -38,7 +42,8 @@ class Lookup:
     @property
     def is_broadcast(self) -> bool:
         """Whether the table is small enough to be joined without a shuffle."""
-        return self._bytes <= _broadcast_limit(self.table.sparkSession)
+        limit = _broadcast_limit(self.table.sparkSession)
+        return limit >= 0 and self._bytes <= max(limit, self._worth_bytes)
 
     def join(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
