@@ -89,7 +89,7 @@ def _shingles(words: Column, width: int) -> Column:
 
 
 def _votes() -> list[Column]:
-    """For each bit, the sum of ``weight`` over rows whose ``hash`` has it, less that of the rest."""
+    """For each bit, the ``weight`` of the rows whose ``hash`` has it, less that of the rest."""
     return [F.expr(f"sum((2 * getbit(hash, {bit}) - 1) * weight)") for bit in range(_BITS)]
 
 
@@ -138,7 +138,8 @@ def _stretches(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     shingles = (
         worded(texts)
         .withColumn("at", F.explode(_shingle_starts(words, width)))
-        .select("doc_id", "text_hash", "at", _shingle_at(words, F.col("at"), width).alias("shingle"))
+        .withColumn("shingle", _shingle_at(words, F.col("at"), width))
+        .drop("words")
     )
     bounds = scratch_table(
         side_table(sizes, "shingle")

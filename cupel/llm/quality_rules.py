@@ -1,13 +1,13 @@
 """Rule-based quality filtering: a table of thresholds compiled into one Spark projection."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.expressions import WORD, array_sum, let, matches, or_empty
+from cupel.llm.expressions import WORD, let, matches, or_empty
 
 SYMBOL = "[#*$%&|<>]"
 
@@ -113,7 +113,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
 
     counts = {
         "n_words": F.size(words),
-        "word_chars": array_sum(F.transform(words, lambda word: F.length(word))),
+        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.size(matches(text, SYMBOL)),
         "n_capitals": F.size(matches(text, r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda w: w.isin(_spellings(stop_words)))),
@@ -131,24 +131,37 @@ def _spellings(words: Collection[str]) -> list[str]:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, each still with its position."""
-    n_windows = F.size(words) - 2
-    windows = F.transform(
-        F.sequence(F.lit(0), n_windows - 1),
-        lambda i: F.struct(
-            F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("phrase"), i.alias("at")
-        ),
+    """Sorting puts equal windows side by side: all of them by hash, then the suspects by text."""
+
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    # The position rides in the low half of the hash, since numbers sort far faster than structs.
+    hashed = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at,
+    )
+    suspects = F.transform(
+        _with_an_equal(hashed, lambda key: F.shiftright(key, 32)),
+        lambda key: key.bitwiseAND(0xFFFFFFFF).cast("int"),
+    )
+    spelled = F.transform(
+        F.array_distinct(suspects),
+        lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at")),
     )
+    starts = _with_an_equal(spelled, lambda entry: entry["phrase"])["at"]
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.size(F.array_distinct(covered))
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(
-            F.sequence(F.lit(1), n_windows - 1),
-            lambda i: ordered[i]["phrase"] == ordered[i - 1]["phrase"],
-        )
-        positions = F.transform(
-            repeats,
-            lambda i: F.array(*(ordered[j]["at"] + k for j in (i - 1, i) for k in range(3))),
+
+def _with_an_equal(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, by which they sort, with another; some come twice."""
+
+    def neighbours(ordered: Column) -> Column:
+        seconds = F.filter(
+            F.sequence(F.lit(1), F.greatest(F.size(ordered), F.lit(1))),
+            lambda i: key(F.get(ordered, i)) == key(F.get(ordered, i - 1)),
         )
-        return F.size(F.array_distinct(F.flatten(positions)))
+        return F.flatten(F.transform(seconds, lambda i: F.array(ordered[i - 1], ordered[i])))
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(entries), neighbours)

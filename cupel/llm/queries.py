@@ -6,15 +6,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.bpe import compile_lexicon, encode_documents
+from cupel.llm.corpus import with_ids
+from cupel.llm.cross_entropy import cross_entropy_difference
 from cupel.llm.decontamination import find_leaks
 from cupel.llm.expressions import or_empty
+from cupel.llm.importance import importance_resample
 from cupel.llm.jaccard_join import similar_groups
 from cupel.llm.line_dedup import drop_repeated_lines
+from cupel.llm.pseudonyms import pseudonymize
 from cupel.llm.quality_rules import BASE_RULES, judge_quality
+from cupel.llm.randomness import RandomnessModel, labelled_samples
+from cupel.llm.secret_scan import RANDOM, scan_secrets
+from cupel.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from cupel.llm.vocabulary import Vocabulary
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+
+# Without this setting a public secret is used, which is only fit for trying the query out.
+SECRET_SETTING = "spark.cupel.pseudonyms.secret"
+_PUBLIC_SECRET = "trial run"
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of the folder."""
@@ -27,6 +46,38 @@ def read_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabular
     return Vocabulary.read(spark, path)
 
 
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's importance weight, and whether it is drawn to resemble the good ones.
+
+    As many are drawn as the labels suggest there are documents of high quality.
+    """
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    k = round((labels.agg(F.avg("quality")).first()[0] or 0) * docs.count())
+    return importance_resample(docs, _labelled_good(docs, labels), k)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or by the links of its host."""
+    return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those with a known shape, and all spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = RandomnessModel.train(labelled_samples(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint")
+
+    base = F.filter("secrets", lambda span: span["kind"] != RANDOM)
+    return scan_secrets(docs, model).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        _sha256(_listed(base)).alias("base_sha256"),
+        _listed("secrets").alias("spans"),
+    )
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     docs, vocabulary = read_table(spark, sf_dir, "documents"), read_vocabulary(spark)
@@ -61,6 +112,20 @@ def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similar_groups(read_table(spark, sf_dir, "documents"), shingle_words=3, similarity=0.9)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's loss under a model of the good documents, less that under one of all."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    return cross_entropy_difference(docs, _labelled_good(docs, labels))
+
+
+def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text with pseudonyms for its personal data, and where those stand."""
+    secret = spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
+    return pseudonymize(read_table(spark, sf_dir, "documents"), secret).select(
+        "doc_id", "text", F.size("pii").cast("bigint").alias("n_pii"), _listed("pii").alias("spans")
+    )
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, with a digest of what remains."""
     return drop_repeated_lines(read_table(spark, sf_dir, "documents")).select(
@@ -75,5 +140,16 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return with_ids(docs, labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)))
+
+
+def _listed(spans: Column | str) -> Column:
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, written), ",")
+
+
 def _sha256(text: Column | str) -> Column:
     return F.sha2(or_empty(text), 256)
