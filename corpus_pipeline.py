@@ -41,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, which is 0 for a null or empty text."""
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. Null and empty texts have none."""
     vocabulary = read_vocabulary(spark)
     encoded = encode_documents(docs, vocabulary, compile_lexicon(docs, vocabulary))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, writing each result to the shared folder as Parquet."""
+    """Take ``documents`` through all stages, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
