@@ -76,11 +76,9 @@ def bigrams_of(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.
     hashes, codes, rows = word_hashes(texts)
     places, is_known = find(vocabulary, hashes)
     words = np.where(is_known, places + RESERVED_IDS, UNKNOWN)[codes]
-    is_first, is_last = np.diff(rows, prepend=-1) != 0, np.diff(rows, append=-1) != 0
-    contexts = np.where(is_first, BOUNDARY, np.roll(words, 1))
-    n_ids = len(vocabulary) + RESERVED_IDS
-    bigrams = np.concatenate([contexts * n_ids + words, words[is_last] * n_ids + BOUNDARY])
-    return bigrams, np.concatenate([rows, rows[is_last]])
+    ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
+    words, rows = np.insert(words, ends, BOUNDARY), np.insert(rows, ends, rows[ends - 1])
+    return np.roll(words, 1) * (len(vocabulary) + RESERVED_IDS) + words, rows
 
 
 def find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

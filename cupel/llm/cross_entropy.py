@@ -33,8 +33,8 @@ def cross_entropy_difference(
 
     The losses are in bits per token, and the score is the first less the second: the lower, the
     more like ``target``. The background model counts all of ``docs``. The shared vocabulary is the
-    words that occur twice in ``target`` and make up ``min_word_share`` of it; the others are one
-    unknown word. That bounds it by the inverse of the share, whatever the size of the corpus.
+    words that recur in the two corpora together and make up ``min_word_share`` of them; the others
+    are one unknown word. That bounds it by the inverse of the share, whatever the size of the data.
 
     The bigram counts stay a distributed table. Those with ``common_share`` of all tokens, of which
     there are at most its inverse, are broadcast. The rest are joined, so the join has no hot key.
@@ -46,7 +46,7 @@ def cross_entropy_difference(
     """
     share = docs.sparkSession.sparkContext.broadcast
     texts, target_texts = texts_of(docs), texts_of(target)
-    vocabulary = share(_vocabulary(target_texts, min_word_share))
+    vocabulary = share(_vocabulary(texts.union(target_texts), min_word_share))
     n_ids = len(vocabulary.value) + RESERVED_IDS
 
     counts = _counts(target_texts, texts, vocabulary)
