@@ -15,9 +15,12 @@ from cupel.llm.corpus import texts_of
 from cupel.operators.ranking import number_rows
 from cupel.sources.scratch import scratch_table
 
+# The paper's number. With many more, a small target is learned by heart.
+BUCKETS = 10_000
+
 
 def importance_resample(
-    raw: DataFrame, target: DataFrame, k: int, buckets: int = 1 << 17, seed: int = 0
+    raw: DataFrame, target: DataFrame, k: int, buckets: int = BUCKETS, seed: int = 0
 ) -> DataFrame:
     """Draw ``k`` documents of ``raw`` without replacement, so that they resemble ``target``.
 
@@ -27,7 +30,7 @@ def importance_resample(
     return gumbel_top_k(scratch_table(importance_weights(raw, target, buckets)), k, seed)
 
 
-def importance_weights(raw: DataFrame, target: DataFrame, buckets: int = 1 << 17) -> DataFrame:
+def importance_weights(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Each raw row's ``log_weight``: the log of its probability ratio, target model to raw.
 
     Both models are bags of lower-case words and word pairs, hashed into ``buckets`` and counted

@@ -41,8 +41,10 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, string: Column) -> Column:
         """By how many nats the random model explains ``string`` better than the ordinary one."""
-        table = constant_array(self.log_ratios)
-        return array_sum(F.transform(_steps(string), lambda step: table[step]), 0.0)
+        return let(
+            constant_array(self.log_ratios),
+            lambda table: array_sum(F.transform(_steps(string), lambda step: table[step]), 0.0),
+        )
 
 
 def labelled_samples(docs: DataFrame, max_docs: int = 2000, per_doc: int = 20) -> DataFrame:
