@@ -18,7 +18,7 @@ _TELLTALE = r"[\d@]"
 def pseudonymize(
     docs: DataFrame, secret: str, formats: Sequence[PersonalFormat] = FORMATS, reverse: bool = False
 ) -> DataFrame:
-    """Rewrite the personal data in ``text``, and add the ``kind``, ``start`` and ``end`` as ``pii``.
+    """Rewrite personal data in ``text``, and add each ``kind``, ``start`` and ``end`` as ``pii``.
 
     Each valid value is permuted within its format under ``secret``. Equal values thus get equal
     pseudonyms in all documents without any shuffle or mapping table, different values get different

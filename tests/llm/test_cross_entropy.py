@@ -21,8 +21,8 @@ def sentences(seed: int, count: int, words: str) -> list[str]:
 
 
 TARGET = list(enumerate([*sentences(1, 20, "the The cat sat on été ÉTÉ"), "once", None]))
-CORPUS = list(enumerate([*sentences(2, 60, "the cat cat buy now on"), "", None, "cat on " * 30_000]))
-CORPUS += [CORPUS[0], (1, "same id, other text"), (None, "the cat sat")]
+CORPUS = list(enumerate([*sentences(2, 60, "the cat cat buy now on"), "", None]))
+CORPUS += [CORPUS[0], (99, "cat on " * 30_000), (1, "same id, other text"), (None, "the cat sat")]
 
 
 def brute_force(rows: list[tuple], target: list[tuple]) -> list[tuple]:

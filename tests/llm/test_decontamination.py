@@ -55,7 +55,8 @@ def brute_force(rows: list[tuple], matching: Matching) -> list[tuple]:
             for last in range(1, len(words) + len(item)):
                 start, end = max(last - len(item), 0), min(last, len(words))
                 found = shingles(words[start:end])
-                similarity = weight(found & wanted) / weight(found | wanted) if found & wanted else 0
+                shared = weight(found & wanted)
+                similarity = shared and shared / weight(found | wanted)
                 if similarity >= matching.min_similarity:
                     distance = int((fingerprint(words[start:end]) != fingerprint(item)).sum())
                     if distance <= matching.radius:

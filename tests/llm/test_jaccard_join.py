@@ -30,10 +30,11 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
 
 
 def corpus() -> list[tuple]:
-    texts = [None, "", " \n", "", "One", "one ", "ÉTÉ", "été", "a b", "b a", "a a a a", "a a a a a a"]
+    texts = [None, "", " \n", "", "One", "one ", "ÉTÉ", "été", "a b", "b a", "a " * 4, "a " * 6]
     for seed, size in enumerate([11, 12, 19, 33, 35, 66, 70, 130, 260, 30_000]):
         words = prose(seed, size)
-        texts += [" ".join(edited(words, k, k * size // 150)) for k in range(7 if size < 999 else 2)]
+        variants = range(7 if size < 999 else 2)
+        texts += [" ".join(edited(words, k, k * size // 150)) for k in variants]
     # Beginnings of one text form a chain across size bands, with pairs exactly at the threshold.
     texts += [text_of(50, size) for size in (20, 22, 24, 29, 32, 34, 36, 40, 44, 56, 62, 69, 84)]
     texts += [" ".join(edited(prose(60, 80), seed, seed % 4)) for seed in range(120)]
@@ -66,7 +67,8 @@ def test_one_document_of_each_group_stays_with_its_columns(frame):
     text = text_of(1, 100)
     staying = [(1, text, 1, "a"), (4, None, 4, None), (5, None, 5, "e"), (None, text, 6, "f")]
     rows = [*staying, (2, text.upper(), 2, "b"), (3, f"{text} more", 3, "c")]
-    assert bag(drop_near_copies(frame(rows, f"{DOCS}, row int, component_id string"))) == bag(staying)
+    docs = frame(rows, f"{DOCS}, row int, component_id string")
+    assert bag(drop_near_copies(docs)) == bag(staying)
 
 
 def test_an_empty_table_has_no_groups(frame):

@@ -34,7 +34,7 @@ def corpus() -> list[tuple]:
     shared = [FOOTER, f" {FOOTER.upper()}\r", "123456789", "é" * 9, "é" * 10, "É" * 10, "", " "]
     shared += [text_of(seed, 4) for seed in range(30)]
     rows = [
-        (i, "\n".join(draw.choice([*shared, text_of(100 + i, 6)]) for _ in range(draw.randrange(8))))
+        (i, "\n".join(draw.choices([*shared, text_of(100 + i, 6)], k=draw.randrange(8))))
         for i in range(-5, 200)
     ]
     long_text = "\n".join(text_of(seed, 4) for seed in range(20_000))

@@ -16,7 +16,11 @@ from tests.compare import bag
 from tests.llm.corpora import DOCS, assert_native, prose, text_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-SHAPES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+SHAPES = [
+    ("assign", ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +41,8 @@ def brute_force(text: str | None) -> list[tuple]:
 
 def test_pattern_spans_equal_brute_force(frame, model):
     draw = random.Random(0)
-    pieces = ["token", "API_Key", "ſecret", "=", ": ", '"', "AKIA", "AB12CD34", "0123abcd", "😀", "\n"]
+    pieces = ["token", "API_Key", "ſecret", "=", ": ", '"', "😀", "\n"]
+    pieces += ["AKIA", "AB12CD34", "0123abcd"]
     texts = [None, "", "token:token:abcdefg", "a" * 23, "a" * 24, "😀 passwd = 'x1y2z3' " * 5000]
     texts += ["".join(draw.choices(pieces, k=draw.randrange(200))) for _ in range(200)]
     scanned = scan_secrets(frame(list(enumerate(texts)), DOCS), model)

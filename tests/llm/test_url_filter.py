@@ -73,15 +73,17 @@ def test_scores_solve_the_pagerank_equations(frame, unassisted):
         steps = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
         return np.linalg.solve(np.eye(size) - damping * steps.T, np.eye(size)[seed])
 
+    seeds = [(1, 1.0, 0.0), (0, 0.0, 1.0)]
     scores = propagate(
         frame([*edges, (None, 1), (1, None)], "source int, target int", unassisted),
-        frame([(1, 1.0, 0.0), (0, 0.0, 1.0)], "host int, trust double, distrust double", unassisted),
+        frame(seeds, "host int, trust double, distrust double", unassisted),
         damping,
     )
     found = np.zeros((size, 2))
     for host, *both in scores.collect():
         found[host] = both
-    assert found.T == pytest.approx(np.array([solved(adjacent, 1), solved(adjacent.T, 0)]), abs=1e-3)
+    assert found[:, 0] == pytest.approx(solved(adjacent, 1), abs=1e-3)
+    assert found[:, 1] == pytest.approx(solved(adjacent.T, 0), abs=1e-3)
 
 
 def test_no_pages_and_no_rules(frame):
