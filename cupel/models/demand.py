@@ -3,83 +3,109 @@
 All categories are fitted at once by aggregates and windows over their monthly totals.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.measures import month_index, quotient, total
+from cupel.functions.measures import total
 from cupel.plans.star import dated, with_labels
 from cupel.sources.scratch import checkpoint
 
 # A category's own season counts as much as the common one once it has sold this many units.
 _SEASON_PRIOR_UNITS = 3000
 
+# The weight, in recent years, of the belief that a category sells nothing and has no trend.
+_TREND_PRIOR_YEARS = 0.001
+
+_MONTH = ["category", "years_ahead", "month_of_year"]
+
 
 def forecast_demand(
-    lines: DataFrame, products: DataFrame, year: int, history_years: int = 4
+    lines: DataFrame, products: DataFrame, year: int, yearly_decay: float = 0.8
 ) -> DataFrame:
     """Forecast the units of each month of ``year`` for every category that sold before it.
 
-    Only the ``history_years`` before ``year`` are learned from. ``actual_units`` shows what was
-    really sold.
+    Every earlier month is learned from. Each year of age multiplies its weight by ``yearly_decay``,
+    so placeholder dates such as 1900 fade away. ``actual_units`` shows what was really sold.
     """
+    ahead, month = F.col("years_ahead"), F.col("month_of_year")
     months = checkpoint(
         with_labels(dated(lines), products, "product_number", "category")
-        .groupBy("category", month_index("order_date").alias("month"))
+        .withColumn("years_ahead", F.year("order_date") - year)
+        .withColumn("month_of_year", F.month("order_date"))
+        .groupBy(*_MONTH)
         .agg(total("quantity").alias("units"))
     )
-    month, first_ahead = F.col("month"), year * 12
+    past, recency = months.where(ahead < 0), F.pow(yearly_decay, -ahead)
     series = (
-        months.where(month < first_ahead)
-        .groupBy("category")
-        .agg(F.min(F.when(month >= first_ahead - 12 * history_years, month)).alias("first"))
-        .fillna(first_ahead, ["first"])
-        .select("category", F.explode(F.sequence("first", F.lit(first_ahead + 11))).alias("month"))
-        .join(months, ["category", "month"], "left")
-        .fillna(0, ["units"])
-        .withColumns(
-            {
-                "known": F.when(month < first_ahead, F.greatest("units", F.lit(0))),
-                "years_ahead": quotient(month, 12) - year,
-                "month_of_year": month % 12 + 1,
-            }
-        )
+        _calendar(past)
+        .join(months, _MONTH, "left")
+        .withColumn("known", F.when(ahead < 0, F.greatest("units", F.lit(0))))
+        .withColumn("weight", recency * F.col("months_sold") / 12)
     )
-    learned_from = months.where(month.between(first_ahead - 12 * history_years, first_ahead - 1))
-    forecast = _with_trend(_with_season(series, _common_season(learned_from)))
+    forecast = _with_trend(_with_season(series, _common_season(past, recency)))
     expected = F.greatest("yearly_units", F.lit(0.0)) * F.col("season")
-    return forecast.where(month >= first_ahead).select(
+    return forecast.where(ahead == 0).select(
         "category",
-        F.make_date(F.lit(year), "month_of_year", F.lit(1)).alias("order_month"),
-        F.col("units").alias("actual_units"),
+        F.make_date(F.lit(year), month, F.lit(1)).alias("order_month"),
+        F.zeroifnull("units").alias("actual_units"),
         F.round(expected, 3).alias("forecast_units"),
     )
 
 
-def _common_season(months: DataFrame) -> list[float]:
+def _calendar(past: DataFrame) -> DataFrame:
+    """The months of each year in which a category sold, and those of the year ahead.
+
+    A year that follows one without sales begins at its ``first_month`` with a sale.
+    """
+    ahead = F.col("years_ahead")
+    continues = F.lag(ahead).over(Window.partitionBy("category").orderBy(ahead)) == ahead - 1
+    years = (
+        past.groupBy("category", ahead)
+        .agg(F.count("*").alias("months_sold"), F.min("month_of_year").alias("first_month"))
+        .withColumn("first_month", F.when(continues, 1).otherwise(F.col("first_month")))
+    )
+    coming = years.select("category", F.lit(0), F.lit(0), F.lit(1)).distinct()
+    remaining_months = F.explode(F.sequence("first_month", F.lit(12)))
+    return years.union(coming).withColumn("month_of_year", remaining_months)
+
+
+def _common_season(past: DataFrame, recency: Column) -> list[float]:
     """The share of a year's units that each of the twelve months has over all categories."""
-    totals = months.groupBy("month").agg(F.sum(F.greatest("units", F.lit(0))).alias("units"))
-    usual = dict(totals.groupBy(F.col("month") % 12).agg(F.avg("units") + 1).collect())
+    totals = past.groupBy("years_ahead", "month_of_year").agg(
+        F.sum(F.greatest("units", F.lit(0))).alias("units")
+    )
+    mean = F.zeroifnull(F.try_divide(F.sum(recency * F.col("units")), F.sum(recency)))
+    usual = dict(totals.groupBy("month_of_year").agg(mean + 1).collect())
     unseen = sum(usual.values()) / len(usual) if usual else 1.0
-    weights = [usual.get(position, unseen) for position in range(12)]
+    weights = [usual.get(month, unseen) for month in range(1, 13)]
     return [weight / sum(weights) for weight in weights]
 
 
 def _with_season(series: DataFrame, common_season: list[float]) -> DataFrame:
     """Add each month's share of the year: the category's own, drawn toward the common one."""
-    category = Window.partitionBy("category")
-    whole_years = quotient(F.count("known").over(category), 12)
-    in_whole_year = F.col("years_ahead") >= -whole_years
-    counted = series.withColumn("counted", F.when(in_whole_year, F.col("known")))
-    in_month = F.zeroifnull(F.sum("counted").over(Window.partitionBy("category", "month_of_year")))
-    in_all = F.zeroifnull(F.sum("counted").over(category))
+    in_whole_years = F.sum(F.when(F.col("first_month") == 1, F.col("known") * F.col("weight")))
+    in_month = F.zeroifnull(in_whole_years.over(Window.partitionBy("category", "month_of_year")))
+    in_all = F.zeroifnull(in_whole_years.over(Window.partitionBy("category")))
     prior = F.element_at(F.lit(common_season), F.col("month_of_year")) * _SEASON_PRIOR_UNITS
-    return counted.withColumn("season", (in_month + prior) / (in_all + _SEASON_PRIOR_UNITS))
+    return series.withColumn("season", (in_month + prior) / (in_all + _SEASON_PRIOR_UNITS))
 
 
 def _with_trend(series: DataFrame) -> DataFrame:
-    """Add the units of the year ahead, from a straight line through those of the known years."""
+    """Add the units of the year ahead, from a weighted line through those of the known years."""
     category, year = Window.partitionBy("category"), Window.partitionBy("category", "years_ahead")
     # Dividing by the season scales up a first year that began late.
-    levels = series.withColumn("level", F.sum("known").over(year) / F.sum("season").over(year))
-    line = F.regr_intercept("level", "years_ahead").over(category)
-    return levels.withColumn("yearly_units", F.coalesce(line, F.avg("level").over(category)))
+    levels = series.withColumns(
+        {
+            "level": F.sum("known").over(year) / F.sum("season").over(year),
+            "weight": F.col("weight") / F.count("*").over(year),
+        }
+    )
+
+    def weighted(value: Column | int) -> Column:
+        return F.sum(F.col("weight") * value).over(category)
+
+    x, y = F.col("years_ahead"), F.col("level")
+    mass, spread = weighted(1) + _TREND_PRIOR_YEARS, weighted(x * x) + _TREND_PRIOR_YEARS
+    centre = F.zeroifnull(F.try_divide(weighted(x), weighted(1)))
+    slope = (weighted(x * y) - centre * weighted(y)) / (spread - centre * weighted(x))
+    return levels.withColumn("yearly_units", weighted(y) / mass - slope * centre)

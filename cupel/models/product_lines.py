@@ -5,21 +5,22 @@ terms as independent would count that evidence several times and drown the telli
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.conventions import NOT_AVAILABLE
 from cupel.sources.scratch import checkpoint, new_folder
 
-VOCABULARY_SIZE = 1 << 16
 
-
-def impute_product_lines(products: DataFrame, hold_out_every: int = 5) -> DataFrame:
+def impute_product_lines(
+    products: DataFrame, hold_out_every: int = 5, features: int = 1 << 14
+) -> DataFrame:
     """Predict a line for each row of the product dimension.
 
     Products with a known line and an id divisible by ``hold_out_every`` are ``held_out``: they are
-    not learned from, so their predictions show how far the suggestions can be trusted.
+    not learned from, so their predictions show how far the suggestions can be trusted. Every
+    term is hashed into one of ``features``, so none is dropped and no vocabulary is collected.
     """
     line = F.col("product_line")
     has_line = line != NOT_AVAILABLE
@@ -33,9 +34,7 @@ def impute_product_lines(products: DataFrame, hold_out_every: int = 5) -> DataFr
         only = lines[0] if lines else NOT_AVAILABLE
         return described.drop("terms").withColumn("predicted_line", F.lit(only))
 
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    ).fit(training)
+    counter = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     examples = training.withColumn("label", F.array_position(F.lit(lines), line) - 1)
     # Without standardisation the penalty keeps rare words, such as brands, from gaining weight.
     learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=25, tol=1e-3)

@@ -31,10 +31,11 @@ def customer_segments(
 
 
 def customer_repurchase_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM, training_periods: int = 2
 ) -> DataFrame:
     """Each buyer's chance of ordering in the half year from ``cutoff``, beside what happened."""
-    return repurchase_scores(Views.of_folder(spark, data_dir).sales_lines(), cutoff)
+    lines = Views.of_folder(spark, data_dir).sales_lines()
+    return repurchase_scores(lines, cutoff, training_periods=training_periods)
 
 
 def category_demand_forecast(

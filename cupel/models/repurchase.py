@@ -10,28 +10,29 @@ from pyspark.sql import functions as F
 from cupel.plans.star import dated
 from cupel.sources.scratch import checkpoint
 
-# The model learns from this many periods before the one it predicts.
-TRAINING_PERIODS = 2
-
 _RECENT_DAYS = (90, 182, 365)
 
 
-def repurchase_scores(lines: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
+def repurchase_scores(
+    lines: DataFrame, cutoff: date, horizon_months: int = 6, training_periods: int = 2
+) -> DataFrame:
     """Score each customer who bought before ``cutoff`` on ordering in the months from then on.
 
     The ``score`` is learned and computed from earlier lines only. ``ordered_again`` says what
-    really happened, so that the scores can be tested.
+    really happened, so that the scores can be tested. ``training_periods`` bounds the labelled
+    rows: one per buyer for each of that many periods before ``cutoff``. Their features always
+    cover the buyer's whole history.
     """
-    snapshots = checkpoint(_snapshots(lines, cutoff, horizon_months))
+    snapshots = checkpoint(_snapshots(lines, cutoff, horizon_months, training_periods))
     is_held_out = F.col("periods_back") == 0
     score = _learn_score(snapshots.where(~is_held_out))
     return snapshots.where(is_held_out).select("customer_id", "ordered_again", score.alias("score"))
 
 
-def _snapshots(lines: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
+def _snapshots(lines: DataFrame, cutoff: date, horizon_months: int, earlier: int) -> DataFrame:
     """Each buyer's history at the start of each period, and whether they ordered during it."""
     visits = dated(lines, "customer_id").select("customer_id", "order_date").distinct()
-    periods = visits.withColumn("periods_back", F.explode(F.lit([*range(TRAINING_PERIODS + 1)])))
+    periods = visits.withColumn("periods_back", F.explode(F.lit([*range(earlier + 1)])))
     start, end = (
         F.add_months(F.lit(cutoff), (edge - F.col("periods_back")) * horizon_months)
         for edge in (0, 1)

@@ -3,7 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, permutations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -91,6 +92,19 @@ def test_the_forecast_follows_trend_and_season_and_is_never_negative(frame):
     assert found == pytest.approx(expected, rel=0.01)
 
 
+def test_a_fifth_year_of_history_moves_the_forecast(frame):
+    rows = [
+        (name, date(year, month, 9), 100 if year > 2020 else 20)
+        for name, first_year in (("four", 2021), ("five", 2020))
+        for year in range(first_year, 2025)
+        for month in range(1, 13)
+    ]
+    catalogue = frame({(row[0], row[0]) for row in rows}, "product_number string, category string")
+    sold = frame(rows, "product_number string, order_date date, quantity bigint")
+    found = {row.category: row[-1] for row in forecast_demand(sold, catalogue, 2025).collect()}
+    assert found["four"] == pytest.approx(100, rel=0.01) and found["five"] > 115
+
+
 def _purchases(lines):
     before, after = defaultdict(set), defaultdict(set)
     purchases = lines.select("customer_id", "product_number", "order_date").dropna()
@@ -132,6 +146,29 @@ def test_a_buyer_of_nearly_everything_is_offered_exactly_the_rest(frame):
     assert _checked_lists(recommend_products(history), bought)[1] == ["rare", "scarce"]
 
 
+def test_the_sixth_companion_is_offered_to_someone_who_owns_five(frame):
+    pairs = [(f"C{n}", copy) for n in range(6) for copy in range(12 - n)]
+    rows = [(f"{c}/{copy}", 1, product) for c, copy in pairs for product in ("tent", c)]
+    rows += [(f"A{n}", 3, f"A{n}") for n in range(300)]
+    rows += [(None, 2, product) for product in ("tent", "C0", "C1", "C2", "C3", "C4")]
+    history = frame(rows, "order_number string, customer_id bigint, product_number string")
+    assert (2, 1, "C5") in bag(recommend_products(history, count=1))
+
+
+def test_a_telling_word_counts_however_many_commoner_ones_there_are(frame):
+    filler = " ".join(map("".join, islice(permutations(ascii_lowercase, 4), 70_000)))
+    named = [("Road", "racer"), ("Touring", "rambler")]
+    entries = [*((line, filler) for line, _ in named * 2), *named, *(("n/a", n) for _, n in named)]
+    catalogue = frame(
+        [(f"P{n}", 1, name, line, "c", "s", 1) for n, (line, name) in enumerate(entries)],
+        "product_number string, product_id long, product_name string, product_line string,"
+        " category string, subcategory string, cost long",
+    )
+    suggested = impute_product_lines(catalogue, features=1 << 18).where("product_line = 'n/a'")
+    found = dict(suggested.select("product_number", "predicted_line").collect())
+    assert found == {"P6": "Road", "P7": "Touring"}
+
+
 def test_product_lines_are_mostly_right_without_seeing_held_out_lines(products):
     rows = impute_product_lines(products).collect()
     held_out = [row for row in rows if row.held_out]
