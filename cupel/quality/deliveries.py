@@ -17,6 +17,8 @@ from cupel.sources.archive import delivery_numbers
 from cupel.sources.extracts import accepted_rows, belongs_to, is_blank, is_header, judge_lines
 from cupel.sources.scratch import checkpoint
 
+_COMPACT_DATE = r"\b(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])\b"
+
 
 def file_check(lines: DataFrame) -> DataFrame:
     """For each delivery and expected file: is it there, is its header right, what are its lines."""
@@ -44,18 +46,22 @@ def reject_causes(rejects: DataFrame) -> DataFrame:
     """Count quarantined lines by their likely ``cause``, to tell the sender what to fix.
 
     A wrong field count is put down to a line ``cut_short``, a ``quoted_comma``, several records
-    ``run_together`` or other ``extra_fields``. A ``repeated_header`` loses no data. All other
-    lines keep their reason as the cause.
+    ``run_together`` (by nothing, a comma or a lone CR) or other ``extra_fields``, as empty ones at
+    the end always are. A ``repeated_header`` loses no data. All other lines keep their reason.
     """
     expected = F.size(_declared_columns())
-    found = F.size(F.split("line_text", ","))
+    text = F.col("line_text")
+    found = F.size(F.split(text, ","))
+    # Where a line ending is lost, the last field of one record fuses with the first of the next.
+    is_fused = (found - 1) % (expected - 1) == 0
     outside_quotes = F.size(F.split(F.regexp_replace("line_text", '"[^"]*"', ""), ","))
     causes = [
         (_spells_header(), "repeated_header"),
         (found == expected, F.col("reason")),
         (found < expected, "cut_short"),
         (outside_quotes == expected, "quoted_comma"),
-        (found % expected == 0, "run_together"),
+        (F.size(F.split(F.rtrim(text, F.lit(", \r")), ",")) <= expected, "extra_fields"),
+        (is_fused | (found % expected == 0) | text.rlike(r"\r[^,\r]*,"), "run_together"),
     ]
     cause = first_match(causes, "extra_fields").alias("cause")
     return rejects.groupBy("delivery_no", "file_name", cause, "column_name").agg(
@@ -67,9 +73,9 @@ def column_drift(lines: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """How far each column looks different from the last delivery that had its file.
 
     Swapped columns and changed formats pass validation wherever a column is text. They show in the
-    shapes of the values, such as ``A-9`` for ``KN-00020417``. ``distance`` is the share of values
-    that would need another shape for both deliveries to have the same mix, and a column has
-    ``drifted`` if that is above ``tolerance``.
+    shapes of the values, such as ``A-999`` for ``KN-417`` or ``YMD`` for ``20240131``. ``distance``
+    is the share of values that would need another shape for both deliveries to have the same mix,
+    and a column has ``drifted`` if that is above ``tolerance``.
     """
     shapes = checkpoint(_shape_counts(lines))
     column = ["file_name", "column_name"]
@@ -144,12 +150,14 @@ def _spells_header() -> Column:
 
 
 def _shape_counts(lines: DataFrame) -> DataFrame:
-    """The ``values`` of each column by ``shape``: ``A`` for letters, ``9`` for digits, no padding.
+    """The ``values`` of each column by ``shape``, without padding.
 
-    Whole lines are counted by shape first, so that only a few of them have to be split.
+    A run of letters is ``A``, eight digits that read as a date are ``YMD``, and any other digit is
+    ``9``. Whole lines are counted by shape first, so that only a few of them have to be split.
     """
     lettered = F.regexp_replace(without("line_text", " \r"), r"\p{L}+", "A")
-    line_shape = F.regexp_replace(lettered, "[0-9]+", "9").alias("shape")
+    with_dates = F.regexp_replace(lettered, _COMPACT_DATE, "YMD")
+    line_shape = F.regexp_replace(with_dates, "[0-9]", "9").alias("shape")
     return (
         lines.where(belongs_to(SOURCE_TABLES) & ~is_header())
         .groupBy("delivery_no", "file_name", line_shape)

@@ -6,7 +6,8 @@ WITH fields AS (
 ), shapes AS (
     SELECT delivery_no, file_name, column_name, count(*) AS n,
            field.regexp_replace('[ \r]', '', 'g').regexp_replace('\p{L}+', 'A', 'g')
-                .regexp_replace('[0-9]+', '9', 'g') AS shape
+                .regexp_replace('\b(19|20)\d\d(0[1-9]|1[0-2])(0[1-9]|[12]\d|3[01])\b', 'YMD', 'g')
+                .regexp_replace('[0-9]', '9', 'g') AS shape
     FROM fields GROUP BY ALL
 ), totals AS (
     SELECT delivery_no, file_name, column_name, sum(n) AS n FROM shapes GROUP BY ALL

@@ -1,7 +1,7 @@
 """Telling what went wrong with a delivery. The damaged lines are made up for the tests."""
 
 from cupel.quality.deliveries import column_drift, reject_causes
-from cupel.schemas import ARCHIVED_LINES, DEMOGRAPHICS, LOCATIONS
+from cupel.schemas import ARCHIVED_LINES, DEMOGRAPHICS, LOCATIONS, SALES
 from cupel.sources.extracts import judge_lines, rejected_lines
 from tests.compare import bag
 
@@ -23,17 +23,24 @@ def test_each_rejected_line_is_put_down_to_its_cause(frame):
         "K1,1990-01-01": "cut_short",
         '"K1, senior",1990-01-01,F': "quoted_comma",
         "K1,,F,K2,,M": "run_together",
+        "K1,,FK2,,M": "run_together",
+        "K1,,F\rK2,M": "run_together",
         "K1,,F,": "extra_fields",
+        "K1,,F,,\r": "extra_fields",
+        "K1,,F,,,": "extra_fields",
+        "K1,,F,x": "extra_fields",
     }
-    lines = _archive(frame, DEMOGRAPHICS, {1: [*causes, "K1,,F"]})
+    lines = _archive(frame, DEMOGRAPHICS, {n: [text, "K1,,F"] for n, text in enumerate(causes)})
     counted = reject_causes(rejected_lines(judge_lines(lines, [DEMOGRAPHICS])))
-    assert bag(counted.select("first_line_no", "cause")) == bag(enumerate(causes.values(), start=2))
+    assert bag(counted.select("delivery_no", "cause", "line_count", "first_line_no")) == bag(
+        (n, cause, 1, 2) for n, cause in enumerate(causes.values())
+    )
 
 
 def test_swapped_columns_drift_but_other_values_and_line_endings_do_not(frame):
     deliveries = {
         1: ["K-1,France", "K-2,Spain"],
-        2: ["KN-30,United States\r", "K-4,Österreich\r", "K-5,US\r", "K-6,\r"],
+        2: ["KN-3,United States\r", "K-4,Österreich\r", "K-5,US\r", "K-6,\r"],
         5: ["France,K-1"],
     }
     drift = column_drift(_archive(frame, LOCATIONS, deliveries))
@@ -46,3 +53,12 @@ def test_swapped_columns_drift_but_other_values_and_line_endings_do_not(frame):
             (2, "cntry", 1, True),
         ]
     )
+
+
+def test_swapped_numbers_and_changed_date_formats_drift(frame):
+    deliveries = {
+        1: ["W1,P-1,17,20240131,20240202,20240212,240,2,120"],
+        2: ["W2,P-2,18,240,020224,12022024,20240131,120,2"],
+    }
+    drift = column_drift(_archive(frame, SALES, deliveries)).where("drifted")
+    assert {row.column_name for row in drift.collect()} == set(SALES.bronze.names[3:])
