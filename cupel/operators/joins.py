@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, StringType
 
 from cupel.functions.measures import total
 from cupel.functions.sql import quoted
-from cupel.operators.skew import is_hot_key, salt, salt_count
+from cupel.operators.skew import is_counted_hot_key, is_hot_key, salt, salt_count
 from cupel.sources.scratch import checkpoint, measured
 
 _BYTES_PER_FIELD = 8
@@ -25,12 +25,20 @@ class Lookup:
     and the large side is not shuffled at all. Beyond it both sides are shuffled, with the rows of
     the large side's hot keys dealt over all partitions and their one match copied to each.
 
-    ``worth_bytes`` raises the limit for a table whose large side is unusually costly to shuffle.
-    A session that has turned broadcasts off is still obeyed.
+    A table that has counted the large side names that column in ``counted_by``, which spares the
+    search for hot keys. ``worth_bytes`` raises the broadcast limit for a large side that is
+    unusually costly to shuffle; a session that has turned broadcasts off is still obeyed.
     """
 
-    def __init__(self, table: DataFrame, keys: str | Sequence[str], worth_bytes: int = 0) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: str | Sequence[str],
+        counted_by: str | None = None,
+        worth_bytes: int = 0,
+    ) -> None:
         self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self._counted_by = counted_by
         self._worth_bytes = worth_bytes
         self.table, self._bytes = measured(checkpoint, table, total(_row_bytes(table)))
 
@@ -54,7 +62,10 @@ class Lookup:
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self._keys, how)
 
-        is_hot = is_hot_key(rows if like is None else like, self._keys)
+        if self._counted_by:
+            is_hot = is_counted_hot_key(self.table, self._keys, self._counted_by)
+        else:
+            is_hot = is_hot_key(rows if like is None else like, self._keys)
         last_salt = F.when(is_hot, salt_count(rows) - 1).otherwise(0)
         salted = rows.withColumn("_salt", F.when(is_hot, salt(rows)).otherwise(0))
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -64,17 +75,23 @@ class Lookup:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    counted_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, through a one-off :class:`Lookup`."""
-    return Lookup(table, keys).join(rows, how)
+    return Lookup(table, keys, counted_by).join(rows, how)
 
 
-def lookup_all(rows: DataFrame, tables: Iterable[Lookup]) -> DataFrame:
+def lookup_all(
+    rows: DataFrame, tables: Iterable[Lookup], like: DataFrame | None = None
+) -> DataFrame:
     """Left-join ``rows`` to several tables, without running one join to prepare the next."""
     joined = rows
     for table in tables:
-        joined = table.join(joined, like=rows)
+        joined = table.join(joined, like=rows if like is None else like)
     return joined
 
 

@@ -61,13 +61,19 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], into: str) -> D
     return counted.select(*df.columns, F.col("running_rows").alias(into))
 
 
-def exact_medians(df: DataFrame, keys: Sequence[str], value: str, into: str) -> DataFrame:
-    """The middle non-null ``value`` of each key, or the mean of the two middle ones."""
+def exact_medians(
+    df: DataFrame, keys: Sequence[str], value: str, into: str, count_as: str | None = None
+) -> DataFrame:
+    """The middle non-null ``value`` of each key, or the mean of the two middle ones.
+
+    ``count_as`` names a column for the number of values.
+    """
     histogram = df.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     counted = running_totals(histogram, [value], {"rows": F.col("count")}, within=keys)
     through, rows = F.col("running_rows"), F.col("total_rows")
     in_the_middle = (through * 2 >= rows) & ((through - F.col("count")) * 2 <= rows)
-    return counted.where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias(into))
+    count = [F.max(rows).alias(count_as)] if count_as else []
+    return counted.where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias(into), *count)
 
 
 def quantile_scores(df: DataFrame, merits: Mapping[str, Column], levels: int) -> DataFrame:

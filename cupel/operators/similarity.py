@@ -84,7 +84,7 @@ def _similar_texts(entries: DataFrame, max_edits: int, crowded_bucket: int) -> D
             .agg(F.count("*").alias("entries"), F.max("in_place").alias("anchored"))
             .where((F.col("entries") > 1) & F.col("anchored"))
         )
-        shared = lookup(cut, buckets.drop("anchored"), "bucket", "inner")
+        shared = lookup(cut, buckets.drop("anchored"), "bucket", "inner", counted_by="entries")
         shared, crowded = measured(scratch_table, shared, F.count_if(is_crowded))
         found.append(_compared(shared.where(~is_crowded), max_edits))
         pending = shared.where(is_crowded).drop("entries").distinct()

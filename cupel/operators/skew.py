@@ -50,3 +50,13 @@ def is_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = F.xxhash64(*keys)
     inspected = df.select(key_hash.alias("hash")).sample(_INSPECTED_SHARE, seed=0)
     return key_hash.isin(frequent_candidates(inspected, ["hash"], HOT_KEY_SHARE)["hash"])
+
+
+def is_counted_hot_key(counts: DataFrame, keys: Sequence[str], count: str) -> Column:
+    """Like :func:`is_hot_key`, from a table with each key's ``count``.
+
+    No more keys than the inverse of :data:`HOT_KEY_SHARE` can be hot, so the largest are taken.
+    """
+    key_hash = F.xxhash64(*keys)
+    largest = counts.orderBy(F.desc(count)).limit(round(1 / HOT_KEY_SHARE)).select(key_hash)
+    return key_hash.isin([value for (value,) in largest.collect()])

@@ -89,7 +89,7 @@ def inconsistent_orders(sales: DataFrame) -> DataFrame:
         "order_date", F.expr(compact_date("sls_order_dt"))
     )
     return (
-        lookup(dated, _suspect_orders(dated), "sls_ord_num", "semi")
+        lookup(dated, _suspect_orders(dated), "sls_ord_num", "semi", counted_by="lines")
         .groupBy("sls_ord_num")
         .agg(
             F.count("*").alias("line_count"),
@@ -115,8 +115,8 @@ def price_outliers(silver_sales: DataFrame, factor: int = 5) -> DataFrame:
         )
         .where(price > 0)
     )
-    medians = exact_medians(priced, ["product_number"], "sls_price", into="median_price")
-    compared = lookup(priced, medians, "product_number", "inner")
+    medians = exact_medians(priced, ["product_number"], "sls_price", "median_price", "lines")
+    compared = lookup(priced, medians, "product_number", "inner", counted_by="lines")
     outliers = compared.where((price > median * factor) | (price * factor < median))
     return outliers.select(*priced.columns, median)
 
@@ -162,5 +162,5 @@ def _suspect_orders(dated: DataFrame) -> DataFrame:
         "min(sls_cust_id) < max(sls_cust_id) OR min(order_date) < max(order_date)"
         f" OR greatest({', '.join(bits)}) < count(*)"
     )
-    orders = dated.groupBy("sls_ord_num").agg(F.expr(suspect).alias("suspect"))
-    return orders.where("suspect").select("sls_ord_num")
+    figures = F.count("*").alias("lines"), F.expr(suspect).alias("suspect")
+    return dated.groupBy("sls_ord_num").agg(*figures).where("suspect").drop("suspect")

@@ -1,6 +1,6 @@
 """Product performance. ``lines`` are rows of the sales fact; other inputs are its dimensions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import first_match
@@ -142,14 +142,31 @@ def top_products(lines: DataFrame, customers: DataFrame, top: int = 10) -> DataF
 
 
 def category_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales by category, subcategory and product line, with subtotals and shares of the total."""
+    """Sales by category, subcategory and product line, with subtotals and shares of the total.
+
+    A rollup with a distinct count would copy every line four times. Instead, lines are totalled by
+    order and leaf, and at each depth an order is counted by its first leaf. Those counts add up.
+    """
     levels = ("category", "subcategory", "product_line")
-    totals = checkpoint(
+    in_order = Window.partitionBy("order_number").orderBy(*levels)
+
+    def opens(depth: int) -> Column:
+        branch = F.struct("order_number", *levels[:depth])
+        return F.isnotnull("order_number") & ~branch.eqNullSafe(F.lag(branch).over(in_order))
+
+    firsts = {f"orders_{depth}": opens(depth).cast("int") for depth in range(len(levels), -1, -1)}
+    leaves = (
         with_labels(lines, products, "product_number", *levels)
-        .rollup(*levels)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_number").alias("orders"),
+        .groupBy("order_number", *levels)
+        .agg(F.count("*").alias("line_count"), *(F.sum(m).alias(m) for m in ("quantity", "amount")))
+        .withColumns(firsts)
+        .groupBy(*levels)
+        .agg(*(F.sum(name).alias(name) for name in ("line_count", "quantity", "amount", *firsts)))
+    )
+    totals = checkpoint(
+        leaves.rollup(*levels).agg(
+            F.sum("line_count").alias("line_count"),
+            F.array(*map(F.sum, firsts))[F.bit_count(F.grouping_id())].alias("orders"),
             total("quantity").alias("quantity"),
             total("amount").alias("amount"),
         )

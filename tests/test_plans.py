@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from cupel.operators.joins import lookup
 from cupel.plans.views import Views
 from cupel.quality.queries import check_birth_dates
 from cupel.queries import ready_made_queries
+from cupel.reports import products
 from cupel.reports.queries import customer_rolling_active, top_products_by_country
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.sources.extracts import accepted_rows, read_extract
@@ -39,6 +41,20 @@ def test_a_report_reads_only_the_columns_it_uses(spark, small_dir):
     assert "ReadSchema: struct<sls_cust_id:bigint,sls_order_dt:string>" in plan
 
 
+def test_a_rollup_expands_only_the_totals_of_its_leaves(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(products, "checkpoint", lambda totals: totals)
+    views = Views.of_folder(spark, small_dir)
+    plan = plan_of(products.category_rollup(views.sales_lines(), views.dim_products()))
+    below_expand = plan.partition("Expand")[2].splitlines()[1]
+    assert re.search(r"keys=\[category#\d+, subcategory#\d+, product_line#\d+\]", below_expand)
+
+
+def test_a_counted_lookup_finds_hot_keys_without_reading_the_large_side(unassisted):
+    unreadable = unassisted.range(1000).selectExpr("bigint(raise_error('read')) AS id")
+    counts = unassisted.range(500).selectExpr("id", "id AS lines")
+    assert "_salt" in plan_of(lookup(unreadable, counts, "id", counted_by="lines"))
+
+
 def test_a_top_list_is_cut_before_it_is_shuffled(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(top_products_by_country(spark, small_dir))
 
