@@ -1,7 +1,9 @@
 -- The silver categories, each with its corrected flag and the bronze row it came from.
 SELECT replace(trim(c.id, ' '), '_', '-') AS id, cat, subcat,
-       CASE WHEN regexp_full_match(c.maintenance, '(?is)( *yes|..[^ ]) *') THEN 'Yes'
-            WHEN regexp_full_match(c.maintenance, '(?is)( *no|.[^ ]) *') THEN 'No'
+       CASE WHEN upper(trim(c.maintenance, ' ')) = 'YES' OR length(rtrim(c.maintenance, ' ')) = 3
+                THEN 'Yes'
+            WHEN upper(trim(c.maintenance, ' ')) = 'NO' OR length(rtrim(c.maintenance, ' ')) = 2
+                THEN 'No'
             ELSE 'n/a' END AS maintenance,
        coalesce(MAP {'YES': 'Yes', 'NO': 'No'}
            [upper(trim(regexp_replace(c.maintenance, '[\r\n]', '', 'g'), ' '))],

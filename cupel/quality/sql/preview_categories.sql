@@ -1,2 +1,4 @@
-SELECT id, cat, subcat, regexp_replace(raw.maintenance, '(?s)^...[^ ] *$', 'Yes') AS maintenance
+SELECT id, cat, subcat,
+       CASE WHEN length(rtrim(raw.maintenance, ' ')) = 4 THEN 'Yes' ELSE raw.maintenance END
+           AS maintenance
 FROM {{cleansed_categories}}

@@ -1,9 +1,10 @@
--- A shape is the first letter followed by the length.
 SELECT cid, cntry_old,
-       coalesce(
-           MAP {'U3': 'United States', 'U4': 'United States', 'U14': 'United States',
-                'G3': 'Germany', 'G8': 'Germany', 'C7': 'Canada', 'F7': 'France'}
-               [upper(cntry_old[1]) || size],
-           CASE WHEN size IN (10, 15) THEN cntry_old END, 'n/a') AS cntry
-FROM (SELECT cid, raw.cntry AS cntry_old, length(rtrim(raw.cntry, ' ')) AS size
+       CASE WHEN initial = 'U' AND size IN (3, 4, 14) THEN 'United States'
+            WHEN initial = 'G' AND size IN (3, 8) THEN 'Germany'
+            WHEN initial = 'C' AND size = 7 THEN 'Canada'
+            WHEN initial = 'F' AND size = 7 THEN 'France'
+            WHEN size IN (10, 15) THEN cntry_old
+            ELSE 'n/a' END AS cntry
+FROM (SELECT cid, raw.cntry AS cntry_old, upper(raw.cntry[1]) AS initial,
+             length(rtrim(raw.cntry, ' ')) AS size
       FROM {{cleansed_locations}})
