@@ -9,19 +9,21 @@ from inspect import getdoc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.conventions import Mode
+from cupel.conventions import Measures, Mode
 from cupel.plans.audit import LoadFailed
 from cupel.plans.bronze import DEFAULT_MAX_ERRORS, load_bronze
+from cupel.plans.daily import update_warehouse
 from cupel.plans.gold import load_gold
 from cupel.plans.incremental import merge_extracts
-from cupel.plans.keys import assign_customer_keys
+from cupel.plans.keys import key_silver_customers
 from cupel.plans.refresh import column_inventory, refresh_warehouse, table_summary
+from cupel.plans.replay import replay_corrections, replay_report
 from cupel.plans.silver import load_silver
-from cupel.quality.gate import run_quality_gate
+from cupel.quality.gate import RULES, run_quality_gate, store_failed_rows
 from cupel.queries import ready_made_queries
 from cupel.reports.marts import MARTS, load_marts
-from cupel.schemas import CUSTOMERS
 from cupel.session import session_builder
+from cupel.sources.tables import RawTables
 from cupel.sources.warehouse import LAYERS, Warehouse
 from cupel.streaming.jobs import STREAMS, run_stream
 
@@ -61,12 +63,12 @@ def _bronze(options: Namespace) -> None:
 
 def _silver(options: Namespace) -> None:
     """Replace the silver tables with the cleansed bronze rows."""
-    settings = {"mode": options.mode, "strict": options.strict, "resume": options.resume}
+    settings = {name: getattr(options, name) for name in ("mode", "measures", "strict", "resume")}
     _show_audit(load_silver(_warehouse(options), options.as_of, **settings))
 
 
 def _gold(options: Namespace) -> None:
-    """Rebuild the star schema from the stored layers."""
+    """Rebuild the star schema from silver."""
     _show_audit(load_gold(_warehouse(options), resume=options.resume))
 
 
@@ -85,14 +87,33 @@ def _refresh(options: Namespace) -> None:
 
 def _merge(options: Namespace) -> None:
     """Merge daily CRM extracts into the silver tables."""
-    settings = {"mode": options.mode, "resume": options.resume}
-    _show_audit(merge_extracts(_warehouse(options), options.data_dir, **settings))
+    silver = _warehouse(options).silver
+    _show_audit(merge_extracts(silver, RawTables(silver.spark, options.data_dir).daily_extracts))
+
+
+def _update(options: Namespace) -> None:
+    """Merge daily CRM extracts into silver, and carry them through to the star schema."""
+    warehouse = _warehouse(options)
+    extracts = RawTables(warehouse.silver.spark, options.data_dir).daily_extracts
+    _show_audit(update_warehouse(warehouse, extracts))
+
+
+def _compact(options: Namespace) -> None:
+    """Fold the changes that merges have made into their tables."""
+    for layer in _warehouse(options).layers:
+        layer.compact()
+
+
+def _replay(options: Namespace) -> None:
+    """Load the sender's corrections of lines that the extract_ingest stream has quarantined."""
+    bronze = _warehouse(options).bronze
+    replay_corrections(bronze, RawTables(bronze.spark, options.data_dir).corrections())
+    _show(replay_report(bronze).groupBy("delivery_no", "file_name", "outcome").count())
 
 
 def _keys(options: Namespace) -> None:
     """Give a surrogate key to each silver customer who has none yet."""
-    warehouse = _warehouse(options)
-    assign_customer_keys(warehouse.gold, warehouse.silver.scan(CUSTOMERS.name))
+    key_silver_customers(_warehouse(options))
 
 
 def _marts(options: Namespace) -> None:
@@ -113,6 +134,12 @@ def _check(options: Namespace) -> int:
     return 0 if report.where("NOT passed").isEmpty() else 1
 
 
+def _findings(options: Namespace) -> None:
+    """Show the rows of a layer that fail the quality checks, and store them all in it."""
+    layer = getattr(_warehouse(options), options.layer)
+    _show(store_failed_rows(layer, options.rule, options.as_of))
+
+
 def _summary(options: Namespace) -> None:
     """Show the rows, nulls and sales amount of the stored tables."""
     _show(table_summary(_warehouse(options)))
@@ -175,6 +202,8 @@ _ARGUMENTS = {
     "--delivery-no": {"type": int, "default": 1, "help": "the number to quarantine lines under"},
     "--as-of": {"type": date.fromisoformat, "help": "the last plausible birth date; default today"},
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.EXACT},
+    "--measures": {"type": Measures, "choices": list(Measures), "default": Measures.WHOLE},
+    "--rule": {"choices": RULES, "help": "the one rule to check; default all"},
     "--strict": {"action": "store_true", "help": "fail at numbers that cannot be read"},
     "--resume": {"action": "store_true", "help": "keep the tables that the last run finished"},
     "--output": {"help": "a new folder to write the whole result to, as Parquet"},
@@ -195,14 +224,18 @@ def _parser() -> ArgumentParser:
     delivery = "source_root", "--max-errors", "--delivery-no"
     command("reset", _reset, *stored)
     command("bronze", _bronze, *delivery, "--mode", "--resume", *stored)
-    command("silver", _silver, "--as-of", "--mode", "--strict", "--resume", *stored)
+    command("silver", _silver, "--as-of", "--mode", "--measures", "--strict", "--resume", *stored)
     command("gold", _gold, "--resume", *stored)
     command("refresh", _refresh, *delivery, "--as-of", "--mode", *stored)
-    command("merge", _merge, "data_dir", "--mode", "--resume", *stored)
+    command("merge", _merge, "data_dir", *stored)
+    command("update", _update, "data_dir", *stored)
+    command("compact", _compact, *stored)
+    command("replay", _replay, "data_dir", *stored)
     command("keys", _keys, *stored)
     command("marts", _marts, "--only", "--as-of", "--resume", *stored)
     command("stream", _stream, "job", "landing", "progress", *stored)
     command("check", _check, "layer", "--as-of", *stored)
+    command("findings", _findings, "layer", "--rule", "--as-of", *stored)
     command("summary", _summary, *stored)
     command("list", _list)
     command("query", _query, "name", "data_dir", "--output")

@@ -19,3 +19,10 @@ class Mode(StrEnum):
 
     EXACT = "exact"
     CORRECTED = "corrected"
+
+
+class Measures(StrEnum):
+    """How sales amounts, quantities and prices are read: as bigint, or with two decimals."""
+
+    WHOLE = "whole"
+    DECIMAL = "decimal"

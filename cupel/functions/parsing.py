@@ -27,6 +27,14 @@ def whole_number(text: str, max_digits: int = MEASURE_DIGITS) -> str:
     return case([(readable, f"try_cast({text} AS BIGINT)")])
 
 
+def decimal_number(text: str) -> str:
+    """A :func:`whole_number` with optional decimals, rounded to two, halves away from zero."""
+    pattern = rf"\A *([+-]?[0-9]{{1,{MEASURE_DIGITS}}})(?:(\.[0-9]{{1,3}})[0-9]*)? *\z"
+    shortened = f"regexp_replace({text}, r'{pattern}', '$1$2')"
+    rounded = f"try_cast({shortened} AS DECIMAL({MEASURE_DIGITS + 3}, 2))"
+    return case([(f"{text} RLIKE r'{pattern}'", rounded)])
+
+
 def iso_date(text: str) -> str:
     """A real ``yyyy-MM-dd`` date in the years 1 to 9999, with any outer spaces."""
     return case([(f"{text} RLIKE r'{_ISO_DATE}'", f"try_cast({text} AS DATE)")])

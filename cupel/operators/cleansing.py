@@ -7,11 +7,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from cupel.conventions import NOT_AVAILABLE, Mode
 from cupel.functions.columns import first_match
 from cupel.functions.measures import day_or_today, quotient
-from cupel.functions.parsing import compact_date, whole_number
+from cupel.functions.parsing import compact_date, decimal_number, whole_number
 from cupel.functions.sql import compiled_apart, quoted
 from cupel.functions.text import normalize, starts_with, unpadded_length, without_line_breaks
 
@@ -148,6 +149,11 @@ def parse_whole_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _parsed(df, columns, whole_number)
 
 
+def parse_decimals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read text as numbers with two decimals; exponents and other spellings become null."""
+    return _parsed(df, columns, decimal_number)
+
+
 def parse_compact_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read ``yyyyMMdd`` or ``yyyy-MM-dd`` text as dates; ``0`` and other text become null."""
     return _parsed(df, columns, compact_date)
@@ -190,14 +196,17 @@ def repair_amount(
 def derive_unit_price(
     df: DataFrame, amount: str, quantity: str, price: str, *, mode: Mode = Mode.EXACT
 ) -> DataFrame:
-    """Replace a price that is not positive by amount over quantity, truncated toward zero.
+    """Replace a price that is not positive by amount over quantity.
 
+    Whole numbers are divided with truncation toward zero, and decimals are not truncated.
     Corrected mode takes a negative price for a sign error, and divides only positive amounts.
     """
     stated, divided = F.col(price), F.col(amount)
     if Mode(mode) is Mode.CORRECTED:
         stated, divided = F.abs(stated), _positive(divided)
-    derived = quotient(divided, F.when(F.col(quantity) != 0, F.col(quantity)))
+    units = F.when(F.col(quantity) != 0, F.col(quantity))
+    is_decimal = isinstance(df.schema[amount].dataType, DecimalType)
+    derived = divided / units if is_decimal else quotient(divided, units)
     return df.withColumn(price, F.coalesce(_positive(stated), derived))
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,11 @@ def labelled(df: DataFrame, **labels: int | str) -> DataFrame:
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def row_text(names: Sequence[str], separator: str, null: str) -> Column:
+    """The values of some columns as one text, without any escaping."""
+    return F.array_join(F.array(*(F.col(name).cast("string") for name in names)), separator, null)
+
+
 def schema_differences(df: DataFrame, schema: StructType) -> list[str]:
     """A description of each column of ``schema`` that ``df`` lacks or holds with another type."""
     found = dict(df.dtypes)

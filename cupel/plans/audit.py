@@ -43,10 +43,14 @@ Counts = dict[str, int]
 
 @dataclass(frozen=True)
 class Step:
-    """Loads one table and returns the counts to record, by audit column."""
+    """Loads one table and returns the counts to record, by audit column.
+
+    ``inputs`` has the :meth:`~cupel.sources.warehouse.Layer.versions` of the tables that it reads.
+    """
 
     table: str
     load: Callable[[], Counts]
+    inputs: str = ""
 
 
 class StepFailed(Exception):
@@ -67,10 +71,12 @@ class LoadFailed(RuntimeError):
         self.steps = steps
 
 
-def counted_write(rows: DataFrame, write: Callable[[DataFrame], None]) -> Counts:
-    """Call ``write`` on ``rows``, counting rows and nulls in the same pass."""
+def counted_write(
+    rows: DataFrame, write: Callable[[DataFrame], None], names: Sequence[str] = ()
+) -> Counts:
+    """Call ``write`` on ``rows``. The same pass counts them, and the nulls in ``names`` or all."""
     seen = Observation()
-    counts = F.count("*").alias("row_count"), null_cells(rows.columns).alias("null_cells")
+    counts = F.count("*").alias("row_count"), null_cells(names or rows.columns).alias("null_cells")
     write(rows.observe(seen, *counts))
     return seen.get
 
@@ -82,7 +88,7 @@ def audited_load(
 
     The first failure skips the remaining steps and raises :class:`LoadFailed`. ``source``
     describes the input and settings. With ``resume``, tables that the layer's previous run
-    finished from the same source are kept instead of being loaded again.
+    finished from the same source and the same ``inputs`` are kept instead of being loaded again.
     """
     run = _Run(layer, source)
     kept = run.finished_before(steps) if resume else 0
@@ -102,9 +108,8 @@ def audited_load(
                 {"status": "failed"} | run.clock.timing(),
             )
             raise LoadFailed(layer, step.table, cause, run.steps()) from cause
-        loaded = {"step": number, "table_name": step.table, "status": "loaded"}
         ending = [{"status": "succeeded"} | run.clock.timing()] if number == len(steps) else []
-        run.record(loaded | counts | clock.timing(), *ending)
+        run.record(run.entry(number, step, "loaded") | counts | clock.timing(), *ending)
     if kept == len(steps):
         run.record({"status": "succeeded"} | run.clock.timing())
     return run.steps()
@@ -132,17 +137,20 @@ class _Run:
         layer.ensure_table(AUDIT_TABLE, AUDIT_COLUMNS)
 
     def finished_before(self, steps: Sequence[Step]) -> int:
-        """How many of the first steps the previous run finished from the same source."""
-        previous = self._steps_of(self._number - 1).where(
-            (F.col("source") == self._source) & F.col("status").isin("loaded", "kept")
-        )
-        finished = {row.table_name for row in previous.select("table_name").collect()}
-        return next((i for i, step in enumerate(steps) if step.table not in finished), len(steps))
+        """How many of the first steps the previous run finished from the same source and inputs."""
+        previous = self._steps_of(self._number - 1).where(F.col("status").isin("loaded", "kept"))
+        finished = dict(previous.select("table_name", "source").collect())
+        is_stale = (finished.get(step.table) != self._source_of(step) for step in steps)
+        return next((i for i, stale in enumerate(is_stale) if stale), len(steps))
+
+    def entry(self, number: int, step: Step, status: str) -> dict[str, Any]:
+        """What is recorded about every step."""
+        source = self._source_of(step)
+        return {"step": number, "table_name": step.table, "status": status, "source": source}
 
     def untouched(self, number: int, step: Step, status: str) -> dict[str, Any]:
         """The entry of a step that wrote nothing, with the rows its table holds anyway."""
-        rows = self._layer.row_count(step.table)
-        return {"step": number, "table_name": step.table, "status": status, "row_count": rows}
+        return self.entry(number, step, status) | {"row_count": self._layer.row_count(step.table)}
 
     def record(self, *entries: dict[str, Any]) -> None:
         run = {"layer": self._layer.name, "run_no": self._number, "source": self._source}
@@ -152,6 +160,9 @@ class _Run:
     def steps(self) -> DataFrame:
         return self._steps_of(self._number)
 
+    def _source_of(self, step: Step) -> str:
+        return f"{self._source} {step.inputs}".rstrip()
+
     def _steps_of(self, run_no: int) -> DataFrame:
         audit = self._layer.scan(AUDIT_TABLE)
         return audit.where((F.col("run_no") == run_no) & F.col("step").isNotNull())

@@ -1,27 +1,19 @@
 """The bronze layer: delivered CSV files as typed but otherwise untouched rows."""
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from functools import partial
-from itertools import chain, product
+from itertools import product
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cupel.conventions import Mode
-from cupel.operators.shaping import conform_schema, from_records, labelled, union_all
+from cupel.operators.shaping import conform_schema, labelled, union_all
 from cupel.plans.audit import Counts, Step, StepFailed, audited_load
+from cupel.plans.routing import RoutedLines
 from cupel.schemas import BIGINT, INT, SOURCE_TABLES, TEXT, SourceTable, columns, extended
-from cupel.sources.extracts import (
-    MissingExtract,
-    accepted_rows,
-    judge_lines,
-    read_extract,
-    read_lines,
-    rejected_lines,
-)
+from cupel.sources.extracts import REJECTED, SKIPPED, MissingExtract, read_lines
 from cupel.sources.parallel import in_parallel
 from cupel.sources.warehouse import Layer, Warehouse
 
@@ -29,7 +21,7 @@ DEFAULT_MAX_ERRORS = 10
 
 QUARANTINE_TABLE = "quarantine"
 
-# A line from the archive is known by its number, and a line from a file by the file's path.
+# A line from a file is numbered within its path. One from the archive has no path.
 QUARANTINE_COLUMNS = columns(
     delivery_no=INT,
     file_name=TEXT,
@@ -40,10 +32,6 @@ QUARANTINE_COLUMNS = columns(
     path=TEXT,
 )
 
-# How many rejected lines, and of what size, a load keeps in memory while it reads a file.
-_NOTED_LINES = 100
-_NOTED_LINE_BYTES = 32 << 10
-
 
 def load_bronze(
     warehouse: Warehouse,
@@ -64,19 +52,22 @@ def load_bronze(
     bronze = warehouse.bronze
 
     def refresh(table: SourceTable) -> Counts:
-        with bronze.refilling(table.name, table.bronze):
-            try:
-                extract = read_extract(bronze.spark, source_root, table, mode=mode)
-            except MissingExtract as missing:
-                raise StepFailed("missing_file", str(missing)) from missing
-            judged = labelled(extract, delivery_no=delivery_no)
-            counts, rejects = _append_accepted(bronze, table.name, table, judged)
-            quarantine(bronze, rejects, [delivery_no], [table])
-            rejected = counts["rejected_count"]
-            if max_errors is not None and rejected > max_errors:
-                message = f"{table.file_name} has {rejected} bad lines; {max_errors} are allowed"
-                raise StepFailed("too_many_rejects", message, rejected)
-            return counts
+        bronze.define_table(table.name, table.bronze)
+        try:
+            lines = read_lines(bronze.spark, source_root, table.file_name, mode=mode)
+        except MissingExtract as missing:
+            raise StepFailed("missing_file", str(missing)) from missing
+        routed = RoutedLines(bronze, labelled(lines, delivery_no=delivery_no), [table])
+        quarantine(bronze, routed.numbered_rejects(), [delivery_no], [table])
+        routed.discard(REJECTED, SKIPPED)
+        rejected = routed.counts["rejected_count"]
+        if max_errors is not None and rejected > max_errors:
+            routed.discard(table.name)
+            message = f"{table.file_name} has {rejected} bad lines; {max_errors} are allowed"
+            raise StepFailed("too_many_rejects", message, rejected)
+        if routed.counts["row_count"]:
+            bronze.take_over(table.name, routed.folder_of(table.name))
+        return routed.counts
 
     for table in SOURCE_TABLES:
         bronze.ensure_table(table.name, table.bronze)
@@ -94,23 +85,28 @@ def load_deliveries(
     rejected, and a delivery without a file has no rows for it.
     """
     names = {table: f"{table.name}_by_delivery" for table in tables}
+    partitions = [{"delivery_no": number} for number in source_roots]
 
-    def load(table: SourceTable) -> list[DataFrame]:
+    def load(table: SourceTable) -> RoutedLines | None:
         bronze.ensure_table(names[table], extended(table.bronze, delivery_no=INT), ["delivery_no"])
-        bronze.drop_partitions(names[table], [{"delivery_no": number} for number in source_roots])
         files = []
         for number, root in source_roots.items():
             with suppress(MissingExtract):
                 lines = read_lines(bronze.spark, root, table.file_name)
                 files.append(labelled(lines, delivery_no=number))
         if not files:
-            return []
-        judged = judge_lines(union_all(files), [table])
-        _, rejects = _append_accepted(bronze, names[table], table, judged)
-        return rejects
-
-    rejects = in_parallel(bronze.spark, [partial(load, table) for table in tables])
-    quarantine(bronze, list(chain(*rejects)), source_roots, tables)
+            bronze.drop_partitions(names[table], partitions)
+            return None
+        routed = RoutedLines(bronze, union_all(files), [table], "delivery_no")
+        for partition in partitions:
+            bronze.take_over(names[table], routed.folder_of(table.name, **partition), partition)
+        return routed
+
+    loaded = list(filter(None, in_parallel(bronze.spark, [partial(load, t) for t in tables])))
+    rejects = [lines for routed in loaded for lines in routed.numbered_rejects()]
+    quarantine(bronze, rejects, source_roots, tables)
+    for routed in loaded:
+        routed.discard(REJECTED, SKIPPED)
     return [bronze.scan(names[table], ["delivery_no", *table.bronze.names]) for table in tables]
 
 
@@ -140,41 +136,3 @@ def migrate_table(layer: Layer, table: str, schema: StructType) -> None:
     stored = layer.scan(table)
     if stored.dtypes != [(column.name, column.dataType.simpleString()) for column in schema]:
         layer.publish(table, conform_schema(stored, schema))
-
-
-def _append_accepted(
-    bronze: Layer, name: str, table: SourceTable, judged: DataFrame
-) -> tuple[Counts, list[DataFrame]]:
-    """Append the accepted lines to a table; return the counts and, if there are any, the rejects.
-
-    The same pass notes the rejected lines, so that a file with a few of them is read only once.
-    If they are too many or too long for that, the pieces that hold them are read again.
-    """
-    note = "to_json(struct(delivery_no, file_name, path, line_text, fault.*))"
-    is_noted = f"fault IS NOT NULL AND octet_length(line_text) <= {_NOTED_LINE_BYTES}"
-    watched = judged.selectExpr(
-        "* EXCEPT (line_text, path)",
-        f"if({is_noted}, {note}, NULL) AS note",
-        "if(fault IS NOT NULL, path, NULL) AS damaged",
-    )
-    seen = Observation()
-    watched = watched.observe(
-        seen,
-        F.expr("count(*) AS rows_read"),
-        F.expr("count(*) - count(fault) AS row_count"),
-        F.expr("count(fault) AS rejected_count"),
-        # This sketch has a fixed size, and is exact while all values, null included, fit into it.
-        F.expr(f"to_json(approx_top_k(note, {_NOTED_LINES + 1}, {_NOTED_LINES + 1})) AS notes"),
-        F.expr("to_json(collect_set(damaged)) AS damaged"),
-    )
-    bronze.append(name, accepted_rows(watched, table, ["delivery_no"]))
-
-    counts = seen.get
-    notes, damaged = json.loads(counts.pop("notes")), json.loads(counts.pop("damaged"))
-    if not damaged:
-        return counts, []
-    if counts["rejected_count"] <= _NOTED_LINES:
-        lines = [json.loads(n["item"]) for n in notes if n.get("item") for _ in range(n["count"])]
-        if len(lines) == counts["rejected_count"]:
-            return counts, [from_records(bronze.spark, lines, QUARANTINE_COLUMNS)]
-    return counts, [rejected_lines(judged.where(F.col("path").isin(damaged)))]

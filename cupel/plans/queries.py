@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.conventions import REPORTING_DATE, Mode
+from cupel.conventions import REPORTING_DATE, Measures, Mode
 from cupel.operators.shaping import labelled, union_all
 from cupel.plans import gold, incremental
 from cupel.plans.audit import AUDIT_COLUMNS, LoadFailed, StepFailed
@@ -22,9 +22,13 @@ from cupel.plans.bronze import (
     load_deliveries,
     quarantine,
 )
+from cupel.plans.daily import flat_star, update_warehouse
 from cupel.plans.keys import KEY_MAP, assign_customer_keys
 from cupel.plans.refresh import refresh_warehouse, table_summary
+from cupel.plans.replay import replay_corrections, replay_report
+from cupel.plans.routing import append_lines
 from cupel.plans.silver import load_silver, refresh_table
+from cupel.plans.star import FACT_COLUMNS, sales_lines
 from cupel.plans.views import Views
 from cupel.schemas import (
     CATEGORIES,
@@ -40,8 +44,8 @@ from cupel.schemas import (
 )
 from cupel.sources.archive import delivery_numbers, restore_files, source_root
 from cupel.sources.extracts import belongs_to, judge_lines, rejected_lines
-from cupel.sources.scratch import new_folder
-from cupel.sources.tables import RawTables
+from cupel.sources.scratch import checkpoint, new_folder
+from cupel.sources.tables import DAILY_EXTRACTS, RawTables
 from cupel.sources.warehouse import Warehouse
 
 MERGE_BATCHES = 2
@@ -138,6 +142,11 @@ def silver_sales_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver_table(spark, data_dir, SALES, mode=Mode.CORRECTED)
 
 
+def silver_sales_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver sales with two decimals, so that a price like 12.50 is kept instead of lost."""
+    return _silver_table(spark, data_dir, SALES, measures=Measures.DECIMAL)
+
+
 def silver_locations_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver locations in corrected mode, where only whole aliases change a country."""
     return _silver_table(spark, data_dir, LOCATIONS, mode=Mode.CORRECTED)
@@ -184,7 +193,7 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line linked to both dimensions, with none lost or doubled."""
     layer, views = Warehouse.scratch(spark).gold, Views.of_folder(spark, data_dir)
     gold.publish_fact_sales(layer, views.sales_lines(), views.customer_ids(), views.dim_products())
-    return layer.scan(gold.FACT_SALES)
+    return layer.scan(gold.FACT_SALES, FACT_COLUMNS)
 
 
 def gold_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,16 +217,17 @@ def warehouse_refresh(
 def silver_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customers after all daily extracts, each marked inserted, updated or kept."""
     silver, raw = Warehouse.scratch(spark).silver, RawTables(spark, data_dir)
-    incremental.start_customers(silver, raw.bronze(CUSTOMERS))
+    refresh_table(silver, CUSTOMERS, raw.bronze(CUSTOMERS))
     for batch in incremental.extract_batches(raw.daily_extracts(CUSTOMERS), MERGE_BATCHES):
         incremental.upsert_customers(silver, batch)
-    return silver.scan(CUSTOMERS.name, [*CUSTOMERS.silver.names, "extract_dt", "outcome"])
+    outcome = incremental.upsert_outcome().alias("outcome")
+    return silver.scan(CUSTOMERS.name).select(*CUSTOMERS.silver.names, "extract_dt", outcome)
 
 
 def silver_products_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver product versions after all daily extracts, with their intervals closed anew."""
     silver, raw = Warehouse.scratch(spark).silver, RawTables(spark, data_dir)
-    incremental.start_products(silver, raw.bronze(PRODUCTS))
+    refresh_table(silver, PRODUCTS, raw.bronze(PRODUCTS))
     incremental.merge_products(silver, raw.daily_extracts(PRODUCTS))
     return silver.scan(PRODUCTS.name, PRODUCTS.silver.names)
 
@@ -225,12 +235,51 @@ def silver_products_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales after the daily extracts have added and restated orders."""
     silver, raw = Warehouse.scratch(spark).silver, RawTables(spark, data_dir)
-    incremental.start_sales(silver, raw.bronze(SALES))
+    refresh_table(silver, SALES, raw.bronze(SALES))
     for batch in incremental.extract_batches(raw.daily_extracts(SALES), MERGE_BATCHES):
         incremental.merge_sales(silver, batch)
     return silver.scan(SALES.name, [*SALES.silver.names, "extract_dt"])
 
 
+def gold_fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after new and restated orders have been merged into it through silver."""
+    _, silver, layer = Warehouse.scratch(spark).layers
+    raw, views = RawTables(spark, data_dir), Views.of_folder(spark, data_dir)
+    dimensions = checkpoint(views.customer_ids()), checkpoint(views.dim_products())
+    refresh_table(silver, SALES, raw.bronze(SALES))
+    gold.publish_fact_sales(layer, sales_lines(silver.scan(SALES.name)), *dimensions)
+    for batch in incremental.extract_batches(raw.daily_extracts(SALES), MERGE_BATCHES):
+        incremental.merge_sales(silver, batch)
+        gold.merge_fact_sales(layer, sales_lines(silver.scan(SALES.name)), *dimensions)
+    return layer.scan(gold.FACT_SALES, [*FACT_COLUMNS, "extract_dt"])
+
+
+def warehouse_daily_update(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The star schema after the daily job has carried all CRM extracts through silver into it."""
+    warehouse, raw = Warehouse.scratch(spark), RawTables(spark, data_dir)
+    load_silver(warehouse, as_of, bronze=raw.bronze)
+    gold.load_gold(warehouse)
+
+    def extracts(days: Column, table: SourceTable) -> DataFrame:
+        return raw.daily_extracts(table).where(days)
+
+    backlog = union_all(map(raw.daily_extracts, DAILY_EXTRACTS))
+    for days in incremental.consecutive_runs(backlog, "extract_dt", MERGE_BATCHES):
+        update_warehouse(warehouse, partial(extracts, days))
+    return flat_star(warehouse.gold)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each rejected line once the sender's corrections have been replayed."""
+    bronze, raw = Warehouse.scratch(spark).bronze, RawTables(spark, data_dir)
+    append_lines(bronze, raw.archived_lines(), batch_id=0)
+    for batches in incremental.consecutive_runs(raw.corrections(), "batch_no", MERGE_BATCHES):
+        replay_corrections(bronze, raw.corrections().where(batches))
+    return replay_report(bronze)
+
+
 def _restored(lines: DataFrame, tables: Sequence[SourceTable]) -> str:
     folder = new_folder(lines.sparkSession, "deliveries")
     restore_files(lines.where(belongs_to(tables)), folder)
@@ -258,11 +307,11 @@ def _silver_table(
     data_dir: str,
     table: SourceTable,
     as_of: date = REPORTING_DATE,
-    mode: Mode = Mode.EXACT,
+    **rules: Mode | Measures,
 ) -> DataFrame:
     silver = Warehouse.scratch(spark).silver
-    refresh_table(silver, table, RawTables(spark, data_dir).bronze(table), as_of, mode=mode)
-    return silver.scan(table.name)
+    refresh_table(silver, table, RawTables(spark, data_dir).bronze(table), as_of, **rules)
+    return silver.scan(table.name, table.silver.names)
 
 
 def _audit_of(load: Callable[[], DataFrame]) -> DataFrame:

@@ -11,12 +11,16 @@ from cupel.functions.sql import literal, record, rows_of
 from cupel.operators.shaping import labelled, union_all
 from cupel.plans.bronze import DEFAULT_MAX_ERRORS, load_bronze
 from cupel.plans.gold import FACT_SALES, GOLD_TABLES, load_gold
-from cupel.plans.silver import load_silver
+from cupel.plans.keys import KEY_MAP
+from cupel.plans.silver import BOOKKEEPING, load_silver
 from cupel.schemas import SALES, SOURCE_TABLES
 from cupel.sources.warehouse import Layer, Warehouse
 
 _AMOUNT_COLUMNS = {("silver", SALES.name): "sls_sales", ("gold", FACT_SALES): "amount"}
 
+# The warehouse's own columns say nothing about the data, so their nulls are not counted.
+_OWN_COLUMNS = {"customer_key"}.union(*BOOKKEEPING.values())
+
 
 def refresh_warehouse(
     warehouse: Warehouse,
@@ -29,9 +33,10 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Reset the warehouse, then load bronze, silver and gold; return the three audits.
 
-    The first failing step raises :class:`~cupel.plans.audit.LoadFailed` and nothing later runs.
+    Only the customers' surrogate keys outlast the reset. The first failing step raises
+    :class:`~cupel.plans.audit.LoadFailed` and nothing later runs.
     """
-    warehouse.reset_layers()
+    warehouse.reset_layers(sparing=[KEY_MAP])
     return union_all(
         [
             load_bronze(warehouse, source_root, max_errors, delivery_no=delivery_no, mode=mode),
@@ -61,7 +66,7 @@ def _summary(layer: Layer, table: str) -> DataFrame:
     rows = layer.scan(table) if layer.has_table(table) else not_loaded
     figures = rows.agg(
         F.count("*").alias("row_count"),
-        null_cells(rows.columns).alias("null_cells"),
+        null_cells(name for name in rows.columns if name not in _OWN_COLUMNS).alias("null_cells"),
         (total(amount) if amount else F.lit(None).cast("bigint")).alias("amount"),
     )
     return labelled(figures, layer=layer.name, table_name=table)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.conventions import Mode
+from cupel.conventions import Measures, Mode
 from cupel.functions.text import fold
 from cupel.operators import cleansing
 from cupel.operators.checks import drop_null_keys
@@ -15,6 +15,7 @@ from cupel.operators.versions import close_intervals, latest_per_key
 from cupel.schemas import (
     CATEGORIES,
     CUSTOMERS,
+    DECIMAL,
     DEMOGRAPHICS,
     LOCATIONS,
     PRODUCTS,
@@ -85,21 +86,28 @@ def clean_products(products: DataFrame) -> DataFrame:
     )
 
 
-def parse_sales(sales: DataFrame) -> DataFrame:
+def parse_sales(sales: DataFrame, measures: Measures = Measures.WHOLE) -> DataFrame:
     """Read the dates and measures of raw sales lines, without repairing anything."""
     dated = cleansing.parse_compact_dates(sales, SALES_DATES)
+    if Measures(measures) is Measures.DECIMAL:
+        return cleansing.parse_decimals(dated, SALES_MEASURES)
     return cleansing.parse_whole_numbers(dated, SALES_MEASURES)
 
 
-def clean_sales(sales: DataFrame, *, mode: Mode = Mode.EXACT) -> DataFrame:
+def clean_sales(
+    sales: DataFrame, *, mode: Mode = Mode.EXACT, measures: Measures = Measures.WHOLE
+) -> DataFrame:
     """Parse dates and measures, then repair amount and price, each from the other's raw value."""
-    return (
-        parse_sales(sales)
+    repaired = (
+        parse_sales(sales, measures)
         .transform(cleansing.repair_amount, *SALES_MEASURES, into="_repaired", mode=mode)
         .transform(cleansing.derive_unit_price, *SALES_MEASURES, mode=mode)
         .withColumn("sls_sales", F.col("_repaired"))
         .drop("_repaired")
     )
+    if Measures(measures) is Measures.DECIMAL:
+        return repaired.withColumns({name: F.col(name).cast(DECIMAL) for name in SALES_MEASURES})
+    return repaired
 
 
 def clean_demographics(demographics: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -130,13 +138,18 @@ def clean_categories(categories: DataFrame, *, mode: Mode = Mode.EXACT) -> DataF
 
 
 def clean_table(
-    table: SourceTable, bronze: DataFrame, as_of: date | None = None, *, mode: Mode = Mode.EXACT
+    table: SourceTable,
+    bronze: DataFrame,
+    as_of: date | None = None,
+    *,
+    mode: Mode = Mode.EXACT,
+    measures: Measures = Measures.WHOLE,
 ) -> DataFrame:
     """Apply ``table``'s rules, giving its silver columns in order and then any extra columns."""
     clean = {
         CUSTOMERS: clean_customers,
         PRODUCTS: clean_products,
-        SALES: partial(clean_sales, mode=mode),
+        SALES: partial(clean_sales, mode=mode, measures=measures),
         DEMOGRAPHICS: partial(clean_demographics, as_of=as_of),
         LOCATIONS: partial(clean_locations, mode=mode),
         CATEGORIES: partial(clean_categories, mode=mode),

@@ -5,23 +5,47 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cupel.conventions import Mode
-from cupel.functions.parsing import whole_number
-from cupel.operators.shaping import schema_differences
+from cupel.conventions import Measures, Mode
+from cupel.functions.parsing import decimal_number, whole_number
+from cupel.operators.shaping import from_records, schema_differences
 from cupel.plans.audit import Counts, Step, StepFailed, audited_load, counted_write
 from cupel.plans.rules import clean_table
-from cupel.schemas import BIGINT, SOURCE_TABLES, TEXT, SourceTable
+from cupel.schemas import (
+    BIGINT,
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    SOURCE_TABLES,
+    TEXT,
+    SourceTable,
+)
 from cupel.sources.warehouse import Layer, Warehouse
 
 TableReader = Callable[[SourceTable], DataFrame]
 
+# What each table keeps beside its cleansed columns, so that neither merges nor gold need bronze:
+# the extract that a row came from, the one that first had a customer, and the row as received.
+BOOKKEEPING = {
+    CUSTOMERS: ("extract_dt", "first_extract_dt"),
+    PRODUCTS: ("extract_dt", "raw"),
+    SALES: ("extract_dt",),
+    DEMOGRAPHICS: (),
+    LOCATIONS: ("raw",),
+    CATEGORIES: ("raw",),
+}
+
 
 def load_silver(
     warehouse: Warehouse,
     as_of: date | None = None,
     *,
     mode: Mode = Mode.EXACT,
+    measures: Measures = Measures.WHOLE,
     strict: bool = False,
     resume: bool = False,
     bronze: TableReader | None = None,
@@ -30,21 +54,28 @@ def load_silver(
 
     Birth dates after ``as_of``, by default today, are implausible. A ``strict`` load fails at
     numbers it cannot read, instead of treating them as missing. A failed step leaves its table
-    empty and raises :class:`~cupel.plans.audit.LoadFailed`; ``resume`` continues from that step.
-    ``bronze`` supplies the raw tables if they are not the warehouse's own.
+    empty and raises :class:`~cupel.plans.audit.LoadFailed`; ``resume`` continues from that step,
+    or from the first whose bronze table has been loaded again since. ``bronze`` supplies the raw
+    tables if they are not the warehouse's own.
     """
-    silver = warehouse.silver
+    silver, rules = warehouse.silver, {"mode": mode, "measures": measures}
 
     def refresh(table: SourceTable) -> Counts:
-        silver.define_table(table.name, table.silver)
-        raw = bronze(table) if bronze else warehouse.bronze.scan(table.name)
-        counts = refresh_table(silver, table, raw, as_of, mode=mode, strict=strict)
-        return counts | {"rows_read": raw.count()}
+        try:
+            raw = bronze(table) if bronze else warehouse.bronze.scan(table.name)
+            counts = refresh_table(silver, table, raw, as_of, strict=strict, **rules)
+        except Exception:
+            refresh_table(silver, table, from_records(silver.spark, [], table.bronze), **rules)
+            raise
+        # Only the customers lose rows, so the others need not be counted again.
+        return counts | {"rows_read": raw.count() if table is CUSTOMERS else counts["row_count"]}
 
-    for table in SOURCE_TABLES:
-        silver.ensure_table(table.name, table.silver)
-    steps = [Step(table.name, partial(refresh, table)) for table in SOURCE_TABLES]
-    return audited_load(silver, steps, f"bronze as of {as_of or 'today'} ({mode})", resume)
+    steps = [
+        Step(table.name, partial(refresh, table), warehouse.bronze.versions(table.name))
+        for table in SOURCE_TABLES
+    ]
+    source = f"bronze as of {as_of or 'today'} ({mode}, {measures})"
+    return audited_load(silver, steps, source, resume)
 
 
 def refresh_table(
@@ -54,20 +85,40 @@ def refresh_table(
     as_of: date | None = None,
     *,
     mode: Mode = Mode.EXACT,
+    measures: Measures = Measures.WHOLE,
     strict: bool = False,
 ) -> Counts:
-    """Replace one silver table with the cleansed rows of ``raw``."""
+    """Replace one silver table with the cleansed rows of ``raw``, and note the rules on it."""
     if differences := schema_differences(raw, table.bronze):
         raise StepFailed("schema_mismatch", f"{table.name}: {'; '.join(differences)}")
     if strict:
-        _require_readable_numbers(table, raw)
-    cleansed = clean_table(table, raw.select(*table.bronze.names), as_of, mode=mode)
-    return counted_write(cleansed, partial(silver.full_refresh, table.name))
+        _require_readable_numbers(table, raw, measures)
+    rules = {"mode": mode, "measures": measures}
+    rows = silver_rows(table, raw.select(*table.bronze.names), as_of, **rules)
+    write = partial(silver.full_refresh, table.name, **rules)
+    return counted_write(rows, write, table.silver.names)
+
+
+def silver_rows(
+    table: SourceTable,
+    raw: DataFrame,
+    as_of: date | None = None,
+    *,
+    mode: Mode = Mode.EXACT,
+    measures: Measures = Measures.WHOLE,
+) -> DataFrame:
+    """The cleansed rows as they are stored, with the table's :data:`BOOKKEEPING` columns."""
+    received, no_day = F.struct(*table.bronze.names), F.lit(None).cast("date")
+    values = {"raw": received, "extract_dt": no_day, "first_extract_dt": no_day}
+    added = {name: values[name] for name in BOOKKEEPING[table] if name not in raw.columns}
+    return clean_table(table, raw.withColumns(added), as_of, mode=mode, measures=measures)
 
 
-def _require_readable_numbers(table: SourceTable, raw: DataFrame) -> None:
+def _require_readable_numbers(table: SourceTable, raw: DataFrame, measures: Measures) -> None:
+    has_decimals = table is SALES and Measures(measures) is Measures.DECIMAL
+    read = decimal_number if has_decimals else whole_number
     unreadable = [
-        f"{column.name} IS NOT NULL AND {whole_number(column.name)} IS NULL"
+        f"{column.name} IS NOT NULL AND {read(column.name)} IS NULL"
         for column in table.bronze
         if column.dataType == TEXT and table.silver[column.name].dataType == BIGINT
     ]

@@ -9,6 +9,22 @@ from cupel.operators.checks import drop_null_keys, drop_null_results
 from cupel.operators.joins import Lookup, lookup, lookup_all
 from cupel.operators.shaping import union_all
 from cupel.operators.versions import latest_per_key
+from cupel.schemas import SALES
+
+FACT_COLUMNS = (
+    "order_number",
+    "product_number",
+    "product_id",
+    "customer_id",
+    "order_date",
+    "ship_date",
+    "due_date",
+    "amount",
+    "quantity",
+    "price",
+    "customer_found",
+    "product_found",
+)
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -80,31 +96,38 @@ def sales_lines(sales: DataFrame) -> DataFrame:
         "sls_sales AS amount",
         "sls_quantity AS quantity",
         "sls_price AS price",
+        *(name for name in sales.columns if name not in SALES.silver.names),
     )
 
 
+class Links:
+    """What the two dimensions add to a sales line. That may include ``customer_key``."""
+
+    def __init__(self, customers: DataFrame, products: DataFrame) -> None:
+        surrogate = [name for name in customers.columns if name == "customer_key"]
+        self._columns = ["product_id", "customer_found", "product_found", *surrogate]
+        known_customers = customers.selectExpr("customer_id", *surrogate, "true AS customer_found")
+        known_products = products.select("product_number", "product_id")
+        self._tables = (
+            Lookup(known_customers, "customer_id"),
+            Lookup(known_products.withColumn("product_found", F.lit(True)), "product_number"),
+        )
+
+    def link(self, lines: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Every line once, with the :data:`FACT_COLUMNS` first."""
+        linked = lookup_all(lines, self._tables, like).fillna(False)
+        return linked.select(*FACT_COLUMNS, *(c for c in linked.columns if c not in FACT_COLUMNS))
+
+    def outdated(self, fact: DataFrame) -> DataFrame:
+        """The rows of a fact table that the dimensions would now link differently."""
+        links = F.struct(*self._columns)
+        unlinked = fact.withColumn("_stored", links).drop(*self._columns)
+        return self.link(unlinked).where(links != F.col("_stored")).drop("_stored")
+
+
 def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every sales line once, marked with whether each dimension knows its key."""
-    known_customers = customers.select("customer_id", F.lit(True).alias("customer_found"))
-    known_products = products.select(
-        "product_number", "product_id", F.lit(True).alias("product_found")
-    )
-    dimensions = Lookup(known_customers, "customer_id"), Lookup(known_products, "product_number")
-    linked = lookup_all(lines, dimensions)
-    return linked.select(
-        "order_number",
-        "product_number",
-        "product_id",
-        "customer_id",
-        "order_date",
-        "ship_date",
-        "due_date",
-        "amount",
-        "quantity",
-        "price",
-        "customer_found",
-        "product_found",
-    ).fillna(False)
+    return Links(customers, products).link(lines)
 
 
 def dated(lines: DataFrame, *keys: str) -> DataFrame:

@@ -18,18 +18,20 @@ from cupel.sources.warehouse import Warehouse
 class Views:
     """Readers of the bronze and silver tables, and the gold tables that follow from them.
 
-    Gold takes countries and maintenance flags from bronze under the corrected rules, whichever
-    mode silver was loaded in, because the exact rules lose information that reports need.
+    Gold reads countries and maintenance flags under the corrected rules, whichever mode silver was
+    loaded in, because the exact rules lose information that reports need. ``received`` supplies
+    the rows that those two silver tables were made from.
     """
 
     bronze: TableReader
     silver: TableReader
+    received: TableReader
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> "Views":
         """Views that cleanse the raw Parquet tables in ``folder`` as they are read."""
         bronze = RawTables(spark, folder).bronze
-        return cls(bronze, lambda table: clean_table(table, bronze(table), as_of))
+        return cls(bronze, lambda table: clean_table(table, bronze(table), as_of), bronze)
 
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> "Views":
@@ -37,11 +39,12 @@ class Views:
         return cls(
             lambda table: warehouse.bronze.scan(table.name, table.bronze.names),
             lambda table: warehouse.silver.scan(table.name, table.silver.names),
+            lambda table: warehouse.silver.scan(table.name, ["raw.*"]),
         )
 
     def dim_customers(self) -> DataFrame:
         """The customer dimension."""
-        locations = clean_locations(self.bronze(LOCATIONS), mode=Mode.CORRECTED)
+        locations = clean_locations(self.received(LOCATIONS), mode=Mode.CORRECTED)
         return star.dim_customers(self.silver(CUSTOMERS), self.silver(DEMOGRAPHICS), locations)
 
     def customer_ids(self) -> DataFrame:
@@ -50,7 +53,7 @@ class Views:
 
     def dim_products(self) -> DataFrame:
         """The product dimension."""
-        categories = clean_categories(self.bronze(CATEGORIES), mode=Mode.CORRECTED)
+        categories = clean_categories(self.received(CATEGORIES), mode=Mode.CORRECTED)
         return star.dim_products(self.silver(PRODUCTS), categories)
 
     def sales_lines(self) -> DataFrame:

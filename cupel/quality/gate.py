@@ -1,6 +1,6 @@
 """The suite of checks that either layer has to pass, with one scan of each table."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from cupel.functions.measures import day_or_today, total
 from cupel.functions.text import has_leading_space, unpadded_length
-from cupel.operators.shaping import labelled, union_all
+from cupel.operators.checks import find_key_violations
+from cupel.operators.joins import lookup
+from cupel.operators.shaping import labelled, row_text, union_all
 from cupel.plans.rules import EARLIEST_BIRTH_DATE, parse_sales
 from cupel.plans.silver import TableReader
 from cupel.quality.text import TRIMMED_COLUMNS
@@ -24,6 +26,17 @@ from cupel.schemas import (
 from cupel.sources.warehouse import Layer
 
 REPORT_TABLE = "check_report"
+FINDINGS_TABLE = "check_findings"
+
+RULES = (
+    "null_key",
+    "repeated_key",
+    "untrimmed",
+    "date_range",
+    "key_length",
+    "date_order",
+    "amount",
+)
 
 # A location id has a hyphen until it is cleansed.
 LOCATION_ID_LENGTH = {"bronze": 11, "silver": 10}
@@ -44,31 +57,81 @@ def run_quality_gate(
     return layer.scan(REPORT_TABLE)
 
 
+def store_failed_rows(
+    layer: Layer, rule: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Store and return the layer's rows that fail a rule, once for each rule and column they fail.
+
+    They replace the layer's earlier findings. With ``rule``, only that one is checked and replaced.
+    """
+    if rule not in (None, *RULES):
+        raise ValueError(f"The rule must be one of {', '.join(RULES)}, not {rule}")
+    rules = [rule] if rule else RULES
+    found = failed_rows(layer.name, lambda table: layer.scan(table.name), rules, as_of)
+    layer.ensure_table(FINDINGS_TABLE, found.schema, ["rule"])
+    layer.drop_partitions(FINDINGS_TABLE, [{"rule": name} for name in rules])
+    layer.append(FINDINGS_TABLE, found)
+    return layer.scan(FINDINGS_TABLE, found.columns).where(F.col("rule").isin(*rules))
+
+
 def check_layer(layer: str, read: TableReader, as_of: date | None = None) -> DataFrame:
     """One row per rule and column, with the rows checked and failed and whether it ``passed``."""
-    if layer not in LOCATION_ID_LENGTH:
-        raise ValueError(f"Only bronze and silver can be checked, not {layer}")
-    sales = parse_sales(read(SALES)) if layer == "bronze" else read(SALES)
-    sales_rules = {
-        ("date_order", "sls_order_dt"): F.expr("sls_order_dt > least(sls_ship_dt, sls_due_dt)"),
-        ("amount", "sls_sales"): F.expr("sls_sales != sls_quantity * sls_price"),
-    }
-    reversed_validity = F.col("prd_end_dt") < F.col("prd_start_dt")
-    implausible_birth = ~F.col("bdate").between(EARLIEST_BIRTH_DATE, day_or_today(as_of))
-    wrong_length = unpadded_length("cid") != LOCATION_ID_LENGTH[layer]
     results = union_all(
-        [
-            _check_customers(read(CUSTOMERS)),
-            _check(read(PRODUCTS), {("date_order", "prd_end_dt"): reversed_validity}),
-            _check(sales, sales_rules),
-            _check(read(DEMOGRAPHICS), {("date_range", "bdate"): implausible_birth}),
-            _check(read(LOCATIONS), {("key_length", "cid"): wrong_length}),
-            _check(read(CATEGORIES), _untrimmed(CATEGORIES)),
-        ]
+        _check_customers(read(table))
+        if table is CUSTOMERS
+        else _check(_typed(layer, table, read(table)), failures)
+        for table, failures in _row_rules(layer, as_of).items()
     )
     return labelled(results, layer=layer).withColumn("passed", F.col("rows_failed") == 0)
 
 
+def failed_rows(
+    layer: str, read: TableReader, rules: Collection[str] = RULES, as_of: date | None = None
+) -> DataFrame:
+    """The ``row_text`` behind each failure that :func:`check_layer` counts for those rules."""
+    found = []
+    for table, failures in _row_rules(layer, as_of).items():
+        names = (table.bronze if layer == "bronze" else table.silver).names
+        rows = read(table).withColumn("row_text", row_text(names, "|", null="NULL"))
+        if table is CUSTOMERS and "repeated_key" in rules:
+            repeats = find_key_violations(rows, ["cst_id"])
+            rows = lookup(rows, repeats, "cst_id", counted_by="row_count")
+            failures = {**failures, ("repeated_key", "cst_id"): F.isnotnull("row_count")}
+        checks = [
+            F.when(fails, F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name")))
+            for (rule, name), fails in failures.items()
+            if rule in rules
+        ]
+        if checks:
+            failed = F.inline(F.array_compact(F.array(*checks)))
+            listed = _typed(layer, table, rows).select(failed, "row_text")
+            found.append(labelled(listed, layer=layer, table_name=table.name))
+    return union_all(found).select("layer", "rule", "table_name", "column_name", "row_text")
+
+
+def _row_rules(layer: str, as_of: date | None) -> dict[SourceTable, Failures]:
+    """Every rule that a row fails by itself."""
+    if layer not in LOCATION_ID_LENGTH:
+        raise ValueError(f"Only bronze and silver can be checked, not {layer}")
+    implausible_birth = ~F.col("bdate").between(EARLIEST_BIRTH_DATE, day_or_today(as_of))
+    ordered_late = F.expr("sls_order_dt > least(sls_ship_dt, sls_due_dt)")
+    return {
+        CUSTOMERS: {("null_key", "cst_id"): F.isnull("cst_id"), **_untrimmed(CUSTOMERS)},
+        PRODUCTS: {("date_order", "prd_end_dt"): F.col("prd_end_dt") < F.col("prd_start_dt")},
+        SALES: {
+            ("date_order", "sls_order_dt"): ordered_late,
+            ("amount", "sls_sales"): F.expr("sls_sales != round(sls_quantity * sls_price, 2)"),
+        },
+        DEMOGRAPHICS: {("date_range", "bdate"): implausible_birth},
+        LOCATIONS: {("key_length", "cid"): unpadded_length("cid") != LOCATION_ID_LENGTH[layer]},
+        CATEGORIES: _untrimmed(CATEGORIES),
+    }
+
+
+def _typed(layer: str, table: SourceTable, rows: DataFrame) -> DataFrame:
+    return parse_sales(rows) if layer == "bronze" and table is SALES else rows
+
+
 def _untrimmed(table: SourceTable) -> Failures:
     return {("untrimmed", name): has_leading_space(name) for name in TRIMMED_COLUMNS[table]}
 

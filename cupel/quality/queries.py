@@ -10,6 +10,7 @@ from cupel.conventions import REPORTING_DATE
 from cupel.operators import checks, profiling
 from cupel.operators.shaping import labelled, union_all
 from cupel.plans.rules import EARLIEST_BIRTH_DATE, newest_customer_records
+from cupel.plans.silver import load_silver
 from cupel.plans.views import Views
 from cupel.quality import (
     deliveries,
@@ -48,9 +49,20 @@ def quality_gate(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAT
     return union_all(in_parallel(spark, [before, after]))
 
 
+def warehouse_failed_rows(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The whole rows behind every rule that the stored bronze and silver layers fail."""
+    warehouse = _with_stored_bronze(spark, data_dir, SOURCE_TABLES)
+    load_silver(warehouse, as_of)
+    layers = warehouse.bronze, warehouse.silver
+    findings = [partial(gate.store_failed_rows, layer, as_of=as_of) for layer in layers]
+    return union_all(in_parallel(spark, findings))
+
+
 def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw customer records as they are, for a first look."""
-    return RawTables(spark, data_dir).bronze(CUSTOMERS)
+    """The raw customer records as the bronze layer holds them, for a first look."""
+    return _with_stored_bronze(spark, data_dir, [CUSTOMERS]).bronze.scan(CUSTOMERS.name)
 
 
 def check_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,3 +336,11 @@ def _for_all_tables(
     spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     return _for_tables(spark, data_dir, SOURCE_TABLES, lambda _, rows: profile(rows))
+
+
+def _with_stored_bronze(
+    spark: SparkSession, data_dir: str, tables: Iterable[SourceTable]
+) -> Warehouse:
+    warehouse, read = Warehouse.scratch(spark), RawTables(spark, data_dir).bronze
+    in_parallel(spark, [partial(warehouse.bronze.full_refresh, t.name, read(t)) for t in tables])
+    return warehouse

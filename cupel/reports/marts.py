@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cupel.plans.audit import Counts, Step, audited_load, counted_write
-from cupel.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
+from cupel.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_TABLES
 from cupel.reports import baskets, customers, products, sales
 from cupel.schemas import PRODUCTS
 from cupel.sources.warehouse import Warehouse
@@ -62,5 +62,6 @@ def load_marts(
         star = Star(*stored, warehouse.silver.scan(PRODUCTS.name), as_of)
         return counted_write(MARTS[name](star), partial(gold.publish, name))
 
-    steps = [Step(name, partial(publish, name)) for name in names]
+    inputs = f"{gold.versions(*GOLD_TABLES)} {warehouse.silver.versions(PRODUCTS.name)}"
+    steps = [Step(name, partial(publish, name), inputs) for name in names]
     return audited_load(gold, steps, f"star schema as of {as_of or 'today'}", resume)

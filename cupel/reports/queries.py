@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.conventions import REPORTING_DATE
+from cupel.plans.silver import refresh_table
 from cupel.plans.views import Views
-from cupel.reports import baskets, customers, estimates, products, sales
-from cupel.schemas import PRODUCTS
+from cupel.reports import baskets, customers, estimates, products, restatements, sales
+from cupel.schemas import PRODUCTS, SALES
+from cupel.sources.tables import RawTables
 from cupel.sources.warehouse import Warehouse
 
 
@@ -83,6 +85,15 @@ def sales_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_trend(Views.of_folder(spark, data_dir).sales_lines())
 
 
+def sales_monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each daily extract changed the stored totals of months that were already reported."""
+    warehouse, raw = Warehouse.scratch(spark), RawTables(spark, data_dir)
+    refresh_table(warehouse.silver, SALES, raw.bronze(SALES))
+    restatements.start_monthly_totals(warehouse)
+    restatements.post_extracts(warehouse, raw.daily_extracts(SALES))
+    return warehouse.gold.scan(restatements.RESTATEMENTS)
+
+
 def sales_daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily sales smoothed over 7 and 28 days, with the year to date."""
     views = Views.of_folder(spark, data_dir)

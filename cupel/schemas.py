@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -17,6 +18,7 @@ TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
 DATE = DateType()
+DECIMAL = DecimalType(21, 2)
 
 DEFAULT_TEXT_WIDTH = 50
 
@@ -128,3 +130,6 @@ SOURCE_TABLES = (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES
 
 # The archive of delivered CSV files, one row per line.
 ARCHIVED_LINES = columns(delivery_no=INT, file_name=TEXT, line_no=BIGINT, line_text=TEXT)
+
+# New versions of single lines, which the sender returns in numbered batches.
+CORRECTED_LINES = extended(ARCHIVED_LINES, batch_no=INT)

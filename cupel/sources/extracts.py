@@ -5,10 +5,11 @@ every comma and bound by position, and quotes are data. Lines are therefore read
 to the declared schema with column expressions, which also lets each bad line state its fault.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -17,6 +18,10 @@ from cupel.functions.columns import evaluated_once
 from cupel.functions.parsing import ID_DIGITS, iso_date, whole_number
 from cupel.functions.sql import case, compiled_apart, literal, record
 from cupel.schemas import DATE, TEXT, SourceTable
+from cupel.sources.tables import first_file
+
+# Where the lines go that no table takes.
+REJECTED, SKIPPED = "rejected", "skipped"
 
 _IS_HEADER = "line_no <=> 1"
 _IS_BLANK = "trim(LEADING ' ' || chr(13) FROM line_text) = ''"
@@ -37,32 +42,48 @@ def read_extract(
     In exact mode the CR of a CRLF file stays in a last text column. Corrected mode takes it as
     part of the line ending.
     """
-    lines = read_lines(spark, source_root, table.file_name)
-    if Mode(mode) is Mode.CORRECTED:
-        lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-    return judge_lines(lines, [table])
+    return judge_lines(read_lines(spark, source_root, table.file_name, mode=mode), [table])
 
 
-def read_lines(spark: SparkSession, source_root: str, file_name: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, source_root: str, file_name: str, *, mode: Mode = Mode.EXACT
+) -> DataFrame:
     """The ``line_text`` of each line after a file's header, with ``file_name`` and ``path``.
 
     The file may also be a folder of its consecutive pieces, of which the first by name starts
-    with the header. Files are read in parallel splits, so ``line_no`` is not known and is null.
+    with the header. Files are read in parallel splits, so ``line_no`` is null until
+    :func:`with_line_numbers` derives it from ``split_start`` and ``row_id``.
     """
     reader = spark.read.schema("line_text string").option("lineSep", "\n")
     found = reader.text(_locate(spark, source_root, file_name), recursiveFileLookup=True)
-    first, *others = sorted(found.inputFiles())
+    first, n_files = first_file(found)
     in_first = f"endswith(_metadata.file_path, {literal(urlsplit(first).path)})"
+    is_corrected = Mode(mode) is Mode.CORRECTED
     values = (
         f"{literal(file_name)} AS file_name",
         "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS row_id",
         "bigint(NULL) AS line_no",
-        "line_text",
+        r"regexp_replace(line_text, r'\r\z', '') AS line_text" if is_corrected else "line_text",
     )
     # The first piece has a scan of its own, so that its first line is the first row of a task.
     opens_file = f"_metadata.file_block_start = 0 AND {_ROW_IN_TASK} = 0"
-    lines = found.where(in_first).where(f"NOT ({opens_file})").selectExpr(*values)
-    return lines.union(found.where(f"NOT {in_first}").selectExpr(*values)) if others else lines
+    lines = found.where(in_first).where(f"NOT ({opens_file})").selectExpr(*values, "1 AS headers")
+    later = found.where(f"NOT {in_first}").selectExpr(*values, "0 AS headers")
+    return lines.union(later) if n_files > 1 else lines
+
+
+def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Set ``line_no``, within ``path``, for some of the stored ``lines`` of :func:`read_lines`."""
+    split = ["path", "split_start"]
+    so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+        .select(*split, (so_far - F.col("last_id")).alias("shift"))
+    )
+    return chosen.join(shifts, split).withColumn("line_no", F.expr("row_id + shift + headers"))
 
 
 def is_header() -> Column:
@@ -85,7 +106,9 @@ def belongs_to(tables: Sequence[SourceTable]) -> Column:
     return F.expr(" OR ".join(map(_is_from, tables)))
 
 
-def judge_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, tables: Sequence[SourceTable], with_skipped: bool = False
+) -> DataFrame:
     """The data lines of those tables' files, with their fields and their ``fault``, if any."""
     faults = {
         f"fault_in_{table.name}": F.expr(compiled_apart(case([(_is_from(table), _fault(table))])))
@@ -94,7 +117,7 @@ def judge_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     positions = range(max(len(table.bronze) for table in tables))
     fields = (f"get(fields, {position}) AS field_{position}" for position in positions)
     return (
-        lines.where(belongs_to(tables) & ~is_skipped())
+        lines.where(belongs_to(tables) & (~is_skipped() | with_skipped))
         .withColumn("fields", evaluated_once(F.split("line_text", ",")))
         .selectExpr("* EXCEPT (fields)", "size(fields) AS field_count", *fields)
         .withColumns(faults)
@@ -119,6 +142,33 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where("fault IS NOT NULL").select("*", "fault.*").drop(*fields, "fault")
 
 
+def routed_lines(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """Every line of those tables' files with its ``target``: its table, rejected or skipped.
+
+    An accepted line fills the typed columns of its table. The others keep their ``line_text``, with
+    ``reason`` and ``column_name`` as in :func:`rejected_lines`.
+    """
+    to_table = [(_is_from(table), literal(table.name)) for table in tables]
+    unfit = [(f"{_IS_HEADER} OR {_IS_BLANK}", SKIPPED), ("fault IS NOT NULL", REJECTED)]
+    target = case([*((condition, literal(name)) for condition, name in unfit), *to_table])
+
+    values = defaultdict(list)
+    for table in tables:
+        for field, column in _bound(table):
+            values[column.name].append((f"target = {literal(table.name)}", _typed(field, column)))
+    values["line_text"] = [(f"target IN ({literal(REJECTED)}, {literal(SKIPPED)})", "line_text")]
+    return (
+        judge_lines(lines, tables, with_skipped=True)
+        .withColumn("target", F.expr(target))
+        .selectExpr(
+            *(name for name in lines.columns if name != "line_text"),
+            *(f"{case(cases)} AS {name}" for name, cases in values.items()),
+            "fault.*",
+            "target",
+        )
+    )
+
+
 def _locate(spark: SparkSession, source_root: str, file_name: str) -> str:
     """Find a file under its own name, or as a partitioned write names it."""
     for name in (file_name, f"file_name={file_name}"):

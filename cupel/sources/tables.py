@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.schemas import (
     ARCHIVED_LINES,
+    CORRECTED_LINES,
     CUSTOMERS,
     DATE,
     PRODUCTS,
@@ -16,6 +17,7 @@ from cupel.schemas import (
 )
 
 ARCHIVE = "extract_lines"
+CORRECTIONS = "extract_corrections"
 DAILY_EXTRACTS = {
     CUSTOMERS: "crm_cust_updates",
     PRODUCTS: "crm_prd_updates",
@@ -25,9 +27,19 @@ RAW_SCHEMAS = {
     **{table.name: table.bronze for table in SOURCE_TABLES},
     **{name: extended(table.bronze, extract_dt=DATE) for table, name in DAILY_EXTRACTS.items()},
     ARCHIVE: ARCHIVED_LINES,
+    CORRECTIONS: CORRECTED_LINES,
 }
 
 
+def first_file(df: DataFrame) -> tuple[str | None, int]:
+    """The first by name of the files that ``df`` reads, and their number, without fetching all."""
+    jvm = df.sparkSession._jvm
+    files = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(
+        jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles())
+    )
+    return (None if files.isEmpty() else jvm.java.util.Collections.min(files)), files.size()
+
+
 @dataclass(frozen=True)
 class RawTables:
     """A folder in which each table is a Parquet file or folder named ``<table>.parquet``."""
@@ -55,5 +67,9 @@ class RawTables:
         """Every line of every delivered CSV file."""
         return self._read(ARCHIVE)
 
+    def corrections(self) -> DataFrame:
+        """The sender's new versions of single lines."""
+        return self._read(CORRECTIONS)
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))

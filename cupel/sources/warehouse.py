@@ -1,25 +1,34 @@
 """The stored warehouse: three catalog databases of managed Parquet tables.
 
-Tables are addressed by name only. The catalog owns their files and is alone in removing them.
+Tables are addressed by name only. The catalog owns their files and is alone in removing them. A
+merge leaves those files alone: it adds a partition to ``<table>__changes``, and one table property
+says how many of these changes count.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.sql import literal, quoted
 from cupel.schemas import SOURCE_TABLES
+from cupel.sources.changes import CHANGE_NO, as_change, with_changes
 from cupel.sources.scratch import new_folder
 
 Partition = Mapping[str, int | str]
 
 LAYERS = ("bronze", "silver", "gold")
 
+# The partition column of tables that grow batch by batch.
+BATCH_COLUMN = "batch_id"
+
 _STAGED_SUFFIX = "__staged"
+_CHANGES_SUFFIX = "__changes"
+_PROPERTY_PREFIX = "cupel."
+_OWN_PROPERTIES = {"version", "merged_by", "changes"}
 _STORAGE = """USING parquet OPTIONS (
     partitionOverwriteMode 'dynamic',
     mapreduce.fileoutputcommitter.marksuccessfuljobs 'false'
@@ -40,9 +49,13 @@ class Layer:
         location = f"LOCATION {literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {location}")
 
-    def drop(self) -> None:
-        """Drop the database with all its tables, if it exists."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS {quoted(self.database)} CASCADE")
+    def drop(self, sparing: Collection[str] = ()) -> None:
+        """Drop the database with all its tables, or only the others if it has one to spare."""
+        if any(map(self.has_table, sparing)):
+            for table in set(self.tables()).difference(sparing):
+                self._drop_table(table)
+        else:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {quoted(self.database)} CASCADE")
 
     def tables(self) -> list[str]:
         """The names of the layer's tables."""
@@ -56,17 +69,34 @@ class Layer:
         return self.spark.catalog.tableExists(self._qualified(table))
 
     def scan(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows that the table holds now, whichever session wrote them."""
-        self.spark.catalog.refreshTable(self._qualified(table))
-        rows = self.spark.table(self._qualified(table))
+        """The rows that the table holds now, changes included, whichever session wrote them."""
+        rows = self._written(table)
+        if count := self.change_count(table):
+            rows = self._changed(table, self.properties(table)["merged_by"].split(","), count)
         return rows if columns is None else rows.select(*columns)
 
+    def properties(self, table: str) -> dict[str, str]:
+        """What was noted about the table when it was defined or changed."""
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table)}").collect()
+        ours = (row for row in listed if row.key.startswith(_PROPERTY_PREFIX))
+        return {row.key.removeprefix(_PROPERTY_PREFIX): row.value for row in ours}
+
+    def change_count(self, table: str) -> int:
+        """How many changes have been committed since the table was last written as a whole."""
+        has_changes = self.has_table(table + _CHANGES_SUFFIX)
+        return int(self.properties(table).get("changes", 0)) if has_changes else 0
+
+    def versions(self, *tables: str) -> str:
+        """A text that differs whenever one of the tables has been replaced or changed."""
+        noted = (self.properties(table) if self.has_table(table) else {} for table in tables)
+        return " ".join(f"{one.get('version')}+{one.get('changes', 0)}" for one in noted)
+
     def row_count(self, table: str) -> int:
         """The number of stored rows; a table that does not exist has none."""
         return self.scan(table).count() if self.has_table(table) else 0
 
     def ensure_table(
-        self, table: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, table: str, schema: StructType, partition_by: Sequence[str] = (), **properties: str
     ) -> None:
         """Create the table empty unless it exists.
 
@@ -82,14 +112,15 @@ class Layer:
         ddl = f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({columns}) {_STORAGE}"
         if partition_by:
             ddl += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
-        self.spark.sql(ddl)
+        self.spark.sql(f"{ddl} {_properties(**properties, version=uuid4().hex)}")
 
     def define_table(
-        self, table: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, table: str, schema: StructType, partition_by: Sequence[str] = (), **properties: str
     ) -> None:
         """Create the table empty, in place of any table with that name."""
         self._drop_table(table)
-        self.ensure_table(table, schema, partition_by)
+        self._drop_table(table + _CHANGES_SUFFIX)
+        self.ensure_table(table, schema, partition_by, **properties)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by name."""
@@ -104,31 +135,71 @@ class Layer:
 
     def drop_partitions(self, table: str, partitions: Sequence[Partition]) -> None:
         """Drop those of the partitions that exist."""
-        specs = [
-            ", ".join(f"{quoted(name)} = {literal(value)}" for name, value in values.items())
-            for values in partitions
-        ]
-        if specs:
-            listed = ", ".join(f"PARTITION ({spec})" for spec in specs)
+        if listed := ", ".join(map(_partition, partitions)):
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {listed}")
 
-    def full_refresh(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def new_folder(self, purpose: str) -> str:
+        """An unused folder inside the database, for files that a table is to :meth:`take_over`."""
+        self.create()
+        location = self.spark.catalog.getDatabase(self.database).locationUri
+        return f"{location}/{purpose}-{uuid4().hex}"
+
+    def take_over(self, table: str, folder: str, partition: Partition | None = None) -> None:
+        """Make the Parquet files in ``folder`` the rows of an empty table, or of one partition."""
+        action = f"ADD {_partition(partition)}" if partition else "SET"
+        self.drop_partitions(table, [partition] if partition else [])
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} {action} LOCATION {literal(folder)}")
+
+    def replace_keys(
+        self,
+        table: str,
+        keys: Sequence[str],
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the stored rows with their ``keys`` or those in ``removed``.
+
+        Only the change is written. It takes effect in one step, after ``verify`` has inspected the
+        table as it would then be. If anything fails before that, the next change takes its place.
+        """
+        number, changes = self.change_count(table) + 1, table + _CHANGES_SUFFIX
+        change = as_change(number, rows.select(*self._columns(table)), removed)
+        self.ensure_table(changes, change.schema, [CHANGE_NO])
+        self.drop_partitions(changes, [{CHANGE_NO: number}])
+        self.append(changes, change)
+        if verify is not None:
+            verify(self._changed(table, keys, number))
+        if not self._written(changes).where(F.col(CHANGE_NO) == number).isEmpty():
+            committed = _properties(merged_by=",".join(keys), changes=number)
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET {committed}")
+
+    def compact(self) -> None:
+        """Write every changed table anew as a whole, so that reading it needs no join."""
+        changed = (name for name in self.tables() if name.endswith(_CHANGES_SUFFIX))
+        for table in (name.removesuffix(_CHANGES_SUFFIX) for name in changed):
+            self.finish_publishing(table)
+            described = self.spark.catalog.listColumns(self._qualified(table))
+            partition_by = [column.name for column in described if column.isPartition]
+            noted = self.properties(table)
+            kept = {name: noted[name] for name in noted.keys() - _OWN_PROPERTIES}
+            rows = self.scan(table).hint("rebalance", *partition_by)
+            self.publish(table, rows, partition_by=partition_by, **kept)
+
+    def full_refresh(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **properties: str
+    ) -> None:
         """Empty the table and fill it with ``rows``. If the write fails, the table stays empty."""
-        self.define_table(table, rows.schema, partition_by)
+        self.define_table(table, rows.schema, partition_by, **properties)
         self.append(table, rows)
 
-    @contextmanager
-    def refilling(self, table: str, schema: StructType) -> Iterator[None]:
-        """Empty the table for a block that fills it, and empty it again if the block fails."""
-        self.define_table(table, schema)
-        try:
-            yield
-        except Exception:
-            self.define_table(table, schema)
-            raise
-
     def publish(
-        self, table: str, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+        partition_by: Sequence[str] = (),
+        **properties: str,
     ) -> None:
         """Write ``rows`` beside the table, let ``verify`` inspect them, then swap them in.
 
@@ -139,7 +210,7 @@ class Layer:
         staged = table + _STAGED_SUFFIX
         self.ensure_table(table, rows.schema)
         try:
-            self.full_refresh(staged, rows)
+            self.full_refresh(staged, rows, partition_by, **properties)
             if verify is not None:
                 verify(self.scan(staged))
         except Exception:
@@ -152,10 +223,19 @@ class Layer:
         """Complete a swap that stopped between dropping the old table and renaming the new one."""
         staged = table + _STAGED_SUFFIX
         if self.has_table(staged) and not self.has_table(table):
+            self._drop_table(table + _CHANGES_SUFFIX)
             self.spark.sql(
                 f"ALTER TABLE {self._qualified(staged)} RENAME TO {self._qualified(table)}"
             )
 
+    def _written(self, table: str) -> DataFrame:
+        self.spark.catalog.refreshTable(self._qualified(table))
+        return self.spark.table(self._qualified(table))
+
+    def _changed(self, table: str, keys: Sequence[str], count: int) -> DataFrame:
+        changes = self._written(table + _CHANGES_SUFFIX).where(F.col(CHANGE_NO) <= count)
+        return with_changes(self._written(table), changes, keys)
+
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         columns = self._columns(table)
         in_order = rows if rows.columns == columns else rows.selectExpr(*map(quoted, columns))
@@ -197,13 +277,23 @@ class Warehouse:
         """The layers in load order."""
         return self.bronze, self.silver, self.gold
 
-    def reset_layers(self) -> None:
+    def reset_layers(self, sparing: Collection[str] = ()) -> None:
         """Drop the layers with all they hold, recreate them and define the empty bronze tables.
 
-        This destroys data, so no layer's load calls it.
+        This destroys all but the tables named in ``sparing``, so no layer's load calls it.
         """
         for layer in self.layers:
-            layer.drop()
+            layer.drop(sparing)
             layer.create()
         for table in SOURCE_TABLES:
             self.bronze.define_table(table.name, table.bronze)
+
+
+def _partition(values: Partition) -> str:
+    listed = ", ".join(f"{quoted(name)} = {literal(value)}" for name, value in values.items())
+    return f"PARTITION ({listed})"
+
+
+def _properties(**values: int | str) -> str:
+    pairs = (f"{literal(_PROPERTY_PREFIX + name)} = {literal(v)}" for name, v in values.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"

@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cupel.plans.merge import DEFAULT_BUCKETS, bucket_of, replace_keys
+from cupel.operators.shaping import schema_differences
 from cupel.plans.rules import newest_customer_records, tidy_customer_records
 from cupel.schemas import CUSTOMERS
 from cupel.sources.warehouse import Layer
 
 
-def latest_customers(
-    records: DataFrame, layer: Layer, buckets: int = DEFAULT_BUCKETS
-) -> DataStreamWriter:
+def latest_customers(records: DataFrame, layer: Layer) -> DataStreamWriter:
     """Upsert each customer's newest record, cleansed, with the number of ``records_seen``.
 
     The state holds the best raw record of each customer, so a late one wins only if it ranks
     higher. A batch hands on the complete rows of the customers it touched, which makes storing
-    it twice harmless.
+    it twice harmless. The state knows no other records, so a table of the batch load is refused.
     """
     newest = newest_customer_records(records, count_as="records_seen")
-    customers = tidy_customer_records(newest).withColumn("bucket", bucket_of("cst_id", buckets))
-    layer.ensure_table(CUSTOMERS.name, customers.schema, ["bucket"])
+    customers = tidy_customer_records(newest)
+    layer.ensure_table(CUSTOMERS.name, customers.schema)
+    if differences := schema_differences(layer.scan(CUSTOMERS.name), customers.schema):
+        raise ValueError(f"{CUSTOMERS.name} is not this stream's table: {'; '.join(differences)}")
 
     def upsert(changed: DataFrame, _: int) -> None:
-        replace_keys(layer, CUSTOMERS.name, changed, "cst_id", "bucket")
+        layer.replace_keys(CUSTOMERS.name, ["cst_id"], changed)
 
     return customers.writeStream.outputMode("update").foreachBatch(upsert)

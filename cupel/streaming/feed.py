@@ -10,10 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cupel.sources.scratch import new_folder
+from cupel.sources.tables import first_file
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
-DEFAULT_FILES_PER_BATCH = 1000
+# A batch takes whole files up to this size, or a single larger one.
+DEFAULT_BATCH_BYTES = 16 << 30
+
+# A table of one file is replayed in this many pieces.
+_PIECES = 3
 
 # By default Spark passes over a file that is a week older than the newest one it has read.
 _ANY_AGE = "36500d"
@@ -23,11 +28,11 @@ def landed_rows(
     spark: SparkSession,
     folder: str,
     schema: StructType,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     names: str = "*",
 ) -> DataFrame:
     """A stream of the Parquet files that land in ``folder`` and match the glob ``names``."""
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": _ANY_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(folder, pathGlobFilter=names)
 
 
@@ -38,24 +43,26 @@ def catch_up(writer: DataStreamWriter, progress_folder: str) -> None:
 
 
 def backfill(
-    spark: SparkSession, path: str, schema: StructType, job: Job, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    job: Job,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> None:
-    """Run a streaming job over every row of the Parquet table at ``path``, in several batches.
+    """Run a streaming job over every row of the Parquet table at ``path``, in bounded batches.
 
     The job is first run on one file, so that a job that cannot work fails early. It then resumes
-    from its saved progress with all the others. The files are read where they lie; only a table
-    with fewer files than ``batches`` is first copied into smaller ones.
+    from its saved progress with all the others. The files are read where they lie. A stream cannot
+    divide a file, so a table that is a single one is first copied into pieces, one for each batch.
     """
     folder = new_folder(spark, "backfill")
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
-        path = f"{folder}/pieces"
-        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
+    first, n_files = first_file(table)
+    if n_files < 2:
+        path, batch_bytes = f"{folder}/pieces", 1
+        table.write.option("maxRecordsPerFile", ceil(table.count() / _PIECES)).parquet(path)
+        first, _ = first_file(spark.read.schema(schema).parquet(path))
 
-    first, *others = sorted(table.inputFiles())
     first_name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(first.rpartition("/")[2]))
-    files_per_batch = max(1, ceil(len(others) / max(1, batches - 1)))
     for names in (first_name, "*"):
-        rows = landed_rows(spark, path, schema, files_per_batch, names)
-        catch_up(job(rows), f"{folder}/progress")
+        catch_up(job(landed_rows(spark, path, schema, batch_bytes, names)), f"{folder}/progress")

@@ -7,44 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.operators.shaping import labelled, union_all
+from cupel.plans.routing import SKIPPED_LINES, STREAM_QUARANTINE, append_lines
 from cupel.schemas import SOURCE_TABLES
-from cupel.sources.extracts import (
-    accepted_rows,
-    belongs_to,
-    is_skipped,
-    judge_lines,
-    rejected_lines,
-)
-from cupel.sources.parallel import in_parallel
 from cupel.sources.warehouse import Layer
-from cupel.streaming.sinks import append_once
-
-STREAM_QUARANTINE = "stream_quarantine"
-SKIPPED_LINES = "skipped_lines"
 
 
 def ingest_lines(lines: DataFrame, layer: Layer) -> DataStreamWriter:
     """Append each line of a known file to its bronze table, the quarantine or the skipped lines.
 
     This is an alternative to the batch load: the tables keep all deliveries, told apart by
-    ``delivery_no``, and any number of lines may be rejected.
+    ``delivery_no``, and any number of lines may be rejected. A batch is read and judged once.
     """
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        targets = {
-            table.name: accepted_rows(judge_lines(batch, [table]), table, ["delivery_no"])
-            for table in SOURCE_TABLES
-        }
-        targets[STREAM_QUARANTINE] = rejected_lines(judge_lines(batch, SOURCE_TABLES))
-        targets[SKIPPED_LINES] = batch.where(is_skipped())
-        writes = [partial(append_once, layer, *target, batch_id) for target in targets.items()]
-        try:
-            in_parallel(layer.spark, writes)
-        finally:
-            batch.unpersist()
-
-    return lines.where(belongs_to(SOURCE_TABLES)).writeStream.foreachBatch(route)
+    return lines.writeStream.foreachBatch(partial(append_lines, layer))
 
 
 def ingest_summary(layer: Layer) -> DataFrame:

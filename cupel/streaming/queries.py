@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.plans.views import Views
 from cupel.schemas import CUSTOMERS, SALES
 from cupel.sources.tables import ARCHIVE, DAILY_EXTRACTS, RAW_SCHEMAS, RawTables
-from cupel.sources.warehouse import Warehouse
+from cupel.sources.warehouse import BATCH_COLUMN, Warehouse
 from cupel.streaming import sales
 from cupel.streaming.customers import latest_customers
 from cupel.streaming.feed import Job, backfill
 from cupel.streaming.ingest import ingest_lines, ingest_summary
-from cupel.streaming.sinks import BATCH_COLUMN
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cupel.sources.warehouse import Layer
-
-BATCH_COLUMN = "batch_id"
+from cupel.sources.warehouse import BATCH_COLUMN, Layer
 
 
 def append_once(layer: Layer, table: str, rows: DataFrame, batch_id: int) -> None:

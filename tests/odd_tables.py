@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from cupel.schemas import (
     ARCHIVED_LINES,
     CATEGORIES,
+    CORRECTED_LINES,
     CUSTOMERS,
     DATE,
     DEMOGRAPHICS,
@@ -33,7 +34,7 @@ UPDATES = {"crm_cust_updates": CUSTOMERS, "crm_prd_updates": PRODUCTS, "crm_sale
 SCHEMAS = (
     {table.name: table.bronze for table in SOURCE_TABLES}
     | {name: extended(table.bronze, extract_dt=DATE) for name, table in UPDATES.items()}
-    | {"extract_lines": ARCHIVED_LINES}
+    | {"extract_lines": ARCHIVED_LINES, "extract_corrections": CORRECTED_LINES}
 )
 
 _IDS = [None, -3, 0, 2**40, *range(1, 60)]
@@ -91,7 +92,7 @@ _ODD_LINES = ["", " \r", "\t", ",", "\ufeffKN-1,France\r"]
 
 
 def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
-    """Rows for all ten tables, drawn from short lists of values so that they collide often."""
+    """Rows for all tables, drawn from short lists of values so that they collide often."""
     draw = random.Random(seed)
     sizes = dict(zip(SOURCE_TABLES, (130, 70, 500, 130, 130, 14), strict=True))
     rows = {table.name: _rows(draw, table, size) for table, size in sizes.items()}
@@ -100,7 +101,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         new_keys = ["N1", "N2"] if table is SALES else [101, 102]
         changes += [(draw.choice(new_keys), *row[1:]) for row in changes[:6]]
         rows[name] = [(*row, date(2026, 1, draw.randint(1, 4))) for row in changes + changes[:9]]
-    return rows | {"extract_lines": _archive(draw)}
+    archive = _archive(draw)
+    return rows | {"extract_lines": archive, "extract_corrections": _corrections(draw, archive)}
 
 
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
@@ -110,7 +112,7 @@ def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
 
 
 def write_tables(folder: Path, rows: Mapping[str, list[tuple]]) -> str:
-    """Write all ten tables into the folder, empty where ``rows`` has none, and return its path."""
+    """Write all tables into the folder, empty where ``rows`` has none, and return its path."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
@@ -139,6 +141,17 @@ def _archive(draw: random.Random) -> list[tuple]:
     return archive
 
 
+def _corrections(draw: random.Random, archive: list[tuple]) -> list[tuple]:
+    """Up to three new versions of each line, sound or not: blank, bad, or another of its file."""
+    corrections = [(9, SALES.file_name, 2, "no such line", 1)]
+    for *line, _ in archive:
+        others = [text for _, file_name, _, text in archive if file_name == line[1]]
+        for _ in range(draw.randrange(4)):
+            text = draw.choice([" \r", "bad", *draw.choices(others, k=4)])
+            corrections.append((*line, text, draw.randint(1, 4)))
+    return corrections + corrections[::9]
+
+
 def _lines(draw: random.Random, table: SourceTable, damaged: int) -> list[str]:
     records = [
         ["" if value is None else str(value).replace("\n", "") for value in row]

@@ -28,6 +28,8 @@ def test_a_warehouse_is_built_layer_by_layer(spark, tmp_path, capsys):
     assert run("bronze", root, "--mode", "corrected", "--max-errors", "none", "--resume") == 0
     assert capsys.readouterr().out.count("kept") == 4
     assert run("check", "bronze") == 1
+    assert run("findings", "bronze", "--rule", "untrimmed") == 0
+    assert "1|KN01| Ann|Lee|M|NULL|2020-01-01" in capsys.readouterr().out
     assert run("silver", "--strict", "--as-of", "2026-01-01") == 0
     assert run("check", "silver") == 0
     assert run("gold") == 0
@@ -37,7 +39,8 @@ def test_a_warehouse_is_built_layer_by_layer(spark, tmp_path, capsys):
 
     extracts = write_tables(tmp_path / "extracts", {"crm_sales_updates": [(*LINE, date.max)]})
     assert run("merge", extracts) == 0
-    assert run("gold") == 0
+    assert run("update", extracts) == 0
+    assert run("compact") == 0
     assert run("keys") == 0
     assert gold.row_count("customer_keys") == 2
     assert run("marts", "--only", "sales_monthly_trend") == 0

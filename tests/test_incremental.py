@@ -1,5 +1,6 @@
-"""Merges give the same table in any order and when repeated, and rewrite only what they must."""
+"""Merges write only changes, and give the same table in any order, repeated or stopped."""
 
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -7,62 +8,183 @@ from pyspark.errors import PySparkException
 
 from cupel import crosscheck
 from cupel.plans import incremental
+from cupel.plans.audit import LoadFailed
+from cupel.plans.daily import flat_star, update_warehouse
+from cupel.plans.gold import FACT_SALES, load_gold
 from cupel.plans.keys import KEY_MAP, assign_customer_keys
-from cupel.schemas import CUSTOMERS, DATE, PRODUCTS, SALES, extended
+from cupel.plans.replay import OUTCOMES, replay_corrections, replay_report
+from cupel.plans.routing import append_lines
+from cupel.plans.silver import load_silver, refresh_table
+from cupel.reports.restatements import (
+    MONTHLY_TOTALS,
+    RESTATEMENTS,
+    post_extracts,
+    start_monthly_totals,
+)
+from cupel.schemas import (
+    ARCHIVED_LINES,
+    CORRECTED_LINES,
+    CUSTOMERS,
+    DATE,
+    DEMOGRAPHICS,
+    PRODUCTS,
+    SALES,
+    extended,
+)
 from cupel.sources.tables import RawTables
+from cupel.sources.warehouse import Layer
 from tests.compare import assert_matches_sql, bag
 from tests.odd_tables import write_tables
 
 MERGES = {
-    "silver_customers_upsert": (
-        CUSTOMERS,
-        incremental.start_customers,
-        incremental.upsert_customers,
-        ["extract_dt", "outcome"],
-    ),
-    "silver_products_merge": (PRODUCTS, incremental.start_products, incremental.merge_products, []),
-    "silver_sales_merge": (SALES, incremental.start_sales, incremental.merge_sales, ["extract_dt"]),
+    "silver_customers_upsert": (CUSTOMERS, incremental.upsert_customers, ["extract_dt", "outcome"]),
+    "silver_products_merge": (PRODUCTS, incremental.merge_products, []),
+    "silver_sales_merge": (SALES, incremental.merge_sales, ["extract_dt"]),
 }
+SALES_EXTRACT = extended(SALES.bronze, extract_dt=DATE)
+FIRST, SECOND, THIRD = (date(2026, 1, day) for day in (1, 2, 3))
+
+
+def _line(order: str | None, day: str, amount: int = 5, customer: int = 1) -> tuple:
+    return order, "P", customer, day, "0", "0", str(amount), "1", str(amount)
+
+
+def _files(layer: Layer, table: str) -> set[str]:
+    return set(layer.spark.table(f"{layer.database}.{table}").inputFiles())
+
+
+@contextmanager
+def _crash_before_commit(table: str):
+    """Expect a made-up crash just after a change to the table has been written."""
+    append = Layer.append
+
+    def crashing(layer, name, rows):
+        append(layer, name, rows)
+        if name == f"{table}__changes":
+            raise RuntimeError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Layer, "append", crashing)
+        with pytest.raises(RuntimeError, match="made-up crash") as raised:
+            yield raised
 
 
 @pytest.mark.parametrize("name", MERGES)
-def test_extracts_may_come_late_and_twice(spark, warehouse, odd_dir, name):
-    table, start, merge, extra = MERGES[name]
-    raw = RawTables(spark, odd_dir)
-    start(warehouse.silver, raw.bronze(table))
+def test_extracts_may_come_late_and_twice_and_be_stopped(spark, warehouse, odd_dir, name):
+    (table, merge, extra), silver, raw = MERGES[name], warehouse.silver, RawTables(spark, odd_dir)
+    refresh_table(silver, table, raw.bronze(table))
+    files, loaded = _files(silver, table.name), bag(silver.scan(table.name))
     earlier, later = incremental.extract_batches(raw.daily_extracts(table), 2)
-    for batch in (later, earlier, later):
-        merge(warehouse.silver, batch)
-    stored = warehouse.silver.scan(table.name, [*table.silver.names, *extra])
-    assert_matches_sql(stored, crosscheck.statement(name), odd_dir)
+    with _crash_before_commit(table.name):
+        merge(silver, earlier)
+    assert bag(silver.scan(table.name)) == loaded
 
-
-def _line(order: str, day: str) -> tuple:
-    return order, "P", 1, day, "0", "0", "5", "1", "5"
+    for batch in (later, earlier, later):
+        merge(silver, batch)
+    assert (_files(silver, table.name), silver.change_count(table.name)) == (files, 2)
+    stored = silver.scan(table.name)
+    if table is CUSTOMERS:
+        stored = stored.withColumn("outcome", incremental.upsert_outcome())
+    merged = stored.select(*table.silver.names, *extra)
+    assert_matches_sql(merged, crosscheck.statement(name), odd_dir)
 
 
-def test_a_restated_order_leaves_its_month_and_other_months_are_not_rewritten(frame, warehouse):
+def test_a_merge_writes_only_its_orders_and_compaction_keeps_the_rows(frame, warehouse):
     silver = warehouse.silver
-    history = frame([_line("W1", "20240105"), _line("W2", "20240205")], SALES.bronze)
-    incremental.start_sales(silver, history)
-    files = silver.scan(SALES.name).select("_metadata.file_path").collect()
-    (january,) = (file for file in files if "202401" in file[0])
-
-    restated = [(*_line("W2", "20240305"), date(2026, 1, 1))]
-    incremental.merge_sales(silver, frame(restated, extended(SALES.bronze, extract_dt=DATE)))
-    stored = silver.scan(SALES.name)
-    assert bag(stored.select("sls_ord_num", "order_month")) == bag([("W1", 202401), ("W2", 202403)])
-    assert january in stored.select("_metadata.file_path").collect()
-
-
-def test_a_later_run_builds_on_what_earlier_runs_merged(frame, warehouse, tmp_path):
-    warehouse.reset_layers()
-    warehouse.bronze.append(SALES.name, frame([_line("W1", "20240105")], SALES.bronze))
-    for day, order in enumerate(["W2", "W3"], start=1):
-        rows = {"crm_sales_updates": [(*_line(order, "20240305"), date(2026, 1, day))]}
-        audit = incremental.merge_extracts(warehouse, write_tables(tmp_path / order, rows))
-    step = audit.where(audit.table_name == SALES.name).first()
-    assert (step.status, step.rows_read, step.row_count) == ("loaded", 1, 3)
+    history = [_line("W1", "20240105"), _line("W2", "20240205"), _line(None, "20240205")]
+    refresh_table(silver, SALES, frame(history, SALES.bronze))
+    for day, amount in ((FIRST, 6), (SECOND, 7)):
+        restated = frame([(*_line("W2", "20240305", amount), day)], SALES_EXTRACT)
+        incremental.merge_sales(silver, restated)
+        assert silver.row_count(f"{SALES.name}__changes") == 1
+        silver.compact()
+        assert silver.tables() == [SALES.name]
+        stored = silver.scan(SALES.name, ["sls_ord_num", "sls_sales"])
+        assert bag(stored) == bag([("W1", 5), ("W2", amount), (None, 5)])
+
+
+def test_the_daily_job_relinks_old_lines_and_resumes_after_a_crash(spark, warehouse, tmp_path):
+    def customer(number: int, name: str) -> tuple:
+        return number, None, None, name, None, None, None
+
+    def product(number: int, year: int) -> tuple:
+        return number, "AB-CD-P", "Cap", str(number), "T", date(year, 1, 1), None
+
+    tables = {
+        "crm_cust_info": [customer(5, "Old")],
+        "crm_prd_info": [product(1, 2020)],
+        "crm_sales_details": [_line("W1", "0", 10, 5), _line(None, "0", 20, 3)],
+        "crm_cust_updates": [(*customer(3, "Late"), SECOND), (*customer(4, "Idle"), FIRST)],
+        "crm_prd_updates": [(*product(2, 2025), FIRST)],
+        "crm_sales_updates": [(*_line("W2", "0", 30, 9), FIRST)],
+    }
+    raw = RawTables(spark, write_tables(tmp_path, tables))
+    load_silver(warehouse, bronze=raw.bronze)
+    load_gold(warehouse)
+    files = _files(warehouse.gold, FACT_SALES)
+    with _crash_before_commit(FACT_SALES) as crash:
+        update_warehouse(warehouse, raw.daily_extracts)
+    assert crash.type is LoadFailed
+
+    audit = update_warehouse(warehouse, raw.daily_extracts)
+    steps = {row.table_name: (row.status, row.rows_read, row.row_count) for row in audit.collect()}
+    assert (steps[SALES.name], steps["dim_customers"]) == (("loaded", 1, 3), ("kept", None, 3))
+    assert _files(warehouse.gold, FACT_SALES) == files
+    star = flat_star(warehouse.gold)
+    assert bag(star.select("row_kind", "amount", "customer_key", "last_name", "product_id")) == bag(
+        [
+            ("sale", 10, 1, "Old", 2),
+            ("sale", 20, 3, "Late", 2),
+            ("sale", 30, None, None, 2),
+            ("customer", None, 2, "Idle", None),
+        ]
+    )
+
+
+def test_restatements_are_posted_once_even_after_a_crash(frame, warehouse):
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    history = [_line("W1", "20240105", 10), _line("W2", "20240106", 20)]
+    refresh_table(warehouse.silver, SALES, frame(history, SALES.bronze))
+    start_monthly_totals(warehouse)
+    moves = [(*_line("W1", "20240205", 11), FIRST), (*_line("W1", "0", 12), THIRD)]
+    with _crash_before_commit(SALES.name):
+        post_extracts(warehouse, frame(moves[:1], SALES_EXTRACT))
+    for extracts in (moves[:1], moves, moves):
+        post_extracts(warehouse, frame(extracts, SALES_EXTRACT))
+
+    assert bag(warehouse.gold.scan(RESTATEMENTS)) == bag(
+        [
+            (FIRST, january, 0, 1, -10, 1, 20),
+            (FIRST, february, 1, 0, 11, 1, 11),
+            (THIRD, february, 0, 1, -11, 0, 0),
+            (THIRD, None, 1, 0, 12, 1, 12),
+        ]
+    )
+    totals = warehouse.gold.scan(MONTHLY_TOTALS)
+    assert bag(totals) == bag([(january, 1, 20), (february, 0, 0), (None, 1, 12)])
+    with pytest.raises(ValueError, match="moved past"):
+        post_extracts(warehouse, frame([(*_line("W2", "0"), SECOND)], SALES_EXTRACT))
+
+
+def test_a_replay_that_crashed_or_is_repeated_adds_each_row_once(frame, warehouse):
+    bronze, file = warehouse.bronze, (1, DEMOGRAPHICS.file_name)
+    texts = ["header", "K1,,F", "bad", "bad", "bad", "bad"]
+    append_lines(bronze, frame([(*file, *n) for n in enumerate(texts, start=1)], ARCHIVED_LINES), 0)
+    first = [(2, "K9,,M", 1), (3, "K1,,F", 1), (4, " \r", 1), (5, "still bad", 1)]
+    second = [(3, "K3,,M", 2), (5, "K5,2023-02-30,M", 2)]
+    batches = [frame([(*file, *row) for row in rows], CORRECTED_LINES) for rows in (first, second)]
+    with _crash_before_commit(OUTCOMES):
+        replay_corrections(bronze, batches[0])
+    for batch in (*batches, batches[0]):
+        replay_corrections(bronze, batch)
+    assert bag(replay_report(bronze).drop("delivery_no", "file_name")) == bag(
+        [
+            (3, "replayed", 1, None, "K1,,F", 2),
+            (4, "withdrawn", 1, None, None, 2),
+            (5, "quarantined", None, "bad_value", None, 2),
+            (6, "quarantined", None, "field_count", None, 2),
+        ]
+    )
 
 
 def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, warehouse):

@@ -5,17 +5,22 @@ from datetime import date
 
 import pytest
 
+from cupel.conventions import Mode
 from cupel.plans import gold
 from cupel.plans.audit import AUDIT_TABLE, LoadFailed, Step, StepFailed, audited_load
 from cupel.plans.bronze import QUARANTINE_TABLE, load_bronze, load_deliveries
+from cupel.plans.incremental import merge_extracts
+from cupel.plans.keys import assign_customer_keys
 from cupel.plans.queries import silver_load_restart
 from cupel.plans.refresh import refresh_warehouse
 from cupel.plans.silver import load_silver
 from cupel.plans.star import sales_lines
 from cupel.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, SOURCE_TABLES
+from cupel.sources.tables import RawTables
 from cupel.sources.warehouse import Warehouse
-from tests.compare import bag
+from tests.compare import bag, plan_of
 from tests.deliveries import LINES, write_delivery
+from tests.odd_tables import write_tables
 
 
 def _statuses(audit):
@@ -36,12 +41,15 @@ def _in_new_session(warehouse):
 
 def test_a_delivery_reaches_gold_and_a_second_refresh_changes_nothing(warehouse, tmp_path):
     root = write_delivery(tmp_path)
+    assign_customer_keys(warehouse.gold, warehouse.gold.spark.sql("SELECT 2L AS cst_id"))
     for _ in range(2):
         assert _statuses(refresh_warehouse(warehouse, root)) == ["loaded"] * 15
         customers = warehouse.gold.scan(gold.DIM_CUSTOMERS, ["last_name", "gender", "country"])
         assert bag(customers) == bag([("Roe", "Female", "United Kingdom"), ("Ek", "Male", "n/a")])
         fact = warehouse.gold.scan(gold.FACT_SALES, ["product_id", "amount", "customer_found"])
         assert bag(fact) == bag([(7, 20, True), (None, 7, False)])
+        keys = warehouse.gold.scan(gold.FACT_SALES, ["customer_id", "customer_key"])
+        assert bag(keys) == bag([(1, 2), (3, None)])
 
     audit = warehouse.silver.scan(AUDIT_TABLE).collect()
     (whole_run,) = (row.seconds for row in audit if row.status == "succeeded")
@@ -72,18 +80,60 @@ def test_a_failed_bronze_step_empties_its_table_and_is_resumed_alone(warehouse,
     "bad_lines",
     [
         ["twice", "twice", '"\\\x00\r🌲'],
-        [f"bad {n}" for n in range(100)],
-        [f"bad {n}" for n in range(101)],
+        [f"bad {n}" for n in range(1000)],
         ["short", "long" * 10_000],
     ],
-    ids=["few", "most noted", "too many to note", "too long to note"],
+    ids=["few", "many", "long"],
 )
 def test_every_rejected_line_is_quarantined_unchanged(warehouse, tmp_path, bad_lines):
     root = write_delivery(tmp_path, {LOCATIONS: [*bad_lines, "KN-01,US"]})
     (stored,) = load_deliveries(warehouse.bronze, [LOCATIONS], {4: root})
     assert bag(stored) == bag([(4, "KN-01", "US")])
-    kept = warehouse.bronze.scan(QUARANTINE_TABLE, ["delivery_no", "reason", "line_text"])
-    assert bag(kept) == bag((4, "field_count", line) for line in bad_lines)
+    shown = ["delivery_no", "reason", "line_no", "line_text"]
+    kept = warehouse.bronze.scan(QUARANTINE_TABLE, shown)
+    assert bag(kept) == bag((4, "field_count", *line) for line in enumerate(bad_lines, start=2))
+
+
+@pytest.mark.parametrize("tasks", ["1000", "3"])
+def test_rejected_lines_of_a_file_with_many_splits_are_numbered(spark, tmp_path, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set("spark.sql.files.maxPartitionNum", tasks)
+    lines = {n: f"bad {n}" if n % 7 == 2 else f"{n},US" for n in range(2, 500)}
+    lines |= dict.fromkeys(range(11, 500, 11), "")
+    bronze = Warehouse.scratch(session).bronze
+    load_deliveries(bronze, [LOCATIONS], {1: write_delivery(tmp_path, {LOCATIONS: lines.values()})})
+    assert bag(bronze.scan(QUARANTINE_TABLE, ["line_no", "line_text"])) == bag(
+        (n, text) for n, text in lines.items() if text.startswith("bad")
+    )
+
+
+def test_merges_and_gold_do_not_depend_on_what_bronze_holds_now(spark, warehouse, tmp_path):
+    refresh_warehouse(warehouse, write_delivery(tmp_path / "sound"), mode=Mode.CORRECTED)
+    for lost in (LOCATIONS, SALES):
+        _failure(load_bronze, warehouse, write_delivery(tmp_path / lost.name, {lost: None}))
+
+    free_of_price = "W9", "P-1", 1, "20240301", "0", "0", "20", "2", "0", date(2026, 1, 1)
+    folder = write_tables(tmp_path / "extracts", {"crm_sales_updates": [free_of_price]})
+    merge_extracts(warehouse.silver, RawTables(spark, folder).daily_extracts)
+    gold.load_gold(warehouse)
+    fact = warehouse.gold.scan(gold.FACT_SALES, ["order_number", "amount"])
+    assert bag(fact) == bag([("W1", 20), ("W2", 7), ("W9", 20)])
+    assert ("United Kingdom",) in bag(warehouse.gold.scan(gold.DIM_CUSTOMERS, ["country"]))
+    assert f"PartitionFilters: [isnotnull({gold.FACT_PERIOD}" in plan_of(
+        warehouse.gold.scan(gold.FACT_SALES).where(f"{gold.FACT_PERIOD} = 202403")
+    )
+
+
+def test_a_resumed_load_does_not_keep_a_table_whose_input_has_changed(warehouse, tmp_path):
+    unreadable = "W1,P-1,1,20240101,0,0,12.50,1,10"
+    load_bronze(warehouse, write_delivery(tmp_path / "first", {SALES: [unreadable]}))
+    _failure(load_silver, warehouse, strict=True)
+    assert _statuses(_failure(load_silver, warehouse, strict=True, resume=True))[:2] == ["kept"] * 2
+
+    load_bronze(warehouse, write_delivery(tmp_path / "second", {CUSTOMERS: ["77,K,A,B,,,"]}))
+    assert _statuses(load_silver(warehouse, resume=True)) == ["loaded"] * 6
+    assert bag(warehouse.silver.scan(CUSTOMERS.name, ["cst_id"])) == bag([(77,)])
 
 
 def test_nothing_runs_after_a_missing_file(warehouse, tmp_path):

@@ -26,7 +26,7 @@ def test_a_load_stores_and_counts_each_row_once(spark, warehouse, odd_dir):
     raw = RawTables(spark, odd_dir).bronze(SALES)
     counts = refresh_table(warehouse.silver, SALES, _lost_once(raw))
     assert counts["row_count"] == raw.count()
-    stored = warehouse.silver.scan(SALES.name)
+    stored = warehouse.silver.scan(SALES.name, SALES.silver.names)
     assert_matches_sql(stored, crosscheck.statement("silver_sales_load"), odd_dir)
 
 

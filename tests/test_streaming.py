@@ -48,8 +48,8 @@ def test_a_batch_that_is_run_again_is_not_counted_twice(spark, odd_dir, monkeypa
         runs.append(progress_folder)
         if len(runs) == 2:
             with monkeypatch.context() as patch:
-                patch.setattr(Layer, "publish", then_crash(Layer.publish))
-                patch.setattr(Layer, "overwrite_partitions", then_crash(Layer.overwrite_partitions))
+                for write in ("publish", "overwrite_partitions", "replace_keys", "take_over"):
+                    patch.setattr(Layer, write, then_crash(getattr(Layer, write)))
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
                     catch_up(writer, progress_folder)
         catch_up(writer, progress_folder)
@@ -88,7 +88,8 @@ def test_a_backfill_reads_files_where_they_lie_however_old(spark, warehouse, tmp
     def job(rows):
         return appending(rows.select("id", "_metadata.file_path"), warehouse.gold, "t")
 
-    feed.backfill(spark, str(tmp_path), IDS, job)
+    two_files = 2 * (tmp_path / "b.parquet").stat().st_size
+    feed.backfill(spark, str(tmp_path), IDS, job, batch_bytes=two_files)
     stored = warehouse.gold.scan("t").collect()
     assert sorted(row.id for row in stored) == [0, 1, 2, 3]
     assert sorted(row.batch_id for row in stored) == [0, 1, 1, 2]
@@ -102,7 +103,7 @@ def test_a_row_is_stored_only_by_the_first_batch_that_brings_it(spark, warehouse
         pq.write_table(arrow_table(zip(ids), IDS), path)
         os.utime(path, (1e9 + number, 1e9 + number))
     job = partial(appending_distinct, layer=warehouse.gold, table="t")
-    feed.backfill(spark, str(tmp_path), IDS, job)
+    feed.backfill(spark, str(tmp_path), IDS, job, batch_bytes=1)
     assert bag(warehouse.gold.scan("t")) == bag([(1, 0), (None, 0), (2, 1), (3, 2)])
 
 
