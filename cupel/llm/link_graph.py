@@ -56,4 +56,4 @@ def _steps(edges: DataFrame) -> DataFrame:
         )
     )
     degrees = steps.groupBy("score", "host").agg(F.count("*").alias("degree"))
-    return scratch_table(lookup(steps, degrees, ["score", "host"], "inner"))
+    return scratch_table(lookup(steps, degrees, ["score", "host"], "inner", counted_by="degree"))

@@ -14,10 +14,15 @@ from cupel.llm.expressions import array_sum, let, matches
 # Takes an array of symbols and one of their radices, and returns other symbols of those radices.
 Permutation = Callable[[Column, Column], Column]
 
+# A character is exchanged for one of its own alphabet.
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+_ALPHABETS = (digits, ascii_lowercase, ascii_uppercase, _ACCENTED + "ßÿ", _ACCENTED.upper())
+
 # The 73,049 days of the years 1900 to 2099, as two symbols.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
 
+_MAILBOX = r"[\p{L}\w.%+-]{1,64}+"
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
@@ -31,11 +36,10 @@ class PersonalFormat(NamedTuple):
 
 
 def _respelled(text: Column, permutation: Permutation) -> Column:
-    """Digits for digits and letters for letters of the same case. Anything else stays."""
+    """Digits for digits and Latin letters for letters of the same case. Anything else stays."""
 
     def alphabet(character: Column) -> Column:
-        classes = (digits, ascii_lowercase, ascii_uppercase)
-        return first_match(((F.lit(one).contains(character), one) for one in classes), character)
+        return first_match(((F.lit(one).contains(character), one) for one in _ALPHABETS), character)
 
     def respell(characters: Column) -> Column:
         alphabets = F.transform(characters, alphabet)
@@ -148,7 +152,7 @@ def _without_last(text: Column, count: Column | int) -> Column:
 
 # Where several formats match at one place, the first is taken.
 FORMATS = (
-    PersonalFormat("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,}", _email),
+    PersonalFormat("email", _MAILBOX + r"@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,}", _email),
     PersonalFormat(
         "iban",
         r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)",

@@ -18,6 +18,7 @@ from tests.llm.corpora import DOCS, assert_native, text_of
 
 VALUES = {
     "Jo.Doe5@mail.example.com": "email",
+    "éloïse.7@example.org": "email",
     "4111111111111111": "card",
     "5555-5555-5555-4444": "card",
     "3782 822463 10005": "card",
@@ -61,7 +62,7 @@ def pseudonyms(rewritten) -> dict[str, str]:
 
 
 def shape(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    return re.sub("[A-Z]", "A", re.sub("[a-zß-ÿ]", "a", re.sub(r"\d", "9", text)))
 
 
 def test_every_value_changes_within_its_format(rewritten, pseudonyms):
