@@ -26,7 +26,7 @@ CORPUS += [CORPUS[0], (99, "cat on " * 30_000), (1, "same id, other text"), (Non
 
 
 def brute_force(rows: list[tuple], target: list[tuple]) -> list[tuple]:
-    seen = Counter(word for _, text in target for word in words_of((text or "").lower()))
+    seen = Counter(word for _, text in rows + target for word in words_of((text or "").lower()))
     ids = {word for word, count in seen.items() if count > 1} | {"<edge>", "<unknown>"}
 
     def bigrams(text: str | None) -> list[tuple]:
