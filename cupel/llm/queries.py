@@ -42,8 +42,7 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def read_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
     """The word-end BPE vocabulary in ``folder``, which defaults to ``TOKENIZER_DIR``."""
-    path = f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{VOCABULARY_FILE}"
-    return Vocabulary.read(spark, path)
+    return Vocabulary.read(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
 
 
 def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 import re
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +51,10 @@ class Vocabulary:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        """The vocabulary in a ``tokenizer.json`` on any file system that Spark reads."""
-        return cls(spark.read.text(path, wholetext=True).first()[0])
+        """The vocabulary in a ``tokenizer.json``, at a local path or a URI that Spark reads."""
+        if urlsplit(path).scheme:
+            return cls(spark.read.text(path, wholetext=True).first()[0])
+        return cls(Path(path).read_text("utf-8"))
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The token ids of each of some words without ASCII white space."""

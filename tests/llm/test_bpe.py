@@ -75,9 +75,9 @@ def test_an_empty_table_stays_empty(frame, vocabulary):
     assert encode_documents(docs, vocabulary, compile_lexicon(docs, vocabulary)).collect() == []
 
 
-def test_a_tokenizer_that_keeps_spaces_is_refused(folder):
+def test_a_tokenizer_that_keeps_spaces_is_refused(spark, folder):
     with pytest.raises(ValueError, match="word ends"):
-        Vocabulary((folder / "byte_bpe_50k.json").read_text("utf-8"))
+        Vocabulary.read(spark, (folder / "byte_bpe_50k.json").resolve().as_uri())
 
 
 def test_the_mapped_transducer_knows_exactly_its_words(tmp_path):
