@@ -127,7 +127,8 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
 
 
 def _spellings(words: Collection[str]) -> list[str]:
-    return sorted({form for word in words for form in (word, word.capitalize(), word.upper())})
+    forms = {form for word in words for form in (word, word.capitalize(), word.upper())}
+    return sorted(form + mark for form in forms for mark in ("", ",", "."))
 
 
 def _repeated_words(words: Column) -> Column:

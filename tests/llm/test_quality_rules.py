@@ -54,6 +54,11 @@ def test_each_rule_rejects_its_kind_of_junk(frame):
     )
 
 
+def test_stop_words_count_in_any_case_and_at_the_end_of_a_clause(frame):
+    judged = judge_quality(frame([(1, "The end of, IT. für theory")], DOCS))
+    assert judged.first().quality.n_stop_words == 4
+
+
 @pytest.mark.parametrize(("bound", "kept"), [(0.3, 1), (0.29, 0)])
 def test_a_ratio_may_equal_its_bound(frame, bound, kept):
     rules = [Rule("symbols", "n_symbols", per="n_words", at_most=bound)]
