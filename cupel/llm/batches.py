@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -23,24 +24,30 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The rows again, in slices with about :data:`CHUNK_BYTES` of ``text``. No text is cut."""
-    for batch in filter(len, batches):
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(filled // CHUNK_BYTES)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            yield batch.slice(start, end - start)
+def map_chunks(rows: DataFrame, work: Callable[[Batches], Batches], fields: str) -> DataFrame:
+    """What ``work`` makes of each task's rows, which it gets in chunks of whole texts."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: work(_chunks(batches)), fields)
 
 
 def map_texts(texts: DataFrame, compute: Callable[[pa.Array], Sequence], fields: str) -> DataFrame:
     """Each ``doc_id`` with the columns ``fields``, which ``compute`` makes for a chunk of texts."""
 
-    def mapped(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+    def mapped(chunks: Batches) -> Batches:
+        for chunk in chunks:
             columns = [chunk["doc_id"], *compute(chunk["text"])]
             yield pa.record_batch(columns, names=[str(i) for i in range(len(columns))])
 
-    return texts.mapInArrow(mapped, f"doc_id bigint, {fields}")
+    return map_chunks(texts, mapped, f"doc_id bigint, {fields}")
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size itself.
+
+    Several copies of a batch lie outside the JVM's heap, where Spark does not account for them.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -77,3 +84,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
+    for batch in filter(len, batches):
+        starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield batch.slice(start, end - start)

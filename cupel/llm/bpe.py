@@ -6,7 +6,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, chunks, map_texts, offsets_of, split_words
+from cupel.llm.batches import Batches, map_chunks, map_texts, offsets_of, split_words
 from cupel.llm.corpus import texts_of
 from cupel.llm.transducer import Transducer
 from cupel.llm.vocabulary import Vocabulary
@@ -24,15 +24,14 @@ def compile_lexicon(
     only saves work: the ids of a text do not depend on which words it holds.
     """
 
-    def recurring(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+    def recurring(chunks: Batches) -> Batches:
+        for chunk in chunks:
             words = split_words(chunk["text"])
             counts = np.bincount(words.codes)
             yield pa.record_batch({"word": words.distinct, "count": counts}).filter(counts > 1)
 
     frequent = (
-        texts_of(docs)
-        .mapInArrow(recurring, "word string, count long")
+        map_chunks(texts_of(docs), recurring, "word string, count long")
         .where(F.octet_length("word") <= _LONGEST_LEXICON_WORD)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, chunks, lists_of, map_texts
+from cupel.llm.batches import Batches, lists_of, map_chunks, map_texts
 from cupel.llm.bigram_models import (
     RESERVED_IDS,
     Unigrams,
@@ -75,12 +75,12 @@ def cross_entropy_difference(
 
 
 def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
-    def count(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+    def count(chunks: Batches) -> Batches:
+        for chunk in chunks:
             hashes, codes, _ = word_hashes(chunk["text"])
             yield pa.record_batch({"word": hashes, "count": np.bincount(codes)})
 
-    counted = texts.mapInArrow(count, "word long, count long").groupBy("word")
+    counted = map_chunks(texts, count, "word long, count long").groupBy("word")
     counts, total = measured(scratch_table, counted.agg(F.sum("count").alias("n")), F.sum("n"))
     frequent = counts.where(F.col("n") >= max(2, min_share * (total or 0))).select("word")
     return np.sort(frequent.toArrow()["word"].to_numpy())
@@ -89,17 +89,17 @@ def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
 def _counts(target: DataFrame, background: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Both counts of each ``gram``: a recurring bigram, or a single id written as ``-1 - id``."""
 
-    def count(batches: Batches) -> Batches:
+    def count(chunks: Batches) -> Batches:
         n_ids = len(vocabulary.value) + RESERVED_IDS
         words = np.zeros(n_ids, np.int64)
-        for chunk in chunks(batches):
+        for chunk in chunks:
             bigrams, _ = bigrams_of(chunk["text"], vocabulary.value)
             words += np.bincount(bigrams % n_ids, minlength=n_ids)
             yield pa.record_batch([*np.unique(bigrams, return_counts=True)], names=["gram", "n"])
         yield pa.record_batch({"gram": -1 - np.arange(n_ids), "n": words}).filter(words > 0)
 
-    both = target.mapInArrow(count, "gram long, target long").unionByName(
-        background.mapInArrow(count, "gram long, background long"), allowMissingColumns=True
+    both = map_chunks(target, count, "gram long, target long").unionByName(
+        map_chunks(background, count, "gram long, background long"), allowMissingColumns=True
     )
     totals = both.groupBy("gram").agg(*(F.zeroifnull(F.sum(m)).alias(m) for m in _MODELS))
     return scratch_table(totals.where((F.col("gram") < 0) | (F.greatest(*_MODELS) > 1)))

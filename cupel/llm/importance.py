@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, chunks, hash_strings, map_texts, mixed, split_words
+from cupel.llm.batches import Batches, hash_strings, map_chunks, map_texts, mixed, split_words
 from cupel.llm.corpus import texts_of
 from cupel.operators.ranking import number_rows
 from cupel.sources.scratch import scratch_table
@@ -87,15 +87,14 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 def _feature_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     """Each task passes on at most one row per bucket, and only the totals are collected."""
 
-    def count(batches: Batches) -> Batches:
+    def count(chunks: Batches) -> Batches:
         counts = np.zeros(buckets, np.int64)
-        for chunk in chunks(batches):
+        for chunk in chunks:
             counts += np.bincount(_features(chunk["text"], buckets)[0], minlength=buckets)
         yield pa.record_batch({"bucket": np.arange(buckets), "count": counts}).filter(counts > 0)
 
     totals = (
-        texts_of(docs)
-        .mapInArrow(count, "bucket long, count long")
+        map_chunks(texts_of(docs), count, "bucket long, count long")
         .groupBy("bucket")
         .agg(F.sum("count").alias("count"))
         .toArrow()

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, chunks, lists_of
+from cupel.llm.batches import Batches, lists_of, map_chunks
 from cupel.llm.corpus import side_table, texts_of, with_ids, without_ids
 from cupel.llm.parity_sketches import (
     block_keys,
@@ -91,8 +91,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float
 def _sketches(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """A pair meets in the size band of its smaller set, so a set is sketched for lower ones too."""
 
-    def sketch(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+    def sketch(chunks: Batches) -> Batches:
+        for chunk in chunks:
             sets = shingle_sets(chunk["text"], width)
             digests = pa.array(map(xxhash.xxh3_128_digest, sets.each()), pa.binary())
             own = size_band(sets.sizes)
@@ -113,7 +113,7 @@ def _sketches(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
                     }
                 )
 
-    sketched = texts.mapInArrow(sketch, _SKETCH_FIELDS)
+    sketched = map_chunks(texts, sketch, _SKETCH_FIELDS)
     return scratch_table(sketched.withColumn("sketch_id", F.monotonically_increasing_id()))
 
 

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, as_bytes, chunks, hash_strings
+from cupel.llm.batches import Batches, as_bytes, hash_strings, map_chunks
 from cupel.llm.corpus import side_table, texts_of
 from cupel.llm.expressions import let, or_empty
 from cupel.llm.repeat_filter import may_hold, seen_twice
@@ -92,8 +92,8 @@ def _suspected_lines(texts: pa.Array, twice: np.ndarray, min_length: int) -> _Li
 def _suspects(texts: DataFrame, twice: Broadcast, min_length: int) -> DataFrame:
     """The suspected lines. ``text_hash`` tells apart different texts under one id."""
 
-    def find(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+    def find(chunks: Batches) -> Batches:
+        for chunk in chunks:
             lines = _suspected_lines(chunk["text"], twice.value, min_length)
             digests = [sha256(key).digest() for key in as_bytes(lines.keys)]
             yield (
@@ -105,7 +105,7 @@ def _suspects(texts: DataFrame, twice: Broadcast, min_length: int) -> DataFrame:
 
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     return scratch_table(
-        hashed.mapInArrow(find, "doc_id long, text_hash long, line_no int, key binary")
+        map_chunks(hashed, find, "doc_id long, text_hash long, line_no int, key binary")
     )
 
 

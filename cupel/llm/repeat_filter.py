@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cupel.llm.batches import Batches, chunks, lists_of, mixed
+from cupel.llm.batches import Batches, lists_of, map_chunks, mixed
 
 _BITS_PER_HASH = 4
 _SHARD_WORDS = 1 << 13
@@ -50,9 +50,9 @@ def seen_twice(
     """
     n_words = max(1, n_bytes // 8)
 
-    def fill(batches: Batches) -> Batches:
+    def fill(chunks: Batches) -> Batches:
         seen = RepeatFilter(n_words)
-        for chunk in chunks(batches):
+        for chunk in chunks:
             seen.add(hashes_of(chunk["text"]))
         touched = np.flatnonzero(seen.once)
         shards, lengths = np.unique(touched // _SHARD_WORDS, return_counts=True)
@@ -74,12 +74,9 @@ def seen_twice(
         for shard, seen in shards.items():
             yield pa.record_batch({"shard": [shard], "twice": [seen.twice.tobytes()]})
 
-    merged = (
-        texts.select("text")
-        .mapInArrow(fill, "shard long, words array<short>, once array<long>, twice array<long>")
-        .repartition("shard")
-        .mapInArrow(merge, "shard long, twice binary")
-    )
+    fields = "shard long, words array<short>, once array<long>, twice array<long>"
+    pieces = map_chunks(texts.select("text"), fill, fields)
+    merged = pieces.repartition("shard").mapInArrow(merge, "shard long, twice binary")
     bloom = np.zeros((n_words // _SHARD_WORDS + 1, _SHARD_WORDS), np.uint64)
     for shard, twice in merged.collect():
         bloom[shard] = np.frombuffer(twice, np.uint64)
