@@ -42,7 +42,8 @@ class Unigrams(NamedTuple):
         """The loss in bits of each bigram, if the models had not kept it."""
         contexts, words = np.divmod(bigrams, self.spare.shape[1])
         context_losses = np.log2(self.context_counts / self.spare)
-        return context_losses[:, contexts] - np.log2(self.probabilities)[:, words]
+        word_losses = -np.log2(self.probabilities)
+        return context_losses.take(contexts, axis=1) + word_losses.take(words, axis=1)
 
     def gains(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """By how many bits the ``counts`` of each bigram lower its :meth:`fallback_losses`."""
@@ -82,6 +83,6 @@ def bigrams_of(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each value in ``known``, and whether it has one."""
+    """The place of each value in ``known`` or else -1, and whether it has one."""
     places = pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
     return places.astype(np.int64), places >= 0

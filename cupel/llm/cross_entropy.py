@@ -21,10 +21,14 @@ from cupel.llm.bigram_models import (
     word_hashes,
 )
 from cupel.llm.corpus import texts_of
+from cupel.operators.skew import salt_count
 from cupel.sources.scratch import measured, scratch_table
 
 _MODELS = ("target", "background")
 
+# A task hashes its part of the model up to this many bigrams; beyond it, both sides are sorted.
+_HASHED_BIGRAMS_PER_TASK = 1_000_000
+
 
 def cross_entropy_difference(
     docs: DataFrame, target: DataFrame, min_word_share: float = 2e-6, common_share: float = 1e-6
@@ -133,7 +137,7 @@ def _partial_losses(
         common, gains = common_gains.value
         places, is_common = find(common, bigrams)
         losses = Unigrams(*models.value).fallback_losses(bigrams)
-        losses[:, is_common] -= gains[:, places[is_common]]
+        losses -= np.pad(gains, [(0, 0), (0, 1)]).take(places, axis=1)
         return [
             np.bincount(rows, minlength=len(chunk)),
             *(np.bincount(rows, loss, len(chunk)).astype(float) for loss in losses),
@@ -151,9 +155,11 @@ def _rare_gains(partial: DataFrame, rare_counts: DataFrame, models: Broadcast) -
             gains = _gains(Unigrams(*models.value), batch)
             yield pa.record_batch([batch["gram"], *gains], names=["gram", *_MODELS])
 
+    gains = rare_counts.mapInArrow(gain, "gram long, target double, background double")
+    fits_tasks = rare_counts.count() <= _HASHED_BIGRAMS_PER_TASK * salt_count(partial)
     return (
         partial.select("row", F.explode("rare").alias("gram"))
-        .join(rare_counts.mapInArrow(gain, "gram long, target double, background double"), "gram")
+        .join(gains.hint("shuffle_hash" if fits_tasks else "merge"), "gram")
         .groupBy("row")
         .agg(*(F.sum(model).alias(f"{model}_gain") for model in _MODELS))
     )
