@@ -10,7 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import Batches, lists_of, map_chunks
@@ -45,7 +45,9 @@ def similar_groups(
     is at least ``similarity``. No link is missed; shingles are compared by 64-bit hashes.
 
     Equal sets are reduced to one before the join. Candidates are never listed as pairs: they meet
-    in groups, and a group beyond ``slice_shingles`` is cut into slices that meet two at a time.
+    in groups. A group beyond ``slice_shingles`` is cut into slices, which meet two at a time. Each
+    meets the first, which connects a flood of near copies in linear time. Only the members that
+    this leaves outside the group's largest component go on to meet all the other slices.
 
     A null, empty or blank text has no shingles and no links. Rows that share an id are one
     document with the links of all its texts. A row without an id has a null ``component_id``.
@@ -66,13 +68,22 @@ def similar_groups(
             F.count("*").alias("copies"),
         )
     )
-    copied = distinct_sets.where(F.col("copies") > 1).select("digest", "band", "first_id")
-    copy_links = lookup(linkable.where("is_own_band"), copied, ["digest", "band"], "inner")
-
+    copied = distinct_sets.where(F.col("copies") > 1).select("digest", "band", "first_id", "copies")
+    copies = lookup(linkable.where("is_own_band"), copied, ["digest", "band"], "inner", "copies")
     groups = _candidate_groups(_rarest_blocks(_suspects(linkable, distinct_sets)))
-    near_links = _verified(_tiles(groups, slice_shingles), texts, shingle_words, threshold)
 
-    components = connected_components(copy_links.select("doc_id", "first_id").union(near_links))
+    def connect(links: DataFrame, slices: DataFrame) -> DataFrame:
+        found = _verified(_tiles(slices), texts, shingle_words, threshold)
+        return connected_components(links.union(found))
+
+    first_round = _slices(groups.withColumn("is_settled", F.lit(False)), slice_shingles)
+    components = connect(
+        copies.select("doc_id", "first_id"), first_round.withColumn("open_slices", F.lit(1))
+    )
+    if not (unfinished := first_round.where(F.col("slices") > 2)).isEmpty():
+        rest = _settled(unfinished.select(*groups.columns), components)
+        components = connect(components, _slices(rest, slice_shingles))
+
     rows = sketches.where("is_own_band").select("doc_id", "n_shingles")
     return rows.join(components, rows["doc_id"] == components["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -153,7 +164,7 @@ def _rarest_blocks(suspects: DataFrame) -> DataFrame:
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "block", "first_holder")))
     rarest = (
-        lookup(blocks, shared, "block", "inner")
+        lookup(blocks, shared, "block", "inner", counted_by="holders")
         .groupBy("sketch_id", "doc_id", "n_shingles", "spare")
         .agg(rarest_first.alias("shared"))
         .where(F.size("shared") > F.col("spare"))
@@ -175,28 +186,52 @@ def _candidate_groups(blocks: DataFrame) -> DataFrame:
         blocks.groupBy("block")
         .agg(F.count("*").alias("holders"), F.min("leader").alias("group_id"))
         .where(F.col("holders") > 1)
-        .drop("holders")
     )
-    members = lookup(blocks, meetings, "block", "inner").select("group_id", "doc_id", "n_shingles")
-    return scratch_table(members.distinct())
+    members = lookup(blocks, meetings, "block", "inner", counted_by="holders")
+    return scratch_table(members.select("group_id", "doc_id", "n_shingles").distinct())
 
 
-def _tiles(groups: DataFrame, slice_shingles: int) -> DataFrame:
-    """Documents by ``tile``: a whole group, or one or two slices of a large one."""
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
-    large = (
-        groups.groupBy("group_id")
-        .agg(F.ceil(weight / slice_shingles).alias("slices"))
-        .where(F.col("slices") > 1)
+def _settled(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Mark the members of each group's largest component, which need not meet each other again."""
+    labelled = groups.join(components.toDF("doc_id", "component"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
+    )
+    largest = (
+        labelled.groupBy("group_id", "component")
+        .count()
+        .groupBy("group_id")
+        .agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("members"))
     )
-    slices = F.coalesce("slices", F.lit(1))
-    own = F.pmod(F.xxhash64("doc_id"), slices)
-    tile = F.xxhash64("group_id", F.least(own, "other"), F.greatest(own, "other"))
-    return (
-        lookup(groups, large, "group_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select(tile.alias("tile"), "doc_id")
+    is_settled = (F.col("component") == F.col("largest")).alias("is_settled")
+    marked = lookup(labelled, largest, "group_id", counted_by="members")
+    return scratch_table(marked.select(*groups.columns, is_settled))
+
+
+def _slices(groups: DataFrame, slice_shingles: int) -> DataFrame:
+    """Each member's ``own`` of its group's ``slices``. The first ``open_slices`` are unsettled."""
+    is_settled, draw = F.col("is_settled"), F.xxhash64("doc_id")
+
+    def needed(chosen: Column) -> Column:
+        weight = F.when(chosen, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0)
+        return F.ceil(F.sum(weight) / slice_shingles)
+
+    sizes = groups.groupBy("group_id").agg(
+        needed(~is_settled).alias("open_slices"),
+        (needed(~is_settled) + needed(is_settled)).alias("slices"),
+        F.count("*").alias("members"),
     )
+    n_open = F.col("open_slices")
+    own = F.when(is_settled, n_open + F.pmod(draw, F.col("slices") - n_open))
+    sized = lookup(groups, sizes.where(n_open > 0), "group_id", "inner", counted_by="members")
+    return scratch_table(sized.withColumn("own", own.otherwise(F.pmod(draw, n_open))))
+
+
+def _tiles(slices: DataFrame) -> DataFrame:
+    """Documents by ``tile``, such that each open slice shares one with every slice of its group."""
+    partners = F.expr("if(own < open_slices, slices, open_slices)")
+    tile = F.xxhash64("group_id", F.least("own", "other"), F.greatest("own", "other"))
+    paired = slices.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return paired.select(tile.alias("tile"), "doc_id")
 
 
 def _verified(tiles: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cupel.llm import jaccard_join
 from cupel.llm.jaccard_join import drop_near_copies, similar_groups
 from cupel.llm.parity_sketches import block_keys, folded_sketches, shingle_sets
 from tests.compare import bag
@@ -53,6 +54,20 @@ def test_groups_equal_brute_force(request, frame, session, width, percent, slice
     assert bag(groups) == bag(brute_force(corpus(), width, percent))
 
 
+def test_a_flood_of_near_copies_takes_linear_work(frame, monkeypatch):
+    tiles, dealt = jaccard_join._tiles, []
+
+    def recorded(slices):
+        dealt.extend(tiles(slices).groupBy("tile").count().collect())
+        return tiles(slices)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", recorded)
+    docs = frame([(n, f"{text_of(1, 100)} page {n}") for n in range(3000)], DOCS)
+    groups = similar_groups(docs, slice_shingles=30_000)
+    assert bag(groups.select("component_id")) == {(0,): 3000}
+    assert sum(size for _, size in dealt) < 3 * 3000 and max(size for _, size in dealt) < 300
+
+
 def test_sketches_never_differ_by_more_than_their_sets():
     for seed in range(40):
         texts = [text_of(seed, 200), " ".join(edited(prose(seed, 200), seed, seed))]
