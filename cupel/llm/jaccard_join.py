@@ -5,6 +5,7 @@ sketches. Whatever order the blocks of all sketches are put in, the two must the
 of their first ``slack + 1``. Rare blocks are put first, which keeps boilerplate out of the join.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -16,16 +17,20 @@ from pyspark.sql import functions as F
 from cupel.llm.batches import Batches, lists_of, map_chunks
 from cupel.llm.corpus import side_table, texts_of, with_ids, without_ids
 from cupel.llm.parity_sketches import (
+    ShingleSets,
     block_keys,
     first_reachable,
     max_difference,
     shingle_sets,
+    similar_sets,
     size_band,
 )
 from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import scratch_table
 
+_SET = ["digest", "band"]
+_MEMBER = ["group_id", "doc_id", "n_shingles"]
 _SKETCH_FIELDS = (
     "doc_id long, n_shingles long, digest binary, band int, is_own_band boolean, slack long,"
     " blocks array<long>"
@@ -53,41 +58,32 @@ def similar_groups(
     document with the links of all its texts. A row without an id has a null ``component_id``.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    if not 0 < similarity <= 1 or shingle_words < 1:
-        raise ValueError("similarity must lie in (0, 1], and shingle_words must be positive")
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    texts = texts_of(docs)
-
-    sketches = _sketches(texts, shingle_words, threshold)
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    distinct_sets = scratch_table(
-        linkable.groupBy("digest", "band").agg(
-            F.min("doc_id").alias("first_id"),
-            F.min_by("sketch_id", "doc_id").alias("sketch_id"),
-            F.max("slack").alias("slack"),
-            F.count("*").alias("copies"),
-        )
+    join = _Join(docs, shingle_words, similarity, slice_shingles)
+    first_round = join.connect(join.slices.withColumn("open_slices", F.lit(1)))
+    components = connected_components(join.copies.union(first_round))
+    if not (unfinished := join.slices.where(F.col("slices") > 2)).isEmpty():
+        second_round = join.connect(_slices(_settled(unfinished, components), slice_shingles))
+        components = connected_components(components.union(second_round))
+
+    rows = join.sketches.where("is_own_band").select("doc_id", "n_shingles")
+    return rows.join(components, rows["doc_id"] == components["node"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
-    copied = distinct_sets.where(F.col("copies") > 1).select("digest", "band", "first_id", "copies")
-    copies = lookup(linkable.where("is_own_band"), copied, ["digest", "band"], "inner", "copies")
-    groups = _candidate_groups(_rarest_blocks(_suspects(linkable, distinct_sets)))
 
-    def connect(links: DataFrame, slices: DataFrame) -> DataFrame:
-        found = _verified(_tiles(slices), texts, shingle_words, threshold)
-        return connected_components(links.union(found))
 
-    first_round = _slices(groups.withColumn("is_settled", F.lit(False)), slice_shingles)
-    components = connect(
-        copies.select("doc_id", "first_id"), first_round.withColumn("open_slices", F.lit(1))
-    )
-    if not (unfinished := first_round.where(F.col("slices") > 2)).isEmpty():
-        rest = _settled(unfinished.select(*groups.columns), components)
-        components = connect(components, _slices(rest, slice_shingles))
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, slice_shingles: int = 500_000
+) -> DataFrame:
+    """The links behind :func:`similar_groups`: ``doc_id``, a smaller ``other_id``, and ``jaccard``.
 
-    rows = sketches.where("is_own_band").select("doc_id", "n_shingles")
-    return rows.join(components, rows["doc_id"] == components["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    A document with the same set as an earlier one is linked only to the first such, which stands
+    for it. Between those first ones every link is listed, so the result can grow with the square of
+    a group of near copies. Odd rows are treated as in :func:`similar_groups`.
+    """
+    join = _Join(docs, shingle_words, similarity, slice_shingles)
+    links = join.copies.withColumn("jaccard", F.lit(1.0)).union(join.pair(join.slices))
+    distinct = links.where(F.col("doc_id") != F.col("other_id")).groupBy("doc_id", "other_id")
+    return distinct.agg(F.max("jaccard").alias("jaccard"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -99,6 +95,42 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float
     return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
+class _Join:
+    """A corpus reduced to the links of its ``copies`` and to ``slices`` of candidates to verify."""
+
+    def __init__(self, docs: DataFrame, width: int, similarity: float, slice_shingles: int) -> None:
+        if not 0 < similarity <= 1 or width < 1:
+            raise ValueError("similarity must lie in (0, 1], and shingle_words must be positive")
+        self._texts, self._width = texts_of(docs), width
+        self._threshold = Fraction(similarity).limit_denominator(10_000)
+
+        self.sketches = _sketches(self._texts, width, self._threshold)
+        linkable = self.sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        distinct_sets = _distinct_sets(linkable)
+        self.copies = _copies(linkable, distinct_sets)
+        groups = _candidate_groups(_rarest_blocks(_suspects(linkable, distinct_sets)))
+        self.slices = _slices(groups.withColumn("is_settled", F.lit(False)), slice_shingles)
+
+    def connect(self, slices: DataFrame) -> DataFrame:
+        """A link from each document to the first that it reaches within a tile."""
+        return self._verified(slices, _spanning_links, "doc_id long, other_id long")
+
+    def pair(self, slices: DataFrame) -> DataFrame:
+        """Every link within each tile."""
+        return self._verified(slices, _all_links, "doc_id long, other_id long, jaccard double")
+
+    def _verified(self, slices: DataFrame, links: Callable, fields: str) -> DataFrame:
+        width, threshold, tiles = self._width, self._threshold, _tiles(slices)
+
+        def verify(tile: pa.Table) -> pa.Table:
+            ordered = tile.sort_by("doc_id")
+            sets = shingle_sets(ordered["text"].combine_chunks(), width)
+            return links(ordered["doc_id"].to_numpy(), sets, threshold)
+
+        filled = tiles.join(with_ids(self._texts, slices).distinct(), "doc_id")
+        return filled.groupBy("tile").applyInArrow(verify, fields)
+
+
 def _sketches(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """A pair meets in the size band of its smaller set, so a set is sketched for lower ones too."""
 
@@ -128,6 +160,24 @@ def _sketches(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     return scratch_table(sketched.withColumn("sketch_id", F.monotonically_increasing_id()))
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """For each set and band, its first document with that one's sketch, and its ``copies``."""
+    return scratch_table(
+        sketches.groupBy(*_SET).agg(
+            F.min("doc_id").alias("other_id"),
+            F.min_by("sketch_id", "doc_id").alias("sketch_id"),
+            F.max("slack").alias("slack"),
+            F.count("*").alias("copies"),
+        )
+    )
+
+
+def _copies(sketches: DataFrame, distinct_sets: DataFrame) -> DataFrame:
+    copied = distinct_sets.where(F.col("copies") > 1).select(*_SET, "other_id", "copies")
+    matched = lookup(sketches.where("is_own_band"), copied, _SET, "inner", counted_by="copies")
+    return matched.select("doc_id", "other_id")
+
+
 def _suspects(sketches: DataFrame, distinct_sets: DataFrame) -> DataFrame:
     """One sketch of each set, unless more than ``slack`` of its blocks are in no other sketch."""
     unshared = (
@@ -188,7 +238,7 @@ def _candidate_groups(blocks: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     members = lookup(blocks, meetings, "block", "inner", counted_by="holders")
-    return scratch_table(members.select("group_id", "doc_id", "n_shingles").distinct())
+    return scratch_table(members.select(*_MEMBER).distinct())
 
 
 def _settled(groups: DataFrame, components: DataFrame) -> DataFrame:
@@ -204,7 +254,7 @@ def _settled(groups: DataFrame, components: DataFrame) -> DataFrame:
     )
     is_settled = (F.col("component") == F.col("largest")).alias("is_settled")
     marked = lookup(labelled, largest, "group_id", counted_by="members")
-    return scratch_table(marked.select(*groups.columns, is_settled))
+    return scratch_table(marked.select(*_MEMBER, is_settled))
 
 
 def _slices(groups: DataFrame, slice_shingles: int) -> DataFrame:
@@ -234,15 +284,12 @@ def _tiles(slices: DataFrame) -> DataFrame:
     return paired.select(tile.alias("tile"), "doc_id")
 
 
-def _verified(tiles: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """A link from each document to the first that it reaches within a tile."""
+def _spanning_links(ids: np.ndarray, sets: ShingleSets, similarity: Fraction) -> pa.Table:
+    first_ids = ids[first_reachable(sets, similarity)]
+    return pa.table({"doc_id": ids, "other_id": first_ids}).filter(ids != first_ids)
 
-    def link(tile: pa.Table) -> pa.Table:
-        ordered = tile.sort_by("doc_id")
-        ids = ordered["doc_id"].to_numpy()
-        sets = shingle_sets(ordered["text"].combine_chunks(), width)
-        first_ids = ids[first_reachable(sets, similarity)]
-        return pa.table({"doc_id": ids, "first_id": first_ids}).filter(ids != first_ids)
 
-    filled = tiles.join(with_ids(texts, tiles).distinct(), "doc_id")
-    return filled.groupBy("tile").applyInArrow(link, "doc_id long, first_id long")
+def _all_links(ids: np.ndarray, sets: ShingleSets, similarity: Fraction) -> pa.Table:
+    found = np.array(list(similar_sets(sets, similarity)), float).reshape(-1, 3)
+    later, earlier = ids[found[:, :2].astype(int)].T
+    return pa.table({"doc_id": later, "other_id": earlier, "jaccard": found[:, 2]})

@@ -6,6 +6,7 @@ symmetric difference of the sets. That stays true when a sketch is compressed by
 in two ways: each block of it into one 64-bit join key, and the whole of it into a short bit vector.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -87,28 +88,46 @@ def folded_sketches(sets: ShingleSets) -> np.ndarray:
     return sets.xor_into(n_words, _scaled(sets.hashes, n_words), bits)
 
 
+def similar_sets(sets: ShingleSets, similarity: Fraction) -> Iterator[tuple[int, int, Fraction]]:
+    """Each set with each earlier one that is similar, and their Jaccard similarity."""
+    members = sets.each()
+    for i, near in _near_sketches(sets, similarity):
+        exact = ((i, j, _jaccard(members[i], members[j])) for j in near)
+        yield from (pair for pair in exact if pair[2] >= similarity)
+
+
 def first_reachable(sets: ShingleSets, similarity: Fraction) -> np.ndarray:
     """For each set, the first one that a chain of similar sets leads to.
 
-    Hamming distances rule out most pairs. The others are intersected exactly, nearest first, unless
-    they are connected by then, so a group of near copies takes about one intersection per member.
+    Sets that are already connected are not intersected, so a group of near copies takes about one
+    intersection per member.
     """
-    sketches, members, sizes = folded_sketches(sets), sets.each(), sets.sizes
-    share = (1 - similarity) / (1 + similarity)
-    first = np.arange(len(sizes))
-    for i in np.flatnonzero(sizes):
-        allowed = (sizes[:i] + sizes[i]) * share.numerator // share.denominator
-        distance = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = np.flatnonzero(distance <= allowed)
-        near = near[np.argsort(distance[near])]
+    members, first = sets.each(), np.arange(len(sets.sizes))
+    for i, near in _near_sketches(sets, similarity):
         while len(near):
             j, near = near[0], near[1:]
-            if len(np.setxor1d(members[i], members[j], assume_unique=True)) <= allowed[j]:
+            if _jaccard(members[i], members[j]) >= similarity:
                 low, high = sorted((first[i], first[j]))
                 first[first == high] = low
                 near = near[first[near] != low]
     return first
 
 
+def _near_sketches(sets: ShingleSets, similarity: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with the earlier ones that Hamming distance does not rule out, nearest first."""
+    sketches, sizes = folded_sketches(sets), sets.sizes
+    share = (1 - similarity) / (1 + similarity)
+    for i in np.flatnonzero(sizes):
+        allowed = (sizes[:i] + sizes[i]) * share.numerator // share.denominator
+        distance = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero(distance <= allowed)
+        yield i, near[np.argsort(distance[near])]
+
+
+def _jaccard(left: np.ndarray, right: np.ndarray) -> Fraction:
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return Fraction(shared, len(left) + len(right) - shared)
+
+
 def _scaled(hashes: np.ndarray, limit: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(limit)) >> np.uint64(32)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from cupel.llm import jaccard_join
-from cupel.llm.jaccard_join import drop_near_copies, similar_groups
+from cupel.llm.jaccard_join import drop_near_copies, similar_groups, similar_pairs
 from cupel.llm.parity_sketches import block_keys, folded_sketches, shingle_sets
 from tests.compare import bag
 from tests.llm.corpora import DOCS, ascii_lower, edited, prose, text_of, words_of
@@ -54,6 +54,19 @@ def test_groups_equal_brute_force(request, frame, session, width, percent, slice
     assert bag(groups) == bag(brute_force(corpus(), width, percent))
 
 
+def test_pairs_equal_brute_force(frame):
+    rows = list(enumerate(text for _, text in corpus()))
+    first, expected = {}, []
+    for doc_id, members in ((i, frozenset(shingles(text, 5))) for i, text in rows):
+        if members and first.setdefault(members, doc_id) != doc_id:
+            expected.append((doc_id, first[members], 1.0))
+    for a, b in combinations(first, 2):
+        if 5 * len(a & b) >= 4 * (union := len(a) + len(b) - len(a & b)):
+            expected.append((first[b], first[a], len(a & b) / union))
+    docs = frame([*rows, rows[20], (None, rows[20][1])], DOCS)
+    assert bag(similar_pairs(docs, slice_shingles=10_000)) == bag(expected)
+
+
 def test_a_flood_of_near_copies_takes_linear_work(frame, monkeypatch):
     tiles, dealt = jaccard_join._tiles, []
 
