@@ -12,8 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often ``body`` names it.
 
-    Spark shares no subexpressions inside array functions, so a plain reference would be computed
-    again for every element.
+    Spark shares no subexpressions inside array functions, so it would otherwise be computed again
+    for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 

@@ -59,11 +59,11 @@ def similar_groups(
     Other columns are ignored, and an empty table gives an empty result.
     """
     join = _Join(docs, shingle_words, similarity, slice_shingles)
-    first_round = join.connect(join.slices.withColumn("open_slices", F.lit(1)))
-    components = connected_components(join.copies.union(first_round))
+    first_pass = join.connect(join.slices.withColumn("open_slices", F.lit(1)))
+    components = connected_components(join.copies.union(first_pass))
     if not (unfinished := join.slices.where(F.col("slices") > 2)).isEmpty():
-        second_round = join.connect(_slices(_settled(unfinished, components), slice_shingles))
-        components = connected_components(components.union(second_round))
+        second_pass = join.connect(_slices(_settled(unfinished, components), slice_shingles))
+        components = connected_components(components.union(second_pass))
 
     rows = join.sketches.where("is_own_band").select("doc_id", "n_shingles")
     return rows.join(components, rows["doc_id"] == components["node"], "left").select(

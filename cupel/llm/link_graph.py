@@ -25,8 +25,8 @@ def propagate(
     score is its own start plus ``damping`` times an even share of each neighbour's score. That is
     personalised PageRank in units of one seed, so a threshold means the same in any size of graph.
 
-    Each round passes on only what arrived in the round before, until no more than ``tolerance`` of
-    the seeds' mass is moving. Rounds are stored in the shared folder, and hubs are salted.
+    Each hop passes on only what arrived in the hop before, until no more than ``tolerance`` of the
+    seeds' mass is moving. Hops are stored in the shared folder, and hubs are salted.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1), and tolerance must be positive")
@@ -34,7 +34,7 @@ def propagate(
     start = seeds.unpivot("host", list(SCORES), "score", "mass").where(F.col("mass") > 0)
     arrived, total = measured(scratch_table, start, F.sum("mass"))
 
-    rounds, moving = [arrived], total
+    hops, moving = [arrived], total
     while moving and moving > tolerance * total:
         passed_on = (
             lookup(steps, arrived, ["score", "host"], "inner")
@@ -42,9 +42,9 @@ def propagate(
             .agg(F.sum(F.col("mass") * damping / F.col("degree")).alias("mass"))
         )
         arrived, moving = measured(scratch_table, passed_on, F.sum("mass"))
-        rounds.append(arrived)
+        hops.append(arrived)
 
-    return union_all(rounds).groupBy("host").pivot("score", list(SCORES)).sum("mass").fillna(0.0)
+    return union_all(hops).groupBy("host").pivot("score", list(SCORES)).sum("mass").fillna(0.0)
 
 
 def _steps(edges: DataFrame) -> DataFrame:
