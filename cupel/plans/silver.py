@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.conventions import Measures, Mode
 from cupel.functions.parsing import decimal_number, whole_number
-from cupel.operators.shaping import from_records, schema_differences
+from cupel.operators.shaping import schema_differences
 from cupel.plans.audit import Counts, Step, StepFailed, audited_load, counted_write
 from cupel.plans.rules import clean_table
 from cupel.schemas import (
@@ -65,7 +65,7 @@ def load_silver(
             raw = bronze(table) if bronze else warehouse.bronze.scan(table.name)
             counts = refresh_table(silver, table, raw, as_of, strict=strict, **rules)
         except Exception:
-            refresh_table(silver, table, from_records(silver.spark, [], table.bronze), **rules)
+            silver.define_table(table.name, table.silver)
             raise
         # Only the customers lose rows, so the others need not be counted again.
         return counts | {"rows_read": raw.count() if table is CUSTOMERS else counts["row_count"]}
@@ -99,6 +99,13 @@ def refresh_table(
     return counted_write(rows, write, table.silver.names)
 
 
+def require_loaded(silver: Layer, *tables: SourceTable) -> None:
+    """Refuse to build on a table that was never loaded, or that a failed load has left empty."""
+    for table in tables:
+        if not (silver.has_table(table.name) and "mode" in silver.properties(table.name)):
+            raise StepFailed("not_loaded", f"the silver load has not finished {table.name}")
+
+
 def silver_rows(
     table: SourceTable,
     raw: DataFrame,

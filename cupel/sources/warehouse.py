@@ -76,7 +76,7 @@ class Layer:
         return rows if columns is None else rows.select(*columns)
 
     def properties(self, table: str) -> dict[str, str]:
-        """What was noted about the table when it was defined or changed."""
+        """What was noted about the table when it was defined, filled or changed."""
         listed = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table)}").collect()
         ours = (row for row in listed if row.key.startswith(_PROPERTY_PREFIX))
         return {row.key.removeprefix(_PROPERTY_PREFIX): row.value for row in ours}
@@ -96,7 +96,7 @@ class Layer:
         return self.scan(table).count() if self.has_table(table) else 0
 
     def ensure_table(
-        self, table: str, schema: StructType, partition_by: Sequence[str] = (), **properties: str
+        self, table: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         """Create the table empty unless it exists.
 
@@ -112,15 +112,15 @@ class Layer:
         ddl = f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({columns}) {_STORAGE}"
         if partition_by:
             ddl += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
-        self.spark.sql(f"{ddl} {_properties(**properties, version=uuid4().hex)}")
+        self.spark.sql(f"{ddl} {_properties(version=uuid4().hex)}")
 
     def define_table(
-        self, table: str, schema: StructType, partition_by: Sequence[str] = (), **properties: str
+        self, table: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         """Create the table empty, in place of any table with that name."""
         self._drop_table(table)
         self._drop_table(table + _CHANGES_SUFFIX)
-        self.ensure_table(table, schema, partition_by, **properties)
+        self.ensure_table(table, schema, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by name."""
@@ -171,8 +171,7 @@ class Layer:
         if verify is not None:
             verify(self._changed(table, keys, number))
         if not self._written(changes).where(F.col(CHANGE_NO) == number).isEmpty():
-            committed = _properties(merged_by=",".join(keys), changes=number)
-            self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET {committed}")
+            self._note(table, merged_by=",".join(keys), changes=number)
 
     def compact(self) -> None:
         """Write every changed table anew as a whole, so that reading it needs no join."""
@@ -189,9 +188,14 @@ class Layer:
     def full_refresh(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **properties: str
     ) -> None:
-        """Empty the table and fill it with ``rows``. If the write fails, the table stays empty."""
-        self.define_table(table, rows.schema, partition_by, **properties)
+        """Empty the table, fill it with ``rows``, and then note the ``properties`` on it.
+
+        If the write fails, the table stays empty and without them.
+        """
+        self.define_table(table, rows.schema, partition_by)
         self.append(table, rows)
+        if properties:
+            self._note(table, **properties)
 
     def publish(
         self,
@@ -228,6 +232,9 @@ class Layer:
                 f"ALTER TABLE {self._qualified(staged)} RENAME TO {self._qualified(table)}"
             )
 
+    def _note(self, table: str, **properties: int | str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET {_properties(**properties)}")
+
     def _written(self, table: str) -> DataFrame:
         self.spark.catalog.refreshTable(self._qualified(table))
         return self.spark.table(self._qualified(table))

@@ -125,6 +125,13 @@ def test_merges_and_gold_do_not_depend_on_what_bronze_holds_now(spark, warehouse
     )
 
 
+def test_nothing_builds_on_a_table_that_a_failed_silver_load_left_empty(spark, warehouse, odd_dir):
+    _failure(load_silver, warehouse)
+    merge = _failure(merge_extracts, warehouse.silver, RawTables(spark, odd_dir).daily_extracts)
+    steps = merge.union(_failure(gold.load_gold, warehouse))
+    assert bag(steps.where("error IS NOT NULL").select("step", "error")) == {(1, "not_loaded"): 2}
+
+
 def test_a_resumed_load_does_not_keep_a_table_whose_input_has_changed(warehouse, tmp_path):
     unreadable = "W1,P-1,1,20240101,0,0,12.50,1,10"
     load_bronze(warehouse, write_delivery(tmp_path / "first", {SALES: [unreadable]}))
