@@ -20,6 +20,7 @@ AWKWARD_TEXTS = [
     "",
     " \t\n",
     "It's WE'LL 'd ''s don't!!! 12,345.6",
+    "Été, ÀÞ. µªºÿß? x: Ÿ! a.b a.. .a a×b,",
     "ΟΔΟΣ İstanbul ǅ Straße e\u0301 \u0301x ﬁ Ⅷ ½",
     "a\u00a0b\u2003c\x1cd\x85e\u200bf \u00a0 \x00",
     "日本語のテキスト 한국어 😀👍🏽",
