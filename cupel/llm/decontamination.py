@@ -22,16 +22,28 @@ class Matching:
     Their fingerprints differ in at most ``radius`` bits, and the weighted Jaccard similarity of
     their runs of ``shingle_words`` words is at least ``min_similarity``. The default accepts about
     one changed word in fifteen. ``blocks`` trades the size of the index against false hits.
+
+    So that a cut or abridged quotation is found too, every run of ``excerpt_words`` words of an
+    item is searched for like an item of its own. The default is that of Brown et al., "Language
+    Models are Few-Shot Learners" (2020), and ``None`` searches for whole items only.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.5
     radius: int = 14
     blocks: int = 5
+    excerpt_words: int | None = 13
 
     def __post_init__(self) -> None:
         if not (0 < self.min_similarity <= 1 and 2 <= self.blocks <= _BITS):
             raise ValueError("min_similarity must lie in (0, 1], and blocks between 2 and 64")
+        if self.excerpt_words is not None and self.excerpt_words < self.shingle_words:
+            raise ValueError("An excerpt must be at least as long as a shingle")
+
+    @property
+    def excerpt_radius(self) -> int:
+        """Excerpts are many, so theirs is the largest radius that takes one entry per block."""
+        return min(self.radius, self.blocks - 1)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -45,18 +57,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     of their windows is 0.
 
     The best window, and of equals the first, gives ``similarity``, ``distance`` in bits, and
-    ``start_word`` and ``end_word`` (from 0, exclusive).
+    ``start_word`` and ``end_word`` (from 0, exclusive). ``is_excerpt`` is true if no window matches
+    the whole item, and these describe the match of an excerpt. Wording that several items share,
+    such as their instructions, is in no excerpt.
 
     Texts and items that are null or shorter than a shingle match nothing, and neither do rows
     without an id. Rows that share an id count as one, with the best match of any. Other columns
     are ignored. If either table is empty, so is the result.
     """
-    items = _items(benchmark, matching.shingle_words)
+    items = _items(benchmark, matching)
     stretches = _stretches(texts_of(docs), items, matching.shingle_words)
     candidates = _within_radius(_window_fingerprints(stretches), items, matching)
     scored = _similarities(candidates, stretches, items, matching.shingle_words)
-    best = F.struct("similarity", "distance", "start_word", "end_word")
-    rank = F.struct(-F.col("similarity"), "start_word", "end_word", "distance")
+    best = F.struct("similarity", "distance", "start_word", "end_word", "is_excerpt")
+    rank = F.struct("is_excerpt", -F.col("similarity"), "start_word", "end_word", "distance")
     return (
         scored.where(F.col("similarity") >= matching.min_similarity)
         .groupBy("doc_id", "item_id")
@@ -101,14 +115,17 @@ def _fingerprint(votes: Column) -> Column:
     )
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct item with its ``size`` in words, its ``shingles`` and its fingerprint."""
-    worded = scratch_table(
-        benchmark.select("item_id", _words("text").alias("words"))
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct item and excerpt with its ``size`` in words, ``shingles`` and fingerprint."""
+    width = matching.shingle_words
+    sought = (
+        benchmark.select("item_id", _words("text").alias("words"), F.lit(False).alias("is_excerpt"))
         .where(F.col("item_id").isNotNull() & (F.size("words") >= width))
         .distinct()
-        .withColumn("item", F.monotonically_increasing_id())
     )
+    if matching.excerpt_words:
+        sought = sought.union(_excerpts(sought, matching.excerpt_words, width))
+    worded = scratch_table(sought.withColumn("item", F.monotonically_increasing_id()))
     fingerprints = (
         worded.select("item", F.explode("words").alias("word"))
         .select("item", F.xxhash64("word").alias("hash"), F.length("word").alias("weight"))
@@ -119,6 +136,7 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
         worded.join(fingerprints, "item").select(
             "item",
             "item_id",
+            "is_excerpt",
             "item_print",
             F.size("words").alias("size"),
             F.array_distinct(_shingles(F.col("words"), width)).alias("shingles"),
@@ -126,6 +144,30 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _excerpts(items: DataFrame, size: int, width: int) -> DataFrame:
+    """The runs of ``size`` words of longer items that share no shingle with a different text."""
+    words, at = F.col("words"), F.col("at")
+    hashed = items.withColumn("text_hash", F.xxhash64(words))
+    held = hashed.select("text_hash", F.posexplode(_shingles(words, width)).alias("at", "shingle"))
+    holders = held.groupBy("shingle").agg((F.min("text_hash") < F.max("text_hash")).alias("many"))
+    shared = (
+        side_table(holders.where("many"), "shingle")
+        .join(held, "semi")
+        .groupBy("text_hash")
+        .agg(F.collect_set(at).alias("shared_at"))
+    )
+    overlaps = F.arrays_overlap(F.sequence(at, at + size - width), "shared_at")
+    return (
+        hashed.where(F.size(words) > size)
+        .join(shared, "text_hash", "left")
+        .withColumn("at", F.explode(_shingle_starts(words, size)))
+        .where(~overlaps.eqNullSafe(True))
+        .select("item_id", F.slice(words, at + 1, size).alias("words"))
+        .distinct()
+        .withColumn("is_excerpt", F.lit(True))
+    )
+
+
 def _stretches(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """For each text and item size, the words from ``offset`` on in which windows may match."""
 
@@ -189,15 +231,20 @@ def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) ->
     (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
     """
     blocks = [range(first, _BITS, matching.blocks) for first in range(matching.blocks)]
-    flips = range(matching.radius // matching.blocks + 1)
-    variants = ", ".join(
-        f"named_struct('mask', {_signed(block)}L, 'flip', {_signed(flipped)}L)"
-        for block in blocks
-        for count in flips
-        for flipped in combinations(block, count)
-    )
-    index = items.selectExpr("item", "size", "item_print", f"inline(array({variants}))").selectExpr(
-        "item", "item_print", "xxhash64(size, mask, (item_print & mask) ^ flip) AS block"
+
+    def entries(chosen: DataFrame, radius: int) -> DataFrame:
+        variants = ", ".join(
+            f"named_struct('mask', {_signed(block)}L, 'flip', {_signed(flipped)}L)"
+            for block in blocks
+            for count in range(radius // matching.blocks + 1)
+            for flipped in combinations(block, count)
+        )
+        varied = chosen.selectExpr("item", "size", "item_print", f"inline(array({variants}))")
+        key = "xxhash64(size, mask, (item_print & mask) ^ flip) AS block"
+        return varied.selectExpr("item", "item_print", f"{radius} AS radius", key)
+
+    index = entries(items.where("NOT is_excerpt"), matching.radius).union(
+        entries(items.where("is_excerpt"), matching.excerpt_radius)
     )
     masks = ", ".join(f"{_signed(block)}L" for block in blocks)
     probes = windows.selectExpr("*", f"explode(array({masks})) AS mask").selectExpr(
@@ -206,8 +253,9 @@ def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) ->
     return (
         side_table(index, "block")
         .join(probes, "inner")
-        .selectExpr("stretch", "last", "item", "bit_count(window_print ^ item_print) AS distance")
-        .where(F.col("distance") <= matching.radius)
+        .withColumn("distance", F.expr("bit_count(window_print ^ item_print)"))
+        .where(F.col("distance") <= F.col("radius"))
+        .select("stretch", "last", "item", "distance")
         .distinct()
     )
 
@@ -224,20 +272,22 @@ def _similarities(
 
     Weights are inverse item frequencies in whole thousandths, so sums do not depend on their order.
     """
-    n_items = items.count()
+    is_whole = ~F.col("is_excerpt")
+    n_items = items.where(is_whole).count()
 
     def weight(holders: Column) -> Column:
         return F.round(1000 * F.log1p(n_items / holders)).cast("bigint")
 
-    held = items.select("item", "item_id", F.explode("shingles").alias("shingle"))
+    item = ["item", "item_id", "is_excerpt"]
+    held = items.select(*item, F.explode("shingles").alias("shingle"))
     weights = side_table(
-        held.groupBy("shingle").agg(weight(F.count("*")).alias("weight")), "shingle"
+        held.groupBy("shingle").agg(weight(F.count_if(is_whole)).alias("weight")), "shingle"
     )
     in_item = side_table(
         held.select("item", "shingle", F.lit(True).alias("is_shared")), ["item", "shingle"]
     )
     totals = side_table(
-        weights.join(held).groupBy("item", "item_id").agg(F.sum("weight").alias("of_item")), "item"
+        weights.join(held).groupBy(*item).agg(F.sum("weight").alias("of_item")), "item"
     )
 
     start = F.greatest(F.col("last") + 1 - F.col("size"), F.lit(0))

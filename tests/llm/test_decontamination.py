@@ -48,9 +48,16 @@ def brute_force(rows: list[tuple], matching: Matching) -> list[tuple]:
     def weight(some: set) -> int:
         return sum(round(1000 * math.log1p(len(items) / max(holders[s], 1))) for s in some)
 
+    sought = [(item_id, item, False, matching.radius) for item_id, item in items]
+    size = matching.excerpt_words
+    for item_id, item in (entry for entry in items if size and len(entry[1]) > size):
+        for run in (item[at : at + size] for at in range(len(item) - size + 1)):
+            if all(holders[shingle] == 1 for shingle in shingles(run)):
+                sought.append((item_id, run, True, matching.blocks - 1))
+
     best = {}
     for doc_id, words in ((i, words_in(text)) for i, text in rows if i is not None):
-        for item_id, item in items:
+        for item_id, item, is_excerpt, radius in sought:
             wanted = shingles(item)
             for last in range(1, len(words) + len(item)):
                 start, end = max(last - len(item), 0), min(last, len(words))
@@ -59,10 +66,10 @@ def brute_force(rows: list[tuple], matching: Matching) -> list[tuple]:
                 similarity = shared and shared / weight(found | wanted)
                 if similarity >= matching.min_similarity:
                     distance = int((fingerprint(words[start:end]) != fingerprint(item)).sum())
-                    if distance <= matching.radius:
-                        match = -similarity, start, end, distance
+                    if distance <= radius:
+                        match = is_excerpt, -similarity, start, end, distance
                         best[doc_id, item_id] = min(best.get((doc_id, item_id), match), match)
-    return [(*ids, -minus, distance, a, b) for ids, (minus, a, b, distance) in best.items()]
+    return [(*ids, -minus, bits, a, b, part) for ids, (part, minus, a, b, bits) in best.items()]
 
 
 def corpus() -> list[tuple]:
@@ -71,7 +78,7 @@ def corpus() -> list[tuple]:
 
     passages = [text for _, text in ITEMS if text]
     passages += [" ".join(edited(prose(3, 45), seed, seed % 5)) for seed in range(20)]
-    passages += [text_of(3, size) for size in (20, 33, 40)]
+    passages += [text_of(3, size) for size in (9, 12, 13, 20, 33, 40)]
     texts = [None, "", "?", *passages, *(inside(100 + i, p) for i, p in enumerate(passages))]
     texts += [f"{ITEMS[0][1]} {text_of(9, 3000)} {ITEMS[1][1]} {ITEMS[0][1]}"]
     rows = list(enumerate(texts))
@@ -79,7 +86,12 @@ def corpus() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("session", "matching"), [("spark", Matching()), ("unassisted", Matching(radius=5, blocks=4))]
+    ("session", "matching"),
+    [
+        ("spark", Matching()),
+        ("spark", Matching(excerpt_words=None)),
+        ("unassisted", Matching(radius=5, blocks=4)),
+    ],
 )
 def test_leaks_equal_those_of_all_windows(request, frame, session, matching):
     spark = request.getfixturevalue(session)
@@ -104,6 +116,23 @@ def test_planted_leaks_go_and_clean_documents_stay(frame):
     assert bag(drop_contaminated(docs, benchmark)) == bag(rows[: len(clean)])
 
 
+def test_cut_and_abridged_quotations_are_found_but_shared_instructions_are_not(frame):
+    instructions, question = text_of(20, 16), prose(21, 70)
+    item = f"{instructions} {' '.join(question)}"
+    benchmark = [(1, item), (2, f"{instructions} {text_of(22, 70)}"), (3, item)]
+    quoted = [question[30:43], question[:6] + question[-15:], [item], question[:9], [instructions]]
+    docs = [(i, " ".join(prose(30, 40) + part + prose(31, 40))) for i, part in enumerate(quoted)]
+    leaks = find_leaks(frame(docs, DOCS), frame(benchmark, BENCHMARK))
+    assert bag(leaks.select("doc_id", "item_id", "is_excerpt")) == bag(
+        (doc_id, item_id, doc_id < 2) for doc_id in range(3) for item_id in (1, 3)
+    )
+
+
+def test_an_excerpt_shorter_than_a_shingle_is_refused():
+    with pytest.raises(ValueError, match="excerpt"):
+        Matching(excerpt_words=4)
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], ITEMS), (ITEMS, [])])
 def test_an_empty_table_gives_no_leaks(frame, docs, items):
     assert find_leaks(frame(docs, DOCS), frame(items, BENCHMARK)).collect() == []
