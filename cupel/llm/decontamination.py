@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.corpus import side_table, texts_of, with_ids, without_ids
 from cupel.llm.expressions import matches, or_empty
+from cupel.operators.skew import salt_count
 from cupel.sources.scratch import scratch_table
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -206,7 +207,8 @@ def _stretches(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
 def _window_fingerprints(stretches: DataFrame) -> DataFrame:
     """The fingerprint of the window that ends at each word, in time linear in the stretch.
 
-    A word casts its votes when it enters the window and takes them back when it leaves.
+    A word casts its votes when it enters the window and takes them back when it leaves. Votes are
+    many times larger than their words, so rows are shuffled and sorted before they get any.
     """
     at, weight = F.col("at"), F.length("word")
     moves = F.array(
@@ -215,8 +217,10 @@ def _window_fingerprints(stretches: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("stretch").orderBy("last")
     tallies = (
-        stretches.select("stretch", "size", F.posexplode("words").alias("at", "word"))
+        stretches.repartition(salt_count(stretches), "stretch")
+        .select("stretch", "size", F.posexplode("words").alias("at", "word"))
         .select("stretch", "size", F.xxhash64("word").alias("hash"), F.inline(moves))
+        .sortWithinPartitions("stretch", "last")
         .withColumn("votes", F.array(*(vote.over(so_far) for vote in _votes())))
     )
     fingerprint = _fingerprint(F.col("votes")).alias("window_print")

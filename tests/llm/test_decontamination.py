@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from cupel.llm.decontamination import Matching, drop_contaminated, find_leaks
-from tests.compare import assert_same_rows, bag
+from cupel.llm.decontamination import Matching, _window_fingerprints, drop_contaminated, find_leaks
+from tests.compare import assert_same_rows, bag, plan_of
 from tests.llm.corpora import DOCS, assert_native, edited, prose, text_of
 
 BENCHMARK = "item_id long, text string"
@@ -128,6 +128,13 @@ def test_cut_and_abridged_quotations_are_found_but_shared_instructions_are_not(f
     )
 
 
+def test_votes_are_neither_shuffled_nor_sorted(frame):
+    stretches = frame([(1, 5, prose(1, 9))], "stretch long, size int, words array<string>")
+    after_voting, _, before = plan_of(_window_fingerprints(stretches)).rpartition("getbit")
+    assert "Window" in after_voting and not re.search("Exchange|Sort", after_voting)
+    assert before.count("Exchange") == 1
+
+
 def test_an_excerpt_shorter_than_a_shingle_is_refused():
     with pytest.raises(ValueError, match="excerpt"):
         Matching(excerpt_words=4)
