@@ -6,83 +6,47 @@ Each model takes one from every bigram count and gives that mass to its smoothed
 
 A model of more text would win by its size alone. The larger corpus is therefore counted as it would
 be on average in a random sample the size of the smaller, which needs no sampling.
-
-In all arrays the first axis has the target model at 0 and the background model at 1.
 """
 
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from cupel.llm.batches import hash_strings, split_words
-
-# The ids of the edge of a text and of any word outside the vocabulary. Known words follow.
-BOUNDARY, UNKNOWN, RESERVED_IDS = range(3)
-
-
-class Unigrams(NamedTuple):
-    """Everything about the two models but their bigram counts."""
-
-    sampling_rates: np.ndarray
-    probabilities: np.ndarray
-    spare: np.ndarray
-    context_counts: np.ndarray
-
-    @classmethod
-    def fit(cls, counts: np.ndarray, kept_by_context: np.ndarray) -> "Unigrams":
-        """From each id's count, and the sum of :func:`kept` over the bigrams that it begins."""
-        rates = sampling_rates(counts)
-        smoothed = counts * rates + 1
-        probabilities = smoothed / smoothed.sum(axis=1, keepdims=True)
-        return cls(rates, probabilities, smoothed - kept_by_context, smoothed)
-
-    def fallback_losses(self, bigrams: np.ndarray) -> np.ndarray:
-        """The loss in bits of each bigram, if the models had not kept it."""
-        contexts, words = np.divmod(bigrams, self.spare.shape[1])
-        context_losses = np.log2(self.context_counts / self.spare)
-        word_losses = -np.log2(self.probabilities)
-        return context_losses.take(contexts, axis=1) + word_losses.take(words, axis=1)
-
-    def gains(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """By how many bits the ``counts`` of each bigram lower its :meth:`fallback_losses`."""
-        contexts, words = np.divmod(bigrams, self.spare.shape[1])
-        fallback = self.spare[:, contexts] * self.probabilities[:, words]
-        return np.log2(1 + kept(counts, self.sampling_rates) / fallback)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+# Tables hold each model's counts or losses in a column of its name.
+MODELS = ("target", "background")
 
-def sampling_rates(counts: np.ndarray) -> np.ndarray:
-    """For each corpus, the share of its tokens that would match the smaller one."""
-    sizes = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return sizes.min() / sizes
 
+class Model(NamedTuple):
+    """A model's sampling ``rate``, and the ``total`` of its smoothed word counts."""
 
-def kept(count, rate):
-    """The mean of ``max(n - 1, 0)``, if each of ``count`` occurrences is sampled at ``rate``.
+    name: str
+    rate: float
+    total: float
 
-    This is 0 for a bigram seen once, so those need not be stored. It takes arrays or columns.
-    """
-    return count * rate - 1 + (1 - rate) ** count
+    def kept(self, count: Column) -> Column:
+        """The mean of ``max(n - 1, 0)``, if each of ``count`` occurrences is sampled at the rate.
 
+        This is 0 for a bigram seen once, so those need not be stored.
+        """
+        return count * self.rate - 1 + (1 - self.rate) ** count
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct lower-case words, and each occurrence's hash index and text."""
-    words = split_words(pc.utf8_lower(texts))
-    return hash_strings(words.distinct).view(np.int64), words.codes, words.rows
+    def spare(self, count: Column, kept: Column) -> Column:
+        """What a context leaves to the unigrams, given the sum ``kept`` by its bigrams."""
+        return count * self.rate + 1 - kept
 
+    def fallback_loss(self, spare: Column) -> Column:
+        """The bits that a token costs as a word and as a context, if no bigram were kept."""
+        return F.log2(self.total / spare)
 
-def bigrams_of(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every bigram, as ``context * ids + word``, and its text. The end counts as a word."""
-    hashes, codes, rows = word_hashes(texts)
-    places, is_known = find(vocabulary, hashes)
-    words = np.where(is_known, places + RESERVED_IDS, UNKNOWN)[codes]
-    ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
-    words, rows = np.insert(words, ends, BOUNDARY), np.insert(rows, ends, rows[ends - 1])
-    return np.roll(words, 1) * (len(vocabulary) + RESERVED_IDS) + words, rows
+    def gain(self, count: Column, context_spare: Column, word_count: Column) -> Column:
+        """By how many bits the ``count`` of a bigram lowers the :meth:`fallback_loss`."""
+        probability = (word_count * self.rate + 1) / self.total
+        return F.log2(1 + self.kept(count) / (context_spare * probability))
 
 
-def find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each value in ``known`` or else -1, and whether it has one."""
-    places = pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
-    return places.astype(np.int64), places >= 0
+def matched_models(sizes: dict[str, int], n_ids: int) -> list[Model]:
+    """The models of corpora with these numbers of tokens, each scaled to the smaller one."""
+    smaller = max(min(sizes.values()), 1)
+    rates = {name: smaller / max(size, 1) for name, size in sizes.items()}
+    return [Model(name, rate, sizes[name] * rate + n_ids) for name, rate in rates.items()]

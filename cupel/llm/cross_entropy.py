@@ -6,160 +6,183 @@ The method is that of Moore and Lewis, "Intelligent Selection of Language Model
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, lists_of, map_chunks, map_texts
-from cupel.llm.bigram_models import (
-    RESERVED_IDS,
-    Unigrams,
-    bigrams_of,
+from cupel.llm.batches import Batches, lists_of
+from cupel.llm.bigram_models import MODELS, Model, matched_models
+from cupel.llm.corpus import texts_of
+from cupel.llm.word_ids import (
+    TARGET_ROW,
+    WordTable,
+    count_words,
+    encode,
     find,
-    kept,
-    sampling_rates,
-    word_hashes,
+    map_head_bigrams,
+    shuffled,
+    tail_bigrams,
 )
-from cupel.llm.corpus import texts_of
-from cupel.operators.skew import salt_count
-from cupel.sources.scratch import measured, scratch_table
-
-_MODELS = ("target", "background")
-
-# A task hashes its part of the model up to this many bigrams; beyond it, both sides are sorted.
-_HASHED_BIGRAMS_PER_TASK = 1_000_000
+from cupel.sources.scratch import scratch_table
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, min_word_share: float = 2e-6, common_share: float = 1e-6
+    docs: DataFrame,
+    target: DataFrame,
+    min_word_count: int = 2,
+    common_share: float = 1e-6,
+    head_words: int = 200_000,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     The losses are in bits per token, and the score is the first less the second: the lower, the
-    more like ``target``. The background model counts all of ``docs``. The shared vocabulary is the
-    words that recur in the two corpora together and make up ``min_word_share`` of them; the others
-    are one unknown word. That bounds it by the inverse of the share, whatever the size of the data.
+    more like ``target``. The background model counts all of ``docs``. The shared vocabulary is
+    every word seen ``min_word_count`` times in the two corpora together, whatever their size; the
+    others are one unknown word.
 
-    The bigram counts stay a distributed table. Those with ``common_share`` of all tokens, of which
-    there are at most its inverse, are broadcast. The rest are joined, so the join has no hot key.
-    That split does not change any score.
+    Word and bigram counts stay distributed tables. At most ``head_words`` of the most frequent
+    words are broadcast, and the bigrams with ``common_share`` of all tokens, of which there are at
+    most its inverse. The rest are joined, so no join has a hot key. Neither split changes a score.
 
     Rows are scored one by one, so ids may be null or repeat. A null, empty or blank text has no
     tokens and null losses. Other columns are ignored. An empty ``target`` leaves both models
     almost untrained, and the scores then say nothing.
     """
-    share = docs.sparkSession.sparkContext.broadcast
     texts, target_texts = texts_of(docs), texts_of(target)
-    vocabulary = share(_vocabulary(texts.union(target_texts), min_word_share))
-    n_ids = len(vocabulary.value) + RESERVED_IDS
-
-    counts = _counts(target_texts, texts, vocabulary)
-    bigrams = counts.where(F.col("gram") >= 0)
-    singles = counts.where(F.col("gram") < 0).withColumn("id", -1 - F.col("gram"))
-    word_counts = _by_id(singles, n_ids)
-    unigrams = Unigrams.fit(word_counts, _kept_by_context(bigrams, word_counts))
-
-    is_common = F.col("background") >= common_share * word_counts[1].sum()
-    common = bigrams.where(is_common & (F.col("background") > 0)).toArrow()
-    common_gains = share((common["gram"].to_numpy(), _gains(unigrams, common)))
-    models = share(tuple(unigrams))
-
-    partial = _partial_losses(texts, vocabulary, models, common_gains)
-    gains = _rare_gains(partial, bigrams.where(~is_common), models)
-    losses = {
-        f"{model}_loss": F.try_divide(F.col(model) - F.zeroifnull(f"{model}_gain"), "n_tokens")
-        for model in _MODELS
-    }
+    words = count_words(target_texts, texts, min_word_count, head_words)
+    sizes = words.counts.agg(*(F.zeroifnull(F.sum(m)).alias(m) for m in MODELS)).first().asDict()
+    models = matched_models(sizes, words.n_ids)
+
+    encoded = encode(target_texts, texts, words)
+    tail = tail_bigrams(encoded, words)
+    bigrams = _bigram_counts(encoded, tail, words.n_ids)
+    unigrams = _unigrams(bigrams, words, models)
+
+    is_common = F.col("background") >= max(common_share * sizes["background"], 1)
+    common, rare = (bigrams.where(chosen) for chosen in (is_common, ~is_common))
+    word_losses = unigrams.select(
+        "id", *(m.fallback_loss(F.col(f"{m.name}_spare")).alias(m.name) for m in models)
+    )
+    in_head, is_scored = F.col("id") < words.n_head_ids, F.col("row") > TARGET_ROW
+    partial = _partial_losses(
+        encoded.where(is_scored),
+        tail.where(is_scored),
+        words,
+        word_losses.where(in_head),
+        _bigram_losses(common, unigrams, words, models),
+    )
+    rare_losses = _bigram_losses(rare, unigrams, words, models).union(
+        word_losses.where(~in_head).select(-1 - F.col("id"), *MODELS)
+    )
+    totals = (
+        partial.select("row", F.explode("rare").alias("gram"))
+        .join(shuffled(rare_losses, rare.count() + words.n_ids - words.n_head_ids), "gram")
+        .select("row", *MODELS)
+        .union(partial.select("row", *MODELS))
+        .groupBy("row")
+        .agg(*(F.sum(model).alias(model) for model in MODELS))
+    )
+    losses = (F.try_divide(model, "n_tokens").alias(f"{model}_loss") for model in MODELS)
     return (
-        partial.join(gains, "row", "left")
-        .withColumns(losses)
+        encoded.where(is_scored)
+        .join(totals, "row", "left")
         .select("doc_id", "n_tokens", *losses)
         .withColumn("score", F.col("target_loss") - F.col("background_loss"))
     )
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
-    def count(chunks: Batches) -> Batches:
-        for chunk in chunks:
-            hashes, codes, _ = word_hashes(chunk["text"])
-            yield pa.record_batch({"word": hashes, "count": np.bincount(codes)})
+def _bigram_counts(encoded: DataFrame, tail: DataFrame, n_ids: int) -> DataFrame:
+    """Both counts of each ``gram`` that recurs in either corpus."""
 
-    counted = map_chunks(texts, count, "word long, count long").groupBy("word")
-    counts, total = measured(scratch_table, counted.agg(F.sum("count").alias("n")), F.sum("n"))
-    frequent = counts.where(F.col("n") >= max(2, min_share * (total or 0))).select("word")
-    return np.sort(frequent.toArrow()["word"].to_numpy())
+    def count(_: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([*np.unique(grams, return_counts=True)], names=["gram", "n"])
 
+    def counted(model: str, rows: str) -> DataFrame:
+        of_head = map_head_bigrams(encoded.where(rows), n_ids, count, f"gram long, {model} long")
+        return of_head.union(tail.where(rows).select("gram", F.lit(1)))
 
-def _counts(target: DataFrame, background: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Both counts of each ``gram``: a recurring bigram, or a single id written as ``-1 - id``."""
-
-    def count(chunks: Batches) -> Batches:
-        n_ids = len(vocabulary.value) + RESERVED_IDS
-        words = np.zeros(n_ids, np.int64)
-        for chunk in chunks:
-            bigrams, _ = bigrams_of(chunk["text"], vocabulary.value)
-            words += np.bincount(bigrams % n_ids, minlength=n_ids)
-            yield pa.record_batch([*np.unique(bigrams, return_counts=True)], names=["gram", "n"])
-        yield pa.record_batch({"gram": -1 - np.arange(n_ids), "n": words}).filter(words > 0)
-
-    both = map_chunks(target, count, "gram long, target long").unionByName(
-        map_chunks(background, count, "gram long, background long"), allowMissingColumns=True
+    both = counted("target", f"row = {TARGET_ROW}").unionByName(
+        counted("background", f"row > {TARGET_ROW}"), allowMissingColumns=True
     )
-    totals = both.groupBy("gram").agg(*(F.zeroifnull(F.sum(m)).alias(m) for m in _MODELS))
-    return scratch_table(totals.where((F.col("gram") < 0) | (F.greatest(*_MODELS) > 1)))
-
+    totals = both.groupBy("gram").agg(*(F.zeroifnull(F.sum(m)).alias(m) for m in MODELS))
+    return scratch_table(totals.where(F.greatest(*MODELS) > 1))
 
-def _kept_by_context(bigrams: DataFrame, word_counts: np.ndarray) -> np.ndarray:
-    n_ids, rates = word_counts.shape[1], sampling_rates(word_counts).ravel().tolist()
-    sums = (F.sum(kept(F.col(m), rate)).alias(m) for m, rate in zip(_MODELS, rates, strict=True))
-    return _by_id(bigrams.groupBy(F.expr(f"gram div {n_ids}").alias("id")).agg(*sums), n_ids)
 
-
-def _by_id(table: DataFrame, n_ids: int) -> np.ndarray:
-    """The two models' columns of a table with at most one row per ``id``, as an array."""
-    rows = table.select("id", *_MODELS).toArrow()
-    ids = rows["id"].to_numpy()
-    return np.array([np.bincount(ids, rows[model].to_numpy(), n_ids) for model in _MODELS])
+def _unigrams(bigrams: DataFrame, words: WordTable, models: list[Model]) -> DataFrame:
+    """For each ``id`` and model, its ``<model>_count`` and its ``<model>_spare`` as a context."""
+    kept = bigrams.groupBy(F.expr(f"gram div {words.n_ids}").alias("id")).agg(
+        *(F.sum(m.kept(F.col(m.name))).alias(f"{m.name}_kept") for m in models)
+    )
+    counts = (F.col(m.name).alias(f"{m.name}_count") for m in models)
+    spares = (
+        m.spare(F.col(m.name), F.zeroifnull(f"{m.name}_kept")).alias(f"{m.name}_spare")
+        for m in models
+    )
+    joined = words.counts.join(shuffled(kept, words.n_ids), "id", "left")
+    return scratch_table(joined.select("id", *counts, *spares))
 
 
-def _gains(unigrams: Unigrams, counts: pa.Table | pa.RecordBatch) -> np.ndarray:
-    both = np.array([counts[model].to_numpy() for model in _MODELS])
-    return unigrams.gains(counts["gram"].to_numpy(), both)
+def _bigram_losses(
+    bigrams: DataFrame, unigrams: DataFrame, words: WordTable, models: list[Model]
+) -> DataFrame:
+    """What each ``gram`` adds to the fallback losses of its words, which is its gain negated."""
+    in_head = F.col("id") < words.n_head_ids
+
+    def with_figure(rows: DataFrame, word_id: str, figure: str) -> DataFrame:
+        keyed = rows.withColumn("id", F.expr(word_id))
+        table = unigrams.select("id", *(f"{model}_{figure}" for model in MODELS))
+        of_head = keyed.where(in_head).join(F.broadcast(table.where(in_head)), "id")
+        of_tail = keyed.where(~in_head).join(shuffled(table.where(~in_head), words.n_ids), "id")
+        return of_head.union(of_tail).drop("id")
+
+    with_context = with_figure(bigrams, f"gram div {words.n_ids}", "spare")
+    with_both = with_figure(with_context, f"gram % {words.n_ids}", "count")
+    losses = {
+        m.name: -m.gain(F.col(m.name), F.col(f"{m.name}_spare"), F.col(f"{m.name}_count"))
+        for m in models
+    }
+    return with_both.withColumns(losses).select("gram", *MODELS)
 
 
 def _partial_losses(
-    texts: DataFrame, vocabulary: Broadcast, models: Broadcast, common_gains: Broadcast
+    encoded: DataFrame,
+    tail: DataFrame,
+    words: WordTable,
+    head_losses: DataFrame,
+    common_losses: DataFrame,
 ) -> DataFrame:
-    """Each text's total losses as if none of its ``rare`` bigrams were known, and those."""
-
-    def score(chunk: pa.Array) -> list:
-        bigrams, rows = bigrams_of(chunk, vocabulary.value)
-        common, gains = common_gains.value
-        places, is_common = find(common, bigrams)
-        losses = Unigrams(*models.value).fallback_losses(bigrams)
-        losses -= np.pad(gains, [(0, 0), (0, 1)]).take(places, axis=1)
-        return [
-            np.bincount(rows, minlength=len(chunk)),
-            *(np.bincount(rows, loss, len(chunk)).astype(float) for loss in losses),
-            lists_of(bigrams[~is_common], np.bincount(rows[~is_common], minlength=len(chunk))),
-        ]
-
-    fields = "n_tokens long, target double, background double, rare array<long>"
-    scored = map_texts(texts, score, fields)
-    return scratch_table(scored.withColumn("row", F.monotonically_increasing_id()))
-
-
-def _rare_gains(partial: DataFrame, rare_counts: DataFrame, models: Broadcast) -> DataFrame:
-    def gain(batches: Batches) -> Batches:
-        for batch in batches:
-            gains = _gains(Unigrams(*models.value), batch)
-            yield pa.record_batch([batch["gram"], *gains], names=["gram", *_MODELS])
+    """In parts, each ``row``'s losses from head words and common bigrams, and what is left to add.
 
-    gains = rare_counts.mapInArrow(gain, "gram long, target double, background double")
-    fits_tasks = rare_counts.count() <= _HASHED_BIGRAMS_PER_TASK * salt_count(partial)
-    return (
-        partial.select("row", F.explode("rare").alias("gram"))
-        .join(gains.hint("shuffle_hash" if fits_tasks else "merge"), "gram")
-        .groupBy("row")
-        .agg(*(F.sum(model).alias(f"{model}_gain") for model in _MODELS))
+    ``rare`` lists the other bigrams, and the words of the tail written as ``-1 - id``.
+    """
+    n_ids, n_head_ids = words.n_ids, words.n_head_ids
+    head, common = head_losses.toArrow(), common_losses.toArrow()
+    ids = head["id"].to_numpy()
+    # Both tables end in a loss of 0, which stands for all that they do not hold.
+    tables = encoded.sparkSession.sparkContext.broadcast(
+        (
+            np.array([np.bincount(ids, head[m].to_numpy(), n_head_ids + 1) for m in MODELS]),
+            np.array([np.append(common[m].to_numpy(), 0) for m in MODELS]),
+            common["gram"].to_numpy(),
+        )
     )
+
+    def score(rows: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
+        by_word, by_gram, common_grams = tables.value
+        places, is_common = find(common_grams, grams)
+        word_ids = grams % n_ids
+        losses = by_word.take(word_ids, axis=1, mode="clip") + by_gram.take(places, axis=1)
+        starts = np.diff(rows, prepend=TARGET_ROW) != 0
+        parts = np.cumsum(starts) - 1
+        is_rare = np.column_stack([~is_common, word_ids >= n_head_ids])
+        n_rare = np.bincount(parts.repeat(2)[is_rare.ravel()], minlength=starts.sum())
+        rare = lists_of(np.column_stack([grams, -1 - word_ids])[is_rare], n_rare)
+        sums = (np.bincount(parts, loss).astype(float) for loss in losses)
+        return pa.record_batch([rows[starts], *sums, rare], names=["row", *MODELS, "rare"])
+
+    def score_tail(batches: Batches) -> Batches:
+        for batch in batches:
+            yield score(batch["row"].to_numpy(), batch["gram"].to_numpy())
+
+    fields = "row long, target double, background double, rare array<long>"
+    of_head = map_head_bigrams(encoded, n_ids, score, fields)
+    return of_head.union(tail.mapInArrow(score_tail, fields))

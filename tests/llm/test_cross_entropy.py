@@ -68,6 +68,22 @@ def test_losses_equal_brute_force(request, frame, session, target, common_share)
     assert_same_rows(scores, brute_force(CORPUS, target))
 
 
+@pytest.mark.parametrize(("head_words", "common_share"), [(0, 1e-6), (3, 0.01)])
+def test_joined_words_score_like_broadcast_ones(frame, unassisted, head_words, common_share):
+    docs, target = (frame(rows, DOCS, unassisted) for rows in (CORPUS, TARGET))
+    scores = cross_entropy_difference(
+        docs.repartition(2), target, common_share=common_share, head_words=head_words
+    )
+    assert_same_rows(scores, brute_force(CORPUS, TARGET))
+
+
+def test_a_word_seen_twice_is_known_among_a_million_tokens(frame):
+    rows = [(i, "cat on " * 60_000) for i in range(10)]
+    rows += [(10, "okapi quagga"), (11, "okapi quagga"), (12, "tapir dugong")]
+    scores = cross_entropy_difference(frame(rows, DOCS), frame(TARGET, DOCS))
+    assert_same_rows(scores, brute_force(rows, TARGET))
+
+
 def test_an_empty_corpus_gives_no_rows(frame):
     assert cross_entropy_difference(frame([], DOCS), frame(TARGET, DOCS)).collect() == []
 
