@@ -25,17 +25,18 @@ def propagate(
     score is its own start plus ``damping`` times an even share of each neighbour's score. That is
     personalised PageRank in units of one seed, so a threshold means the same in any size of graph.
 
-    Each hop passes on only what arrived in the hop before, until no more than ``tolerance`` of the
-    seeds' mass is moving. Hops are stored in the shared folder, and hubs are salted.
+    Each hop passes on only what arrived in the hop before, until all further hops together could
+    deliver no more than ``tolerance``. That is in units of one seed too, so no score falls short by
+    more, however many seeds there are. Hops are stored in the shared folder, and hubs are salted.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1), and tolerance must be positive")
     steps = _steps(edges)
     start = seeds.unpivot("host", list(SCORES), "score", "mass").where(F.col("mass") > 0)
-    arrived, total = measured(scratch_table, start, F.sum("mass"))
+    arrived, moving = measured(scratch_table, start, F.sum("mass"))
 
-    hops, moving = [arrived], total
-    while moving and moving > tolerance * total:
+    hops = [arrived]
+    while moving and moving * damping / (1 - damping) > tolerance:
         passed_on = (
             lookup(steps, arrived, ["score", "host"], "inner")
             .groupBy(F.col("next").alias("host"), "score")

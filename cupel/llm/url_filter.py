@@ -43,6 +43,7 @@ def filter_urls(
     of whose pages the rules say allow are trusted seeds, and likewise for block. Their standing is
     propagated over the links in ``html``. A page without a rule is blocked if its host's distrust
     reaches ``min_distrust`` and exceeds its trust; a host that no seed reaches is allowed.
+    Scores fall short by at most ``tolerance``, which should lie well below ``min_distrust``.
 
     Every row comes back once, even if its id is null or repeats. A URL that is null or lacks
     ``://`` has an empty host and path, takes no part in the graph, and is allowed. Null HTML has no

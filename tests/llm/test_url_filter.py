@@ -62,6 +62,20 @@ def test_hosts_are_judged_by_the_company_they_keep(frame):
     )
 
 
+@pytest.mark.parametrize("domain", ["good.test", "spam.test"])
+def test_seeds_without_links_change_no_verdict(frame, domain):
+    rows = [
+        (0, "http://spam.test/", None),
+        (1, "http://farm.test/", linking("spam.test")),
+        (2, "http://feeder.test/", linking("farm.test")),
+    ]
+    rows += [(3, f"http://site{i}.{domain}/", None) for i in range(2000)]
+    rules = [UrlRule(ALLOW, "good.test"), UrlRule(BLOCK, "spam.test")]
+    judged = sorted(filter_urls(frame(rows, PAGES), rules).where("page_id < 3").collect())
+    assert [row.verdict for row in judged] == [BLOCK] * 3
+    assert [row.distrust for row in judged] == pytest.approx([1, 0.85, 0.85**2])
+
+
 def test_scores_solve_the_pagerank_equations(frame, unassisted):
     draw, size, damping = random.Random(0), 30, 0.3
     edges = [(draw.randrange(size), draw.choice([0, draw.randrange(size)])) for _ in range(120)]
