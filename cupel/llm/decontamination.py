@@ -59,8 +59,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     The best window, and of equals the first, gives ``similarity``, ``distance`` in bits, and
     ``start_word`` and ``end_word`` (from 0, exclusive). ``is_excerpt`` is true if no window matches
-    the whole item, and these describe the match of an excerpt. Wording that several items share,
-    such as their instructions, is in no excerpt.
+    the whole item, and these describe the match of an excerpt. A run of words that different items
+    share, such as their instructions, is no excerpt. If only its parts are shared, but enough of
+    them to make a match by themselves, the excerpt counts only when quoted in full.
 
     Texts and items that are null or shorter than a shingle match nothing, and neither do rows
     without an id. Rows that share an id count as one, with the best match of any. Other columns
@@ -73,7 +74,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     best = F.struct("similarity", "distance", "start_word", "end_word", "is_excerpt")
     rank = F.struct("is_excerpt", -F.col("similarity"), "start_word", "end_word", "distance")
     return (
-        scored.where(F.col("similarity") >= matching.min_similarity)
+        scored.where(F.col("similarity") >= F.col("min_similarity"))
         .groupBy("doc_id", "item_id")
         .agg(F.min_by(best, rank).alias("best"))
         .select("doc_id", "item_id", "best.*")
@@ -123,9 +124,10 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         benchmark.select("item_id", _words("text").alias("words"), F.lit(False).alias("is_excerpt"))
         .where(F.col("item_id").isNotNull() & (F.size("words") >= width))
         .distinct()
+        .withColumn("min_similarity", F.lit(matching.min_similarity))
     )
     if matching.excerpt_words:
-        sought = sought.union(_excerpts(sought, matching.excerpt_words, width))
+        sought = sought.unionByName(_excerpts(sought, matching))
     worded = scratch_table(sought.withColumn("item", F.monotonically_increasing_id()))
     fingerprints = (
         worded.select("item", F.explode("words").alias("word"))
@@ -138,6 +140,7 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
             "item",
             "item_id",
             "is_excerpt",
+            "min_similarity",
             "item_print",
             F.size("words").alias("size"),
             F.array_distinct(_shingles(F.col("words"), width)).alias("shingles"),
@@ -145,25 +148,30 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _excerpts(items: DataFrame, size: int, width: int) -> DataFrame:
-    """The runs of ``size`` words of longer items that share no shingle with a different text."""
-    words, at = F.col("words"), F.col("at")
+def _excerpts(items: DataFrame, matching: Matching) -> DataFrame:
+    """The runs of words of longer items that no different text holds, with ``min_similarity``."""
+    size, width, words = matching.excerpt_words, matching.shingle_words, F.col("words")
     hashed = items.withColumn("text_hash", F.xxhash64(words))
-    held = hashed.select("text_hash", F.posexplode(_shingles(words, width)).alias("at", "shingle"))
-    holders = held.groupBy("shingle").agg((F.min("text_hash") < F.max("text_hash")).alias("many"))
-    shared = (
-        side_table(holders.where("many"), "shingle")
-        .join(held, "semi")
-        .groupBy("text_hash")
-        .agg(F.collect_set(at).alias("shared_at"))
-    )
-    overlaps = F.arrays_overlap(F.sequence(at, at + size - width), "shared_at")
+
+    def shared(length: int, name: str) -> DataFrame:
+        held = hashed.select("text_hash", F.explode(_shingles(words, length)).alias("run"))
+        holders = held.groupBy("run").agg((F.min("text_hash") < F.max("text_hash")).alias("many"))
+        found = side_table(holders.where("many"), "run").join(held, "semi")
+        return found.groupBy("text_hash").agg(F.collect_set("run").alias(name))
+
+    is_shared = F.arrays_overlap(_shingles(words, size), "shared_runs")
+    shingles = F.array_distinct(_shingles(words, width))
+    # Shared shingles weigh less than the others, so this bounds the similarity they can give.
+    shared_part = F.size(F.array_intersect(shingles, "shared_shingles")) / F.size(shingles)
+    needed = F.when(shared_part >= matching.min_similarity, 1.0).otherwise(matching.min_similarity)
     return (
         hashed.where(F.size(words) > size)
-        .join(shared, "text_hash", "left")
+        .join(shared(size, "shared_runs"), "text_hash", "left")
+        .join(shared(width, "shared_shingles"), "text_hash", "left")
         .withColumn("at", F.explode(_shingle_starts(words, size)))
-        .where(~overlaps.eqNullSafe(True))
-        .select("item_id", F.slice(words, at + 1, size).alias("words"))
+        .withColumn("words", F.slice(words, F.col("at") + 1, size))
+        .where(~is_shared.eqNullSafe(True))
+        .select("item_id", "words", needed.alias("min_similarity"))
         .distinct()
         .withColumn("is_excerpt", F.lit(True))
     )
@@ -282,7 +290,7 @@ def _similarities(
     def weight(holders: Column) -> Column:
         return F.round(1000 * F.log1p(n_items / holders)).cast("bigint")
 
-    item = ["item", "item_id", "is_excerpt"]
+    item = ["item", "item_id", "is_excerpt", "min_similarity"]
     held = items.select(*item, F.explode("shingles").alias("shingle"))
     weights = side_table(
         held.groupBy("shingle").agg(weight(F.count_if(is_whole)).alias("weight")), "shingle"

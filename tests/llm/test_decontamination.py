@@ -31,8 +31,8 @@ def words_in(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
-def shingles(words: list[str]) -> set:
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+def shingles(words: list[str], width: int = 5) -> set:
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
 def fingerprint(words: list[str]) -> np.ndarray:
@@ -52,19 +52,21 @@ def brute_force(rows: list[tuple], matching: Matching) -> list[tuple]:
     size = matching.excerpt_words
     for item_id, item in (entry for entry in items if size and len(entry[1]) > size):
         for run in (item[at : at + size] for at in range(len(item) - size + 1)):
-            if all(holders[shingle] == 1 for shingle in shingles(run)):
+            if sum(tuple(run) in shingles(words, size) for _, words in items) == 1:
                 sought.append((item_id, run, True, matching.blocks - 1))
 
     best = {}
     for doc_id, words in ((i, words_in(text)) for i, text in rows if i is not None):
         for item_id, item, is_excerpt, radius in sought:
-            wanted = shingles(item)
+            wanted, needed = shingles(item), matching.min_similarity
+            if is_excerpt and sum(holders[s] > 1 for s in wanted) / len(wanted) >= needed:
+                needed = 1
             for last in range(1, len(words) + len(item)):
                 start, end = max(last - len(item), 0), min(last, len(words))
                 found = shingles(words[start:end])
                 shared = weight(found & wanted)
                 similarity = shared and shared / weight(found | wanted)
-                if similarity >= matching.min_similarity:
+                if similarity >= needed:
                     distance = int((fingerprint(words[start:end]) != fingerprint(item)).sum())
                     if distance <= radius:
                         match = is_excerpt, -similarity, start, end, distance
@@ -128,6 +130,15 @@ def test_cut_and_abridged_quotations_are_found_but_shared_instructions_are_not(f
     )
 
 
+def test_a_unique_excerpt_is_found_although_other_items_share_parts_of_it(frame):
+    first, second = prose(40, 50), prose(41, 50)
+    items = [first, second, first[14:19] + prose(42, 30), [*second[10:22], "x", *prose(43, 30)]]
+    quoted = [first[10:23], second[10:23], second[10:22], [*second[10:22], "y"]]
+    docs, benchmark = (list(enumerate(map(" ".join, texts))) for texts in (quoted, items))
+    leaks = find_leaks(frame(docs, DOCS), frame(benchmark, BENCHMARK))
+    assert bag(leaks.select("doc_id", "item_id", "is_excerpt")) == bag([(0, 0, True), (1, 1, True)])
+
+
 def test_votes_are_neither_shuffled_nor_sorted(frame):
     stretches = frame([(1, 5, prose(1, 9))], "stretch long, size int, words array<string>")
     after_voting, _, before = plan_of(_window_fingerprints(stretches)).rpartition("getbit")
