@@ -21,8 +21,13 @@ class Matching:
     """When a window of a document counts as a copy of an item.
 
     Their fingerprints differ in at most ``radius`` bits, and the weighted Jaccard similarity of
-    their runs of ``shingle_words`` words is at least ``min_similarity``. The default accepts about
-    one changed word in fifteen. ``blocks`` trades the size of the index against false hits.
+    their runs of ``shingle_words`` words is at least ``min_similarity``. The default accepts one
+    changed word in the middle of an item from 19 words on, and one more for every 15 further words.
+    ``blocks`` trades the size of the index against false hits.
+
+    One word moves the fingerprint of a short item further, so items of up to ``short_words`` words
+    get one more bit of radius per block. With the defaults, a similar enough copy of a longer item
+    keeps an excerpt intact. An edited copy can still lie outside the radius, though rarely.
 
     So that a cut or abridged quotation is found too, every run of ``excerpt_words`` words of an
     item is searched for like an item of its own. The default is that of Brown et al., "Language
@@ -34,6 +39,7 @@ class Matching:
     radius: int = 14
     blocks: int = 5
     excerpt_words: int | None = 13
+    short_words: int = 64
 
     def __post_init__(self) -> None:
         if not (0 < self.min_similarity <= 1 and 2 <= self.blocks <= _BITS):
@@ -41,6 +47,11 @@ class Matching:
         if self.excerpt_words is not None and self.excerpt_words < self.shingle_words:
             raise ValueError("An excerpt must be at least as long as a shingle")
 
+    @property
+    def short_radius(self) -> int:
+        """The radius of whole items of up to ``short_words`` words."""
+        return self.radius + self.blocks
+
     @property
     def excerpt_radius(self) -> int:
         """Excerpts are many, so theirs is the largest radius that takes one entry per block."""
@@ -255,8 +266,11 @@ def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) ->
         key = "xxhash64(size, mask, (item_print & mask) ^ flip) AS block"
         return varied.selectExpr("item", "item_print", f"{radius} AS radius", key)
 
-    index = entries(items.where("NOT is_excerpt"), matching.radius).union(
-        entries(items.where("is_excerpt"), matching.excerpt_radius)
+    whole, is_short = items.where("NOT is_excerpt"), F.col("size") <= matching.short_words
+    index = (
+        entries(whole.where(is_short), matching.short_radius)
+        .union(entries(whole.where(~is_short), matching.radius))
+        .union(entries(items.where("is_excerpt"), matching.excerpt_radius))
     )
     masks = ", ".join(f"{_signed(block)}L" for block in blocks)
     probes = windows.selectExpr("*", f"explode(array({masks})) AS mask").selectExpr(

@@ -48,7 +48,10 @@ def brute_force(rows: list[tuple], matching: Matching) -> list[tuple]:
     def weight(some: set) -> int:
         return sum(round(1000 * math.log1p(len(items) / max(holders[s], 1))) for s in some)
 
-    sought = [(item_id, item, False, matching.radius) for item_id, item in items]
+    def radius_of(item: list[str]) -> int:
+        return matching.radius + (matching.blocks if len(item) <= matching.short_words else 0)
+
+    sought = [(item_id, item, False, radius_of(item)) for item_id, item in items]
     size = matching.excerpt_words
     for item_id, item in (entry for entry in items if size and len(entry[1]) > size):
         for run in (item[at : at + size] for at in range(len(item) - size + 1)):
@@ -139,6 +142,16 @@ def test_a_unique_excerpt_is_found_although_other_items_share_parts_of_it(frame)
     assert bag(leaks.select("doc_id", "item_id", "is_excerpt")) == bag([(0, 0, True), (1, 1, True)])
 
 
+def test_short_items_are_found_with_their_middle_word_replaced(frame):
+    items = [prose(seed, 19 + seed % 7) for seed in range(100, 200)]
+    copies = [[*item[:9], "replacement", *item[10:]] for item in items]
+    distances = [(fingerprint(a) != fingerprint(b)).sum() for a, b in zip(items, copies)]
+    assert max(distances) > Matching().radius
+    docs, benchmark = (list(enumerate(map(" ".join, texts))) for texts in (copies, items))
+    leaks = find_leaks(frame(docs, DOCS), frame(benchmark, BENCHMARK))
+    assert bag(leaks.select("doc_id", "item_id")) == bag((i, i) for i in range(len(items)))
+
+
 def test_votes_are_neither_shuffled_nor_sorted(frame):
     stretches = frame([(1, 5, prose(1, 9))], "stretch long, size int, words array<string>")
     after_voting, _, before = plan_of(_window_fingerprints(stretches)).rpartition("getbit")
