@@ -59,7 +59,11 @@ def key_relationships(silver: TableReader) -> DataFrame:
     sides = [silver(SALES).sparkSession.range(1).select(names)]
     for name, (left, left_key, right, right_key) in RELATIONSHIPS.items():
         sides += [keys(name, left, left_key, True), keys(name, right, right_key, False)]
-    counts = union_all(sides).groupBy("relationship", "key").agg(
+    # Any part of the sales names most customers, so a task that counted what it read would hold
+    # nearly all keys. After rebalancing it holds only its share. The sides are dealt apart, as
+    # Spark splits a hot key only if the counts have to be merged afterwards anyway.
+    dealt = union_all(sides).hint("rebalance", "relationship", "key", "is_left")
+    counts = dealt.groupBy("relationship", "key").agg(
         F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
     )
     lefts, rights, present = F.col("lefts"), F.col("rights"), F.col("key").isNotNull()
