@@ -1,6 +1,7 @@
 """Finding keys that hold an outsized share of the rows, and spreading them over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ HOT_KEY_SHARE = 0.005
 # A key with enough rows to hold up a task stands out in this share of them.
 _INSPECTED_SHARE = 0.02
 
+# A task that counts distinct values holds an entry for each, so it gets about this many rows.
+_AGGREGATED_ROWS_PER_TASK = 400_000
+
 
 def salt_count(df: DataFrame) -> int:
     """Into how many parts a hot key is split: one for each shuffle partition."""
@@ -60,3 +64,18 @@ def is_counted_hot_key(counts: DataFrame, keys: Sequence[str], count: str) -> Co
     key_hash = F.xxhash64(*keys)
     largest = counts.orderBy(F.desc(count)).limit(round(1 / HOT_KEY_SHARE)).select(key_hash)
     return key_hash.isin([value for (value,) in largest.collect()])
+
+
+def aggregate_by(
+    df: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``aggregate`` makes of each key's rows, for counts that hardly shrink before a shuffle.
+
+    Only hot keys are combined where they are read. The other rows are shuffled as they are, to as
+    many tasks as their number calls for, so a task's memory does not grow with the table.
+    """
+    is_hot = is_hot_key(df, keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(df.count() / _AGGREGATED_ROWS_PER_TASK))
+    hot, others = df.where(is_hot), df.where(~is_hot).repartition(tasks, *keys)
+    return aggregate(hot).union(aggregate(others))

@@ -9,24 +9,14 @@ from pyspark.sql import functions as F
 from cupel.functions.measures import day_or_today, month_index, total
 from cupel.operators.checks import drop_null_keys
 from cupel.operators.ranking import quantile_scores
+from cupel.operators.skew import aggregate_by
 from cupel.plans.star import dated
 from cupel.sources.scratch import checkpoint
 
 
 def customer_totals(lines: DataFrame, customers: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each customer's orders, spending and recency, including customers who never bought."""
-    bought = (
-        drop_null_keys(lines, ["customer_id"])
-        .groupBy("customer_id")
-        .agg(
-            F.count_distinct("order_number").alias("orders"),
-            F.count_distinct("product_number").alias("products"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("amount").alias("amount"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
-    )
+    bought = aggregate_by(drop_null_keys(lines, ["customer_id"]), ["customer_id"], _purchase_totals)
     return (
         customers.select("customer_id", "country")
         .join(bought, "customer_id", "left")
@@ -36,6 +26,34 @@ def customer_totals(lines: DataFrame, customers: DataFrame, as_of: date | None =
     )
 
 
+def _purchase_totals(lines: DataFrame) -> DataFrame:
+    """Each buyer's totals. A line is entered under its order, with its measures, and its product.
+
+    Unlike two distinct counts, this needs no further shuffle of lines that are dealt by customer.
+    """
+    is_order = F.col("is_order")
+    entries = lines.withColumn("is_order", F.explode(F.lit([True, False]))).select(
+        "customer_id",
+        "is_order",
+        F.when(is_order, F.col("order_number")).otherwise(F.col("product_number")).alias("number"),
+        *(F.when(is_order, F.col(c)).alias(c) for c in ("quantity", "amount", "order_date")),
+    )
+    sums = [F.sum(name).alias(name) for name in ("quantity", "amount")]
+    is_named = F.col("number").isNotNull()
+    return (
+        entries.groupBy("customer_id", "is_order", "number")
+        .agg(*sums, F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(is_named & is_order).alias("orders"),
+            F.count_if(is_named & ~is_order).alias("products"),
+            *sums,
+            F.min("first").alias("first_order_date"),
+            F.max("last").alias("last_order_date"),
+        )
+    )
+
+
 def buyer_measures(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each buyer's days since the last order, number of orders and spending."""
     return (
