@@ -74,6 +74,35 @@ class Lookup:
         return salted.join(hinted, [*self._keys, "_salt"], how).drop("_salt")
 
 
+class IdSet:
+    """The whole numbers in the column ``key`` of a table, prepared like a :class:`Lookup`.
+
+    Up to 64 neighbouring ids share a row as bits, so far larger sets can be broadcast. Scattered
+    ids take a row each, and are shuffled like any table once they are too many.
+    """
+
+    def __init__(self, table: DataFrame, key: str, into: str, worth_bytes: int = 0) -> None:
+        number = F.col(key).cast("bigint")
+        self._into = into
+        self._word, self._bit = F.shiftright(number, 6).alias("_word"), _bit_of(number)
+        words = table.groupBy(self._word).agg(
+            F.bit_or(self._bit).alias("_bits"), F.count(key).alias("_ids")
+        )
+        self._words = Lookup(words, "_word", worth_bytes=worth_bytes)
+
+    @property
+    def has_repeats(self) -> bool:
+        """Whether the table holds an id more than once."""
+        return not self._words.table.where(F.bit_count("_bits") < F.col("_ids")).isEmpty()
+
+    def join(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """``rows`` with the column ``into``, which says whether the set has their key."""
+        spread = (rows if like is None else like).select(self._word)
+        joined = self._words.join(rows.select("*", self._word), like=spread)
+        is_member = F.zeroifnull(F.col("_bits").bitwiseAND(self._bit)) != 0
+        return joined.withColumn(self._into, is_member).drop("_word", "_bits", "_ids")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -86,7 +115,7 @@ def lookup(
 
 
 def lookup_all(
-    rows: DataFrame, tables: Iterable[Lookup], like: DataFrame | None = None
+    rows: DataFrame, tables: Iterable[Lookup | IdSet], like: DataFrame | None = None
 ) -> DataFrame:
     """Left-join ``rows`` to several tables, without running one join to prepare the next."""
     joined = rows
@@ -137,6 +166,12 @@ def longest_suffix_join(texts: DataFrame, text: Column, suffixes: DataFrame) ->
     return longest.select(*texts.columns, match.alias(name))
 
 
+def _bit_of(number: Column) -> Column:
+    """A 64-bit word with the one bit that the lowest six bits of ``number`` name."""
+    place = number.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def _row_bytes(df: DataFrame) -> Column:
     sizes = [f"{_BYTES_PER_FIELD * (len(df.columns) + 1)}L"]
     for column in df.schema:

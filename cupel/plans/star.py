@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.conventions import NOT_AVAILABLE
 from cupel.functions.text import fold, match_key
 from cupel.operators.checks import drop_null_keys, drop_null_results
-from cupel.operators.joins import Lookup, lookup, lookup_all
+from cupel.operators.joins import IdSet, Lookup, lookup, lookup_all
 from cupel.operators.shaping import union_all
 from cupel.operators.versions import latest_per_key
 from cupel.schemas import SALES
@@ -26,6 +26,9 @@ FACT_COLUMNS = (
     "product_found",
 )
 
+# Up to this measured size, a dimension is broadcast rather than shuffling all sales to meet it.
+DIMENSION_BYTES = 64 << 20
+
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per silver customer, with the ERP's birth date and country.
@@ -106,11 +109,10 @@ class Links:
     def __init__(self, customers: DataFrame, products: DataFrame) -> None:
         surrogate = [name for name in customers.columns if name == "customer_key"]
         self._columns = ["product_id", "customer_found", "product_found", *surrogate]
-        known_customers = customers.selectExpr("customer_id", *surrogate, "true AS customer_found")
-        known_products = products.select("product_number", "product_id")
+        known = products.selectExpr("product_number", "product_id", "true AS product_found")
         self._tables = (
-            Lookup(known_customers, "customer_id"),
-            Lookup(known_products.withColumn("product_found", F.lit(True)), "product_number"),
+            _known_customers(customers, surrogate),
+            Lookup(known, "product_number", worth_bytes=DIMENSION_BYTES),
         )
 
     def link(self, lines: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -140,6 +142,16 @@ def with_labels(lines: DataFrame, dimension: DataFrame, key: str, *labels: str)
     return lookup(lines, dimension.select(key, *labels), key).fillna(NOT_AVAILABLE, labels)
 
 
+def _known_customers(customers: DataFrame, surrogate: list[str]) -> Lookup | IdSet:
+    """A set of ids, unless a join would add a surrogate key or show that the ids repeat."""
+    if not surrogate:
+        ids = IdSet(customers, "customer_id", "customer_found", DIMENSION_BYTES)
+        if not ids.has_repeats:
+            return ids
+    known = customers.selectExpr("customer_id", *surrogate, "true AS customer_found")
+    return Lookup(known, "customer_id")
+
+
 def _known(label: str) -> Column:
     return F.nullif(label, F.lit(NOT_AVAILABLE))
 
