@@ -38,9 +38,8 @@ def compile_lexicon(
         .orderBy(F.desc("count"), "word")
         .limit(max_words)
     )
-    words = frequent.toArrow()["word"].to_pylist()
-    ids = vocabulary.encode_words(words).to_pylist()
-    return Transducer.compile(dict(zip(words, ids, strict=True)))
+    words = frequent.select("word").toArrow()["word"].combine_chunks()
+    return Transducer.compile_words(words, lambda some: vocabulary.encode_words(some).to_pylist())
 
 
 def encode_documents(

@@ -6,19 +6,22 @@ of their suffixes too (Mihov and Maurel, "Direct Construction of Minimal Acyclic
 Transducers", 2001).
 """
 
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cupel.llm.batches import offsets_of
+from cupel.llm.batches import lists_of, offsets_of
 
 # No word holds a space, so it can mark the end of one. Its arc leads to the only final state.
 _END = " "
 _FINAL_STATE = 0
 
+_WORDS_AT_ONCE = 4096
+
 _ARCS = pa.schema({"key": pa.int64(), "target": pa.int64(), "output": pa.list_(pa.int32())})
 
 
@@ -33,24 +36,54 @@ class Transducer:
     @classmethod
     def compile(cls, lexicon: Mapping[str, Sequence[int]]) -> "Transducer":
         """The smallest transducer that gives each word of ``lexicon`` its ids, and no other."""
-        states = {(): _FINAL_STATE}
+        words = pa.array(list(lexicon), pa.string())
+        return cls.compile_words(words, lambda some: [lexicon[word] for word in some])
 
-        def state_of(entries: list[tuple[bytes, tuple]], depth: int, emitted: int) -> int:
+    @classmethod
+    def compile_words(
+        cls, words: pa.Array, ids_of: Callable[[list[str]], Iterable[Sequence[int]]]
+    ) -> "Transducer":
+        """Like :meth:`compile`, for distinct ``words`` whose ids are worked out a few at a time.
+
+        Only the words with one first byte are Python objects at once, and finished states are kept
+        as plain numbers, so this takes little more memory than its result.
+        """
+        states = {b"": _FINAL_STATE}
+        keys, targets, lengths, outputs = array("q"), array("q"), array("i"), array("i")
+
+        def in_order() -> Iterator[tuple[bytes, tuple]]:
+            order = pc.sort_indices(_ended(words))
+            for start in range(0, len(words), _WORDS_AT_ONCE):
+                some = words.take(order[start : start + _WORDS_AT_ONCE]).to_pylist()
+                for word, ids in zip(some, ids_of(some), strict=True):
+                    yield (word + _END).encode(), tuple(ids)
+
+        def state_with(arcs: list[tuple[int, int, tuple]]) -> int:
+            numbers = [n for byte, target, ids in arcs for n in (byte, target, len(ids), *ids)]
+            new_state = len(states)
+            state = states.setdefault(array("i", numbers).tobytes(), new_state)
+            if state == new_state:
+                for byte, target, ids in arcs:
+                    keys.append(256 * state + byte)
+                    targets.append(target)
+                    lengths.append(len(ids))
+                    outputs.extend(ids)
+            return state
+
+        def state_of(entries: Iterable[tuple[bytes, tuple]], depth: int, emitted: int) -> int:
             arcs = []
             unfinished = (entry for entry in entries if len(entry[0]) > depth)
             for byte, group in groupby(unfinished, lambda entry: entry[0][depth]):
                 branch = list(group)
                 certain = _common_prefix([ids for _, ids in branch])
                 arcs.append((byte, state_of(branch, depth + 1, len(certain)), certain[emitted:]))
-            return states.setdefault(tuple(arcs), len(states))
+            return state_with(arcs)
 
-        state_of(sorted(((w + _END).encode(), tuple(ids)) for w, ids in lexicon.items()), 0, 0)
-        rows = [
-            (256 * state + byte, target, output)
-            for arcs, state in states.items()
-            for byte, target, output in arcs
-        ]
-        return cls(pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ARCS))))
+        state_of(in_order(), 0, 0)
+        # A recursive function refers to itself, and would keep this until the next collection.
+        states.clear()
+        columns = [np.asarray(keys), np.asarray(targets), lists_of(np.asarray(outputs), lengths)]
+        return cls(pa.record_batch(columns, schema=_ARCS))
 
     @classmethod
     def memory_map(cls, path: str) -> "Transducer":
@@ -71,7 +104,7 @@ class Transducer:
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """Which of ``words`` are known, and the ids of those. All advance by one byte at a time."""
-        ended = pc.binary_join_element_wise(words.cast(pa.string()), _END, "")
+        ended = _ended(words)
         lengths = pc.binary_length(ended).to_numpy()
         starts = offsets_of(lengths)
         letters = np.frombuffer(ended.buffers()[2], np.uint8, starts[-1])
@@ -95,6 +128,10 @@ class Transducer:
         return is_known, pa.ListArray.from_arrays(bounds, outputs.values)
 
 
+def _ended(words: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(words.cast(pa.string()), _END, "")
+
+
 def _common_prefix(sequences: list[tuple]) -> tuple:
     if len(sequences) == 1:
         return sequences[0]

@@ -2,7 +2,9 @@
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -98,3 +100,19 @@ def test_words_with_the_same_ending_share_its_states():
         )
 
     assert conjugated(["walk", "talk", "balk"]).n_states == conjugated(["walk"]).n_states == 10
+
+
+def test_a_lexicon_is_compiled_in_little_memory(frame, vocabulary):
+    draw = random.Random(3)
+    words = ["".join(draw.choices(ascii_lowercase, k=8)) for _ in range(40_000)]
+    docs = frame([(1, " ".join(words * 2))], DOCS)
+    compile_lexicon(docs, vocabulary, max_words=1)
+    tracemalloc.start()
+    try:
+        lexicon = compile_lexicon(docs, vocabulary)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    is_known, ids = lexicon.look_up(pa.array(words))
+    assert is_known.all() and ids.to_pylist() == vocabulary.encode_words(words).to_pylist()
+    assert peak < 700 * len(words)
