@@ -4,25 +4,33 @@ The method is that of Moore and Lewis, "Intelligent Selection of Language Model
 (2010). The models themselves are described in :mod:`cupel.llm.bigram_models`.
 """
 
+import math
+from itertools import count, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, lists_of
+from cupel.llm.batches import Batches, offsets_of
 from cupel.llm.bigram_models import MODELS, Model, matched_models
 from cupel.llm.corpus import texts_of
+from cupel.llm.parcels import PARCEL_FIELDS, from_parcels, pack, to_parcels, unpack
 from cupel.llm.word_ids import (
-    TARGET_ROW,
+    TARGET_BLOCK,
     WordTable,
+    blocks_of,
     count_words,
     encode,
     find,
-    map_head_bigrams,
     shuffled,
-    tail_bigrams,
 )
-from cupel.sources.scratch import scratch_table
+from cupel.sources.scratch import releasing_shuffles, scratch_table
+
+# A task holds one bucket of bigrams at a time, so there is a bucket for every so many tokens.
+_TOKENS_PER_BUCKET = 1_000_000
+
+_LOSS_FIELDS = "doc_id long, n_tokens long, target double, background double"
 
 
 def cross_entropy_difference(
@@ -42,69 +50,67 @@ def cross_entropy_difference(
     Word and bigram counts stay distributed tables. At most ``head_words`` of the most frequent
     words are broadcast, and the bigrams with ``common_share`` of all tokens, of which there are at
     most its inverse. The rest are joined, so no join has a hot key. Neither split changes a score.
+    Bigrams are shuffled in parcels, to buckets whose number grows with the corpus.
 
     Rows are scored one by one, so ids may be null or repeat. A null, empty or blank text has no
     tokens and null losses. Other columns are ignored. An empty ``target`` leaves both models
     almost untrained, and the scores then say nothing.
     """
     texts, target_texts = texts_of(docs), texts_of(target)
-    words = count_words(target_texts, texts, min_word_count, head_words)
-    sizes = words.counts.agg(*(F.zeroifnull(F.sum(m)).alias(m) for m in MODELS)).first().asDict()
-    models = matched_models(sizes, words.n_ids)
+    with releasing_shuffles(docs.sparkSession):
+        words = count_words(target_texts, texts, min_word_count, head_words)
+        sums = (F.zeroifnull(F.sum(model)).alias(model) for model in MODELS)
+        sizes = words.counts.agg(*sums).first().asDict()
+        models = matched_models(sizes, words.n_ids)
 
-    encoded = encode(target_texts, texts, words)
-    tail = tail_bigrams(encoded, words)
-    bigrams = _bigram_counts(encoded, tail, words.n_ids)
-    unigrams = _unigrams(bigrams, words, models)
+        encoded = encode(target_texts, texts, words)
+        n_buckets = _bucket_count(sum(sizes.values()), words.n_ids)
+        bigrams = _bigram_counts(encoded, words.n_ids, n_buckets)
+        unigrams = _unigrams(bigrams, words, models)
 
     is_common = F.col("background") >= max(common_share * sizes["background"], 1)
     common, rare = (bigrams.where(chosen) for chosen in (is_common, ~is_common))
     word_losses = unigrams.select(
         "id", *(m.fallback_loss(F.col(f"{m.name}_spare")).alias(m.name) for m in models)
     )
-    in_head, is_scored = F.col("id") < words.n_head_ids, F.col("row") > TARGET_ROW
-    partial = _partial_losses(
-        encoded.where(is_scored),
-        tail.where(is_scored),
+    in_head = F.col("id") < words.n_head_ids
+    frequent, requests = _frequent_losses(
+        encoded.where(F.col("block") > TARGET_BLOCK),
         words,
         word_losses.where(in_head),
         _bigram_losses(common, unigrams, words, models),
+        n_buckets,
     )
     rare_losses = _bigram_losses(rare, unigrams, words, models).union(
-        word_losses.where(~in_head).select(-1 - F.col("id"), *MODELS)
-    )
-    totals = (
-        partial.select("row", F.explode("rare").alias("gram"))
-        .join(shuffled(rare_losses, rare.count() + words.n_ids - words.n_head_ids), "gram")
-        .select("row", *MODELS)
-        .union(partial.select("row", *MODELS))
-        .groupBy("row")
-        .agg(*(F.sum(model).alias(model) for model in MODELS))
+        word_losses.where(~in_head).select(F.col("id") + words.n_ids**2, *MODELS)
     )
+    totals = _total_losses(frequent, _requested_losses(requests, rare_losses, n_buckets))
     losses = (F.try_divide(model, "n_tokens").alias(f"{model}_loss") for model in MODELS)
-    return (
-        encoded.where(is_scored)
-        .join(totals, "row", "left")
-        .select("doc_id", "n_tokens", *losses)
-        .withColumn("score", F.col("target_loss") - F.col("background_loss"))
-    )
+    scored = totals.select("doc_id", "n_tokens", *losses)
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+
+
+def _bucket_count(n_tokens: int, n_ids: int) -> int:
+    """Enough buckets. Without a factor of ``n_ids``, the bigrams of a word spread over them all."""
+    return next(n for n in count(n_tokens // _TOKENS_PER_BUCKET + 1) if math.gcd(n, n_ids) == 1)
 
 
-def _bigram_counts(encoded: DataFrame, tail: DataFrame, n_ids: int) -> DataFrame:
+def _bigram_counts(encoded: DataFrame, n_ids: int, n_buckets: int) -> DataFrame:
     """Both counts of each ``gram`` that recurs in either corpus."""
 
-    def count(_: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([*np.unique(grams, return_counts=True)], names=["gram", "n"])
+    def by_block(batches: Batches) -> Batches:
+        for block in blocks_of(batches, n_ids):
+            yield to_parcels(block.number, *np.unique(block.grams, return_counts=True), n_buckets)
 
-    def counted(model: str, rows: str) -> DataFrame:
-        of_head = map_head_bigrams(encoded.where(rows), n_ids, count, f"gram long, {model} long")
-        return of_head.union(tail.where(rows).select("gram", F.lit(1)))
+    def by_bucket(parcels: pa.Table) -> pa.Table:
+        grams, counts, sizes = from_parcels(parcels, n_buckets)
+        is_target = np.repeat(parcels["block"].to_numpy() == TARGET_BLOCK, sizes)
+        distinct, places = np.unique(grams, return_inverse=True)
+        sums = [np.bincount(places, counts * of).astype(np.int64) for of in (is_target, ~is_target)]
+        return pa.table([distinct, *sums], names=["gram", *MODELS]).filter(np.maximum(*sums) > 1)
 
-    both = counted("target", f"row = {TARGET_ROW}").unionByName(
-        counted("background", f"row > {TARGET_ROW}"), allowMissingColumns=True
-    )
-    totals = both.groupBy("gram").agg(*(F.zeroifnull(F.sum(m)).alias(m) for m in MODELS))
-    return scratch_table(totals.where(F.greatest(*MODELS) > 1))
+    buckets = encoded.mapInArrow(by_block, PARCEL_FIELDS).groupBy("bucket")
+    return scratch_table(buckets.applyInArrow(by_bucket, "gram long, target long, background long"))
 
 
 def _unigrams(bigrams: DataFrame, words: WordTable, models: list[Model]) -> DataFrame:
@@ -143,16 +149,17 @@ def _bigram_losses(
     return with_both.withColumns(losses).select("gram", *MODELS)
 
 
-def _partial_losses(
+def _frequent_losses(
     encoded: DataFrame,
-    tail: DataFrame,
     words: WordTable,
     head_losses: DataFrame,
     common_losses: DataFrame,
-) -> DataFrame:
-    """In parts, each ``row``'s losses from head words and common bigrams, and what is left to add.
+    n_buckets: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Each text's losses from head words and common bigrams, and parcels that ask for the rest.
 
-    ``rare`` lists the other bigrams, and the words of the tail written as ``-1 - id``.
+    A text is known by its ``block`` and its ``place`` there, which is the value in a parcel. The
+    keys are the other bigrams, and the words of the tail written as ``n_ids ** 2 + id``.
     """
     n_ids, n_head_ids = words.n_ids, words.n_head_ids
     head, common = head_losses.toArrow(), common_losses.toArrow()
@@ -166,23 +173,66 @@ def _partial_losses(
         )
     )
 
-    def score(rows: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
+    def score(batches: Batches) -> Batches:
         by_word, by_gram, common_grams = tables.value
-        places, is_common = find(common_grams, grams)
-        word_ids = grams % n_ids
-        losses = by_word.take(word_ids, axis=1, mode="clip") + by_gram.take(places, axis=1)
-        starts = np.diff(rows, prepend=TARGET_ROW) != 0
-        parts = np.cumsum(starts) - 1
-        is_rare = np.column_stack([~is_common, word_ids >= n_head_ids])
-        n_rare = np.bincount(parts.repeat(2)[is_rare.ravel()], minlength=starts.sum())
-        rare = lists_of(np.column_stack([grams, -1 - word_ids])[is_rare], n_rare)
-        sums = (np.bincount(parts, loss).astype(float) for loss in losses)
-        return pa.record_batch([rows[starts], *sums, rare], names=["row", *MODELS, "rare"])
-
-    def score_tail(batches: Batches) -> Batches:
-        for batch in batches:
-            yield score(batch["row"].to_numpy(), batch["gram"].to_numpy())
-
-    fields = "row long, target double, background double, rare array<long>"
-    of_head = map_head_bigrams(encoded, n_ids, score, fields)
-    return of_head.union(tail.mapInArrow(score_tail, fields))
+        for block in blocks_of(batches, n_ids):
+            places, _ = find(common_grams, block.grams)
+            word_ids = block.grams % n_ids
+            losses = by_word.take(word_ids, axis=1, mode="clip") + by_gram.take(places, axis=1)
+            size = len(block.n_tokens)
+            sums = (np.bincount(block.texts, loss, size).astype(float) for loss in losses)
+            texts = np.full(size, block.number), np.arange(size), block.doc_ids, block.n_tokens
+            names = ["block", "place", "doc_id", "n_tokens", *MODELS]
+            yield pa.record_batch([*texts, *sums], names=names)
+
+    def ask(batches: Batches) -> Batches:
+        *_, common_grams = tables.value
+        for block in blocks_of(batches, n_ids):
+            _, is_common = find(common_grams, block.grams)
+            word_ids, texts = block.grams % n_ids, block.texts
+            in_tail = word_ids >= n_head_ids
+            keys = np.concatenate([block.grams[~is_common], n_ids**2 + word_ids[in_tail]])
+            askers = np.concatenate([texts[~is_common], texts[in_tail]])
+            yield to_parcels(block.number, keys, askers, n_buckets)
+
+    frequent = encoded.mapInArrow(score, f"block long, place long, {_LOSS_FIELDS}")
+    return frequent, encoded.mapInArrow(ask, PARCEL_FIELDS)
+
+
+def _requested_losses(requests: DataFrame, losses: DataFrame, n_buckets: int) -> DataFrame:
+    """The reply to each parcel: the ``places`` of texts, and the ``sums`` that the bucket adds."""
+    schema = pa.schema({"block": pa.int64(), "places": pa.binary(), "sums": pa.binary()})
+
+    def reply(parcels: pa.Table, known: pa.Table) -> pa.Table:
+        if not (len(parcels) and len(known)):
+            return schema.empty_table()
+        grams, texts, sizes = from_parcels(parcels, n_buckets)
+        rows, is_known = find(known["gram"].to_numpy(), grams)
+        by_model, replies = [known[model].to_numpy() for model in MODELS], []
+        for block, (start, end) in zip(parcels["block"], pairwise(offsets_of(sizes)), strict=True):
+            found = start + np.flatnonzero(is_known[start:end])
+            places, askers = np.unique(texts[found], return_inverse=True)
+            sums = np.array([np.bincount(askers, loss[rows[found]]) for loss in by_model], float)
+            packed = {"places": pack(places), "sums": pack(sums.ravel().view(np.uint64))}
+            replies.append({"block": block.as_py(), **packed})
+        return pa.Table.from_pylist(replies, schema)
+
+    known = losses.withColumn("bucket", F.col("gram") % n_buckets).groupBy("bucket")
+    both = requests.groupBy("bucket").cogroup(known)
+    return both.applyInArrow(reply, "block long, places binary, sums binary")
+
+
+def _total_losses(frequent: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each text's whole losses, from those that its block knew and those that it asked for."""
+
+    def add(texts: pa.Table, replied: pa.Table) -> pa.Table:
+        texts = texts.sort_by("place")
+        totals = np.array([texts[model].to_numpy() for model in MODELS])
+        for reply in replied.to_pylist():
+            sums = unpack(reply["sums"]).view(float).reshape(len(MODELS), -1)
+            totals[:, unpack(reply["places"])] += sums
+        names = ["doc_id", "n_tokens", *MODELS]
+        return pa.table([texts["doc_id"], texts["n_tokens"], *totals], names=names)
+
+    both = frequent.groupBy("block").cogroup(replies.groupBy("block"))
+    return both.applyInArrow(add, _LOSS_FIELDS)

@@ -6,7 +6,7 @@ of the tail get their ids by joins, which therefore have no hot key. A bigram is
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,24 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import (
-    Batches,
-    hash_strings,
-    lists_of,
-    map_chunks,
-    map_texts,
-    offsets_of,
-    split_words,
-)
+from cupel.llm.batches import Batches, hash_strings, lists_of, map_chunks, offsets_of, split_words
 from cupel.llm.bigram_models import MODELS
+from cupel.llm.parcels import pack, unpack
 from cupel.operators.skew import salt_count
-from cupel.sources.scratch import scratch_table
+from cupel.sources.scratch import scratch_table, temporary_table
 
 # The ids of the edge of a text and of any word outside the vocabulary. Known words follow.
 BOUNDARY, UNKNOWN, RESERVED_IDS = range(3)
 
-# Target texts are counted but not scored, so they all have this row number.
-TARGET_ROW = -1
+# Target texts are counted but not scored, so all their blocks have this number.
+TARGET_BLOCK = -1
 
 # A task hashes its part of a table up to this many rows; beyond it, both sides are sorted.
 _HASHED_ROWS_PER_TASK = 1_000_000
@@ -53,6 +46,20 @@ class WordTable(NamedTuple):
     n_ids: int
 
 
+class Block(NamedTuple):
+    """A few megabytes of texts, with the ``grams`` of one text after the other."""
+
+    number: int
+    doc_ids: pa.Array
+    n_tokens: np.ndarray
+    grams: np.ndarray
+
+    @property
+    def texts(self) -> np.ndarray:
+        """For each gram, the place of its text in the block."""
+        return np.repeat(np.arange(len(self.n_tokens)), self.n_tokens)
+
+
 def count_words(target: DataFrame, texts: DataFrame, min_count: int, head_words: int) -> WordTable:
     """All words seen ``min_count`` times, with at most ``head_words`` of them in the head."""
 
@@ -84,68 +91,73 @@ def count_words(target: DataFrame, texts: DataFrame, min_count: int, head_words:
 
 
 def encode(target: DataFrame, texts: DataFrame, words: WordTable) -> DataFrame:
-    """Each text's ``doc_id``, ``row`` number, ``n_tokens`` and ``ids``. The end counts as a word.
+    """Each ``block`` of texts with their ``doc_ids``, ``n_tokens`` and packed word ``ids``.
 
-    A word outside the head stands as unknown, and ``tail`` lists the hashes of those in order.
+    The end of a text counts as a word. A block asks once for each word outside the head, and
+    numbers those words by itself until it has the answer.
     """
+    n_ids, n_head_ids = words.n_ids, words.n_head_ids
     listed = words.head.select("id", "hash").toArrow().sort_by("id")
     head = texts.sparkSession.sparkContext.broadcast(listed["hash"].to_numpy())
 
-    def ids_of(chunk: pa.Array) -> list:
-        hashes, codes, rows = _word_hashes(chunk)
-        places, in_head = find(head.value, hashes)
-        ids = np.where(in_head, places + RESERVED_IDS, UNKNOWN).astype(np.int32)[codes]
-        in_tail = ids == UNKNOWN
-        tail = lists_of(hashes[codes[in_tail]], np.bincount(rows[in_tail], minlength=len(chunk)))
-        n_words = np.bincount(rows, minlength=len(chunk))
-        n_tokens, ends = n_words + (n_words > 0), np.cumsum(n_words)[n_words > 0]
-        return [n_tokens, lists_of(np.insert(ids, ends, BOUNDARY), n_tokens), tail]
-
-    fields = "n_tokens long, ids array<int>, tail array<long>"
-    scored = map_texts(texts, ids_of, fields).withColumn("row", F.monotonically_increasing_id())
-    counted = map_texts(target, ids_of, fields).withColumn("row", F.lit(TARGET_ROW))
-    return scratch_table(scored.union(counted))
-
-
-def map_head_bigrams(
-    encoded: DataFrame,
-    n_ids: int,
-    work: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
-    fields: str,
-) -> DataFrame:
-    """What ``work`` makes of the rows and grams of the bigrams with both words in the head."""
-
-    def mapped(batches: Batches) -> Batches:
-        for batch in batches:
-            rows, contexts, words = _pairs(batch)
-            in_head = (contexts >= 0) & (words >= 0)
-            yield work(rows[in_head], contexts[in_head] * n_ids + words[in_head])
-
-    return encoded.select("row", "ids", "tail").mapInArrow(mapped, fields)
-
-
-def tail_bigrams(encoded: DataFrame, words: WordTable) -> DataFrame:
-    """The ``row`` and ``gram`` of every bigram that :func:`map_head_bigrams` leaves out."""
-
-    def unresolved(batches: Batches) -> Batches:
+    def draft(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            hashes, codes, rows = _word_hashes(chunk["text"])
+            places, in_head = find(head.value, hashes)
+            ids = np.where(in_head, places + RESERVED_IDS, n_head_ids + np.cumsum(~in_head) - 1)
+            n_words = np.bincount(rows, minlength=len(chunk))
+            ends = np.cumsum(n_words)[n_words > 0]
+            yield pa.record_batch(
+                {
+                    "doc_ids": lists_of(chunk["doc_id"], [len(chunk)]),
+                    "n_tokens": lists_of(n_words + (n_words > 0), [len(chunk)]),
+                    "ids": [pack(np.insert(ids[codes], ends, BOUNDARY))],
+                    "tail": lists_of(hashes[~in_head], [np.count_nonzero(~in_head)]),
+                }
+            )
+
+    def resolve(batches: Batches) -> Batches:
         for batch in batches:
-            rows, firsts, seconds = _pairs(batch)
-            pairs = pa.record_batch({"row": rows, "context": firsts, "word": seconds})
-            yield pairs.filter((firsts < 0) | (seconds < 0))
-
-    ids = shuffled(words.tail.select("hash", "id"), words.n_ids - words.n_head_ids)
-
-    def resolved(some: DataFrame, side: str) -> DataFrame:
-        found = some.withColumnRenamed(side, "hash").join(ids, "hash", "left")
-        return found.withColumn(side, F.coalesce("id", F.lit(UNKNOWN))).select(*some.columns)
-
-    fields = "row long, context long, word long"
-    pairs = encoded.select("row", "ids", "tail").mapInArrow(unresolved, fields)
-    half_resolved = resolved(pairs.where("context < 0 AND word < 0"), "context")
-    by_word = resolved(pairs.where("context >= 0").union(half_resolved), "word")
-    by_context = resolved(pairs.where("word >= 0"), "context")
-    gram = F.col("context") * words.n_ids + F.col("word")
-    return scratch_table(by_word.union(by_context).select("row", gram.alias("gram")))
+            resolved = []
+            for packed, answer in zip(batch["ids"], batch["answer"], strict=True):
+                drafted = unpack(packed.as_py())
+                ids = np.arange(drafted.max(initial=0) + 1)
+                ids[n_head_ids:] = UNKNOWN
+                if answer.is_valid:
+                    places, known = np.divmod(answer.values.to_numpy(), n_ids)
+                    ids[n_head_ids + places] = known
+                resolved.append(pack(ids[drafted]))
+            kept = batch.select(["block", "doc_ids", "n_tokens"])
+            yield kept.append_column("ids", pa.array(resolved, pa.binary()))
+
+    fields = "doc_ids array<long>, n_tokens array<long>, ids binary"
+    scored, counted = (
+        map_chunks(some, draft, f"{fields}, tail array<long>").withColumn("scored", F.lit(flag))
+        for some, flag in ((texts, True), (target, False))
+    )
+    both = scored.union(counted).withColumn("block", F.monotonically_increasing_id())
+    number = F.when(F.col("scored"), F.col("block")).otherwise(TARGET_BLOCK).alias("block")
+    answer = F.col("place").cast("bigint") * n_ids + F.col("id")
+    with temporary_table(both) as drafts:
+        answers = (
+            drafts.select("block", F.posexplode("tail").alias("place", "hash"))
+            .join(shuffled(words.tail.select("hash", "id"), n_ids - n_head_ids), "hash")
+            .groupBy("block")
+            .agg(F.collect_list(answer).alias("answer"))
+        )
+        answered = drafts.join(answers.hint("merge"), "block", "left").select(
+            number, "doc_ids", "n_tokens", "ids", "answer"
+        )
+        return scratch_table(answered.mapInArrow(resolve, f"block long, {fields}"))
+
+
+def blocks_of(encoded: Batches, n_ids: int) -> Iterator[Block]:
+    """The rows of :func:`encode` that a task has, unpacked one at a time."""
+    for batch in encoded:
+        for number, doc_ids, n_tokens, packed in zip(*batch.columns, strict=True):
+            ids = unpack(packed.as_py())
+            grams = np.roll(ids, 1) * n_ids + ids
+            yield Block(number.as_py(), doc_ids.values, n_tokens.values.to_numpy(), grams)
 
 
 def shuffled(table: DataFrame, n_rows: int) -> DataFrame:
@@ -185,11 +197,3 @@ def _numbered(words: DataFrame, first: int) -> tuple[DataFrame, int]:
     sizes = dict(marked.groupBy(part).count().collect())
     starts = first + offsets_of([sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)])
     return marked.withColumn("id", F.lit(starts)[part] + place), int(starts[-1])
-
-
-def _pairs(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, context and word of each bigram, with hashes for the words outside the head."""
-    words = encoded["ids"].flatten().to_numpy().astype(np.int64)
-    words[words == UNKNOWN] = encoded["tail"].flatten().to_numpy()
-    rows = np.repeat(encoded["row"].to_numpy(), encoded["ids"].value_lengths().to_numpy())
-    return rows, np.roll(words, 1), words

@@ -1,13 +1,15 @@
 """Scratch space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,9 +49,33 @@ def scratch_table(df: DataFrame) -> DataFrame:
     passes that number has millions of digits, and planning takes minutes. A written table is known
     by its real size.
     """
-    folder = new_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, new_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`scratch_table` whose own new folder is removed again at the end of the block."""
+    context, folder = df.sparkSession.sparkContext, new_folder(df.sparkSession, "table")
+    table = _written(df, folder)
+    try:
+        yield table
+    finally:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each :func:`scratch_table` as soon as it is written.
+
+    Otherwise those of all steps pile up until the JVM happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def measured(
@@ -58,3 +84,8 @@ def measured(
     """``df`` as ``keep`` stores it, and the aggregate ``count`` of its rows from the same pass."""
     seen = Observation()
     return keep(df.observe(seen, count.alias("count"))), seen.get["count"]
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

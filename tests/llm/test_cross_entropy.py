@@ -13,6 +13,7 @@ from cupel.llm.cross_entropy import cross_entropy_difference
 from cupel.llm.queries import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import DOCS, words_of
+from tests.plan_metrics import shuffled_rows
 
 
 def sentences(seed: int, count: int, words: str) -> list[str]:
@@ -84,6 +85,25 @@ def test_a_word_seen_twice_is_known_among_a_million_tokens(frame):
     assert_same_rows(scores, brute_force(rows, TARGET))
 
 
+def test_rare_bigrams_are_not_shuffled_one_row_each(frame):
+    scores = cross_entropy_difference(frame(CORPUS, DOCS), frame(TARGET, DOCS), common_share=1)
+    assert_same_rows(scores, brute_force(CORPUS, TARGET))
+    assert shuffled_rows(scores) < 1000
+
+
+def test_many_buckets_score_like_one(frame, monkeypatch):
+    monkeypatch.setattr("cupel.llm.cross_entropy._TOKENS_PER_BUCKET", 1000)
+    docs = frame(CORPUS, DOCS).repartition(3)
+    scores = cross_entropy_difference(docs, frame(TARGET, DOCS), common_share=0.01, head_words=3)
+    assert_same_rows(scores, brute_force(CORPUS, TARGET))
+
+
+def test_a_corpus_without_words_has_no_losses(frame):
+    rows = [(1, ""), (2, None), (None, " ")]
+    scores = cross_entropy_difference(frame(rows, DOCS), frame(TARGET, DOCS))
+    assert_same_rows(scores, [(doc_id, 0, None, None, None) for doc_id, _ in rows])
+
+
 def test_an_empty_corpus_gives_no_rows(frame):
     assert cross_entropy_difference(frame([], DOCS), frame(TARGET, DOCS)).collect() == []
 
